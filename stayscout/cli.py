@@ -1,0 +1,331 @@
+"""The command line: ``python -m stayscout <command> --help``."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stayscout.functions.places import CANADIAN_PROVINCES, US_STATES
+from stayscout.functions.tokens import Lexicon
+from stayscout.jobs import city_conversion, city_split, lodging_months, stored_tables, zone_study
+from stayscout.operators import clustering, dashboard, estimates, release
+from stayscout.operators.investment import REPORT_SCHEMA
+from stayscout.operators.pulse import PULSE_SCHEMA
+from stayscout.operators.sentiment import load_lexicon
+from stayscout.operators.zones import ZoneMap, zone_by_key
+from stayscout.plans import find_queries
+from stayscout.session import build_session
+from stayscout.sources.downloads import read_downloads
+from stayscout.sources.release import read_numbered_release, read_release
+from stayscout.sources.reports import read_report
+from stayscout.sources.tables import read_as
+from stayscout.streaming import archives, live, pulse, replay
+from stayscout.streaming.running import UNTIL_DRAINED, StreamTarget, follow
+from stayscout.streaming.topics import FolderTopic, KafkaTopic
+
+_REGIONS = {"canada": CANADIAN_PROVINCES, "us": US_STATES}
+_MODELS = {"linear": zone_study.linear_model, "boosted": zone_study.boosted_model}
+_PULSE_MODES = {
+    "complete": pulse.start_dashboard_feed,
+    "closed": pulse.start_closed_windows,
+    "upsert": pulse.start_window_upserts,
+}
+_DASHBOARD_VIEWS = {
+    "latest": (dashboard.latest_card, PULSE_SCHEMA),
+    "history": (dashboard.history, PULSE_SCHEMA),
+    "trend": (dashboard.monthly_trend, PULSE_SCHEMA),
+    "map": (dashboard.zone_markers, REPORT_SCHEMA),
+}
+
+type Command = Callable[[SparkSession, Namespace], DataFrame | None]
+type AddCommand = Callable[..., ArgumentParser]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and save or show its result if it has one."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stayscout").setLevel(logging.INFO)
+    result = args.run(SparkSession.getActiveSession() or build_session(), args)
+    if result is None:
+        return
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.show, truncate=60)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="stayscout", description="Local-market analytics on Spark.")
+    parser.add_argument("--show", type=int, default=50, help="rows of the result to print")
+    parser.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
+    commands = parser.add_subparsers(metavar="command", required=True)
+
+    def add(name: str, run: Command, *locations: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for location in locations:
+            command.add_argument(f"--{location}", required=True, metavar="PATH")
+        return command
+
+    query = add("query", _query, "data")
+    query.add_argument("name", choices=find_queries(), metavar="name", help="one of %(choices)s")
+    _add_release_commands(add)
+    _add_study_commands(add)
+    _add_stream_commands(add)
+    return parser
+
+
+def _add_release_commands(add: AddCommand) -> None:
+    inspect = add("inspect", _inspect, "release")
+    inspect.add_argument("--fields", action="store_true", help="list fields instead of files")
+    add("quarantine", _quarantine, "release", "output")
+    _add_city_choice(add("split", _split, "release", "output"))
+    convert = add("convert", _convert, "cities", "output")
+    convert.add_argument("--declared-reviews", action="store_true", help="don't infer their schema")
+    _add_states(convert)
+    add("store-businesses", _store_businesses, "businesses", "table")
+    _add_city_choice(add("refresh-cities", _refresh_cities, "release", "table"))
+    add("store-reviews", _store_reviews, "reviews", "table")
+    add("merge-reviews", _merge_reviews, "release", "table")
+    add("store-listings", _store_listings, "downloads", "table")
+
+
+def _add_study_commands(add: AddCommand) -> None:
+    for name, run in (("study", _study), ("study-markets", _study_markets)):
+        study = add(name, run, "businesses", "checkins", "listings", "output")
+        study.add_argument("--listings-format", choices=("parquet", "csv"), default="parquet")
+        study.add_argument("--zones", type=int, default=clustering.ZONE_COUNT)
+        if run is _study:
+            study.add_argument("--model", choices=_MODELS, default="linear")
+    elbow = add("elbow", _elbow, "businesses", "listings")
+    sweep = clustering.ELBOW_ZONE_COUNTS
+    elbow.add_argument("--first", type=int, default=sweep.start)
+    elbow.add_argument("--end", type=int, default=sweep.stop, help="not included")
+    elbow.add_argument("--step", type=int, default=sweep.step)
+    add("dashboard", _dashboard, "report").add_argument("view", choices=_DASHBOARD_VIEWS)
+
+
+def _add_stream_commands(add: AddCommand) -> None:
+    def add_stream(name: str, run: Command, *locations: str) -> ArgumentParser:
+        command = add(name, run, *locations, "output", "checkpoint")
+        command.add_argument("--topic", required=True, help="a folder, or with --kafka a name")
+        command.add_argument("--kafka", metavar="SERVERS")
+        _add_trigger(command)
+        return command
+
+    send = add("replay", _replay, "reviews", "folder")
+    send.add_argument("--messages-per-file", type=int, default=replay.Replay.messages_per_file)
+    send.add_argument("--pause", type=float, default=0, help="seconds between files")
+    send.add_argument("--max-bytes", type=int, default=replay.KAFKA_MESSAGE_BYTES)
+    forward = add("forward", _forward, "folder", "checkpoint")
+    forward.add_argument("--kafka", required=True, metavar="SERVERS")
+    forward.add_argument("--topic", required=True)
+    _add_trigger(forward)
+    stream = add_stream("pulse", _pulse, "lexicon")
+    stream.add_argument("--mode", choices=_PULSE_MODES, default="complete")
+    lodging = stream.add_mutually_exclusive_group(required=True)
+    lodging.add_argument("--downloads", metavar="PATH", help="lodging data as downloaded files")
+    lodging.add_argument("--lodging", nargs=2, metavar=("REVIEWS", "LISTINGS"), help="as Parquet")
+    stream.add_argument("--sample", type=float, help="score only this share of lodging reviews")
+    add_stream("zone-pulse", _zone_pulse, "lexicon", "businesses", "sites")
+    add_stream("decode", _decode)
+    add_stream("archive", _archive, "lexicon")
+    add_stream("drop-resent", _drop_resent)
+    totals = add_stream("business-totals", _business_totals, "lexicon")
+    totals.add_argument("--buckets", type=int, default=archives.BUSINESS_BUCKETS)
+    whole = add("live", _live, "reviews", "downloads", "lexicon", "output", "work")
+    whole.add_argument("--batch-size", type=int, default=1_000_000)
+
+
+def _add_states(command: ArgumentParser) -> None:
+    command.add_argument("--states", nargs="+", default=[], help="state codes, 'canada' or 'us'")
+
+
+def _add_city_choice(command: ArgumentParser) -> None:
+    _add_states(command)
+    command.add_argument("--cities", nargs="+", default=[], help="only cities of these names")
+    command.add_argument("--min-businesses", type=int, default=1)
+
+
+def _add_trigger(command: ArgumentParser) -> None:
+    explanation = f"time between batches, or '{UNTIL_DRAINED}' to stop when the topic is drained"
+    command.add_argument("--trigger", default=StreamTarget.trigger, help=explanation)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    return find_queries()[args.name](spark, args.data)
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files or the fields of a raw release."""
+    lines = read_release(spark, args.release)
+    return release.profile_fields(lines) if args.fields else release.list_files(lines)
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set aside the lines of a release that no split can place."""
+    rejected = stored_tables.quarantine(read_numbered_release(spark, args.release), args.output)
+    return rejected.groupBy("entity", "reason").count()
+
+
+def _split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split a raw release into one folder per city."""
+    return city_split.split_release(spark, args.release, args.output, _city_choice(args))
+
+
+def _convert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Convert city folders to partitioned Parquet."""
+    return city_conversion.convert_cities(
+        spark, args.cities, args.output, _states(args), args.declared_reviews
+    ).outcomes()
+
+
+def _store_businesses(spark: SparkSession, args: Namespace) -> None:
+    """Store businesses with one folder per city."""
+    stored_tables.store_businesses(read_as(spark, args.businesses, "businesses"), args.table)
+
+
+def _refresh_cities(spark: SparkSession, args: Namespace) -> None:
+    """Replace some cities of the stored businesses by those of a release."""
+    stored_tables.refresh_cities(read_release(spark, args.release), args.table, _city_choice(args))
+
+
+def _store_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Store one copy of each review, by year."""
+    stored_tables.store_reviews(read_as(spark, args.reviews, "reviews"), args.table)
+
+
+def _merge_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert the reviews of a release into the stored reviews."""
+    merged = stored_tables.merge_reviews(read_numbered_release(spark, args.release), args.table)
+    return merged.groupBy("origin").count()
+
+
+def _store_listings(spark: SparkSession, args: Namespace) -> None:
+    """Turn downloaded listing files into one Parquet table."""
+    stored_tables.store_listings(read_downloads(spark, args.downloads), args.table)
+
+
+def _study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster a market into zones and write its investment report."""
+    data = _market_data(spark, args)
+    return zone_study.study_zones(data, args.output, _MODELS[args.model], args.zones)
+
+
+def _study_markets(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write an investment report for every market at once."""
+    return zone_study.study_markets(_market_data(spark, args), args.output, args.zones)
+
+
+def _elbow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the clustering cost for a range of zone counts."""
+    counts = range(args.first, args.end, args.step)
+    return zone_study.sweep_zone_counts(spark, args.businesses, args.listings, counts).orderBy("k")
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a view of a written pulse, or the map points of an investment report."""
+    view, schema = _DASHBOARD_VIEWS[args.view]
+    return view(read_report(spark, args.report, schema))
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish stored reviews to a topic folder, in date order."""
+    how = replay.Replay("replay", args.messages_per_file, args.pause, args.max_bytes)
+    replay.replay_reviews(read_as(spark, args.reviews, "reviews"), FolderTopic(args.folder), how)
+
+
+def _forward(spark: SparkSession, args: Namespace) -> None:
+    """Send a topic folder on to Kafka, one file per trigger."""
+    kafka = KafkaTopic(args.kafka, args.topic)
+    follow(replay.forward_to_kafka(spark, args.folder, kafka, args.checkpoint, args.trigger))
+
+
+def _pulse(spark: SparkSession, args: Namespace) -> None:
+    """Follow the sliding tourism pulse of a topic."""
+    lexicon = _lexicon(spark, args)
+
+    def build_months() -> DataFrame:
+        if args.downloads:
+            files = read_downloads(spark, args.downloads)
+            reviews, listings = lodging_months.downloaded_tables(files)
+        else:
+            reviews, listings = (spark.read.parquet(path) for path in args.lodging)
+        if args.sample:
+            reviews = reviews.sample(args.sample, estimates.SAMPLE_SEED)
+        return lodging_months.build_months(reviews, listings, lexicon)
+
+    monthly = lodging_months.months_or_none(spark, build_months)
+    follow(_PULSE_MODES[args.mode](_messages(spark, args), lexicon, monthly, _target(args)))
+
+
+def _zone_pulse(spark: SparkSession, args: Namespace) -> None:
+    """Follow sliding venue sentiment per zone."""
+    sites = ZoneMap.of(read_as(spark, args.sites, "zone_sites"))
+    zones = zone_by_key(read_as(spark, args.businesses, "businesses"), "business_id", sites)
+    messages = _messages(spark, args)
+    follow(pulse.start_zone_pulse(messages, _lexicon(spark, args), zones, _target(args)))
+
+
+def _decode(spark: SparkSession, args: Namespace) -> None:
+    """Append every message of a topic to a table, decoded."""
+    follow(archives.start_parsed_log(_messages(spark, args), _target(args)))
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Append every review of a topic to a table, with its sentiment."""
+    messages = _messages(spark, args)
+    follow(archives.start_scored_archive(messages, _lexicon(spark, args), _target(args)))
+
+
+def _drop_resent(spark: SparkSession, args: Namespace) -> None:
+    """Append each review of a topic to a table once, however often it is sent."""
+    follow(archives.start_distinct_reviews(_messages(spark, args), _target(args)))
+
+
+def _business_totals(spark: SparkSession, args: Namespace) -> None:
+    """Keep running review totals per business."""
+    messages, lexicon = _messages(spark, args), _lexicon(spark, args)
+    follow(archives.start_business_totals(messages, lexicon, _target(args), args.buckets))
+
+
+def _live(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay stored reviews through the pulse stream, to its end."""
+    return live.replay_through_pulse(
+        read_as(spark, args.reviews, "reviews"),
+        read_downloads(spark, args.downloads),
+        _lexicon(spark, args),
+        args.output,
+        args.work,
+        args.batch_size,
+    )
+
+
+def _states(args: Namespace) -> list[str]:
+    return [code for name in args.states for code in _REGIONS.get(name, [name])]
+
+
+def _city_choice(args: Namespace) -> city_split.CityChoice:
+    return city_split.CityChoice(_states(args), args.cities, args.min_businesses)
+
+
+def _market_data(spark: SparkSession, args: Namespace) -> zone_study.MarketData:
+    return zone_study.MarketData.read(
+        spark, args.businesses, args.checkins, args.listings, args.listings_format
+    )
+
+
+def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
+    return load_lexicon(read_as(spark, args.lexicon, "lexicon"))
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+    return topic.read(spark)
+
+
+def _target(args: Namespace) -> StreamTarget:
+    return StreamTarget(args.output, args.checkpoint, args.trigger)

@@ -23,7 +23,7 @@ from stayscout.operators.zones import (
 from stayscout.scratch import checkpoint
 from stayscout.sources import downloads
 from stayscout.sources.reports import write_report
-from stayscout.sources.tables import SCHEMAS, conform
+from stayscout.sources.tables import SCHEMAS, conform, read_as
 
 log = logging.getLogger(__name__)
 
@@ -50,14 +50,11 @@ class MarketData:
         if listings_format == "csv":
             files = downloads.read_downloads(spark, listings)
             downloads.report_problems(files, downloads.LISTINGS_FILE)
-            stays = checkpoint(downloads.parse_listings(files))
+            stays = checkpoint(conform(downloads.parse_listings(files), SCHEMAS["listings"]))
         else:
-            stays = spark.read.parquet(listings)
-        return cls(
-            conform(spark.read.parquet(businesses), SCHEMAS["businesses"]),
-            conform(spark.read.parquet(checkins), SCHEMAS["checkins"]),
-            conform(stays, SCHEMAS["listings"]),
-        )
+            stays = read_as(spark, listings, "listings")
+        venues = read_as(spark, businesses, "businesses")
+        return cls(venues, read_as(spark, checkins, "checkins"), stays)
 
     def features(self, zones: ZoneMap) -> DataFrame:
         """The features of the given zones, computed once for the several readers that follow."""
@@ -135,11 +132,8 @@ def sweep_zone_counts(
     zone_counts: range = clustering.ELBOW_ZONE_COUNTS,
 ) -> DataFrame:
     """The clustering cost of two Parquet tables for each of ``range(first, end, step)`` zones."""
-    points = map_points(
-        conform(spark.read.parquet(businesses), SCHEMAS["businesses"]),
-        conform(spark.read.parquet(listings), SCHEMAS["listings"]),
-    )
-    return clustering.cost_curve(clustering.fit_zones(points, zone_counts))
+    venues, stays = read_as(spark, businesses, "businesses"), read_as(spark, listings, "listings")
+    return clustering.cost_curve(clustering.fit_zones(map_points(venues, stays), zone_counts))
 
 
 def _with_area(rows: DataFrame) -> DataFrame:

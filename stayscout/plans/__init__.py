@@ -4,3 +4,20 @@
 or a stream gives it a fresh scratch folder and returns what the job left there. The ``*_sql``
 modules state the same results in DuckDB SQL, as an independent check for the tests.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+AREAS = ("release", "cities", "lodging", "zones", "investment", "sentiment", "pulse", "streams")
+
+
+def find_queries() -> dict[str, Callable]:
+    """The public functions of the area modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -56,6 +56,11 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet from anywhere, such as one city's converted table, as the table ``name``."""
+    return conform(spark.read.parquet(path), SCHEMAS[name])
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give rows from elsewhere the columns of a DDL schema; what is absent or unfit is null."""
     columns = []

@@ -1,8 +1,8 @@
 """Where review messages come from and go to. A message is a ``message_id`` and a ``value``."""
 
 import re
-import time
 from dataclasses import dataclass
+from time import sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +81,9 @@ class FolderTopic:
         matches = filter(None, map(_PART_FILE.fullmatch, store.names(self._staging(name))))
         for task, part, file_name in sorted((int(m[1]), int(m[2]), m[0]) for m in matches):
             target = f"{self.folder}/{name}-{task:06d}-{part:06d}.parquet"
-            store.move(f"{self._staging(name)}/{file_name}", target, time.time_ns() // 1_000_000)
+            store.move(f"{self._staging(name)}/{file_name}", target, time_ns() // 1_000_000)
             # Streams order files by their modification time, which counts in milliseconds.
-            time.sleep(max(pause_seconds, 0.001))
+            sleep(max(pause_seconds, 0.001))
 
     def _staging(self, name: str) -> str:
         return f"{self.folder}/_staged/{name}"

@@ -1,17 +1,15 @@
 """Every query that has a SQL statement gives that statement's columns, types and rows."""
 
 import importlib
-import inspect
 
 import pyarrow as pa
 import pytest
 
 from stayscout.operators.joins import BROADCAST_SETTING
+from stayscout.plans import find_queries
 from stayscout.session import session_settings
 from tests.support import assert_same_rows, run_sql
 
-AREAS = ("release", "cities", "lodging", "zones", "investment", "sentiment", "pulse", "streams")
-
 # Joins as on a cluster, where no lookup can be broadcast, in a session that isn't set up for us.
 HARD_CONDITIONS = {
     BROADCAST_SETTING: "0",
@@ -22,12 +20,10 @@ HARD_CONDITIONS = {
 
 
 def checked_queries():
-    for area in AREAS:
-        queries = importlib.import_module(f"stayscout.plans.{area}")
-        statements = importlib.import_module(f"stayscout.plans.{area}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in find_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(checked_queries()))
