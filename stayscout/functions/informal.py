@@ -1,11 +1,10 @@
 """Informal writing: idioms, special negations, emoticons and emoji.
 
-:func:`spell_out` rewrites a text so that each of them is a single token, and :data:`ENTRIES` are
-the lexicon entries for those tokens. The ordinary rules then apply, so "not to die for" is a
-negated idiom. A lexicon that lists one of these tokens overrides its entry here.
+:data:`ENTRIES` are the lexicon entries for them. Each counts as a single token under the ordinary
+rules, so "not to die for" is a negated idiom. A lexicon that lists one overrides its entry here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stayscout.functions.tokens import Lexicon
@@ -76,43 +75,23 @@ EMOTICONS = {
     r"</3": "💔",
 }
 
-_JOINER = "_"
-_PHRASES = {**MODIFIERS, **{idiom: ("word", valence) for idiom, valence in IDIOMS.items()}}
+# Typographic marks part words. Skin tones and style selectors add nothing to an emoji.
+_SEPARATOR = r"[…“”«»–—\x{FE0F}\x{1F3FB}-\x{1F3FF}]"
+_PICTOGRAPH = r"[\x{2600}-\x{27BF}\x{1F300}-\x{1FAFF}]"
+
 _NEGATIONS = NEGATING_WORDS + [stem + end for stem in NEGATED_STEMS for end in ("n't", "nt")]
 
 ENTRIES: Lexicon = {
-    **{phrase.replace(" ", _JOINER): entry for phrase, entry in _PHRASES.items()},
+    **MODIFIERS,
+    **{idiom: ("word", valence) for idiom, valence in IDIOMS.items()},
     **dict.fromkeys(_NEGATIONS, ("negate", _NEGATION)),
     **{emoji: ("word", valence) for valence, group in EMOJI.items() for emoji in group},
 }
 
 
-def spell_out(rows: DataFrame, column: str) -> DataFrame:
-    """Rewrite the text in ``column`` so that informal expressions become tokens of their own."""
-    text = F.col(column)
-    # Typographic marks part words. Skin tones and style selectors add nothing to an emoji.
-    separators = r"(?U)[\s…“”«»–—\x{FE0F}\x{1F3FB}-\x{1F3FF}]+"
-    spaced = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), separators, " ")
-    with_emoji = text
-    for emoticon, emoji in EMOTICONS.items():
-        with_emoji = F.regexp_replace(with_emoji, rf"(?<!\S){emoticon}(?![^\s.,!?])", emoji)
-    steps = (
-        spaced,
-        F.when(text.rlike(r"[:;=<][-'()/\\3DPp]"), with_emoji).otherwise(text),
-        F.regexp_replace(text, r"[\x{2600}-\x{27BF}\x{1F300}-\x{1FAFF}]", " $0 "),
-        F.regexp_replace(text, _spaces_inside_phrases(), _JOINER),
-    )
-    for step in steps:
-        rows = rows.withColumn(column, step)
-    return rows
-
-
-def _spaces_inside_phrases() -> str:
-    """A pattern for every space that has the rest of a known phrase around it."""
-    gaps = [
-        rf"(?={phrase[place + 1 :]}\b)(?<=\b{phrase[:place]} )"
-        for phrase in _PHRASES
-        for place, character in enumerate(phrase)
-        if character == " "
-    ]
-    return f"(?i) (?:{'|'.join(gaps)})"
+def set_apart(text: Column) -> Column:
+    """``text`` with plain apostrophes, spaces for typographic marks and spaces around emoji."""
+    plain = F.regexp_replace(text, "’", "'")
+    spaced = F.regexp_replace(plain, f"{_SEPARATOR}|({_PICTOGRAPH})", " $1 ")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(spaced)

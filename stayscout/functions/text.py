@@ -1,17 +1,19 @@
 """Cleaning review text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What cleaning replaces by a space. (?U) makes white space mean Unicode white space.
 _TAG = r"<[^>]+>"
 _LINK = r"(?U)(?:http|www\.)\S+"
-_WHITE_SPACE = r"(?U)\s+"
+_WHITE_SPACE_BUT_ONE_SPACE = r"(?U)\s(?:\s++|(?<! ))"
 
 
 def occurrences(text: Column, mark: str) -> Column:
-    """How often the ASCII character ``mark`` occurs, without splitting the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    """How often the character ``mark`` occurs in ``text``."""
+    return F.array_size(F.split(text, re.escape(mark))) - 1
 
 
 def without_markup(text: Column) -> Column:
@@ -26,4 +28,4 @@ def without_markup(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """``text`` without tags and links, with single spaces between words and none around them."""
-    return F.trim(F.regexp_replace(without_markup(text), _WHITE_SPACE, " "))
+    return F.trim(F.regexp_replace(without_markup(text), _WHITE_SPACE_BUT_ONE_SPACE, " "))

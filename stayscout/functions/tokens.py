@@ -1,8 +1,10 @@
 """Splitting texts into tokens and finding the lexicon's words among them.
 
-Spark has no hashed lookup inside a row. Exploding texts for a join shuffles every match back to
-its review, and can't precede a stream's aggregation. So this step alone uses Arrow's string
+Exploding texts for a join shuffles every match back to its review and can't precede a stream's
+aggregation, and Spark's array lambdas are interpreted. So this step alone uses Arrow's string
 kernels, a batch of texts at a time. The scoring rules are in :mod:`stayscout.operators.sentiment`.
+
+A token is a piece between white space, in lower case and without outer ASCII punctuation.
 """
 
 import string
@@ -14,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A lexicon maps a lower-case token to its kind (word, boost, damp or negate) and its weight.
+# A lexicon maps a token, or a phrase of tokens with single spaces between them, to its kind
+# (word, boost, damp or negate) and its weight.
 type Lexicon = Mapping[str, tuple[str, float]]
 
 # How much of a boost or damp reaches a word one, two and three tokens later.
 REACH = (1.0, 0.95, 0.9)
 CONTRAST_TOKEN = "but"
 
+_NO_KIND = ("", 0.0)
 _WORD = "token_no int, token string, weight double, step double, factor double, negations int"
 _PLAIN = f"token_count int, words array<struct<{_WORD}>>"
 _EMPHATIC = (
@@ -29,38 +33,60 @@ _EMPHATIC = (
 )
 
 
-def tokens(text: Column) -> Column:
-    """The pieces between white space, in lower case and without outer ASCII punctuation."""
+def token_counts(text: Column) -> Column:
+    """An array with each different ``token`` of the text and its number of ``occurrences``."""
 
-    @F.arrow_udf("array<string>")
-    def split_tokens(texts: pa.Array) -> pa.Array:
-        written, row = _split(texts)
-        return pa.ListArray.from_arrays(_starts(row, len(texts)), pc.utf8_lower(written))
+    @F.arrow_udf("array<struct<token string, occurrences bigint>>")
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        spellings, spelling, row = _split(texts)
+        lowered = pc.utf8_lower(spellings).dictionary_encode()
+        width = max(len(lowered.dictionary), 1)
+        codes = row * width + lowered.indices.to_numpy()[spelling]
+        pairs, occurrences = np.unique(codes, return_counts=True)
+        counts = {"token": lowered.dictionary.take(pairs % width), "occurrences": occurrences}
+        return pa.ListArray.from_arrays(_starts(pairs // width, len(texts)), _struct(counts))
 
-    return split_tokens(text)
+    return count_tokens(text)
 
 
-def lexicon_matches(text: Column, lexicon: Lexicon, emphasis: bool = False) -> Column:
+def lexicon_matches(
+    text: Column,
+    lexicon: Lexicon,
+    emphasis: bool = False,
+    symbols: Mapping[str, str] | None = None,
+) -> Column:
     """A struct of the text's ``token_count`` and its sentiment ``words`` in order.
 
     Each word has its ``token_no`` (from 1), ``token`` and ``weight``, and what the three tokens
     before it hold: the summed ``step`` of boosts and damps, and the ``factor`` and number of
     ``negations``. With ``emphasis``, it also tells what is written in capitals and, as
     ``contrast_no``, where the first "but" stands (0 if nowhere).
+
+    A listed phrase counts as one token. ``symbols`` maps patterns for pieces that are mostly
+    punctuation, such as emoticons, to the tokens that they stand for.
     """
-    known = pa.array(list(lexicon), pa.string())
-    # One more entry, of no kind, stands for every unlisted token.
-    kinds = np.array([kind for kind, _ in lexicon.values()] + [""])
-    weights = np.array([weight for _, weight in lexicon.values()] + [0.0])
+    parts = [CONTRAST_TOKEN, *(part for listed in lexicon for part in listed.split(" "))]
+    entries = {**dict.fromkeys(parts, _NO_KIND), **lexicon}
+    number = {token: place for place, token in enumerate(entries)}
+    phrases = {
+        number[listed]: [number[part] for part in listed.split(" ")]
+        for listed in lexicon
+        if " " in listed
+    }
+    known, contrast = pa.array(list(entries), pa.string()), number[CONTRAST_TOKEN]
+    # The last entry, number -1, stands for every unlisted token.
+    kinds, weights = map(np.array, zip(*entries.values(), _NO_KIND, strict=True))
     is_word, negates = kinds == "word", kinds == "negate"
     steps = np.where(np.isin(kinds, ("boost", "damp")), weights, 0.0)
     factors = np.where(negates, weights, 1.0)
 
     @F.arrow_udf(_EMPHATIC if emphasis else _PLAIN)
     def match_lexicon(texts: pa.Array) -> pa.Array:
-        written, row = _split(texts)
-        lowered = pc.utf8_lower(written)
-        entry = pc.index_in(lowered, known).fill_null(-1).to_numpy()
+        spellings, spelling, row = _split(texts, symbols)
+        entry = pc.index_in(pc.utf8_lower(spellings), known).fill_null(-1).to_numpy()[spelling]
+        if phrases:
+            stays = _join_phrases(entry, row, phrases)
+            entry, spelling, row = entry[stays], spelling[stays], row[stays]
         starts = _starts(row, len(texts))
         at = np.flatnonzero(is_word[entry])
         first = starts[row[at]]
@@ -68,7 +94,7 @@ def lexicon_matches(text: Column, lexicon: Lexicon, emphasis: bool = False) -> C
         modifier = np.where(before >= first[:, None], entry.take(before, mode="clip"), -1)
         word = {
             "token_no": (at - first + 1).astype(np.int32),
-            "token": lowered.take(at),
+            "token": known.take(entry[at]),
             "weight": weights[entry[at]],
             "step": (steps[modifier] * REACH).sum(axis=1),
             "factor": factors[modifier].prod(axis=1),
@@ -76,12 +102,12 @@ def lexicon_matches(text: Column, lexicon: Lexicon, emphasis: bool = False) -> C
         }
         stress = {}
         if emphasis:
-            capitals = pc.utf8_is_upper(written).to_numpy(zero_copy_only=False)
+            capitals = pc.utf8_is_upper(spellings).to_numpy(zero_copy_only=False)[spelling]
             loud_steps = np.sign(steps[modifier]) * capitals.take(before, mode="clip") * REACH
             word |= {"in_capitals": capitals[at], "capital_steps": loud_steps.sum(axis=1)}
             stress = {
                 "capitals_count": np.diff(_starts(row[capitals], len(texts))),
-                "contrast_no": _first_place(pc.equal(lowered, CONTRAST_TOKEN), starts),
+                "contrast_no": _first_place(entry == contrast, starts),
             }
         words = pa.ListArray.from_arrays(_starts(row[at], len(texts)), _struct(word))
         return _struct({"token_count": np.diff(starts), "words": words, **stress})
@@ -89,16 +115,36 @@ def lexicon_matches(text: Column, lexicon: Lexicon, emphasis: bool = False) -> C
     return match_lexicon(text)
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All tokens of a batch as written, and for each the number of the text it came from."""
+def _split(
+    texts: pa.Array, symbols: Mapping[str, str] | None = None
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A batch's spellings, and for each token the numbers of its spelling and of its text.
+
+    Words repeat, so all work on strings after the split is done once per spelling.
+    """
     if pc.any(pc.match_substring_regex(texts, r"[\x1c-\x1f]")).as_py():
         # Arrow's fast splitter takes these control codes for white space; Unicode doesn't.
         pieces = pc.split_pattern_regex(texts, r"[\t-\r\x{85}\pZ]+")
     else:
         pieces = pc.utf8_split_whitespace(texts)
-    stripped = pc.ascii_trim(pieces.flatten(), string.punctuation)
-    is_token = pc.not_equal(stripped, "")
-    return stripped.filter(is_token), pc.list_parent_indices(pieces).filter(is_token).to_numpy()
+    encoded = pieces.flatten().dictionary_encode()
+    spellings, spelling = encoded.dictionary, encoded.indices.to_numpy()
+    for pattern, token in (symbols or {}).items():
+        spellings = pc.replace_substring_regex(spellings, f"^(?:{pattern})[.,!?]*$", token)
+    spellings = pc.ascii_trim(spellings, string.punctuation)
+    is_token = pc.not_equal(spellings, "").to_numpy(zero_copy_only=False)[spelling]
+    return spellings, spelling[is_token], pc.list_parent_indices(pieces).to_numpy()[is_token]
+
+
+def _join_phrases(entry: np.ndarray, row: np.ndarray, phrases: dict[int, list[int]]) -> np.ndarray:
+    """Give each phrase's first token the phrase's entry, and return a mask without the others."""
+    stays = np.ones(len(entry), bool)
+    for phrase, parts in sorted(phrases.items(), key=lambda item: -len(item[1])):
+        spans = np.flatnonzero(entry[: 1 - len(parts)] == parts[0])[:, None] + np.arange(len(parts))
+        fits = (entry[spans] == parts) & (row[spans] == row[spans[:, :1]]) & stays[spans]
+        found = spans[fits.all(axis=1)]
+        entry[found[:, 0]], stays[found[:, 1:]] = phrase, False
+    return stays
 
 
 def _starts(row: np.ndarray, text_count: int) -> np.ndarray:
@@ -106,9 +152,9 @@ def _starts(row: np.ndarray, text_count: int) -> np.ndarray:
     return np.searchsorted(row, np.arange(text_count + 1)).astype(np.int32)
 
 
-def _first_place(is_hit: pa.Array, starts: np.ndarray) -> np.ndarray:
+def _first_place(is_hit: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each text the place, from 1, of its first marked token, or 0 without one."""
-    hits = np.append(np.flatnonzero(is_hit.to_numpy(zero_copy_only=False)), starts[-1])
+    hits = np.append(np.flatnonzero(is_hit), starts[-1])
     following = hits[np.searchsorted(hits, starts[:-1])]
     return np.where(following < starts[1:], following - starts[:-1] + 1, 0).astype(np.int32)
 

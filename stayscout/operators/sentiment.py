@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayscout.functions import informal
 from stayscout.functions.labels import HIGH_SENTIMENT, LOW_SENTIMENT
 from stayscout.functions.text import occurrences, without_markup
-from stayscout.functions.tokens import Lexicon, lexicon_matches, tokens
+from stayscout.functions.tokens import Lexicon, lexicon_matches, token_counts
 from stayscout.sources.tables import fetch_small
 
 MAX_LEXICON_ENTRIES = 1_000_000
@@ -20,7 +20,8 @@ NORMALISER = 15
 CAPITALS_STEP = 0.733
 BEFORE_CONTRAST, AFTER_CONTRAST = 0.5, 1.5
 EXCLAMATION_STEP, MAX_EXCLAMATIONS = 0.292, 4
-QUESTION_STEP, MANY_QUESTIONS_STEP = 0.18, 0.96
+# For no question mark, one, two, three and more.
+QUESTION_STEPS = (0.0, 0.0, 0.36, 0.54, 0.96)
 
 _DECIMALS = 4
 _POINTS_PER_UNIT = 10**_DECIMALS
@@ -52,12 +53,13 @@ def score(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
 
 def score_with_emphasis(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add a ``sentiment`` that also heeds capitals, a contrasting "but" and exclamation marks."""
-    matches = F.col("_matches")
+    matches, cleaned = F.col("_matches"), F.col("_text")
     valences = F.transform(matches["words"], lambda word: _stressed_valence(word, matches))
     return (
-        _matched_with_emphasis(rows.withColumn("_text", without_markup(F.col(text))), lexicon)
+        rows.withColumn("_text", without_markup(F.col(text)))
+        .withColumn("_matches", lexicon_matches(cleaned, lexicon, emphasis=True))
         .withColumn("_total", _sum(valences))
-        .withColumn("sentiment", _amplified(F.col("_total"), _exclamation_step(F.col("_text"))))
+        .withColumn("sentiment", _amplified(F.col("_total"), _exclamation_step(cleaned)))
         .drop("_text", "_matches", "_total")
     )
 
@@ -70,7 +72,7 @@ def score_with_all_rules(rows: DataFrame, lexicon: Lexicon, text: str = "text")
     adds the shares of the text that are positive, neutral and negative: a sentiment word weighs
     1 plus its valence, any other token 1. Without tokens all shares are 0.
     """
-    matches, valences, spelled = F.col("_matches"), F.col("_valences"), F.col("_text")
+    matches, valences, cleaned = F.col("_matches"), F.col("_valences"), F.col("_text")
 
     def valence(word: Column) -> Column:
         loud_boosts = _has_stress(matches).cast("int") * CAPITALS_STEP * word["capital_steps"]
@@ -88,10 +90,16 @@ def score_with_all_rules(rows: DataFrame, lexicon: Lexicon, text: str = "text")
     }
     whole = F.greatest(sum(F.col(name) for name in masses), F.lit(1.0))
     shares = {name: F.round(F.col(name) / whole, 3) for name in masses}
-    marks = _exclamation_step(spelled) + _question_step(spelled)
-    plain = informal.spell_out(rows.withColumn("_text", without_markup(F.col(text))), "_text")
+    marks = _exclamation_step(cleaned) + _question_step(cleaned)
+    found = lexicon_matches(
+        informal.set_apart(cleaned),
+        {**informal.ENTRIES, **lexicon},
+        emphasis=True,
+        symbols=informal.EMOTICONS,
+    )
     return (
-        _matched_with_emphasis(plain, {**informal.ENTRIES, **lexicon})
+        rows.withColumn("_text", without_markup(F.col(text)))
+        .withColumn("_matches", found)
         .withColumn("_valences", F.transform(matches["words"], valence))
         .withColumns({"_total": _sum(valences), **masses})
         .withColumns({"sentiment": _amplified(F.col("_total"), marks), **shares})
@@ -103,9 +111,11 @@ def explain_scores(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per review and sentiment word, with the valence that :func:`score` adds up."""
     distinct = reviews.select("review_id", "text").distinct()
     word = F.col("word")
+    # For a plain explode, Spark would match every text twice: first to filter out the wordless.
     return (
         _matched(distinct, lexicon, "text")
-        .select("review_id", F.explode("_matches.words").alias("word"))
+        .select("review_id", F.explode_outer("_matches.words").alias("word"))
+        .where(word.isNotNull())
         .select(
             "review_id",
             "word.token_no",
@@ -119,24 +129,16 @@ def explain_scores(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def unlisted_tokens(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The tokens that the lexicon lacks, with their frequency and the ratings they go with."""
-    tokenised = (
+    counted = (
         reviews.select("review_id", "stars", "text")
         .distinct()
-        .select("stars", tokens(without_markup(F.col("text"))).alias("every"))
-        .withColumn("different", F.array_distinct("every"))
-    )
-    # A review's distinct tokens go first and count the review; the rest count the occurrences.
-    # Both are plain sums then, and only one row per task and token is shuffled.
-    listed = tokenised.select(
-        "stars",
-        F.size("different").alias("different_count"),
-        F.concat("different", "every").alias("tokens"),
-    ).select("stars", "different_count", F.posexplode_outer("tokens").alias("place", "token"))
-    for_review = F.col("place") < F.col("different_count")
-    counted = listed.groupBy("token").agg(
-        F.count_if(~for_review).alias("occurrence_count"),
-        F.count_if(for_review).alias("review_count"),
-        F.avg(F.when(for_review, F.col("stars"))).alias("avg_stars"),
+        .select("stars", F.inline_outer(token_counts(without_markup(F.col("text")))))
+        .groupBy("token")
+        .agg(
+            F.sum("occurrences").alias("occurrence_count"),
+            F.count("*").alias("review_count"),
+            F.avg("stars").alias("avg_stars"),
+        )
     )
     return counted.where(F.col("token").isNotNull()).join(lexicon, "token", "anti")
 
@@ -192,10 +194,6 @@ def _matched(rows: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
     return rows.withColumn("_matches", lexicon_matches(without_markup(F.col(text)), lexicon))
 
 
-def _matched_with_emphasis(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return rows.withColumn("_matches", lexicon_matches(F.col("_text"), lexicon, emphasis=True))
-
-
 def _valence(word: Column) -> Column:
     return _moved(word, word["step"])
 
@@ -222,15 +220,16 @@ def _has_stress(matches: Column) -> Column:
 
 
 def _exclamation_step(text: Column) -> Column:
-    marks = F.coalesce(occurrences(text, "!"), F.lit(0))
-    return EXCLAMATION_STEP * F.least(marks, F.lit(MAX_EXCLAMATIONS))
+    return EXCLAMATION_STEP * _count_up_to(text, "!", MAX_EXCLAMATIONS)
 
 
 def _question_step(text: Column) -> Column:
     """One question mark just asks; two or three add stress, and more add the most."""
-    marks = occurrences(text, "?")
-    stress = F.when(marks > 3, MANY_QUESTIONS_STEP).when(marks > 1, QUESTION_STEP * marks)
-    return stress.otherwise(0.0)
+    return F.get(F.lit(list(QUESTION_STEPS)), _count_up_to(text, "?", len(QUESTION_STEPS) - 1))
+
+
+def _count_up_to(text: Column, mark: str, most: int) -> Column:
+    return F.least(F.coalesce(occurrences(text, mark), F.lit(0)), F.lit(most))
 
 
 def _amplified(total: Column, step: Column) -> Column:
