@@ -103,19 +103,19 @@ def study_markets(
     file under ``city=<city>/state=<state>``. No market is gathered in one task.
     """
     businesses, listings = _with_area(data.businesses), _with_area(data.listings)
-    markets = businesses.select("area").distinct().join(listings.select("area").distinct(), "area")
+    market = ["area", *MARKET]
+    markets = checkpoint(
+        businesses.select(market).distinct().join(listings.select(market).distinct(), market)
+    )
     position = ("area", "latitude", "longitude")
     points = businesses.select(*position).union(listings.select(*position))
     fitted = clustering.fit_area_zones(points, [zone_count], areas=markets)
-    sites_by_area = fitted.groupBy("area").agg(
-        F.sort_array(F.collect_list(F.struct(*Site._fields))).alias("sites")
-    )
+    centres = fitted.groupBy("area").agg(*clustering.listed_centres())
 
     def zoned(rows: DataFrame) -> DataFrame:
-        return assign_among(join_lookup(rows, sites_by_area, "area"), "sites")
+        return assign_among(join_lookup(rows, centres, "area"), "center_lats", "center_lons")
 
-    market = F.from_json("area", "city string, state string").alias("market")
-    sites = fitted.select(market, *Site._fields).select("market.*", *Site._fields)
+    sites = markets.join(fitted, "area").select(*MARKET, *Site._fields)
     zone = [*MARKET, "zone_id"]
     measured = two_sided_features(
         zoned(businesses), data.checkins, zoned(priced_listings(listings)), zone
@@ -139,7 +139,7 @@ def sweep_zone_counts(
 def _with_area(rows: DataFrame) -> DataFrame:
     """The located rows that name a market, with that market as one unambiguous text."""
     named = located(rows).dropna(subset=list(MARKET))
-    return named.withColumn("area", F.to_json(F.struct(*MARKET)))
+    return named.withColumn("area", F.concat_ws(":", F.octet_length("city"), *MARKET))
 
 
 def _report(

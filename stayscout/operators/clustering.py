@@ -36,9 +36,9 @@ _MAX_PASSES = 200
 # The most centres that are sent to the tasks at once. More areas are fitted in several waves.
 MAX_CENTRES_PER_WAVE = 500_000
 
-# Cell edges in degrees, from 0 (every point its own cell) over about 10 cm to 8 degrees. On the
-# last, the whole globe has fewer than _MIN_CELLS cells.
-_CELL_EDGES = (0.0, *(2.0**power for power in range(-20, 4)))
+# The cell edges that are tried, in degrees: from 0 (every point its own cell) over about 20 cm to
+# 8 degrees. On the last, the whole globe has fewer than _MIN_CELLS cells.
+_CELL_EDGES = (0.0, *(2.0**power for power in range(-19, 4, 2)))
 _MIN_CELLS = 4096
 _CELLS_PER_ZONE = 64
 
@@ -133,14 +133,16 @@ def refine_sites(
     return small_table(spark, rows, schema)
 
 
+def listed_centres() -> list[Column]:
+    """Aggregates that list one model's centres by ``zone_id``, as two arrays."""
+    centres = F.sort_array(F.collect_list(F.struct("zone_id", "center_lat", "center_lon")))
+    return [centres["center_lat"].alias("center_lats"), centres["center_lon"].alias("center_lons")]
+
+
 def cost_curve(fitted: DataFrame) -> DataFrame:
     """One row per zone count of :func:`fit_zones`, with its total cost and its centres."""
-    centres = F.sort_array(F.collect_list(F.struct("zone_id", "center_lat", "center_lon")))
     return fitted.groupBy("k").agg(
-        F.sum("cost").alias("cost"),
-        F.sum("point_count").alias("point_count"),
-        centres["center_lat"].alias("center_lats"),
-        centres["center_lon"].alias("center_lons"),
+        F.sum("cost").alias("cost"), F.sum("point_count").alias("point_count"), *listed_centres()
     )
 
 
@@ -159,24 +161,28 @@ def zones_at_bend(fitted: DataFrame) -> DataFrame:
     return fitted.where(F.col("k") == bend)
 
 
+def _on_globe(coordinate: str) -> Column:
+    return F.least(F.greatest(coordinate, F.lit(-180.0)), F.lit(180.0))
+
+
 def _snapped(coordinate: str) -> Column:
     """The coordinate on the grid of column ``edge``. Impossible ones join the outermost cells."""
-    value, edge = F.col(coordinate), F.col("edge")
-    on_globe = F.least(F.greatest(value, F.lit(-180.0)), F.lit(180.0))
-    return F.when(edge == 0, value).otherwise(F.rint(on_globe / edge) * edge).alias(coordinate)
+    edge = F.col("edge")
+    on_grid = F.rint(_on_globe(coordinate) / edge) * edge
+    return F.when(edge == 0, F.col(coordinate)).otherwise(on_grid).alias(coordinate)
 
 
 def _choose_grids(points: DataFrame, max_cells: int) -> DataFrame:
     """Per area, the smallest cell ``edge`` at which it occupies about ``max_cells`` or fewer."""
-    cell = F.xxhash64(_snapped("latitude"), _snapped("longitude"))
-    return (
-        points.withColumn("edge", F.explode(F.lit(list(_CELL_EDGES))))
-        .groupBy("area", "edge")
-        .agg(F.approx_count_distinct(cell, rsd=0.1).alias("cells"))
-        .where(F.col("cells") <= max_cells)
-        .groupBy("area")
-        .agg(F.min("edge").alias("edge"))
-    )
+    position = [_on_globe("latitude"), _on_globe("longitude")]
+
+    def if_fitting(edge: float) -> Column:
+        cell = F.xxhash64(*[F.rint(value / edge) if edge else value for value in position])
+        cells = F.approx_count_distinct(cell, rsd=0.1)
+        # Half the edge gives about four times the cells, which saves counting those as well.
+        return F.when(cells <= max_cells / 4, edge / 2).when(cells <= max_cells, edge)
+
+    return points.groupBy("area").agg(F.least(*map(if_fitting, _CELL_EDGES)).alias("edge"))
 
 
 def _fit_wave(points: DataFrame, grids: DataFrame, zone_counts: list[int], seed: int) -> DataFrame:

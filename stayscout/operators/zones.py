@@ -21,6 +21,8 @@ MAX_SITES = 100_000
 # compiles, and run faster as a loop.
 _MAX_UNROLLED = 48
 
+_DISTANCE = "(latitude - {0}) * (latitude - {0}) + (longitude - {1}) * (longitude - {1})"
+
 
 class Site(NamedTuple):
     zone_id: int
@@ -44,7 +46,7 @@ class ZoneMap:
         ids = _literals([site.zone_id for site in self.sites], "bigint")
         distances = _distances_to([(site.center_lat, site.center_lon) for site in self.sites])
         candidates = located(rows) if self.sites else rows.limit(0)
-        return _with_nearest(candidates, ids, distances)
+        return _with_nearest(candidates, distances, ids)
 
     def with_centres(self, zones: DataFrame) -> DataFrame:
         """Add ``center_lat`` and ``center_lon`` to a table with one row per zone."""
@@ -58,16 +60,10 @@ class ZoneMap:
         )
 
 
-def assign_among(rows: DataFrame, sites: str) -> DataFrame:
-    """:meth:`ZoneMap.assign` for rows that carry their own sorted array of sites."""
-
-    def distance(site: Column) -> Column:
-        north = F.col("latitude") - site["center_lat"]
-        east = F.col("longitude") - site["center_lon"]
-        return north * north + east * east
-
-    ids = F.col(sites)["zone_id"]
-    return _with_nearest(located(rows), ids, F.transform(sites, distance)).drop(sites)
+def assign_among(rows: DataFrame, lats: str, lons: str) -> DataFrame:
+    """:meth:`ZoneMap.assign` for rows that carry their own centres, as arrays by ``zone_id``."""
+    distances = F.expr(_looped_distances(lats, lons))
+    return _with_nearest(located(rows), distances).drop(lats, lons)
 
 
 def map_points(businesses: DataFrame, listings: DataFrame) -> DataFrame:
@@ -133,20 +129,21 @@ def silhouettes(points: DataFrame, zones: ZoneMap) -> DataFrame:
     )
     filled = sorted(fetch_small(summaries, MAX_SITES, "A table of zones"))
     ids = _literals([zone.zone_id for zone in filled], "bigint")
+    to_zones = _distances_to(
+        [(zone.lat, zone.lon) for zone in filled], [zone.variance for zone in filled]
+    )
+    own = F.col("own")
     measured = zoned.select(
         "zone_id",
         (F.array_position(ids, F.col("zone_id")) - 1).cast("int").alias("own"),
-        F.zip_with(
-            _distances_to([(zone.lat, zone.lon) for zone in filled]),
-            _literals([zone.variance for zone in filled], "double"),
-            lambda distance, variance: distance + variance,
-        ).alias("to_zones"),
+        to_zones.alias("to_zones"),
     )
-    size = F.get(_literals([zone.size for zone in filled], "bigint"), "own")
+    size = F.get(_literals([zone.size for zone in filled], "bigint"), own)
+    others = (F.slice("to_zones", 1, own), F.slice("to_zones", own + 2, len(filled)))
     compared = measured.select(
         "zone_id",
-        F.try_divide(F.get("to_zones", "own") * size, size - 1).alias("inside"),
-        F.array_min(F.filter("to_zones", lambda _, index: index != F.col("own"))).alias("outside"),
+        F.try_divide(F.get("to_zones", own) * size, size - 1).alias("inside"),
+        F.least(*map(F.array_min, others)).alias("outside"),
     )
     score = F.try_divide(F.col("outside") - F.col("inside"), F.greatest("inside", "outside"))
     return compared.groupBy("zone_id").agg(
@@ -155,23 +152,33 @@ def silhouettes(points: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
-def _with_nearest(rows: DataFrame, ids: Column, distances: Column) -> DataFrame:
+def _with_nearest(rows: DataFrame, distances: Column, ids: Column | None = None) -> DataFrame:
+    """Add the least of ``distances`` and its id, which without ``ids`` is its index."""
     least = F.array_min("_distances")
-    nearest = F.get(ids, (F.array_position("_distances", least) - 1).cast("int"))
+    index = (F.array_position("_distances", least) - 1).cast("int")
+    nearest = index if ids is None else F.get(ids, index)
     # There always is a nearest zone. Saying so keeps joins from computing it again as a null check.
     found = {"zone_id": F.coalesce(nearest, F.lit(-1)), "squared_distance": least}
     return rows.withColumn("_distances", distances).withColumns(found).drop("_distances")
 
 
-def _distances_to(centres: Sequence[tuple[float, float]]) -> Column:
-    """The array of squared distances from a row's coordinates to each of ``centres``."""
-    term = "(latitude - {0}) * (latitude - {0}) + (longitude - {1}) * (longitude - {1})"
+def _distances_to(centres: Sequence[tuple[float, float]], extras: Sequence[float] = ()) -> Column:
+    """The array of squared distances from a row's coordinates to ``centres``, plus ``extras``."""
     if 0 < len(centres) <= _MAX_UNROLLED:
-        terms = (term.format(f"{lat!r}D", f"{lon!r}D") for lat, lon in centres)
+        terms = [_DISTANCE.format(f"{lat!r}D", f"{lon!r}D") for lat, lon in centres]
+        if extras:
+            terms = [f"{term} + {extra!r}D" for term, extra in zip(terms, extras, strict=True)]
         return F.expr(f"array({', '.join(terms)})")
     lats = _literals_sql([lat for lat, _ in centres], "double")
     lons = _literals_sql([lon for _, lon in centres], "double")
-    return F.expr(f"zip_with({lats}, {lons}, (lat, lon) -> {term.format('lat', 'lon')})")
+    distances = F.expr(_looped_distances(lats, lons))
+    if not extras:
+        return distances
+    return F.zip_with(distances, _literals(extras, "double"), lambda term, extra: term + extra)
+
+
+def _looped_distances(lats: str, lons: str) -> str:
+    return f"zip_with({lats}, {lons}, (lat, lon) -> {_DISTANCE.format('lat', 'lon')})"
 
 
 def _literals(numbers: Sequence[float], element_type: str) -> Column:
