@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import StructType
 
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
@@ -22,30 +22,37 @@ def nan_as_null(text: Column) -> Column:
 
 
 def with_record(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``record``: ``text`` as a variant if it is exactly one JSON object, otherwise null.
+    """Add ``record``, which is null unless ``text`` is exactly one JSON object.
 
     Spark's parsers ignore whatever follows the first value. So the text is parsed as the array
-    ``[text, its hash]``: the hash comes second only if the text was one complete value.
+    ``[text, its hash]``: the hash comes second only if the text was one complete value. Taking the
+    object out would cost as much as parsing it, so the functions below read it in place.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     is_whole = F.try_variant_get("record", "$[1]", "string") == seal
-    record = F.when(is_whole, F.try_variant_get("record", "$[0]", "variant"))
     parsed = rows.withColumn("record", evaluated_once(F.when(text.rlike(_OPENS_OBJECT), sealed)))
-    return parsed.withColumn("record", evaluated_once(record))
+    return parsed.withColumn("record", evaluated_once(F.when(is_whole, F.col("record"))))
 
 
-def record_field(path: str, data_type: DataType = StringType()) -> Column:
+def whole_record(data_type: str = "variant") -> Column:
+    """The object of ``record`` as one value."""
+    return F.try_variant_get("record", "$[0]", data_type)
+
+
+def record_field(path: str, data_type: str = "string") -> Column:
     """The field of ``record`` at a dotted path. Numbers and booleans must be written as such."""
-    value = F.try_variant_get("record", f"$.{path}", data_type.simpleString())
-    if data_type == StringType():
+    value = F.try_variant_get("record", f"$[0].{path}", data_type)
+    if data_type == "string":
         return value
-    kind = F.schema_of_variant(F.try_variant_get("record", f"$.{path}", "variant"))
-    fits = kind == "BOOLEAN" if data_type == BooleanType() else ~kind.isin("STRING", "BOOLEAN")
+    kind = F.schema_of_variant(F.try_variant_get("record", f"$[0].{path}", "variant"))
+    fits = kind == "BOOLEAN" if data_type == "boolean" else ~kind.isin("STRING", "BOOLEAN")
     return F.when(fits, value)
 
 
 def record_fields(schema: str) -> list[Column]:
     """The top-level fields of ``record`` that a DDL schema declares, under their own names."""
-    fields = StructType.fromDDL(schema)
-    return [record_field(field.name, field.dataType).alias(field.name) for field in fields]
+    return [
+        record_field(field.name, field.dataType.simpleString()).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ]

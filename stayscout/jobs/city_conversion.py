@@ -12,7 +12,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayscout.functions.dates import storage_year
@@ -22,7 +22,6 @@ from stayscout.jobs.city_split import CITY_FOLDER
 from stayscout.operators.inference import inferred_fields
 from stayscout.operators.release import ENTITIES
 from stayscout.session import session_settings, side_by_side
-from stayscout.sources.filesystem import FileStore
 from stayscout.sources.partitioned import many_folder_settings, partition_folders, replace_groups
 from stayscout.sources.tables import SCHEMAS, small_table
 
@@ -32,7 +31,7 @@ log = logging.getLogger(__name__)
 PARTITIONED_BY = {"business": "state", "review": "year", "photo": "label"}
 
 _WRITTEN_SCHEMA = "city string, entity string, partition_value string, id string"
-_ATTEMPTS_SCHEMA = "city string, entity string, failed boolean"
+_ATTEMPTS_SCHEMA = "city string, entity string, status string"
 
 
 @dataclass(frozen=True)
@@ -58,16 +57,7 @@ class Conversion:
                 F.count_if(F.col("entity").isin(*PARTITIONED_BY)).alias("partition_count"),
             )
         )
-        status = (
-            F.when(F.col("failed"), "failed")
-            .when(F.col("row_count").isNull(), "skipped")
-            .otherwise("converted")
-        )
-        return (
-            self.attempts.join(tables, ["city", "entity"], "left")
-            .select("city", "entity", status.alias("status"), "row_count", "partition_count")
-            .fillna(0)
-        )
+        return self.attempts.join(tables, ["city", "entity"], "left").fillna(0)
 
 
 def convert_cities(
@@ -96,10 +86,11 @@ def convert_cities(
         def convert(entity: str) -> tuple[list[tuple], DataFrame]:
             table = f"{output_dir}/{entity}"
             declared = declared_reviews and entity == "review"
-            failed = _convert_what_works(lines, entity, cities, table, declared)
-            attempts = [(city, entity, city in failed) for city in cities]
-            done = [city for city in cities if city not in failed]
-            return attempts, _written_keys(lines, entity, done, table)
+            statuses = _convert_what_works(lines, entity, cities, table, declared)
+            done = [city for city, status in statuses.items() if status == "converted"]
+            log.info("Converted %s for %d of %d cities", entity, len(done), len(cities))
+            attempts = [(city, entity, status) for city, status in statuses.items()]
+            return attempts, _written_keys(spark, entity, done, table)
 
         attempts, written = zip(*side_by_side(spark, convert, ENTITIES), strict=True)
     return Conversion(
@@ -122,23 +113,28 @@ def _choose_cities(lines: DataFrame, states: Sequence[str]) -> list[str]:
 
 def _convert_what_works(
     lines: DataFrame, entity: str, cities: list[str], table: str, declared: bool
-) -> set[str]:
-    """Convert the cities together. On failure, halve them until those at fault stand alone."""
+) -> dict[str, str]:
+    """Convert the cities together, and return the status of each.
+
+    After a failure they are halved until those at fault stand alone.
+    """
     if not cities:
-        return set()
+        return {}
+    chosen = lines.where((F.col("entity") == entity) & F.col(CITY_FOLDER).isin(cities))
     try:
-        _convert(_good_records(_lines_of(lines, entity, cities)), entity, table, declared)
+        written = _convert(_good_records(chosen), entity, table, declared)
     except (PySparkException, Py4JJavaError) as error:
         if len(cities) == 1:
             log.error("Could not convert the %s lines of %r: %s", entity, cities[0], error)
-            return set(cities)
+            return {cities[0]: "failed"}
         halves = (cities[: len(cities) // 2], cities[len(cities) // 2 :])
         first, second = (_convert_what_works(lines, entity, h, table, declared) for h in halves)
         return first | second
-    return set()
+    return {city: "converted" if city in written else "skipped" for city in cities}
 
 
-def _convert(records: DataFrame, entity: str, table: str, declared: bool) -> None:
+def _convert(records: DataFrame, entity: str, table: str, declared: bool) -> set[str]:
+    """Replace the tables of the cities that have records, and return those cities."""
     if declared:
         rows = records.select(CITY_FOLDER, *record_fields(SCHEMAS["reviews"]))
     else:
@@ -146,24 +142,23 @@ def _convert(records: DataFrame, entity: str, table: str, declared: bool) -> Non
         fields = inferred_fields(records, taken=added).alias("fields")
         rows = records.select(CITY_FOLDER, fields).select(CITY_FOLDER, "fields.*")
     if rows.columns == [CITY_FOLDER]:
-        return
+        return set()
     partitions = [CITY_FOLDER]
     if partition := PARTITIONED_BY.get(entity):
         source = "date" if partition == "year" else partition
         value = (F.col(source) if source in rows.columns else F.lit(None)).cast("string")
         rows = rows.withColumn(partition, storage_year(value) if partition == "year" else value)
         partitions.append(partition)
-    replace_groups(rows, table, partitions)
+    written = Observation()
+    observed = rows.observe(written, F.collect_set(CITY_FOLDER).alias("cities"))
+    replace_groups(observed, table, partitions)
+    return set(written.get["cities"])
 
 
-def _written_keys(lines: DataFrame, entity: str, cities: list[str], table: str) -> DataFrame:
-    """Read back the tables of those cities that had lines; others may be from an earlier run."""
-    spark = lines.sparkSession
-    if not FileStore(spark, table).exists(table):
+def _written_keys(spark: SparkSession, entity: str, converted: list[str], table: str) -> DataFrame:
+    """Read back the tables of the converted cities; others may be from an earlier run."""
+    if not converted:
         return small_table(spark, [], _WRITTEN_SCHEMA)
-    present = _lines_of(lines, entity, cities).select(CITY_FOLDER).distinct()
-    converted = [city for [city] in present.collect()]
-    log.info("Converted %s for %d of %d cities", entity, len(converted), len(cities))
     key = "user_id" if entity == "user" else "business_id"
     partition = PARTITIONED_BY.get(entity)
     schema = ", ".join(f"{name} string" for name in (key, CITY_FOLDER, partition) if name)
@@ -176,9 +171,5 @@ def _written_keys(lines: DataFrame, entity: str, cities: list[str], table: str)
     )
 
 
-def _lines_of(lines: DataFrame, entity: str, cities: list[str]) -> DataFrame:
-    return lines.where((F.col("entity") == entity) & F.col(CITY_FOLDER).isin(cities))
-
-
 def _good_records(lines: DataFrame) -> DataFrame:
     return with_record(lines, F.col("line")).where(F.col("record").isNotNull())

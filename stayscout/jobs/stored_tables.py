@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from stayscout.functions.dates import storage_year
 from stayscout.functions.json_fields import record_field, record_fields
@@ -12,7 +12,7 @@ from stayscout.operators import release
 from stayscout.operators.cities import place_reviews
 from stayscout.operators.inference import inferred_fields
 from stayscout.operators.joins import join_lookup
-from stayscout.scratch import checkpoint, temporary_folder
+from stayscout.scratch import temporary_folder
 from stayscout.session import session_settings
 from stayscout.sources import downloads, partitioned
 from stayscout.sources.keyed import KeyedTable
@@ -36,7 +36,7 @@ def store_business_lines(lines: DataFrame, table: str) -> DataFrame:
         "line_id",
         *record_fields(SCHEMAS["businesses"]),
         record_field("hours.Monday").alias("monday_hours"),
-        record_field("attributes.Parking.lot", BooleanType()).alias("parking_lot"),
+        record_field("attributes.Parking.lot", "boolean").alias("parking_lot"),
         "line",
     )
     columns = declared.drop("line").columns
@@ -82,15 +82,16 @@ def refresh_cities(lines: DataFrame, table: str, choice: CityChoice) -> DataFram
 
 
 def store_reviews(reviews: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` by one copy of each review, partitioned by year."""
-    return partitioned.replace_table(_with_year(reviews.distinct()), table, ["year"])
+    """Replace ``table`` by one copy of each review, by year and with ``origin`` "stored"."""
+    marked = _with_year(reviews.distinct()).withColumn("origin", F.lit("stored"))
+    return partitioned.replace_table(marked, table, ["year"])
 
 
 def merge_reviews(lines: DataFrame, table: str) -> DataFrame:
     """Upsert a release's reviews into a :func:`store_reviews` table; an id's last line wins.
 
-    Returns the table with each row's ``origin``: "stored", "inserted" or "updated". That column
-    describes this run and isn't stored, so merging a release again gives the very same table.
+    A merged row's ``origin`` is "updated" if the table was first stored with its id, and otherwise
+    "inserted". Merging a release again therefore gives the very same table.
     """
     spark = lines.sparkSession
     parsed = release.parse_reviews(lines).where(F.col("review_id").isNotNull())
@@ -100,19 +101,16 @@ def merge_reviews(lines: DataFrame, table: str) -> DataFrame:
         .agg(F.max_by(values, "line_id").alias("latest"))
         .select("review_id", "latest.*")
     )
+    schema = latest.withColumn("origin", F.lit("")).schema
     keyed = KeyedTable(table, key="review_id", partition="year", keys_move=True)
     keyed.recover(spark)
+    known = partitioned.read_table(spark, table, schema).select("review_id", "origin")
+    origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
+    incoming = latest.join(known, "review_id", "left").withColumn("origin", origin)
     with temporary_folder(spark) as work:
-        latest.write.parquet(f"{work}/incoming")
-        incoming = partitioned.read_table(spark, f"{work}/incoming", latest.schema)
-        known = partitioned.read_table(spark, table, latest.schema).select(
-            "review_id", F.lit("updated").alias("origin")
-        )
-        origins = incoming.select("review_id").join(known, "review_id", "left")
-        origins = checkpoint(origins.fillna({"origin": "inserted"}))
-        keyed.upsert(incoming)
-    merged = partitioned.read_table(spark, table, latest.schema)
-    return merged.join(origins, "review_id", "left").fillna({"origin": "stored"})
+        incoming.write.parquet(f"{work}/incoming")
+        keyed.upsert(partitioned.read_table(spark, f"{work}/incoming", schema))
+    return partitioned.read_table(spark, table, schema)
 
 
 def _with_year(reviews: DataFrame) -> DataFrame:

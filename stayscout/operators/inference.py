@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stayscout.functions.json_fields import whole_record
+
 
 def inferred_fields(
     records: DataFrame, skip: Collection[str] = (), taken: Sequence[str] = ()
@@ -19,7 +21,7 @@ def inferred_fields(
     fields in ``skip`` are left out. A name that clashes with a sibling's in case alone, or with one
     in ``taken``, gets a number (``name_2``), because a table can't hold both.
     """
-    described = records.select(F.schema_of_variant_agg("record")).first()[0]
+    described = records.select(F.schema_of_variant_agg(whole_record())).first()[0]
     ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda hit: hit[1] or "STRUCT<", described)
     found = T.DataType.fromDDL(ddl)
     fields = found.fields if isinstance(found, T.StructType) else []

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscout.functions.dates import storage_year
-from stayscout.functions.json_fields import record_field, record_fields, with_record
+from stayscout.functions.json_fields import record_field, record_fields, whole_record, with_record
 from stayscout.operators.joins import join_lookup
 from stayscout.scratch import checkpoint
 from stayscout.sources.tables import SCHEMAS
@@ -90,7 +90,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Every entity's top-level fields, with their type over all lines and how many fill them."""
-    members = F.map_entries(F.try_variant_get("record", "$", "map<string, variant>"))
+    members = F.map_entries(whole_record("map<string, variant>"))
     # One more, nameless member per line counts the lines in the same pass.
     member = F.explode(F.concat(members, F.array(F.lit(None))))
     kind = F.substring_index(F.substring_index(F.schema_of_variant("member.value"), "<", 1), "(", 1)

@@ -4,10 +4,10 @@ They live in the shared folder named by ``spark.checkpoint.dir``. Only a local s
 without that setting, and then gets a temporary folder.
 """
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +23,17 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stayscout-"))
+        context.setCheckpointDir(configured or _new_folder(spark, Path(gettempdir()).as_uri()))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    return FileStore(spark, parent).folder_until_exit(parent)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = f"{_shared_folder(spark)}/stayscout-{uuid.uuid4().hex}"
-    FileStore(spark, folder).make_folder_until_exit(folder)
-    return folder
+    return _new_folder(spark, _shared_folder(spark))
 
 
 @contextmanager

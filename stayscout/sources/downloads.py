@@ -11,11 +11,12 @@ import gzip
 import io
 import logging
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscout.functions.dates import valid_day
@@ -26,11 +27,10 @@ log = logging.getLogger(__name__)
 LISTINGS_FILE = "listings.csv"
 REVIEWS_FILE = "reviews.csv.gz"
 
-# The columns to read, each with its value in a file that lacks it.
-_LISTING_COLUMNS = dict.fromkeys(
+_LISTING_COLUMNS = (
     "id name room_type minimum_nights latitude longitude price reviews_per_month".split()
 )
-_REVIEW_COLUMNS = {"listing_id": None, "id": None, "date": None, "comments": ""}
+_REVIEW_COLUMNS = "listing_id id date comments".split()
 
 _RECORDS_PER_BATCH = 10_000
 _CHUNK_CHARACTERS = 1 << 16
@@ -47,6 +47,7 @@ def parse_listings(files: DataFrame) -> DataFrame:
     """The typed records of all listing files. A bad cell is null, and its row stays."""
     return _cells(files, LISTINGS_FILE, _LISTING_COLUMNS).withColumns(
         {
+            **{name: _unless_empty(name) for name in ("name", "room_type", "price")},
             "id": whole_number(F.col("id")),
             "minimum_nights": whole_number(F.col("minimum_nights")),
             "latitude": decimal_number(F.col("latitude")),
@@ -63,7 +64,7 @@ def parse_lodging_reviews(files: DataFrame) -> DataFrame:
         whole_number(F.col("listing_id")).alias("listing_id"),
         whole_number(F.col("id")).alias("id"),
         valid_day(F.col("date")).alias("review_date"),
-        "comments",
+        F.nvl2("comments", _unless_empty("comments"), F.lit("")).alias("comments"),
     )
 
 
@@ -83,8 +84,12 @@ def report_problems(files: DataFrame, file_name: str) -> None:
         log.warning("%s: %s", path, problem)
 
 
-def _cells(files: DataFrame, file_name: str, columns: Mapping[str, str | None]) -> DataFrame:
-    """``path`` and the text of the wanted cells of every record in the readable files."""
+def _unless_empty(cell: str) -> Column:
+    return F.nullif(cell, F.lit(""))
+
+
+def _cells(files: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
+    """``path`` and the wanted cells of every readable record, null where a file lacks the column."""
     names = ["path", *columns]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +154,10 @@ def _rows(path: str, content: bytes) -> Iterator[list[str]]:
         yield from csv.reader(text)
 
 
-def _records(path: str, content: bytes, columns: Mapping[str, str | None]) -> Iterator[list]:
+def _records(path: str, content: bytes, columns: Sequence[str]) -> Iterator[tuple]:
     rows = _rows(path, content)
     header = next(rows, [])
-    # Columns that the file lacks are appended to every row, so that all are found by position.
-    lacking = {name: value for name, value in columns.items() if name not in header}
-    places = [[*header, *lacking].index(name) for name in columns]
-    for row in rows:
-        if row or len(header) == 1:
-            cells = [cell or None for cell in row[: len(header)]]
-            cells += [None] * (len(header) - len(row))
-            cells += lacking.values()
-            yield [path, *[cells[place] for place in places]]
+    # Nulls for missing cells and the path are appended to each row, so all is picked by position.
+    tail = [None] * (len(header) + 1) + [path]
+    pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in columns))
+    return (pick(row + tail) for row in rows if row or len(header) == 1)

@@ -36,16 +36,16 @@ class FileStore:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def make_folder_until_exit(self, folder: str) -> None:
-        """Make a folder that must not exist yet, and have it removed when Spark exits."""
-        self._make_new_folder(folder)
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a uniquely named folder inside ``parent``, and have it removed when Spark exits."""
+        folder = self._make_new_folder(parent)
         self._system.deleteOnExit(self._path(folder))
+        return folder
 
     @contextmanager
     def own_folder(self, parent: str, keep_on_error: bool = False) -> Iterator[str]:
         """Make a uniquely named folder inside ``parent`` and remove it after the block."""
-        folder = f"{parent}/stayscout-{uuid.uuid4().hex}"
-        self._make_new_folder(folder)
+        folder = self._make_new_folder(parent)
         keep = keep_on_error
         try:
             yield folder
@@ -54,6 +54,8 @@ class FileStore:
             if not keep:
                 self._system.delete(self._path(folder), True)
 
-    def _make_new_folder(self, folder: str) -> None:
+    def _make_new_folder(self, parent: str) -> str:
+        folder = f"{parent}/stayscout-{uuid.uuid4().hex}"
         if self.exists(folder) or not self._system.mkdirs(self._path(folder)):
             raise OSError(f"Could not make the new folder {folder}")
+        return folder

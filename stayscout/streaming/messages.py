@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stayscout.functions.dates import SECONDS_PER_DAY, valid_time
 from stayscout.functions.json_fields import nan_as_null, record_fields, with_record
 from stayscout.operators.ordering import with_earlier_max
+from stayscout.scratch import cached
 
 PAYLOAD_SCHEMA = (
     "business_id string, user_id string, stars double, text string, date string, "
@@ -49,9 +50,11 @@ def lateness_profile(message_log: DataFrame) -> DataFrame:
     lateness = F.when(lag.isNull(), "no_time")
     for name, greatest_lag in _LATENESS.items():
         lateness = lateness.when(lag <= greatest_lag, name)
+    # A sort reads its input twice, and parsing is the costly part.
+    with cached(times):
+        in_order = with_earlier_max(times, ["arrived_at", "message_id"], "second", "newest")
     return (
-        with_earlier_max(times, ["arrived_at", "message_id"], "second", "newest")
-        .withColumn("lag", F.greatest("newest", "second") - F.col("second"))
+        in_order.withColumn("lag", F.greatest("newest", "second") - F.col("second"))
         .groupBy(lateness.otherwise("over_30_days").alias("lateness"))
         .agg(F.count("*").alias("message_count"), F.max(lag).alias("max_lag_seconds"))
     )
