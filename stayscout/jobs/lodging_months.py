@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayscout.functions.tokens import Lexicon
 from stayscout.operators import pulse
+from stayscout.operators.cities import listing_markets
 from stayscout.sources import downloads
 from stayscout.sources.tables import small_table
 
@@ -30,10 +31,14 @@ def build_months(reviews: DataFrame, listings: DataFrame, lexicon: Lexicon) -> D
     return small_table(reviews.sparkSession, dated, pulse.MONTHLY_SCHEMA)
 
 
+def market_months(reviews: DataFrame, listings: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The same table for each market. It grows with the markets, so it stays distributed."""
+    scored = pulse.score_lodging_reviews(reviews, lexicon)
+    return pulse.lodging_by_month(scored, listing_markets(listings))
+
+
 def downloaded_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lodging reviews and the listings in downloaded files; problem files are reported."""
-    downloads.report_problems(files, downloads.REVIEWS_FILE)
-    downloads.report_problems(files, downloads.LISTINGS_FILE)
+    """The lodging reviews and the listings in downloaded files, for :func:`build_months`."""
     reviews = downloads.parse_lodging_reviews(files).withColumn("date", F.col("review_date"))
     return reviews, downloads.parse_listings(files)
 

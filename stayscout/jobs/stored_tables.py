@@ -16,7 +16,7 @@ from stayscout.scratch import temporary_folder
 from stayscout.session import session_settings
 from stayscout.sources import downloads, partitioned
 from stayscout.sources.keyed import KeyedTable
-from stayscout.sources.tables import SCHEMAS
+from stayscout.sources.tables import SCHEMAS, conform
 
 
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
@@ -47,12 +47,19 @@ def store_business_lines(lines: DataFrame, table: str) -> DataFrame:
 
 def store_listings(files: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` by the typed records of the downloaded listing files."""
-    downloads.report_problems(files, downloads.LISTINGS_FILE)
     listings = downloads.parse_listings(files)
     listings.write.parquet(table, mode="overwrite")
     return partitioned.read_table(files.sparkSession, table, listings.schema)
 
 
+def store_lodging_reviews(files: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` by the downloaded lodging reviews, in the columns of that table."""
+    parsed = downloads.parse_lodging_reviews(files).withColumnRenamed("review_date", "date")
+    reviews = conform(parsed, SCHEMAS["lodging_reviews"])
+    reviews.write.parquet(table, mode="overwrite")
+    return partitioned.read_table(files.sparkSession, table, reviews.schema)
+
+
 def store_reviews_by_market(reviews: DataFrame, businesses: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` by the reviews of known businesses, partitioned by state, city and year."""
     placed = _with_year(place_reviews(reviews, businesses))
@@ -71,10 +78,9 @@ def refresh_cities(lines: DataFrame, table: str, choice: CityChoice) -> DataFram
     Their rows get ``origin`` "release". No other city's folder is read or written.
     """
     spark = lines.sparkSession
-    parsed = release.good_records(lines, ["business"]).select(
-        *record_fields(SCHEMAS["businesses"]), F.lit("release").alias("origin")
-    )
-    incoming = join_lookup(parsed, business_cities(lines, choice), "business_id")
+    parsed = release.typed_records(lines, "business", "businesses")
+    placed = join_lookup(parsed, business_cities(lines, choice), "business_id")
+    incoming = placed.withColumn("origin", F.lit("release"))
     folders = [CITY_FOLDER]
     with session_settings(spark, partitioned.many_folder_settings(spark)):
         partitioned.replace_groups(partitioned.by_folder(incoming, folders), table, folders)
@@ -94,13 +100,7 @@ def merge_reviews(lines: DataFrame, table: str) -> DataFrame:
     "inserted". Merging a release again therefore gives the very same table.
     """
     spark = lines.sparkSession
-    parsed = release.parse_reviews(lines).where(F.col("review_id").isNotNull())
-    values = F.struct(*parsed.drop("line_id", "review_id").columns)
-    latest = (
-        parsed.groupBy("review_id")
-        .agg(F.max_by(values, "line_id").alias("latest"))
-        .select("review_id", "latest.*")
-    )
+    latest = release.last_lines(release.parse_reviews(lines), "review_id")
     schema = latest.withColumn("origin", F.lit("")).schema
     keyed = KeyedTable(table, key="review_id", partition="year", keys_move=True)
     keyed.recover(spark)

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscout.operators import clustering, investment, ridge
+from stayscout.operators import clustering, investment, release, ridge
 from stayscout.operators.cities import MARKET
 from stayscout.operators.joins import join_lookup
 from stayscout.operators.markets import located, priced_listings
@@ -20,7 +20,7 @@ from stayscout.operators.zones import (
     two_sided_features,
     zone_features,
 )
-from stayscout.scratch import checkpoint
+from stayscout.scratch import checkpoint, written
 from stayscout.sources import downloads
 from stayscout.sources.reports import write_report
 from stayscout.sources.tables import SCHEMAS, conform, read_as
@@ -33,6 +33,8 @@ type RevenueModel = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class MarketData:
+    """What a study reads, in the columns of the tables of the same names."""
+
     businesses: DataFrame
     checkins: DataFrame
     listings: DataFrame
@@ -48,14 +50,21 @@ class MarketData:
     ) -> Self:
         """Read Parquet tables. As ``csv``, ``listings`` is one download or a folder of them."""
         if listings_format == "csv":
-            files = downloads.read_downloads(spark, listings)
-            downloads.report_problems(files, downloads.LISTINGS_FILE)
-            stays = checkpoint(conform(downloads.parse_listings(files), SCHEMAS["listings"]))
+            stays = _downloaded_listings(downloads.read_downloads(spark, listings))
         else:
             stays = read_as(spark, listings, "listings")
         venues = read_as(spark, businesses, "businesses")
         return cls(venues, read_as(spark, checkins, "checkins"), stays)
 
+    @classmethod
+    def from_raw(cls, lines: DataFrame, files: DataFrame) -> Self:
+        """Parse, once, the lines of a release and the downloaded listing files."""
+        businesses, checkins = (
+            written(release.typed_records(lines, entity, table).dropna(subset="business_id"))
+            for entity, table in (("business", "businesses"), ("checkin", "checkins"))
+        )
+        return cls(businesses, checkins, _downloaded_listings(files))
+
     def features(self, zones: ZoneMap) -> DataFrame:
         """The features of the given zones, computed once for the several readers that follow."""
         return checkpoint(zone_features(self.businesses, self.checkins, self.listings, zones))
@@ -136,6 +145,10 @@ def sweep_zone_counts(
     return clustering.cost_curve(clustering.fit_zones(map_points(venues, stays), zone_counts))
 
 
+def _downloaded_listings(files: DataFrame) -> DataFrame:
+    return written(conform(downloads.parse_listings(files), SCHEMAS["listings"]))
+
+
 def _with_area(rows: DataFrame) -> DataFrame:
     """The located rows that name a market, with that market as one unambiguous text."""
     named = located(rows).dropna(subset=list(MARKET))

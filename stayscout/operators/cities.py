@@ -23,6 +23,11 @@ def business_homes(businesses: DataFrame) -> DataFrame:
     return smallest_market(businesses.withColumns(place_columns()), "business_id")
 
 
+def listing_markets(listings: DataFrame) -> DataFrame:
+    """The one market of each listing, by ``listing_id``."""
+    return smallest_market(listings.withColumnRenamed("id", "listing_id"), "listing_id")
+
+
 def homes_with_conflicts(businesses: DataFrame) -> DataFrame:
     """:func:`business_homes` with ``place_count``, which is above 1 where the rows disagree."""
     places = businesses.withColumns(place_columns()).select("business_id", *MARKET).distinct()

@@ -30,7 +30,8 @@ REPORT_SCHEMA = (
     "avg_actual_revenue double, avg_nightly_price double, listing_count bigint, "
     "total_businesses bigint, total_checkins bigint, avg_biz_rating double"
 )
-_REPORT_DECIMALS = {SCORE: 2, PREDICTION: 2, REVENUE: 2, "avg_nightly_price": 2, "avg_biz_rating": 1}
+_MONEY = (SCORE, PREDICTION, REVENUE, "avg_nightly_price")
+_REPORT_DECIMALS = {**dict.fromkeys(_MONEY, 2), "avg_biz_rating": 1}
 
 # Below one cent of predicted revenue a ratio to it says nothing.
 _LEAST_PREDICTION = 0.01

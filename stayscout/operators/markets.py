@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscout.functions.dates import valid_day
 from stayscout.functions.numbers import dollar_amount
 from stayscout.functions.places import place_columns
 from stayscout.functions.text import occurrences
 from stayscout.operators.cities import MARKET
 from stayscout.operators.joins import join_lookup
 
+# The edge of the cells that make up a listing's surroundings: about a kilometre of latitude.
+NEARBY_CELL_DEGREES = 0.01
+
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows that have both coordinates."""
@@ -92,3 +96,67 @@ def compare_markets(businesses: DataFrame, checkins: DataFrame, listings: DataFr
             F.try_divide("total_checkins", "listing_count").alias("checkins_per_listing"),
         )
     )
+
+
+def with_nearby_demand(
+    priced: DataFrame,
+    businesses: DataFrame,
+    checkins: DataFrame,
+    cell_degrees: float = NEARBY_CELL_DEGREES,
+) -> DataFrame:
+    """Add the businesses, reviews and check-ins in a listing's grid cell and the eight around it.
+
+    Unlike zone figures, these don't jump at a zone's border. Businesses are summed per cell before
+    they are copied to its neighbours, so no listing is ever paired with single businesses.
+    """
+    cell = _cell(*(F.floor(F.col(axis) / cell_degrees) for axis in ("latitude", "longitude")))
+    step = F.explode(F.lit([-1, 0, 1]))
+    neighbour = _cell(F.col("cell.row") + F.col("north"), F.col("cell.column") + F.col("east"))
+    sums = {
+        "nearby_businesses": F.sum("total_businesses"),
+        "nearby_reviews": F.sum("total_biz_reviews"),
+        "nearby_checkins": F.sum("total_checkins"),
+    }
+    around = (
+        demand(located(businesses).select("*", cell), checkins, ["cell"])
+        .withColumn("north", step)
+        .withColumn("east", step)
+        .groupBy(neighbour)
+        .agg(*[total.alias(name) for name, total in sums.items()])
+    )
+    joined = join_lookup(priced.select("*", cell), around, "cell", "left")
+    return joined.drop("cell").fillna(0, list(sums))
+
+
+def yearly_reviews(reviews: DataFrame, markets: DataFrame, key: str, side: str) -> DataFrame:
+    """One side's dated reviews per market and year, and their growth over the year before.
+
+    ``markets`` has one row per ``key``. Growth is null after a year without reviews.
+    """
+    count, year = F.col("count"), F.year(valid_day(F.col("date"))).alias("year")
+    year_before = Window.partitionBy(*MARKET).orderBy("year").rangeBetween(-1, -1)
+    return (
+        reviews.groupBy(key, year)
+        .count()
+        .dropna()
+        .join(markets, key)
+        .groupBy(*MARKET, "year")
+        .agg(F.sum(count).alias("count"))
+        .withColumn(f"{side}_growth", count / F.sum(count).over(year_before) - 1)
+        .withColumnRenamed("count", f"{side}_review_count")
+    )
+
+
+def compare_growth(venue_years: DataFrame, lodging_years: DataFrame) -> DataFrame:
+    """Both sides' :func:`yearly_reviews`. A positive ``growth_gap`` means visits outgrow stays."""
+    return (
+        venue_years.join(lodging_years, [*MARKET, "year"], "full")
+        .fillna(0, ["venue_review_count", "lodging_review_count"])
+        .withColumn("growth_gap", F.col("venue_growth") - F.col("lodging_growth"))
+    )
+
+
+def _cell(row: Column, column: Column) -> Column:
+    """A grid cell, numbered by doubles so that the neighbours of no coordinate overflow."""
+    numbers = (row.cast("double").alias("row"), column.cast("double").alias("column"))
+    return F.struct(*numbers).alias("cell")

@@ -33,9 +33,15 @@ def entity_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> Data
 
 
 def good_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """:func:`entity_records` without the bad lines."""
     return entity_records(lines, entities).where(F.col("record").isNotNull())
 
 
+def typed_records(lines: DataFrame, entity: str, table: str, keep: Sequence[str] = ()) -> DataFrame:
+    """An entity's good lines in the columns of a typed table, after the columns in ``keep``."""
+    return good_records(lines, [entity]).select(*keep, *record_fields(SCHEMAS[table]))
+
+
 def list_files(lines: DataFrame) -> DataFrame:
     """Every file with its entity and its number of lines, bad lines and bytes."""
     counted = (
@@ -53,10 +59,44 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 def parse_reviews(lines: DataFrame) -> DataFrame:
     """The good review lines in the columns of the reviews table, with their storage ``year``."""
+    reviews = typed_records(lines, "review", "reviews", keep=["line_id"])
+    return reviews.withColumn("year", storage_year(F.col("date")))
+
+
+def last_lines(records: DataFrame, key: str) -> DataFrame:
+    """For each non-null ``key``, the record with the greatest ``line_id``, without that column."""
+    values = F.struct(*records.drop("line_id", key).columns)
     return (
-        good_records(lines, ["review"])
-        .select("line_id", *record_fields(SCHEMAS["reviews"]))
-        .withColumn("year", storage_year(F.col("date")))
+        records.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.max_by(values, "line_id").alias("last"))
+        .select(key, "last.*")
+    )
+
+
+def business_changes(lines: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Whether each business of a release is ``new``, ``changed`` or ``unchanged``.
+
+    An id's last line counts. ``changed_fields`` names the fields in which it agrees with none of
+    the id's stored rows.
+    """
+    records = typed_records(lines, "business", "businesses", keep=["line_id"])
+    fields = records.drop("line_id", "business_id").columns
+    incoming = checkpoint(
+        last_lines(records, "business_id").select("business_id", F.struct(fields).alias("incoming"))
+    )
+    differs = [
+        F.when(~F.bool_or(F.col(name).eqNullSafe(F.col("incoming")[name])), name) for name in fields
+    ]
+    compared = (
+        join_lookup(businesses, incoming, "business_id")
+        .groupBy("business_id")
+        .agg(F.concat_ws(", ", *differs).alias("changed_fields"))
+    )
+    changed = F.col("changed_fields")
+    change = F.when(changed.isNull(), "new").when(changed == "", "unchanged").otherwise("changed")
+    return incoming.join(compared, "business_id", "left").select(
+        "business_id", change.alias("change"), F.nullif(changed, F.lit("")).alias("changed_fields")
     )
 
 

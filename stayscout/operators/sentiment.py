@@ -4,7 +4,7 @@ Scoring keeps every row where it is: no shuffle and no state. It is therefore un
 and works the same on a table and on a stream.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscout.functions import informal
@@ -127,6 +127,37 @@ def explain_scores(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def top_complaints(
+    reviews: DataFrame, places: DataFrame, key: str, lexicon: Lexicon, text: str, count: int = 10
+) -> DataFrame:
+    """The words that cost each place the most sentiment, ranked from 1.
+
+    ``places`` has one row per ``key``; the rest names the place. Negated praise such as "not
+    clean" is a complaint of its own. A place has two rows per listed word at most to rank.
+    """
+    place, word = [column for column in places.columns if column != key], F.col("word")
+    complaint = ("token", "is_negated")
+    mentions = (
+        _matched(reviews, lexicon, text)
+        .select(key, F.explode_outer("_matches.words").alias("word"))
+        .where(_valence(word) < 0)
+        .groupBy(key, "word.token", (word["negations"] % 2 == 1).alias("is_negated"))
+        .agg(F.count("*").alias("mentions"), F.sum(_valence(word)).alias("valence"))
+    )
+    totals = (
+        mentions.join(places, key)
+        .groupBy(*place, *complaint)
+        .agg(
+            F.sum("mentions").alias("mention_count"),
+            F.sum("valence").alias("total_valence"),
+        )
+    )
+    worst_first = Window.partitionBy(*place).orderBy(F.round("total_valence", 9), *complaint)
+    rank = F.row_number().over(worst_first).alias("complaint_rank")
+    ranked = totals.select(*place, rank, *complaint, "mention_count", "total_valence")
+    return ranked.where(F.col("complaint_rank") <= count)
+
+
 def unlisted_tokens(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The tokens that the lexicon lacks, with their frequency and the ratings they go with."""
     counted = (

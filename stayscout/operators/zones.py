@@ -98,6 +98,17 @@ def zone_features(
     return zones.with_centres(features)
 
 
+def category_demand(businesses: DataFrame, checkins: DataFrame, zones: ZoneMap) -> DataFrame:
+    """Each zone's demand by kind of venue. A business counts in each category that it lists."""
+    listed = F.array_distinct(F.split(F.trim("categories"), " *, *"))
+    by_category = (
+        zones.assign(businesses)
+        .withColumn("category", F.explode(listed))
+        .where(F.col("category") != "")
+    )
+    return demand(by_category, checkins, ["zone_id", "category"])
+
+
 def monthly_checkins(businesses: DataFrame, checkins: DataFrame, zones: ZoneMap) -> DataFrame:
     """Valid check-in times and the businesses they went to, per zone and month."""
     visit = F.trim("piece")

@@ -84,3 +84,8 @@ SELECT city, nullif(state, '') AS state, nullif(left(date, 4), '') AS year, coun
        coalesce(sum(strlen(text)), 0)::BIGINT AS text_bytes
 FROM {_PLACED_REVIEWS} GROUP BY 1, 2, 3
 """
+
+LISTING_MARKETS = """
+SELECT id AS listing_id, city, state FROM listings
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY city, state) = 1
+"""

@@ -33,6 +33,13 @@ def zone_investment_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_study.study_markets(_market_data(spark, data_dir), _report_dir(spark))
 
 
+def zone_investment_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear study straight from a raw release and the downloaded listing files."""
+    tables = Tables(spark, data_dir)
+    data = zone_study.MarketData.from_raw(tables["dump_lines"], tables["lodging_files"])
+    return zone_study.study_zones(data, _report_dir(spark))
+
+
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and the four coefficients of the linear revenue model of the given zones."""
     model = investment.fit_linear(zone_features(spark, data_dir))

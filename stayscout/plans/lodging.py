@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscout.jobs.stored_tables import store_listings
-from stayscout.operators import catalog, estimates
+from stayscout.operators import catalog, estimates, listings
 from stayscout.operators.markets import priced_listings
 from stayscout.scratch import scratch_folder
 from stayscout.sources import downloads
@@ -30,9 +30,12 @@ def load_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lodging_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the downloaded review files; damaged files are reported and skipped."""
-    files = Tables(spark, data_dir)["lodging_files"]
-    downloads.report_problems(files, downloads.REVIEWS_FILE)
-    return downloads.parse_lodging_reviews(files)
+    return downloads.parse_lodging_reviews(Tables(spark, data_dir)["lodging_files"])
+
+
+def lodging_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each downloaded file's records, missing columns or damage: what to download again."""
+    return downloads.audit_files(Tables(spark, data_dir)["lodging_files"])
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,17 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_revenue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, how many listings the revenue estimate rests on and what the others lack."""
+    return listings.revenue_coverage(Tables(spark, data_dir)["listings"])
+
+
+def listing_review_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's stated reviews per month, a factor of its revenue, against its reviews."""
+    tables = Tables(spark, data_dir)
+    return listings.review_paces(tables["listings"], tables["lodging_reviews"])
+
+
 def sample_lodging_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the lodging reviews, the same ones on every run, for quick experiments."""
     return estimates.hash_sample(Tables(spark, data_dir)["lodging_reviews"], ["id"])

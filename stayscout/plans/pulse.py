@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscout.jobs.lodging_months import build_months
 from stayscout.operators import cities, dashboard, estimates, pulse
-from stayscout.operators.sentiment import load_lexicon
+from stayscout.operators.sentiment import load_lexicon, top_complaints
 from stayscout.operators.zones import ZoneMap, zone_by_key
 from stayscout.scratch import scratch_folder
 from stayscout.sources.reports import read_report, write_report
@@ -60,7 +60,7 @@ def pulse_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding pulse of every city at once, each against its own lodging sentiment."""
     tables = Tables(spark, data_dir)
     venues, stays = _scored_sides(tables)
-    monthly = pulse.lodging_by_month(stays, _listing_markets(tables))
+    monthly = pulse.lodging_by_month(stays, cities.listing_markets(tables["listings"]))
     return pulse.market_pulse(venues, cities.business_homes(tables["businesses"]), monthly)
 
 
@@ -75,7 +75,7 @@ def seasonal_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     venues, stays = _scored_sides(tables)
     homes = cities.business_homes(tables["businesses"])
     return pulse.seasons(venues, homes, "business_id", "venue").unionByName(
-        pulse.seasons(stays, _listing_markets(tables), "listing_id", "lodging")
+        pulse.seasons(stays, cities.listing_markets(tables["listings"]), "listing_id", "lodging")
     )
 
 
@@ -93,6 +93,14 @@ def zone_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_lodging_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that cost each zone's lodging the most sentiment: what to do better there."""
+    tables = Tables(spark, data_dir)
+    zones = zone_by_key(_listings(tables), "listing_id", ZoneMap.of(tables["zone_sites"]))
+    lexicon = load_lexicon(tables["lexicon"])
+    return top_complaints(tables["lodging_reviews"], zones, "listing_id", lexicon, "comments")
+
+
 def _scored_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
     lexicon = load_lexicon(tables["lexicon"])
     return (
@@ -103,7 +111,3 @@ def _scored_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 def _listings(tables: Tables) -> DataFrame:
     return tables["listings"].withColumnRenamed("id", "listing_id")
-
-
-def _listing_markets(tables: Tables) -> DataFrame:
-    return cities.smallest_market(_listings(tables), "listing_id")

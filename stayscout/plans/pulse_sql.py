@@ -1,8 +1,8 @@
 """The results of :mod:`stayscout.plans.pulse` that DuckDB SQL can state."""
 
-from stayscout.plans.cities_sql import BUSINESS_HOME_CITY
+from stayscout.plans.cities_sql import BUSINESS_HOME_CITY, LISTING_MARKETS
 from stayscout.plans.common_sql import VALID_TIME, WINDOW_STARTS
-from stayscout.plans.sentiment_sql import scored
+from stayscout.plans.sentiment_sql import scored, valences
 from stayscout.plans.zones_sql import BUSINESS_ZONES, LISTING_ZONES
 
 _VENUE_REVIEWS = scored(f"(SELECT *, {VALID_TIME} AS event_time FROM reviews)")
@@ -16,9 +16,7 @@ WHERE event_time IS NOT NULL
 """
 
 LODGING_REVIEWS_BY_MARKET = f"""
-SELECT * FROM ({_LODGING_REVIEWS})
-JOIN (SELECT id AS listing_id, city, state FROM listings
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY city, state) = 1) USING (listing_id)
+SELECT * FROM ({_LODGING_REVIEWS}) JOIN ({LISTING_MARKETS}) USING (listing_id)
 WHERE event_time IS NOT NULL
 """
 
@@ -47,7 +45,7 @@ def _lodging_months(market: str = "") -> str:
 
 
 def pulse_of(venue_reviews: str, market: str = "") -> str:
-    """The pulse of scored reviews, each copied into its 30 windows; by ``"city, state,"`` or not."""
+    """The pulse of scored reviews, overall or with ``market`` set to ``"city, state,"``."""
     return f"""
     SELECT {market} window_start, year_month, {_COMPARISON}
     FROM (SELECT {market} window_start, strftime(window_start, '%Y-%m') AS year_month,
@@ -115,6 +113,22 @@ FROM (SELECT zone_id, avg(venue) AS venue_avg_sentiment, avg(lodging) AS lodging
       FROM sides GROUP BY zone_id)
 """
 
+ZONE_LODGING_COMPLAINTS = f"""
+WITH comments AS (SELECT listing_id, comments AS text FROM lodging_reviews),
+totals AS (
+    SELECT zone_id, token, negation_count % 2 = 1 AS is_negated, count(*) AS mention_count,
+           sum(valence) AS total_valence
+    FROM comments JOIN ({valences("comments")}) USING (text)
+    JOIN ({LISTING_ZONES}) USING (listing_id)
+    WHERE valence < 0 GROUP BY ALL)
+SELECT zone_id,
+       (row_number() OVER (PARTITION BY zone_id
+                           ORDER BY round(total_valence, 9), token, is_negated))::INT
+           AS complaint_rank,
+       token, is_negated, mention_count, total_valence
+FROM totals QUALIFY complaint_rank <= 10
+"""
+
 # What approx_window_reviewers estimates.
 EXACT_WINDOW_AUDIENCES = f"""
 SELECT window_start, count(*) AS review_count, count(DISTINCT user_id) AS user_count,

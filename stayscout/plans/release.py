@@ -77,6 +77,11 @@ def convert_city_folders_us(spark: SparkSession, data_dir: str) -> DataFrame:
         return done.partitions()
 
 
+def business_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which businesses of the release are new or differ from the stored ones, before loading it."""
+    return release.business_changes(_lines(spark, data_dir), Tables(spark, data_dir)["businesses"])
+
+
 def refresh_city_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the businesses by city, reload the Canadian ones from the release and count them."""
     table = f"{scratch_folder(spark)}/businesses"

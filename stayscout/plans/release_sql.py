@@ -165,3 +165,34 @@ FROM incoming
 UNION ALL
 SELECT DISTINCT *, 'stored' FROM reviews WHERE review_id NOT IN (SELECT review_id FROM incoming)
 """
+
+RELEASED_BUSINESSES = f"""
+SELECT line_id, business_id, {json_texts("name", "city", "state", "categories")},
+       {json_number("latitude")}, {json_number("longitude")}, {json_number("stars")},
+       {json_number("review_count", "BIGINT")}, {json_number("is_open", "BIGINT")}
+FROM ({_LINES}) WHERE entity = 'business' AND business_id IS NOT NULL
+"""
+
+RELEASED_CHECKINS = f"""
+SELECT business_id, {json_texts("date")}
+FROM ({_LINES}) WHERE entity = 'checkin' AND business_id IS NOT NULL
+"""
+
+_DIFFERING_FIELDS = ", ".join(
+    f"if(bool_or(stored.{name} IS NOT DISTINCT FROM incoming.{name}), NULL, '{name}')"
+    for name in "name city state latitude longitude stars review_count is_open categories".split()
+)
+
+BUSINESS_RELEASE_CHANGES = f"""
+WITH incoming AS (
+    SELECT * FROM ({RELEASED_BUSINESSES})
+    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_id DESC) = 1),
+compared AS (
+    SELECT business_id, concat_ws(', ', {_DIFFERING_FIELDS}) AS fields
+    FROM incoming JOIN businesses AS stored USING (business_id) GROUP BY business_id)
+SELECT business_id,
+       CASE WHEN fields IS NULL THEN 'new' WHEN fields = '' THEN 'unchanged' ELSE 'changed' END
+           AS change,
+       nullif(fields, '') AS changed_fields
+FROM incoming LEFT JOIN compared USING (business_id)
+"""

@@ -12,7 +12,7 @@ trim(regexp_replace(regexp_replace(regexp_replace(text, '<[^>]+>', ' ', 'g'),
 """
 
 
-def _valences(rows: str) -> str:
+def valences(rows: str) -> str:
     """Every token of every distinct ``text`` in ``rows``, with what the lexicon makes of it."""
     return f"""
     WITH pieces AS (
@@ -47,7 +47,7 @@ def scored(rows: str) -> str:
            coalesce(round(total / sqrt(total * total + 15), 4), 0) AS sentiment
     FROM texts LEFT JOIN (
         SELECT text, count(*) AS tokens, count(valence) AS words, sum(valence) AS total
-        FROM ({_valences("texts")}) GROUP BY text
+        FROM ({valences("texts")}) GROUP BY text
     ) USING (text)
     """
 
@@ -60,7 +60,7 @@ REVIEW_SENTIMENT = f"SELECT review_id, token_count, word_count, sentiment FROM (
 
 REVIEW_TOKEN_VALENCE = f"""
 SELECT review_id, token_no, token, base_valence, negation_count, valence
-FROM (SELECT DISTINCT review_id, text FROM reviews) JOIN ({_valences("reviews")}) USING (text)
+FROM (SELECT DISTINCT review_id, text FROM reviews) JOIN ({valences("reviews")}) USING (text)
 WHERE kind = 'word'
 """
 
@@ -68,7 +68,7 @@ REVIEW_SENTIMENT_EMPHASIS = rf"""
 WITH cased AS (
     SELECT *, regexp_matches(written, '\p{{Lu}}') AND NOT regexp_matches(written, '\p{{Ll}}')
                   AS in_capitals
-    FROM ({_valences("reviews")})),
+    FROM ({valences("reviews")})),
 stressed AS (
     SELECT *, in_capitals AND NOT bool_and(in_capitals) OVER (PARTITION BY text) AS is_shouted,
            min(token_no) FILTER (token = 'but') OVER (PARTITION BY text) AS turn
@@ -103,7 +103,7 @@ FROM ({SCORED_REVIEWS}) WHERE stars IS NOT NULL GROUP BY stars
 LEXICON_GAPS = f"""
 SELECT token, sum(occurrences)::BIGINT AS occurrence_count, count(*) AS review_count,
        avg(stars) AS avg_stars
-FROM (SELECT text, token, count(*) AS occurrences FROM ({_valences("reviews")})
+FROM (SELECT text, token, count(*) AS occurrences FROM ({valences("reviews")})
       WHERE kind IS NULL GROUP BY text, token)
 JOIN (SELECT DISTINCT review_id, stars, text FROM reviews) USING (text)
 GROUP BY token

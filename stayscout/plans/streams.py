@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stayscout.functions.tokens import Lexicon
-from stayscout.jobs.lodging_months import build_months, months_or_none
+from stayscout.jobs.lodging_months import build_months, market_months, months_or_none
+from stayscout.operators.cities import business_homes
 from stayscout.operators.pulse import PULSE_SCHEMA
 from stayscout.operators.sentiment import load_lexicon
 from stayscout.operators.zones import ZoneMap, zone_by_key
@@ -111,6 +112,15 @@ def stream_zone_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, query, target, pulse.ZONE_PULSE_SCHEMA)
 
 
+def stream_market_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live pulse of every city at once, each against its own lodging sentiment."""
+    tables, target = Tables(spark, data_dir), _target(spark)
+    lexicon, homes = _lexicon(tables), business_homes(tables["businesses"])
+    months = market_months(tables["lodging_reviews"], tables["listings"], lexicon)
+    query = pulse.start_market_pulse(_messages(tables), lexicon, homes, months, target)
+    return _final_table(spark, query, target, pulse.MARKET_PULSE_SCHEMA)
+
+
 def _messages(tables: Tables) -> DataFrame:
     """The stored messages as a stream, read in place, for jobs that don't depend on their order."""
     return FolderTopic(tables.path("review_messages")).read(tables.spark)

@@ -1,5 +1,6 @@
 """The final results of :mod:`stayscout.plans.streams` that DuckDB SQL can state."""
 
+from stayscout.plans.cities_sql import BUSINESS_HOME_CITY
 from stayscout.plans.common_sql import (
     VALID_TIME,
     WINDOW_STARTS,
@@ -45,6 +46,10 @@ FROM ({_SCORED}) WHERE business_id IS NOT NULL GROUP BY business_id
 
 STREAM_TOURISM_PULSE = pulse_of(_SCORED)
 
+STREAM_MARKET_PULSE = pulse_of(
+    f"SELECT * FROM ({_SCORED}) JOIN ({BUSINESS_HOME_CITY}) USING (business_id)", "city, state,"
+)
+
 STREAM_ZONE_PULSE = f"""
 SELECT zone_id, window_start, count(*) AS venue_review_count, avg(sentiment) AS venue_avg_sentiment
 FROM (SELECT *, {WINDOW_STARTS} AS window_start

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscout.operators import clustering, estimates, markets, zones
+from stayscout.operators import cities, clustering, estimates, markets, zones
 from stayscout.operators.zones import ZoneMap
 from stayscout.sources.tables import Tables
 
@@ -20,6 +20,25 @@ def market_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.compare_markets(tables["businesses"], tables["checkins"], tables["listings"])
 
 
+def market_review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venue and lodging reviews per city and year: where visits grow faster than stays."""
+    tables = Tables(spark, data_dir)
+    homes = cities.business_homes(tables["businesses"])
+    stays = cities.listing_markets(tables["listings"])
+    return markets.compare_growth(
+        markets.yearly_reviews(tables["reviews"], homes, "business_id", "venue"),
+        markets.yearly_reviews(tables["lodging_reviews"], stays, "listing_id", "lodging"),
+    )
+
+
+def listing_nearby_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's revenue beside the businesses, reviews and check-ins within a short walk."""
+    tables = Tables(spark, data_dir)
+    priced = markets.priced_listings(tables["listings"])
+    listings = priced.select("id", "latitude", "longitude", "est_monthly_revenue")
+    return markets.with_nearby_demand(listings, tables["businesses"], tables["checkins"])
+
+
 def nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business and listing with its nearest zone and its squared distance to the centre."""
     tables = Tables(spark, data_dir)
@@ -33,6 +52,12 @@ def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.demand(businesses, tables["checkins"], ["zone_id"])
 
 
+def zone_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's demand by kind of venue: what visitors come there for."""
+    tables = Tables(spark, data_dir)
+    return zones.category_demand(tables["businesses"], tables["checkins"], _given_zones(tables))
+
+
 def zone_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, their mean nightly price and their mean estimated revenue per zone."""
     return markets.supply(_zoned_listings(Tables(spark, data_dir)), ["zone_id"])

@@ -1,5 +1,6 @@
 """The results of :mod:`stayscout.plans.zones` that DuckDB SQL can state."""
 
+from stayscout.plans.cities_sql import BUSINESS_HOME_CITY, LISTING_MARKETS
 from stayscout.plans.common_sql import CITY_NAME, LOCATED, VALID_TIME
 from stayscout.plans.lodging_sql import PRICED_LISTINGS
 
@@ -36,6 +37,8 @@ SELECT id AS listing_id, min(zone_id) AS zone_id FROM ({zoned("listings")}) GROU
 
 ZONED_LISTINGS = zoned(f"({PRICED_LISTINGS})")
 
+_ZONED_BUSINESSES = zoned(f"({_WITH_CHECKINS})")
+
 BUSINESS_CHECKINS = f"""
 SELECT business_id, city, stars, review_count, checkin_count FROM ({_WITH_CHECKINS})
 """
@@ -53,15 +56,57 @@ FROM (SELECT {CITY_NAME} AS city, coalesce(state, '') AS state,
       FROM sides GROUP BY 1, 2)
 """
 
+MARKET_REVIEW_GROWTH = f"""
+WITH sides AS (
+    SELECT city, state, date, 1 AS venue
+    FROM reviews JOIN ({BUSINESS_HOME_CITY}) USING (business_id)
+    UNION ALL BY NAME
+    SELECT city, state, date, 1 AS stay
+    FROM lodging_reviews JOIN ({LISTING_MARKETS}) USING (listing_id)),
+years AS (
+    SELECT city, state, year({VALID_TIME})::INT AS year, sum(venue) AS venues, sum(stay) AS stays
+    FROM sides WHERE ({VALID_TIME}) IS NOT NULL GROUP BY ALL)
+SELECT *, venue_growth - lodging_growth AS growth_gap
+FROM (SELECT city, state, year,
+             coalesce(own.venues, 0)::BIGINT AS venue_review_count,
+             own.venues / earlier.venues - 1 AS venue_growth,
+             coalesce(own.stays, 0)::BIGINT AS lodging_review_count,
+             own.stays / earlier.stays - 1 AS lodging_growth
+      FROM years AS own
+      LEFT JOIN (SELECT * REPLACE (year + 1 AS year) FROM years) AS earlier
+      USING (city, state, year))
+"""
+
+LISTING_NEARBY_DEMAND = f"""
+SELECT id, stay.latitude, stay.longitude, est_monthly_revenue,
+       count(business_id) AS nearby_businesses,
+       coalesce(sum(review_count), 0)::BIGINT AS nearby_reviews,
+       coalesce(sum(checkin_count), 0)::BIGINT AS nearby_checkins
+FROM (SELECT *, row_number() OVER () AS row_no FROM ({PRICED_LISTINGS})) AS stay
+LEFT JOIN ({_WITH_CHECKINS}) AS venue
+  ON abs(floor(venue.latitude / 0.01) - floor(stay.latitude / 0.01)) <= 1
+ AND abs(floor(venue.longitude / 0.01) - floor(stay.longitude / 0.01)) <= 1
+GROUP BY row_no, id, stay.latitude, stay.longitude, est_monthly_revenue
+"""
+
 NEAREST_ZONE = zoned("""(
     SELECT 'business' AS source, business_id, NULL::BIGINT AS listing_id, latitude, longitude
     FROM businesses
     UNION ALL SELECT 'listing', NULL, id, latitude, longitude FROM listings)""")
 
-ZONE_DEMAND = f"""
-SELECT zone_id, count(*) AS total_businesses, avg(stars) AS avg_biz_stars,
-       sum(review_count)::BIGINT AS total_biz_reviews, sum(checkin_count)::BIGINT AS total_checkins
-FROM ({zoned(f"({_WITH_CHECKINS})")}) GROUP BY zone_id
+_DEMAND = """
+count(*) AS total_businesses, avg(stars) AS avg_biz_stars,
+sum(review_count)::BIGINT AS total_biz_reviews, sum(checkin_count)::BIGINT AS total_checkins
+"""
+
+ZONE_DEMAND = f"SELECT zone_id, {_DEMAND} FROM ({_ZONED_BUSINESSES}) GROUP BY zone_id"
+
+ZONE_CATEGORY_DEMAND = f"""
+SELECT zone_id, category, {_DEMAND}
+FROM (SELECT *, unnest(list_distinct([trim(one, ' ') FOR one IN string_split(categories, ',')]))
+                    AS category
+      FROM ({_ZONED_BUSINESSES}))
+WHERE category <> '' GROUP BY zone_id, category
 """
 
 ZONE_SUPPLY = f"""

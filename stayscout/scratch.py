@@ -50,6 +50,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into a scratch table, whose readers know its size and skip columns."""
+    table = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block; lost partitions are computed again."""

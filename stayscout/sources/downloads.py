@@ -1,9 +1,13 @@
-"""Downloaded lodging files: ``listings.csv`` and ``reviews.csv.gz``, each with its own layout.
+"""Saved download pages, and the lodging files downloaded from them.
 
-Spark's CSV reader applies one column order to all files, changes line breaks inside quoted cells
-and keeps the first part of a cut-off archive. So Spark distributes the files as ``path`` and
-``content``, a task streams each through Python's ``csv`` module, and Spark types the cells.
-Neither gzip nor CSV with multi-line cells can be split, so a file is one task's work either way.
+Each ``listings.csv`` and ``reviews.csv.gz`` has its own layout. Spark's CSV reader applies one
+column order to all files, changes line breaks inside quoted cells and keeps the first part of a
+cut-off archive. So Spark distributes the files as ``path`` and ``content``, a task streams each
+through Python's ``csv`` module, and Spark types the cells. Neither gzip nor CSV with multi-line
+cells can be split, so a file is one task's work either way.
+
+The task that meets an unreadable or incomplete file logs a warning and goes on.
+:func:`audit_files` gives the same findings as a table.
 """
 
 import csv
@@ -11,55 +15,76 @@ import gzip
 import io
 import logging
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import batched
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stayscout.functions.dates import valid_day
 from stayscout.functions.numbers import decimal_number, whole_number
+from stayscout.sources.filesystem import FileStore
 
 log = logging.getLogger(__name__)
 
 LISTINGS_FILE = "listings.csv"
 REVIEWS_FILE = "reviews.csv.gz"
 
-_LISTING_COLUMNS = (
-    "id name room_type minimum_nights latitude longitude price reviews_per_month".split()
-)
-_REVIEW_COLUMNS = "listing_id id date comments".split()
+# The columns that are read from each kind of file.
+_COLUMNS = {
+    LISTINGS_FILE: (
+        "id name room_type minimum_nights latitude longitude price reviews_per_month".split()
+    ),
+    REVIEWS_FILE: "listing_id id date comments".split(),
+}
+_AUDIT_SCHEMA = "path string, record_count bigint, missing_columns string, damage string"
 
 _RECORDS_PER_BATCH = 10_000
 _CHUNK_CHARACTERS = 1 << 16
 _MAX_CELL_CHARACTERS = 2**31 - 1
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``html`` of all pages saved under ``folder``, with each file's path as ``page_id``."""
+    pages = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return pages.select(F.col("_metadata.file_path").alias("page_id"), F.col("value").alias("html"))
+
+
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``content`` of all files under ``folder``. A file may hold up to 2 GB."""
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     return files.select("path", "content")
 
 
+def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file relative to ``folder``, without reading any."""
+    root = FileStore(spark, folder).qualified(folder)
+    relative = F.substr("path", F.lit(len(root) + 2))
+    return read_downloads(spark, folder).select(relative.alias("path"))
+
+
 def parse_listings(files: DataFrame) -> DataFrame:
     """The typed records of all listing files. A bad cell is null, and its row stays."""
-    return _cells(files, LISTINGS_FILE, _LISTING_COLUMNS).withColumns(
-        {
-            **{name: _unless_empty(name) for name in ("name", "room_type", "price")},
-            "id": whole_number(F.col("id")),
-            "minimum_nights": whole_number(F.col("minimum_nights")),
-            "latitude": decimal_number(F.col("latitude")),
-            "longitude": decimal_number(F.col("longitude")),
-            "reviews_per_month": decimal_number(F.col("reviews_per_month")),
-        }
+    return _cells(files, LISTINGS_FILE).select(
+        "path",
+        whole_number(F.col("id")).alias("id"),
+        _unless_empty("name").alias("name"),
+        _unless_empty("room_type").alias("room_type"),
+        whole_number(F.col("minimum_nights")).alias("minimum_nights"),
+        decimal_number(F.col("latitude")).alias("latitude"),
+        decimal_number(F.col("longitude")).alias("longitude"),
+        _unless_empty("price").alias("price"),
+        decimal_number(F.col("reviews_per_month")).alias("reviews_per_month"),
     )
 
 
 def parse_lodging_reviews(files: DataFrame) -> DataFrame:
     """The typed records of all review files. Without a comments column the comments are empty."""
-    return _cells(files, REVIEWS_FILE, _REVIEW_COLUMNS).select(
+    return _cells(files, REVIEWS_FILE).select(
         "path",
         whole_number(F.col("listing_id")).alias("listing_id"),
         whole_number(F.col("id")).alias("id"),
@@ -68,57 +93,65 @@ def parse_lodging_reviews(files: DataFrame) -> DataFrame:
     )
 
 
-def file_problems(files: DataFrame, file_name: str) -> DataFrame:
-    """``path`` and ``problem`` of the files of that name that are unreadable or lack comments."""
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        findings = ((path, _problem(path, content)) for path, content in _each_file(batches))
-        return _text_batches((found for found in findings if found[1]), ["path", "problem"])
-
-    return _named(files, file_name).mapInArrow(inspect, "path string, problem string")
-
-
-def report_problems(files: DataFrame, file_name: str) -> None:
-    """Log :func:`file_problems`: found by all tasks at once, fetched one partition at a time."""
-    for path, problem in file_problems(files, file_name).hint("rebalance").toLocalIterator():
-        log.warning("%s: %s", path, problem)
+def audit_files(files: DataFrame) -> DataFrame:
+    """Per listing and review file, its records and missing columns, or else its ``damage``."""
+    return _read_each(files, [LISTINGS_FILE, REVIEWS_FILE], _audit, _AUDIT_SCHEMA)
 
 
 def _unless_empty(cell: str) -> Column:
     return F.nullif(cell, F.lit(""))
 
 
-def _cells(files: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
-    """``path`` and the wanted cells of every readable record, null where a file lacks the column."""
-    names = ["path", *columns]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for path, content in _each_file(batches)
-            if _damage(path, content) is None
-            for record in _records(path, content, columns)
-        )
-        return _text_batches(records, names)
+def _cells(files: DataFrame, file_name: str) -> DataFrame:
+    """``path`` and the cells of every readable record, null where a file lacks the column."""
+    schema = ", ".join(f"{name} string" for name in ("path", *_COLUMNS[file_name]))
+    return _read_each(files, [file_name], _records, schema)
 
-    schema = ", ".join(f"{name} string" for name in names)
-    return _named(files, file_name).mapInArrow(read, schema)
 
+def _read_each(files: DataFrame, file_names: list[str], rows_of, schema: str) -> DataFrame:
+    """The tuples that ``rows_of(path, content)`` gives for each file with one of these names."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-def _named(files: DataFrame, file_name: str) -> DataFrame:
-    return files.where(F.col("path").endswith(f"/{file_name}")).select("path", "content")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for path, content in zip(batch["path"], batch["content"], strict=True)
+            for row in rows_of(path.as_py(), content.as_py())
+        )
+        for chunk in batched(rows, _RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=fields)
+
+    is_wanted = F.lit(False)
+    for name in file_names:
+        is_wanted |= F.col("path").endswith(f"/{name}")
+    return files.where(is_wanted).select("path", "content").mapInArrow(read, schema)
+
+
+def _records(path: str, content: bytes) -> Iterator[tuple]:
+    if damage := _damage(path, content):
+        log.warning("%s: unreadable and skipped (%s)", path, damage)
+        return iter(())
+    header, rows = _header_and_rows(path, content)
+    columns = _columns_of(path)
+    if "comments" in columns and "comments" not in header:
+        log.warning("%s: no comments column; its reviews count as empty", path)
+    # Nulls for missing cells and the path are appended to each row, so all is picked by position.
+    tail = [None] * (len(header) + 1) + [path]
+    pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in columns))
+    return (pick(row + tail) for row in rows)
 
 
-def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            yield path.as_py(), content.as_py()
+def _audit(path: str, content: bytes) -> list[tuple]:
+    if damage := _damage(path, content):
+        return [(path, 0, None, damage)]
+    header, rows = _header_and_rows(path, content)
+    missing = ", ".join(name for name in _columns_of(path) if name not in header)
+    return [(path, sum(1 for _ in rows), missing or None, None)]
 
 
-def _text_batches(rows: Iterable, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(rows, _RECORDS_PER_BATCH):
-        columns = [pa.array(cells, pa.string()) for cells in zip(*chunk, strict=True)]
-        yield pa.record_batch(columns, names=names)
+def _columns_of(path: str) -> list[str]:
+    return _COLUMNS[path.rpartition("/")[2]]
 
 
 def _open(path: str, content: bytes) -> io.TextIOWrapper:
@@ -136,28 +169,13 @@ def _damage(path: str, content: bytes) -> str | None:
             while text.read(_CHUNK_CHARACTERS):
                 pass
     except (OSError, EOFError, zlib.error, UnicodeDecodeError) as error:
-        return str(error)
+        return f"{type(error).__name__}: {error}"
     return None
 
 
-def _problem(path: str, content: bytes) -> str | None:
-    if (damage := _damage(path, content)) is not None:
-        return f"unreadable and skipped ({damage})"
-    if path.endswith(REVIEWS_FILE) and "comments" not in next(_rows(path, content), []):
-        return "no comments column; its reviews count as empty"
-    return None
-
-
-def _rows(path: str, content: bytes) -> Iterator[list[str]]:
+def _header_and_rows(path: str, content: bytes) -> tuple[list[str], Iterator[list[str]]]:
+    """A blank line is no record, except in a file of one column, where it is an empty cell."""
     csv.field_size_limit(_MAX_CELL_CHARACTERS)
-    with _open(path, content) as text:
-        yield from csv.reader(text)
-
-
-def _records(path: str, content: bytes, columns: Sequence[str]) -> Iterator[tuple]:
-    rows = _rows(path, content)
+    rows = csv.reader(_open(path, content))
     header = next(rows, [])
-    # Nulls for missing cells and the path are appended to each row, so all is picked by position.
-    tail = [None] * (len(header) + 1) + [path]
-    pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in columns))
-    return (pick(row + tail) for row in rows if row or len(header) == 1)
+    return header, (row or [""] for row in rows) if len(header) == 1 else filter(None, rows)

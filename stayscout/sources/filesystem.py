@@ -20,6 +20,10 @@ class FileStore:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of ``path`` with its scheme, as Spark reports it."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it doesn't exist."""
         if not self.exists(folder):

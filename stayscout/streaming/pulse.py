@@ -1,8 +1,10 @@
-"""The tourism pulse as a stream, with three answers to late messages, and by zone.
+"""The tourism pulse as a stream, with three answers to late messages, and by zone or market.
 
-``monthly`` is always the table of :func:`stayscout.jobs.lodging_months.build_months`.
+``monthly`` is the table of :func:`stayscout.jobs.lodging_months.build_months`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscout.functions.dates import utc_day
 from stayscout.functions.tokens import Lexicon
 from stayscout.operators import pulse
+from stayscout.operators.cities import MARKET
 from stayscout.operators.sentiment import merged_totals, score, score_totals
-from stayscout.scratch import cached, scratch_folder
+from stayscout.scratch import cached, written
 from stayscout.sources.keyed import KeyedTable
 from stayscout.sources.reports import write_report
 from stayscout.streaming.messages import dated_reviews
@@ -19,6 +22,7 @@ from stayscout.streaming.running import CALENDAR_STATE, StreamTarget
 
 LATENESS_LIMIT = "2 hours"
 
+MARKET_PULSE_SCHEMA = f"city string, state string, {pulse.PULSE_SCHEMA}"
 ZONE_PULSE_SCHEMA = (
     "zone_id bigint, window_start timestamp, venue_review_count bigint, venue_avg_sentiment double"
 )
@@ -79,30 +83,64 @@ def start_zone_pulse(
 ) -> StreamingQuery:
     """After every batch, replace a Parquet table by each zone's sliding venue sentiment.
 
-    ``business_zones`` has one ``zone_id`` per ``business_id`` and may be too large to broadcast.
-    A streaming join would then send all messages of a popular business to one task, so each batch
-    is summed up per business and day first. The running totals per zone and day alternate between
-    two folders of the checkpoint: a repeated batch finds its predecessor's totals untouched.
+    ``business_zones`` has one ``zone_id`` per ``business_id``.
+    """
+
+    def finish(windows: DataFrame) -> DataFrame:
+        return pulse.as_side(windows, "venue")
+
+    return _start_by_place(_scored(messages, lexicon), business_zones, finish, target)
+
+
+def start_market_pulse(
+    messages: DataFrame,
+    lexicon: Lexicon,
+    homes: DataFrame,
+    market_months: DataFrame,
+    target: StreamTarget,
+) -> StreamingQuery:
+    """After every batch, replace a Parquet table by the pulse of every market.
+
+    ``homes`` has one market per ``business_id``. ``market_months`` is the lodging sentiment per
+    market and month, and is computed once, before the stream starts.
+    """
+    months = written(market_months)
+
+    def finish(windows: DataFrame) -> DataFrame:
+        return pulse.label_windows(windows, months, MARKET)
+
+    return _start_by_place(_scored(messages, lexicon), homes, finish, target)
+
+
+def _start_by_place(
+    scored: DataFrame,
+    business_places: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    target: StreamTarget,
+) -> StreamingQuery:
+    """After every batch, write what ``finish`` makes of the totals per place and window.
+
+    The places of all businesses may be too many to broadcast. A streaming join would then send all
+    messages of a popular business to one task, so each batch is summed up per business and day
+    first. The running totals per place and day alternate between two folders of the checkpoint: a
+    repeated batch finds its predecessor's totals untouched.
     """
-    zone_map = f"{scratch_folder(messages.sparkSession)}/zones"
-    business_zones.write.parquet(zone_map)
-    zone_map_schema = business_zones.schema
+    places = written(business_places)
+    place = places.drop("business_id").columns
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        zones = spark.read.schema(zone_map_schema).parquet(zone_map)
-        totals = pulse.totals_by_place(batch, zones, "business_id", day=F.col("day"))
+        totals = pulse.totals_by_place(batch, places, "business_id", day=F.col("day"))
+        saved = batch.sparkSession.read.schema(totals.schema)
         earlier, current = (f"{target.checkpoint}/totals-{n % 2}" for n in (batch_id - 1, batch_id))
         if batch_id > 0:
-            both = totals.unionByName(spark.read.schema(totals.schema).parquet(earlier))
-            totals = both.groupBy("zone_id", "day").agg(*merged_totals())
+            both = totals.unionByName(saved.parquet(earlier))
+            totals = both.groupBy(*place, "day").agg(*merged_totals())
         totals.write.parquet(current, mode="overwrite")
-        daily = spark.read.schema(totals.schema).parquet(current)
-        windows = pulse.sliding_windows(daily, merged_totals(), ["zone_id"])
-        pulse.as_side(windows, "venue").write.parquet(target.output, mode="overwrite")
+        windows = pulse.sliding_windows(saved.parquet(current), merged_totals(), place)
+        finish(windows).write.parquet(target.output, mode="overwrite")
 
-    scored = _scored(messages, lexicon).select("business_id", "day", "sentiment")
-    return target.start(messages.sparkSession, scored.writeStream.foreachBatch(publish))
+    writer = scored.select("business_id", "day", "sentiment").writeStream.foreachBatch(publish)
+    return target.start(scored.sparkSession, writer)
 
 
 def _scored(messages: DataFrame, lexicon: Lexicon) -> DataFrame:

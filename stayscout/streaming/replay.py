@@ -40,16 +40,18 @@ def as_messages(reviews: DataFrame) -> DataFrame:
 def publish(messages: DataFrame, topic: FolderTopic, replay: Replay = Replay()) -> int:
     """Publish :func:`as_messages` in order, and return how many were sent.
 
-    A message above the replay's size limit is reported and skipped.
+    Messages above the replay's size limit are reported and set aside in the topic's
+    ``_skipped/<name>`` table, which streams don't see.
     """
     if replay.max_message_bytes is not None:
         fits = F.octet_length("value") <= replay.max_message_bytes
-        skipped = messages.where(~fits).select("seq", "review_id").hint("rebalance")
-        for seq, review_id in skipped.toLocalIterator():
-            log.error("Skipped message %d (review %s): it is too large to send", seq, review_id)
+        skipped, table = Observation(), f"{topic.folder}/_skipped/{replay.name}"
+        _counted(messages.where(~fits), skipped).write.parquet(table, mode="overwrite")
+        if skipped.get["n"]:
+            log.error("Skipped %d messages that are too large; see %s", skipped.get["n"], table)
         messages = messages.where(fits)
     sent = Observation()
-    counted = messages.withColumnRenamed("seq", "message_id").observe(sent, F.count("*").alias("n"))
+    counted = _counted(messages.withColumnRenamed("seq", "message_id"), sent)
     topic.stage(counted, replay.name, replay.messages_per_file)
     topic.release(messages.sparkSession, replay.name, replay.pause_seconds)
     log.info("Sent %d messages to %s", sent.get["n"], topic.folder)
@@ -84,3 +86,8 @@ def forward_to_kafka(
     """Send a topic folder on to Kafka. One file per trigger keeps the order and sets the pace."""
     messages = FolderTopic(folder, files_per_batch=1).read(spark).coalesce(1)
     return StreamTarget(kafka.name, checkpoint, trigger).start(spark, kafka.writer(messages))
+
+
+def _counted(rows: DataFrame, observation: Observation) -> DataFrame:
+    """The rows, counted as ``n`` by whichever job reads them next."""
+    return rows.observe(observation, F.count("*").alias("n"))

@@ -89,8 +89,12 @@ PLACES = [
     ("Capital", "DC"),
 ]
 
-PRICES = ["$1,234.50", "$80.00", " $99 ", "N/A", "", None, "$50-$90", "€70.00", "-$5", "1e3", ".5",
-          "5.", "$0.00", "+12.25", "$١٢", "12\n", "$310.00"]
+CATEGORIES = ["Café, Nightlife", None, "", " Café ,Café,, café ", "Bed & Breakfast"]
+
+PRICES = [
+    *("$1,234.50", "$80.00", " $99 ", "N/A", "", None, "$50-$90", "€70.00", "-$5", "1e3", ".5"),
+    *("5.", "$0.00", "+12.25", "$١٢", "12\n", "$310.00"),
+]
 
 _random = random.Random(7)
 
@@ -115,6 +119,7 @@ def _businesses() -> list[dict]:
                 "longitude": longitude,
                 "stars": None if number % 9 == 4 else _random.choice([1.0, 2.5, 4.0, 5.0]),
                 "review_count": None if number % 9 == 5 else _random.randrange(300),
+                "categories": CATEGORIES[number % len(CATEGORIES)],
             }
         )
     return rows + rows[:3]
@@ -142,7 +147,7 @@ def _listings() -> list[dict]:
 
 
 def _reviews(prefix: str, count: int) -> list[dict]:
-    businesses = cycle(["b0", "b1", "b0", "", None, "b3", "B3", "b0", "b6", "b8", "b11", "b12", "b9"])
+    businesses = cycle(["b0", "b1", "b0", "", None, *"b3 B3 b0 b6 b8 b11 b12 b9".split()])
     users = cycle(["u0", "u1", None, "u2", "", "stranger", "u0"])
     stars = cycle([1.0, 2.5, None, 4.0, 5.0])
     return [
@@ -214,7 +219,7 @@ def _dump_lines() -> list[tuple]:
     }
     lines = []
     for entity, objects in entities.items():
-        texts = [json.dumps(one, ensure_ascii=number % 2 == 0) for number, one in enumerate(objects)]
+        texts = [json.dumps(one, ensure_ascii=n % 2 == 0) for n, one in enumerate(objects)]
         paths = cycle([f"release/a/{entity}.json", f"release/b/deep/set_{entity}.json"])
         lines += zip(paths, [*texts, *BAD_JSON, ' \t{ "business_id" : "\\u00623" } '])
     for path in ("release/notes.txt", "release/review.json.bak", "release/Review.json"):
@@ -283,8 +288,11 @@ CATALOG_PAGES = [
         <h3>Elsewhere, canada</h3><table><a href="elsewhere.csv"></a></table>
         <h3>Last, Canada</h3><a href="after.csv"></a>""",
     ),
-    (3, "https://example.org/c", "<h3>Town, Ohio, United States</h3><table><a href='a/listings.csv'>"
-     "</a></table>"),
+    (
+        3,
+        "https://example.org/c",
+        "<h3>Town, Ohio, United States</h3><table><a href='a/listings.csv'></a></table>",
+    ),
 ]
 
 TABLES = {
@@ -310,5 +318,9 @@ TABLES = {
     "lodging_files": LODGING_FILES,
     "catalog_pages": CATALOG_PAGES,
     "lexicon": LEXICON,
-    "zone_sites": [(10 + n, 40.0 + n, -83.0) for n in range(9)] + [(2, 42.0, -83.0), (99, 80.0, 9.0)],
+    "zone_sites": [
+        *[(10 + n, 40.0 + n, -83.0) for n in range(9)],
+        (2, 42.0, -83.0),
+        (99, 80.0, 9.0),
+    ],
 }

@@ -6,9 +6,16 @@ from collections import defaultdict
 import pytest
 
 from stayscout.cli import main
-from stayscout.plans import cities_sql, release_sql
+from stayscout.operators.pulse import PULSE_SCHEMA
+from stayscout.plans import cities_sql, lodging, pulse_sql, release_sql, sentiment_sql, streams_sql
+from stayscout.sources.reports import read_report
 from tests.support import assert_same_rows, run_sql, table_rows
 
+LEXICON = "--lexicon {data}/lexicon.parquet"
+BUSINESSES = "--businesses {data}/businesses.parquet"
+SITES = "--sites {data}/zone_sites.parquet"
+LODGING = "--lodging {data}/lodging_reviews.parquet {data}/listings.parquet"
+
 
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path, capsys):
@@ -19,6 +26,8 @@ def run(spark, awkward_dir, tmp_path, capsys):
     files = {path: b"".join(own) for path, own in lines.items()}
     for row in table_rows(awkward_dir, "lodging_files"):
         files[f"downloads/{row['path']}"] = row["content"]
+    for row in table_rows(awkward_dir, "catalog_pages"):
+        files[f"pages/{row['page_id']}.html"] = (row["html"] or "").encode()
     for path, content in files.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
@@ -55,11 +64,66 @@ def test_from_a_raw_release_to_one_citys_map(spark, run, awkward_dir, tmp_path):
 
 def test_stored_tables_are_brought_up_to_date(run):
     run("store-businesses --businesses {data}/businesses.parquet --table {tmp}/businesses")
+    assert "changed_fields" in run("changes --release {tmp}/release --businesses {tmp}/businesses")
     run("refresh-cities --release {tmp}/release --table {tmp}/businesses --states ON")
     run("store-reviews --reviews {data}/reviews.parquet --table {tmp}/reviews")
     assert "inserted" in run("merge-reviews --release {tmp}/release --table {tmp}/reviews")
 
 
+def test_a_download_is_planned_from_folders_as_from_tables(spark, run, awkward_dir, tmp_path):
+    assert "bare.csv" in run("catalog --pages {tmp}/pages --countries Canada")
+    run("--save {tmp}/plan catalog --pages {tmp}/pages --downloads {tmp}/downloads")
+    plan = spark.read.parquet(f"{tmp_path}/plan")
+    assert_same_rows(plan, lodging.catalog_download_plan(spark, awkward_dir))
+    assert plan.where("is_stored").count() == 1
+    assert "BadGzipFile" in run("audit-downloads --downloads {tmp}/downloads")
+
+
+def test_any_table_can_be_scored(spark, run, awkward_dir, tmp_path):
+    run(f"--save {{tmp}}/scored score --texts {{data}}/reviews.parquet {LEXICON} --rules emphasis")
+    scored = spark.read.parquet(f"{tmp_path}/scored").select("review_id", "sentiment")
+    assert_same_rows(scored, run_sql(sentiment_sql.REVIEW_SENTIMENT_EMPHASIS, awkward_dir))
+
+
+def test_a_backfill_is_the_same_from_downloads_and_from_their_tables(spark, run, tmp_path):
+    run("store-listings --downloads {tmp}/downloads --table {tmp}/listings")
+    run("store-lodging-reviews --downloads {tmp}/downloads --table {tmp}/stays")
+    backfill = f"backfill --reviews {{data}}/reviews.parquet {LEXICON}"
+    run(backfill + " --downloads {tmp}/downloads --output {tmp}/raw")
+    run(backfill + " --lodging {tmp}/stays {tmp}/listings --output {tmp}/typed")
+    raw, typed = (read_report(spark, f"{tmp_path}/{one}", PULSE_SCHEMA) for one in ("raw", "typed"))
+    assert_same_rows(raw, typed)
+    assert not raw.dropna().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "sql"),
+    [
+        ("decode", streams_sql.STREAM_PARSE_MESSAGES),
+        ("drop-resent", streams_sql.STREAM_DROP_RESENT),
+        (f"archive {LEXICON}", streams_sql.STREAM_SCORED_ARCHIVE),
+        (f"business-totals {LEXICON} --buckets 2", streams_sql.STREAM_BUSINESS_TOTALS),
+        (f"zone-pulse {LEXICON} {BUSINESSES} {SITES}", streams_sql.STREAM_ZONE_PULSE),
+        (f"market-pulse {LEXICON} {BUSINESSES} {LODGING}", streams_sql.STREAM_MARKET_PULSE),
+    ],
+    ids=["decode", "drop-resent", "archive", "business-totals", "zone-pulse", "market-pulse"],
+)
+def test_a_stream_command_drains_its_topic(spark, run, awkward_dir, tmp_path, command, sql):
+    run(
+        command + " --topic {data}/review_messages.parquet --output {tmp}/output "
+        "--checkpoint {tmp}/checkpoint --trigger available-now"
+    )
+    expected = run_sql(sql, awkward_dir)
+    found = spark.read.parquet(f"{tmp_path}/output")
+    assert_same_rows(found.to(spark.createDataFrame(expected).schema), expected)
+
+
+@pytest.mark.parametrize("line", ["", "split --release here", "elbow --step 0", "query nothing"])
+def test_a_wrong_command_line_is_refused(run, line):
+    with pytest.raises(SystemExit):
+        run(line)
+
+
 def test_from_a_replay_to_the_dashboard(run):
     run("replay --reviews {data}/reviews.parquet --folder {tmp}/topic")
     run(

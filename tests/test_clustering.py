@@ -41,7 +41,8 @@ def assert_good_centres(points: np.ndarray, centres: np.ndarray, k: int) -> floa
     """Check that the centres are distinct, settled and tight, and return their cost."""
     distances = squared_distances(points, centres)
     cost = distances.min(axis=1).sum()
-    cost_at_means = ((points - moved_to_means(points, centres)[distances.argmin(axis=1)]) ** 2).sum()
+    means = moved_to_means(points, centres)
+    cost_at_means = ((points - means[distances.argmin(axis=1)]) ** 2).sum()
     assert len(np.unique(centres, axis=0)) == len(centres) == min(k, len(np.unique(points, axis=0)))
     assert cost - cost_at_means <= 0.02 * cost + 1e-9
     assert cost <= 4 / k * ((points - points.mean(axis=0)) ** 2).sum() + 1e-12
@@ -151,7 +152,7 @@ def test_silhouettes_equal_those_from_all_pairs(spark, request, tables):
 def test_many_sites_are_assigned_like_few(spark):
     random = np.random.default_rng(4)
     points, centres = random.normal(0, 1, (300, 2)), random.normal(0, 1, (200, 2))
-    zone_map = ZoneMap(tuple(Site(number, *centre) for number, centre in enumerate(centres.tolist())))
+    zone_map = ZoneMap(tuple(Site(zone, *centre) for zone, centre in enumerate(centres.tolist())))
     distances = squared_distances(points, centres)
     expected = zip(*points.T, distances.argmin(axis=1).tolist(), distances.min(axis=1), strict=True)
     assert_same_rows(zone_map.assign(points_table(spark, points)), list(expected))

@@ -24,7 +24,9 @@ def test_authors_per_city(spark, data_dir):
 
 
 def test_a_large_estimate_ignores_repeats_and_order(spark):
-    reviews = spark.range(200_000).selectExpr("'A' AS city", "'B' AS state", "string(id) AS user_id")
+    reviews = spark.range(200_000).selectExpr(
+        "'A' AS city", "'B' AS state", "string(id) AS user_id"
+    )
     [once] = tuples(estimates.market_audiences(reviews.coalesce(1)))
     [twice] = tuples(estimates.market_audiences(reviews.union(reviews).repartition(7)))
     assert once[3] == twice[3] == pytest.approx(200_000, rel=0.05)
@@ -66,7 +68,8 @@ def test_an_ids_fate_depends_on_nothing_but_the_seed(spark):
 
 
 def test_sampled_months_are_close_and_repeatable(spark, data_dir):
-    full = {row[0]: row[1:] for row in tuples(run_sql(pulse_sql.LODGING_MONTHLY_SENTIMENT, data_dir))}
+    months = tuples(run_sql(pulse_sql.LODGING_MONTHLY_SENTIMENT, data_dir))
+    full = {row[0]: row[1:] for row in months}
     found = tuples(pulse.sampled_monthly_sentiment(spark, data_dir))
     for month, mean, count in found:
         full_mean, full_count = full[month]

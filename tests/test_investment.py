@@ -15,9 +15,17 @@ from stayscout.functions.labels import market_status
 from stayscout.jobs import zone_study
 from stayscout.operators import investment as models
 from stayscout.operators import ridge
-from stayscout.plans import investment, investment_sql, zones_sql
+from stayscout.plans import investment, investment_sql, lodging, release_sql, zones_sql
 from stayscout.sources.tables import SCHEMAS, Tables, small_table
-from tests.support import assert_same_rows, records, run_sql, table_rows, tuples, write_parquet
+from tests.support import (
+    assert_same_rows,
+    records,
+    run_sql,
+    table_rows,
+    tuples,
+    write_parquet,
+    write_tables,
+)
 from tests.test_clustering import assert_good_centres, centres_of, positions
 
 FEATURES = list(models.DEMAND_FEATURES)
@@ -67,7 +75,8 @@ def assert_report_follows_from_centres(zones: list[dict], data_dir: str, skip=()
 def test_ridge_equals_spark_ml(spark):
     random = np.random.default_rng(5)
     features = random.normal(5, 1, (30, 4)) * (1, 0.01, 1000, 50)
-    table = feature_table(spark, features, features @ (0.1, 9, 0.0002, 0) + random.normal(0, 0.1, 30))
+    revenue = features @ (0.1, 9, 0.0002, 0) + random.normal(0, 0.1, 30)
+    table = feature_table(spark, features, revenue)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     model = LinearRegression(labelCol=models.REVENUE, regParam=0.1).fit(vectors)
     assert ridge_terms(table) == pytest.approx([model.intercept, *model.coefficients], rel=1e-8)
@@ -95,6 +104,20 @@ def test_linear_study(spark, request, tmp_path, tables):
     assert_report_follows_from_centres(zones, with_sites(data_dir, tmp_path, zones))
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_a_study_of_raw_files_is_that_of_their_records(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    zones = records(investment.zone_investment_from_files(spark, data_dir))
+    typed = write_tables(
+        tmp_path,
+        businesses=records(run_sql(release_sql.RELEASED_BUSINESSES, data_dir)),
+        checkins=records(run_sql(release_sql.RELEASED_CHECKINS, data_dir)),
+        listings=records(lodging.load_listing_csv(spark, data_dir)),
+        zone_sites=zones,
+    )
+    assert_report_follows_from_centres(zones, typed)
+
+
 def test_study_replaces_its_report_and_tells_the_model(spark, awkward_dir, tmp_path, caplog):
     tables = Tables(spark, awkward_dir)
     data = zone_study.MarketData(tables["businesses"], tables["checkins"], tables["listings"])
@@ -210,6 +233,7 @@ def test_listing_model_explains_most_of_what_its_features_can(spark, request, ta
         investment.zone_investment_linear,
         investment.zone_investment_boosted,
         investment.zone_investment_per_market,
+        investment.zone_investment_from_files,
         investment.boosted_feature_importance,
         investment.compare_revenue_models,
         investment.listing_revenue_boosted,

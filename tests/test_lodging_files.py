@@ -4,15 +4,17 @@ import csv
 import gzip
 import io
 import logging
-from datetime import date
+from datetime import UTC, date, datetime
 from html.parser import HTMLParser
 
 import pyarrow as pa
 import pyarrow.csv
 import pytest
+from pyspark.sql import functions as F
 
 from stayscout.jobs.lodging_months import build_months, months_or_none
 from stayscout.plans import lodging
+from stayscout.session import session_settings
 from stayscout.sources import downloads
 from stayscout.sources.tables import small_table
 from tests.support import assert_same_rows, table_rows, tuples
@@ -57,6 +59,15 @@ def links_in_page_order(data_dir: str) -> list[tuple]:
     return rows
 
 
+def task_warnings(spark, query, data_dir: str) -> str:
+    """What the tasks of one run of the query log."""
+    started = datetime.now(UTC)
+    with session_settings(spark, {"spark.sql.pyspark.worker.logging.enabled": "true"}):
+        query(spark, data_dir).collect()
+        logged = spark.tvf.python_worker_logs().where(F.col("ts") >= started).select("msg")
+        return "\n".join(message for [message] in logged.collect())
+
+
 def test_links_equal_those_of_an_html_parser(spark, sample_dir):
     expected = links_in_page_order(sample_dir)
     assert expected
@@ -65,7 +76,8 @@ def test_links_equal_those_of_an_html_parser(spark, sample_dir):
 
 def test_links_of_awkward_pages(spark, awkward_dir):
     hrefs = ["b/listings.csv", "get?a=1&region=2&copy=3/café.csv.gz", "bare.csv", "c/listings.csv"]
-    expected = [(4, place, href) for place in ("No table of its own, Canada", TOWN) for href in hrefs]
+    places = ("No table of its own, Canada", TOWN)
+    expected = [(4, place, href) for place in places for href in hrefs]
     found = lodging.catalog_download_links(spark, awkward_dir).select("page_id", "heading", "href")
     assert_same_rows(found, [*expected, (3, TOWN, "a/listings.csv")])
 
@@ -80,7 +92,7 @@ def test_plan_takes_the_first_link_and_knows_what_is_stored(spark, sample_dir):
     assert_same_rows(lodging.catalog_download_plan(spark, sample_dir), expected)
 
 
-def test_awkward_listing_files(spark, awkward_dir, caplog):
+def test_awkward_listing_files(spark, awkward_dir):
     expected = [
         (7, "two\nlines \\", None, None, 40.5, None, " $1,200 ", None),
         (None, None, None, None, None, -83.0, None, None),
@@ -88,10 +100,11 @@ def test_awkward_listing_files(spark, awkward_dir, caplog):
         (7, *[None] * 7),
     ]
     assert_same_rows(lodging.load_listing_csv(spark, awkward_dir).drop("path"), expected)
-    assert "b4/listings.csv: unreadable" in caplog.text
+    warnings = task_warnings(spark, lodging.load_listing_csv, awkward_dir)
+    assert "b4/listings.csv: unreadable" in warnings
 
 
-def test_awkward_review_files(spark, awkward_dir, caplog):
+def test_awkward_review_files(spark, awkward_dir):
     expected = [
         (7, 1, date(2023, 1, 20), 'great, "really"\r\ngood\\'),
         (7, None, date(2023, 2, 1), None),
@@ -100,8 +113,41 @@ def test_awkward_review_files(spark, awkward_dir, caplog):
         (7, None, date(2023, 1, 21), ""),
     ]
     assert_same_rows(lodging.load_lodging_review_csv(spark, awkward_dir).drop("path"), expected)
-    assert "Other/b1/reviews.csv.gz: no comments column" in caplog.text
-    assert all(f"Other/{batch}/reviews.csv.gz: unreadable" in caplog.text for batch in ("b2", "b3"))
+    warnings = task_warnings(spark, lodging.load_lodging_review_csv, awkward_dir)
+    assert "Other/b1/reviews.csv.gz: no comments column" in warnings
+    assert all(f"Other/{batch}/reviews.csv.gz: unreadable" in warnings for batch in ("b2", "b3"))
+
+
+def test_the_audit_accounts_for_every_awkward_file(spark, awkward_dir):
+    town = "Town_Ohio_United_States"
+    absent = "room_type, minimum_nights, {}reviews_per_month"
+    expected = [
+        (f"{town}/b1/listings.csv", 4, absent.format(""), None),
+        (f"{town}/b2/listings.csv", 0, absent.format("latitude, longitude, price, "), None),
+        (f"{town}/b3/listings.csv", 0, None, "the file is empty"),
+        (f"{town}/b4/listings.csv", 0, None, "UnicodeDecodeError"),
+        (f"{town}/b1/reviews.csv.gz", 4, None, None),
+        ("Other/b1/reviews.csv.gz", 1, "id, comments", None),
+        ("Other/b2/reviews.csv.gz", 0, None, "EOFError"),
+        ("Other/b3/reviews.csv.gz", 0, None, "BadGzipFile"),
+    ]
+    audit = lodging.lodging_file_audit(spark, awkward_dir)
+    assert_same_rows(audit.withColumn("damage", F.substring_index("damage", ":", 1)), expected)
+
+
+def test_the_audit_counts_the_rows_that_are_loaded(spark, sample_dir):
+    loaders = (lodging.load_listing_csv, lodging.load_lodging_review_csv)
+    listings, reviews = (load(spark, sample_dir).groupBy("path").count() for load in loaders)
+    audit = lodging.lodging_file_audit(spark, sample_dir).where("record_count > 0")
+    assert_same_rows(audit.select("path", "record_count"), listings.union(reviews))
+
+
+def test_blank_lines_and_ragged_records(spark):
+    contents = {"one": b"id\n1\n\n2\n", "ragged": b"id,name\n3\n\n4,x,surplus\n"}
+    rows = [(f"{folder}/listings.csv", content) for folder, content in contents.items()]
+    found = downloads.parse_listings(small_table(spark, rows, "path string, content binary"))
+    expected = [(1, None), (None, None), (2, None), (3, None), (4, "x")]
+    assert_same_rows(found.where("price IS NULL").select("id", "name"), expected)
 
 
 def test_listing_texts_equal_those_of_another_csv_reader(spark, sample_dir):
@@ -146,7 +192,12 @@ def test_missing_lodging_data_gives_no_months(spark, tmp_path, caplog):
 
 @pytest.mark.parametrize(
     "query",
-    [lodging.catalog_download_plan, lodging.load_listing_csv, lodging.load_lodging_review_csv],
+    [
+        lodging.catalog_download_plan,
+        lodging.load_listing_csv,
+        lodging.load_lodging_review_csv,
+        lodging.lodging_file_audit,
+    ],
 )
 def test_no_files_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

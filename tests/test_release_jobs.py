@@ -104,7 +104,8 @@ def test_conversion_keeps_nested_fields_and_a_rerun_replaces_whole_cities(
 
 def test_a_failed_conversion_is_reported_and_the_rest_goes_on(spark, tmp_path, caplog):
     # No file system accepts a folder named after this made-up label.
-    photos = [json.dumps({"business_id": key, "label": "x" * size}) for key, size in [("n", 999), ("s", 1)]]
+    labels = {"n": "x" * 999, "s": "x"}
+    photos = [json.dumps({"business_id": key, "label": label}) for key, label in labels.items()]
     release = write_release(tmp_path / "release", business=[NORTH, SOUTH], photo=photos)
     split_release(spark, release, f"{tmp_path}/cities")
     done = city_conversion.convert_cities(spark, f"{tmp_path}/cities", f"{tmp_path}/tables")
@@ -141,7 +142,8 @@ def test_line_ids_follow_paths_and_lines_however_files_are_split(spark, tmp_path
 
 
 def test_refreshing_leaves_the_files_of_other_cities_alone(spark, tmp_path, second_release):
-    rows = small_table(spark, [("old", "A/B"), ("kept", "Other")], "business_id string, city string")
+    cities = [("old", "A/B"), ("kept", "Other")]
+    rows = small_table(spark, cities, "business_id string, city string")
     table = tmp_path / "table"
     stored_tables.store_businesses(conform(rows, SCHEMAS["businesses"]), str(table))
     untouched = list(table.glob("home_city=Other/*"))

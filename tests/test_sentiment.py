@@ -113,12 +113,21 @@ def test_informal_writing(spark):
     assert_totals(spark, sentiment.score_with_all_rules, totals)
 
 
+def test_a_listed_phrase_is_one_token_and_never_spans_two_texts(spark):
+    lexicon = {**LEXICON, "very very": ("boost", 1.0), "very very bad": ("word", -4.0)}
+    texts = ["very very good", "Very, very BAD", "ends very", "very good", "very", None]
+    rows = small_table(spark, [(text,) for text in texts], "text string").coalesce(1)
+    found = tuples(sentiment.score(rows, lexicon).select("sentiment"))
+    assert found == [(normalised(total),) for total in (1.9 + 1.0, -4.0, 0, 1.9 + 0.293, 0, 0)]
+
+
 def test_all_rules_agree_with_the_stars_that_people_gave(spark, sample_dir):
     reviews = table_rows(sample_dir, "reviews")
     stars = {review["review_id"]: review["stars"] for review in reviews}
     found = records(review_sentiment_full_rules(spark, sample_dir))
     assert sorted(row["review_id"] for row in found) == sorted(r["review_id"] for r in reviews)
-    rated = [(stars[row["review_id"]], row["sentiment"]) for row in found if stars[row["review_id"]]]
+    pairs = [(stars[row["review_id"]], row["sentiment"]) for row in found]
+    rated = [pair for pair in pairs if pair[0]]
     assert np.corrcoef(np.transpose(rated))[0, 1] > 0.5
     for row in found:
         whole = row["positive_share"] + row["neutral_share"] + row["negative_share"]

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stayscout.jobs.lodging_months import build_months
+from stayscout.jobs.lodging_months import build_months, market_months
+from stayscout.operators.cities import business_homes
 from stayscout.operators.pulse import MONTHLY_SCHEMA, PULSE_SCHEMA
 from stayscout.operators.sentiment import load_lexicon
 from stayscout.operators.zones import ZoneMap, zone_by_key
@@ -72,6 +73,12 @@ def zone_inputs(tables: Tables) -> tuple:
     return lexicon_of(tables), zone_by_key(tables["businesses"], "business_id", zones)
 
 
+def market_inputs(tables: Tables) -> tuple:
+    lexicon = lexicon_of(tables)
+    months = market_months(tables["lodging_reviews"], tables["listings"], lexicon)
+    return lexicon, business_homes(tables["businesses"]), months
+
+
 @pytest.mark.parametrize(
     ("start", "inputs", "schema", "sql"),
     [
@@ -82,6 +89,12 @@ def zone_inputs(tables: Tables) -> tuple:
             pulse.ZONE_PULSE_SCHEMA,
             streams_sql.STREAM_ZONE_PULSE,
         ),
+        (
+            pulse.start_market_pulse,
+            market_inputs,
+            pulse.MARKET_PULSE_SCHEMA,
+            streams_sql.STREAM_MARKET_PULSE,
+        ),
         (
             archives.start_scored_archive,
             lambda tables: [lexicon_of(tables)],
@@ -101,7 +114,7 @@ def zone_inputs(tables: Tables) -> tuple:
             streams_sql.STREAM_DROP_RESENT,
         ),
     ],
-    ids=["dashboard", "zones", "archive", "totals", "distinct"],
+    ids=["dashboard", "zones", "markets", "archive", "totals", "distinct"],
 )
 def test_a_restart_that_repeats_a_batch_loses_and_recounts_nothing(
     spark, awkward_dir, topic, target, start, inputs, schema, sql
@@ -129,7 +142,9 @@ def test_undated_messages_are_counted(spark, awkward_dir, topic, target):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", [streams.stream_pulse_closed_windows, streams.stream_pulse_upsert])
+@pytest.mark.parametrize(
+    "query", [streams.stream_pulse_closed_windows, streams.stream_pulse_upsert]
+)
 def test_a_lateness_limit_costs_only_late_messages(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
     rows = records(query(spark, data_dir))
@@ -138,7 +153,8 @@ def test_a_lateness_limit_costs_only_late_messages(spark, request, query, tables
     complete = records(run_sql(streams_sql.STREAM_TOURISM_PULSE, data_dir))
     full = {row["window_start"]: row for row in complete}
     assert found.keys() <= full.keys()
-    for start, timely, every, is_closed in tuples(run_sql(streams_sql.WINDOW_COUNT_BOUNDS, data_dir)):
+    bounds = run_sql(streams_sql.WINDOW_COUNT_BOUNDS, data_dir)
+    for start, timely, every, is_closed in tuples(bounds):
         if query is streams.stream_pulse_closed_windows and not is_closed:
             assert start not in found
         elif timely == every:
@@ -182,10 +198,13 @@ def test_replayed_messages_parse_back_to_the_reviews_in_date_order(spark, reques
 def test_publishing_keeps_the_order_and_skips_what_is_too_large(spark, awkward_dir, topic, caplog):
     messages = replay.as_messages(Tables(spark, awkward_dir)["reviews"])
     sizes = dict(tuples(messages.select("seq", F.octet_length("value"))))
-    sent = replay.publish(messages, topic, replay.Replay(messages_per_file=9, max_message_bytes=999))
+    how = replay.Replay(messages_per_file=9, max_message_bytes=999)
+    sent = replay.publish(messages, topic, how)
     fitting = sorted(seq for seq, size in sizes.items() if size <= 999)
     assert [message["message_id"] for message in published(topic)] == fitting
-    assert sent == len(fitting) and caplog.text.count("too large") == len(sizes) - sent > 0
+    skipped = pq.read_table(f"{topic.folder}/_skipped/replay")["seq"].to_pylist()
+    assert sent == len(fitting) and sorted(skipped) == sorted(sizes.keys() - fitting) != []
+    assert f"Skipped {len(skipped)} messages that are too large" in caplog.text
 
 
 def test_an_interrupted_replay_sends_only_the_rest(spark, awkward_dir, topic, monkeypatch):
@@ -226,8 +245,9 @@ def test_the_live_system_takes_batches_and_can_be_started_again(spark, awkward_d
     tables = Tables(spark, awkward_dir)
     inputs = (tables["reviews"], tables["lodging_files"], lexicon_of(tables))
     expected = batch_pulse_of_downloads(spark, awkward_dir, tmp_path / "tables")
+    folders = (f"{tmp_path}/pulse", f"{tmp_path}/work")
     for _ in range(2):
-        found = replay_through_pulse(*inputs, f"{tmp_path}/pulse", f"{tmp_path}/work", batch_size=60)
+        found = replay_through_pulse(*inputs, *folders, batch_size=60)
         assert_same_rows(found, expected)
         assert len(list(tmp_path.glob("work/checkpoint/commits/[0-9]*"))) == 3
 
