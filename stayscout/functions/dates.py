@@ -21,10 +21,12 @@ def valid_time(text: Column) -> Column:
 
 
 def midnight(day: Column) -> Column:
+    """The timestamp at which a date begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
 def utc_day(time: Column) -> Column:
+    """The date on which a timestamp lies."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 

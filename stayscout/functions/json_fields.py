@@ -56,3 +56,8 @@ def record_fields(schema: str) -> list[Column]:
         record_field(field.name, field.dataType.simpleString()).alias(field.name)
         for field in StructType.fromDDL(schema)
     ]
+
+
+def likely_field(text: Column, name: str) -> Column:
+    """A guess at a text field that costs no parsing. It is for planning work, not for results."""
+    return F.nullif(F.regexp_extract(text, rf'"{name}"\s*:\s*"([^"]*)', 1), F.lit(""))

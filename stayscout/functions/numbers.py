@@ -21,6 +21,7 @@ def whole_number(text: Column) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
+    """A finite number in decimal notation, with or without an exponent."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 

@@ -24,6 +24,7 @@ def place_columns() -> dict[str, Column]:
 
 
 def region(state: Column) -> Column:
+    """``Canada`` or ``US`` for an exact code of theirs, otherwise ``Other``."""
     return (
         F.when(state.isin(*CANADIAN_PROVINCES), "Canada")
         .when(state.isin(*US_STATES), "US")

@@ -21,8 +21,8 @@ from stayscout.functions.places import first_state
 from stayscout.jobs.city_split import CITY_FOLDER
 from stayscout.operators.inference import inferred_fields
 from stayscout.operators.release import ENTITIES
-from stayscout.session import session_settings, side_by_side
-from stayscout.sources.partitioned import many_folder_settings, partition_folders, replace_groups
+from stayscout.session import side_by_side
+from stayscout.sources.partitioned import many_folders, partition_folders, replace_groups
 from stayscout.sources.tables import SCHEMAS, small_table
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ def convert_cities(
         nothing = small_table(spark, [], _WRITTEN_SCHEMA)
         return Conversion(small_table(spark, [], _ATTEMPTS_SCHEMA), nothing)
 
-    with session_settings(spark, many_folder_settings(spark)):
+    with many_folders(spark):
         layout = f"line string, {CITY_FOLDER} string, entity string"
         lines = spark.read.schema(layout).text(cities_dir)
         cities = _choose_cities(lines, states)

@@ -11,14 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscout.functions.json_fields import record_field, record_fields
+from stayscout.functions.json_fields import likely_field, record_field, record_fields
 from stayscout.functions.places import CANADIAN_PROVINCES, US_STATES, city_name
 from stayscout.operators.cities import LARGE_CITY_BUSINESSES
 from stayscout.operators.joins import join_lookup
-from stayscout.operators.release import ENTITIES, entity_records, good_records
+from stayscout.operators.release import ENTITIES, entity_lines, entity_records, good_records
 from stayscout.scratch import checkpoint, temporary_folder
-from stayscout.session import session_settings
-from stayscout.sources.partitioned import by_folder, many_folder_settings, replace_groups
+from stayscout.sources.partitioned import by_folder, many_folders, replace_groups
 from stayscout.sources.release import read_release
 
 log = logging.getLogger(__name__)
@@ -72,7 +71,7 @@ def split_lines(lines: DataFrame, output_dir: str, choice: CityChoice = ALL_CITI
             return report
         folders = [CITY_FOLDER, "entity"]
         placed = routed.where(F.col(CITY_FOLDER).isNotNull()).select("line", *folders)
-        with session_settings(spark, many_folder_settings(spark)):
+        with many_folders(spark):
             replace_groups(by_folder(placed, folders), output_dir, folders, "text")
     log.info("Wrote %d cities to %s", cities_of["business"], output_dir)
     return report
@@ -112,16 +111,13 @@ def _route(lines: DataFrame, homes: DataFrame, table: str) -> DataFrame:
         F.when(is_placed, F.col("line")).alias("line"),
     ]
 
-    def keyed(entities: Sequence[str]) -> DataFrame:
-        keys = [record_field(key).alias(key) for key in ("business_id", "user_id")]
-        return entity_records(lines, entities).select("entity", "line", *keys)
-
-    def append(routed: DataFrame) -> DataFrame:
-        rows = routed.select(columns)
+    def append(entities: Sequence[str], cities: DataFrame, key: str) -> DataFrame:
+        ids = [record_field(name).alias(name) for name in ("business_id", "user_id")]
+        keyed = entity_records(lines, entities).select("entity", "line", *ids)
+        probe = entity_lines(lines, entities).select(likely_field(F.col("line"), key).alias(key))
+        rows = join_lookup(keyed, cities, key, "left", probe).select(columns)
         rows.write.parquet(table, mode="append")
         return lines.sparkSession.read.schema(rows.schema).parquet(table)
 
-    of_businesses = keyed([entity for entity in ENTITIES if entity != "user"])
-    so_far = append(join_lookup(of_businesses, homes, "business_id", "left"))
-    user_cities = so_far.select("user_id", CITY_FOLDER).dropna().distinct()
-    return append(join_lookup(keyed(["user"]), user_cities, "user_id", "left"))
+    so_far = append([entity for entity in ENTITIES if entity != "user"], homes, "business_id")
+    return append(["user"], so_far.select("user_id", CITY_FOLDER).dropna().distinct(), "user_id")

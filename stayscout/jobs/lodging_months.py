@@ -38,9 +38,12 @@ def market_months(reviews: DataFrame, listings: DataFrame, lexicon: Lexicon) ->
 
 
 def downloaded_tables(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lodging reviews and the listings in downloaded files, for :func:`build_months`."""
-    reviews = downloads.parse_lodging_reviews(files).withColumn("date", F.col("review_date"))
-    return reviews, downloads.parse_listings(files)
+    """The lodging reviews and the listings in downloaded files, for :func:`build_months`.
+
+    One task unpacks a whole archive, so the reviews are spread out before they are scored.
+    """
+    reviews = downloads.parse_lodging_reviews(files).withColumnRenamed("review_date", "date")
+    return reviews.hint("rebalance"), downloads.parse_listings(files)
 
 
 def months_or_none(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

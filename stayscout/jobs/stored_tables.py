@@ -13,7 +13,6 @@ from stayscout.operators.cities import place_reviews
 from stayscout.operators.inference import inferred_fields
 from stayscout.operators.joins import join_lookup
 from stayscout.scratch import temporary_folder
-from stayscout.session import session_settings
 from stayscout.sources import downloads, partitioned
 from stayscout.sources.keyed import KeyedTable
 from stayscout.sources.tables import SCHEMAS, conform
@@ -82,7 +81,7 @@ def refresh_cities(lines: DataFrame, table: str, choice: CityChoice) -> DataFram
     placed = join_lookup(parsed, business_cities(lines, choice), "business_id")
     incoming = placed.withColumn("origin", F.lit("release"))
     folders = [CITY_FOLDER]
-    with session_settings(spark, partitioned.many_folder_settings(spark)):
+    with partitioned.many_folders(spark):
         partitioned.replace_groups(partitioned.by_folder(incoming, folders), table, folders)
         return partitioned.read_table(spark, table, incoming.schema)
 

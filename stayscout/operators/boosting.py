@@ -19,6 +19,8 @@ _ROWS_PER_TASK = 200_000
 
 @dataclass(frozen=True)
 class BoostedModel:
+    """Fitted trees, with the names of the columns that they predict from."""
+
     trees: GBTRegressionModel
     features: tuple[str, ...]
 

@@ -44,6 +44,7 @@ def fit_linear(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def predict_linear(features: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the revenue that the zone's model of :func:`fit_linear` predicts."""
     if by:
         paired = features.join(models, list(by))
     else:
@@ -58,6 +59,7 @@ def fit_trees(features: DataFrame) -> BoostedModel | None:
 
 
 def predict_trees(rows: DataFrame, model: BoostedModel | None, name: str = PREDICTION) -> DataFrame:
+    """Add the trees' prediction as column ``name``; without a model it is null."""
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("double"))
     return model.predict(rows, name)

@@ -11,12 +11,19 @@ _ROW_OVERHEAD_BYTES = 48
 _MAX_SALTS = 4096
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """An ``inner`` or ``left`` join in which no task gets all the facts of a frequent key.
 
     The lookup is computed once and measured. Up to ``stayscout.join.maxBroadcastBytes`` it is
-    broadcast and the facts stay where they are. Beyond that both sides are shuffled, and
-    frequent keys are salted.
+    broadcast and the facts stay where they are. Beyond that both sides are shuffled, and frequent
+    keys are salted. Where the facts' keys are costly to compute twice, the frequent ones are
+    sought in ``probe``, which need only have about the same keys.
     """
     spark = facts.sparkSession
     lookup = checkpoint(lookup)
@@ -24,10 +31,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
     if size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return facts.join(F.broadcast(lookup), key, how)
-    return _salted_join(facts, lookup, key, how)
+    return _salted_join(facts, lookup, key, how, facts if probe is None else probe)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, probe: DataFrame
+) -> DataFrame:
     """Spread the facts of frequent keys over many tasks and copy their lookup rows to each.
 
     One pass over the key column finds every key that would fill a quarter of an average task; it
@@ -37,7 +46,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> Dat
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(4 * partitions, _MAX_SALTS)
     key_hash = F.xxhash64(key)
-    frequent = facts.select(key_hash.alias("hash")).freqItems(["hash"], 1 / salts).first()[0]
+    frequent = probe.select(key_hash.alias("hash")).freqItems(["hash"], 1 / salts).first()[0]
     is_frequent = key_hash.isin(frequent)
     fact_salt = F.when(is_frequent, F.spark_partition_id() % salts).otherwise(0)
     last_salt = F.when(is_frequent, salts - 1).otherwise(0)

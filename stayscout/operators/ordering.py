@@ -16,6 +16,7 @@ PLACE_BITS = 33
 
 
 def place_in_partition() -> Column:
+    """A row's number within its partition, from 0."""
     return F.monotonically_increasing_id().bitwiseAND((1 << PLACE_BITS) - 1)
 
 

@@ -67,6 +67,7 @@ def lodging_by_month(scored: DataFrame, listing_places: DataFrame) -> DataFrame:
 
 
 def known_listings(listings: DataFrame) -> DataFrame:
+    """Each ``listing_id`` once, as the places of :func:`lodging_by_month` for all markets."""
     return listings.select(F.col("id").alias("listing_id")).distinct()
 
 

@@ -25,11 +25,16 @@ def entity_of(path: Column) -> Column:
     return F.coalesce(*[F.when(_is_file_of(path, entity), entity) for entity in ENTITIES])
 
 
-def entity_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """The lines of these entities' files, with ``entity`` and ``record``, null for a bad line."""
+def entity_lines(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """The lines of these entities' files, with their ``entity``."""
     path = F.col("path")
     wanted = lines.where(reduce(or_, (_is_file_of(path, entity) for entity in entities)))
-    return with_record(wanted.withColumn("entity", entity_of(path)), F.col("line"))
+    return wanted.withColumn("entity", entity_of(path))
+
+
+def entity_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """:func:`entity_lines` with their parsed ``record``, which is null for a bad line."""
+    return with_record(entity_lines(lines, entities), F.col("line"))
 
 
 def good_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:

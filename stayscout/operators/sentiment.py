@@ -189,6 +189,7 @@ def merged_totals() -> list[Column]:
 
 
 def mean_of_totals() -> Column:
+    """The mean sentiment of a row of :func:`score_totals`."""
     return F.col("points") / F.col("reviews") / _POINTS_PER_UNIT
 
 

@@ -25,6 +25,8 @@ _DISTANCE = "(latitude - {0}) * (latitude - {0}) + (longitude - {1}) * (longitud
 
 
 class Site(NamedTuple):
+    """One zone's centre."""
+
     zone_id: int
     center_lat: float
     center_lon: float
@@ -38,6 +40,7 @@ class ZoneMap:
 
     @classmethod
     def of(cls, sites: DataFrame) -> Self:
+        """Fetch a table of centres, of :data:`MAX_SITES` rows at most."""
         fetched = fetch_small(sites.select(*Site._fields), MAX_SITES, "A table of zone centres")
         return cls(tuple(sorted(Site(*row) for row in fetched)))
 

@@ -15,9 +15,11 @@ class FileStore:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
     def qualified(self, path: str) -> str:
@@ -32,6 +34,7 @@ class FileStore:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self, path: str) -> None:
+        """Make an empty file, unless the file exists."""
         self._system.createNewFile(self._path(path))
 
     def move(self, source: str, target: str, modified_ms: int) -> None:

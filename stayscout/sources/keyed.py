@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscout.sources.filesystem import FileStore
-from stayscout.sources.partitioned import by_folder, partition_folders, replace_groups, write_empty
+from stayscout.sources.partitioned import (
+    by_folder,
+    many_folders,
+    partition_folders,
+    replace_groups,
+    write_empty,
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +41,8 @@ class KeyedTable:
         ``changes`` has one row per key and is read more than once. Repeating it changes nothing.
         """
         self.recover(changes.sparkSession)
-        self._merge(changes)
+        with many_folders(changes.sparkSession):
+            self._merge(changes)
 
     def recover(self, spark: SparkSession) -> None:
         """Finish any upsert that stopped after it had saved its rows."""
@@ -43,7 +50,8 @@ class KeyedTable:
         for name in store.names(self._staging):
             staged = f"{self._staging}/{name}"
             if store.exists(f"{staged}/{_READY}") and not store.exists(f"{staged}/{_RESTORED}"):
-                self._merge(spark.read.parquet(f"{staged}/rows"))
+                with many_folders(spark):
+                    self._merge(spark.read.parquet(f"{staged}/rows"))
                 store.touch(f"{staged}/{_RESTORED}")
                 log.warning("Finished an interrupted upsert; %s is no longer needed", staged)
 

@@ -5,6 +5,7 @@ they were when the table is read with a declared schema. Null and empty values b
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +17,33 @@ from stayscout.sources.filesystem import FileStore
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def many_folder_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for work whose cost lies in the number of folders rather than in their bytes."""
-    return {
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block whose cost lies as much in the number of folders as in their bytes.
+
+    :func:`by_folder` needs adaptive execution, which Spark turns off inside stateful streams.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),
     }
+    return session_settings(spark, settings)
 
 
 def by_folder(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, while a large folder is still split over many tasks."""
+    """Bring each folder's rows together for a write inside :func:`many_folders`.
+
+    A folder above Spark's advisory partition size is split over tasks that get about that much.
+    """
     return rows.hint("rebalance", *partitions)
 
 
 def replace_table(rows: DataFrame, folder: str, partitions: Sequence[str]) -> DataFrame:
     """Replace the Parquet table in ``folder`` by ``rows``, and return it as stored."""
     spark = rows.sparkSession
-    with session_settings(spark, many_folder_settings(spark)):
+    with many_folders(spark):
         _write(by_folder(rows, partitions), folder, partitions, "static")
         return read_table(spark, folder, rows.schema)
 

@@ -48,6 +48,7 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where the table ``name`` lies."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -27,13 +27,16 @@ class KafkaTopic:
     batch_size: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream."""
         return self.as_messages(spark.readStream.load(format="kafka", **self.reader_options()))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends the values of a stream of messages, each at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         return messages.select("value").writeStream.format("kafka").options(**options)
 
     def reader_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka source for this topic."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -58,6 +61,7 @@ class FolderTopic:
     files_per_batch: int = 1000
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream."""
         reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if FileStore(spark, self.folder).is_file(self.folder):
             parent, _, name = self.folder.rpartition("/")
@@ -66,6 +70,7 @@ class FolderTopic:
         return reader.schema(MESSAGE_SCHEMA).parquet(self.folder)
 
     def is_staged(self, spark: SparkSession, name: str) -> bool:
+        """Whether :meth:`stage` has run to its end under this name."""
         return FileStore(spark, self.folder).exists(f"{self._staging(name)}/{_STAGED}")
 
     def stage(self, messages: DataFrame, name: str, messages_per_file: int) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from stayscout.cli import main
 from stayscout.operators.pulse import PULSE_SCHEMA
-from stayscout.plans import cities_sql, lodging, pulse_sql, release_sql, sentiment_sql, streams_sql
+from stayscout.plans import cities_sql, lodging, release_sql, sentiment_sql, streams_sql
 from stayscout.sources.reports import read_report
 from tests.support import assert_same_rows, run_sql, table_rows
 

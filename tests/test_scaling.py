@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscout import scratch
+from stayscout.jobs.stored_tables import store_reviews_by_market
 from stayscout.operators import ordering
 from stayscout.operators.joins import BROADCAST_SETTING, join_lookup
-from stayscout.plans import lodging, release, sentiment, zones
+from stayscout.plans import lodging, pulse, release, sentiment, zones
 from stayscout.session import session_settings
+from stayscout.sources.keyed import KeyedTable
 from stayscout.sources.partitioned import replace_table
+from stayscout.sources.tables import Tables
 from tests.support import assert_same_rows, tuples
 
 AS_ON_A_CLUSTER = {
@@ -49,6 +52,14 @@ def test_a_large_lookup_is_joined_with_hot_keys_spread(spark, skewed, how):
     assert largest_share(joined) < 0.3
 
 
+def test_a_misleading_probe_changes_no_result(spark, skewed):
+    lookup = skewed.distinct().withColumn("found", F.lit(True))
+    probe = spark.range(9).selectExpr("'5' AS key")
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        joined = join_lookup(skewed, lookup, "key", "left", probe)
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
 def test_a_small_lookup_is_broadcast(spark, skewed, capsys):
     plan = plan_of(join_lookup(skewed, skewed.limit(5), "key"), capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -70,15 +81,34 @@ def test_the_earlier_maximum_carries_across_tasks(spark):
     assert_same_rows(found, rows.selectExpr("*", f"max(value) OVER ({frame})"))
 
 
-def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda rows, folder: replace_table(rows, folder, ["city"]),
+        lambda rows, folder: KeyedTable(folder, key="text", partition="city").upsert(rows),
+    ],
+    ids=["replace", "upsert"],
+)
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path, write):
     city = "if(id % 1000 = 0, 'small', 'large') AS city"
     rows = spark.range(0, 50_000, numPartitions=8).selectExpr("sha(string(id)) AS text", city)
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
-        stored = replace_table(rows, str(tmp_path), ["city"])
-    assert_same_rows(stored, rows)
+    as_in_a_stream = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k",
+    }
+    with session_settings(spark, as_in_a_stream):
+        write(rows, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), rows)
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/part-*")) < 20_000
 
 
+def test_one_city_and_year_is_read_without_touching_the_others(spark, sample_dir, tmp_path, capsys):
+    tables = Tables(spark, sample_dir)
+    stored = store_reviews_by_market(tables["reviews"], tables["businesses"], str(tmp_path))
+    plan = plan_of(stored.where("city = 'Marrowgate' AND year = '2023'"), capsys)
+    assert re.search(r"PartitionFilters: .*city#\d+ = Marrowgate.*year#\d+ = 2023", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -95,6 +125,14 @@ def test_scoring_reads_two_columns_tokenises_once_and_never_shuffles(
     assert plan.count("match_lexicon(") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [sentiment.review_token_valence, sentiment.lexicon_gaps, pulse.zone_lodging_complaints]
+)
+def test_texts_are_tokenised_once_before_their_words_are_exploded(spark, sample_dir, capsys, query):
+    plan = plan_of(query(spark, sample_dir), capsys)
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+
+
 @pytest.mark.parametrize("query", [zones.nearest_zone, lodging.catalog_download_links])
 def test_work_on_single_rows_needs_no_join_or_shuffle(spark, sample_dir, capsys, query):
     assert not re.search("Exchange|Join", plan_of(query(spark, sample_dir), capsys))
