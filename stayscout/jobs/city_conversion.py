@@ -82,11 +82,12 @@ def convert_cities(
         layout = f"line string, {CITY_FOLDER} string, entity string"
         lines = spark.read.schema(layout).text(cities_dir)
         cities = _choose_cities(lines, states)
+        chosen = _of_cities(lines, cities)
 
         def convert(entity: str) -> tuple[list[tuple], DataFrame]:
             table = f"{output_dir}/{entity}"
             declared = declared_reviews and entity == "review"
-            statuses = _convert_what_works(lines, entity, cities, table, declared)
+            statuses = _convert_what_works(chosen, entity, cities, table, declared)
             done = [city for city, status in statuses.items() if status == "converted"]
             log.info("Converted %s for %d of %d cities", entity, len(done), len(cities))
             attempts = [(city, entity, status) for city, status in statuses.items()]
@@ -114,22 +115,23 @@ def _choose_cities(lines: DataFrame, states: Sequence[str]) -> list[str]:
 def _convert_what_works(
     lines: DataFrame, entity: str, cities: list[str], table: str, declared: bool
 ) -> dict[str, str]:
-    """Convert the cities together, and return the status of each.
+    """Convert the ``lines`` of these cities together, and return the status of each city.
 
-    After a failure they are halved until those at fault stand alone.
+    After a failure the cities are halved until those at fault stand alone.
     """
     if not cities:
         return {}
-    chosen = lines.where((F.col("entity") == entity) & F.col(CITY_FOLDER).isin(cities))
+    records = _good_records(lines.where(F.col("entity") == entity))
     try:
-        written = _convert(_good_records(chosen), entity, table, declared)
+        written = _convert(records, entity, table, declared)
     except (PySparkException, Py4JJavaError) as error:
         if len(cities) == 1:
             log.error("Could not convert the %s lines of %r: %s", entity, cities[0], error)
             return {cities[0]: "failed"}
-        halves = (cities[: len(cities) // 2], cities[len(cities) // 2 :])
-        first, second = (_convert_what_works(lines, entity, h, table, declared) for h in halves)
-        return first | second
+        statuses = {}
+        for half in (cities[: len(cities) // 2], cities[len(cities) // 2 :]):
+            statuses |= _convert_what_works(_of_cities(lines, half), entity, half, table, declared)
+        return statuses
     return {city: "converted" if city in written else "skipped" for city in cities}
 
 
@@ -162,7 +164,7 @@ def _written_keys(spark: SparkSession, entity: str, converted: list[str], table:
     key = "user_id" if entity == "user" else "business_id"
     partition = PARTITIONED_BY.get(entity)
     schema = ", ".join(f"{name} string" for name in (key, CITY_FOLDER, partition) if name)
-    stored = spark.read.schema(schema).parquet(table).where(F.col(CITY_FOLDER).isin(converted))
+    stored = _of_cities(spark.read.schema(schema).parquet(table), converted)
     return stored.select(
         F.col(CITY_FOLDER).alias("city"),
         F.lit(entity).alias("entity"),
@@ -171,5 +173,9 @@ def _written_keys(spark: SparkSession, entity: str, converted: list[str], table:
     )
 
 
+def _of_cities(rows: DataFrame, cities: list[str]) -> DataFrame:
+    return rows.where(F.col(CITY_FOLDER).isin(cities))
+
+
 def _good_records(lines: DataFrame) -> DataFrame:
     return with_record(lines, F.col("line")).where(F.col("record").isNotNull())

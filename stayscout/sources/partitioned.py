@@ -58,6 +58,10 @@ def replace_groups(
 ) -> None:
     """Replace, whole, each top-level partition that ``rows`` has; leave the others as they are."""
     spark = rows.sparkSession
+    if not FileStore(spark, folder).exists(folder):
+        # A plain write is committed at once, whereas an overwrite swaps its folders one by one.
+        rows.write.partitionBy(*partitions).save(folder, file_format)
+        return
     earlier = _data_files(spark, folder) if len(partitions) > 1 else set()
     _write(rows, folder, partitions, "dynamic", file_format)
     if not earlier:
@@ -94,8 +98,6 @@ def _write(
 
 
 def _data_files(spark: SparkSession, folder: str) -> set[str]:
-    if not FileStore(spark, folder).exists(folder):
-        return set()
     return set(spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles())
 
 
