@@ -9,6 +9,14 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 # Everything up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
+# The fast parser refuses longer strings, such as a million check-ins. The other can be told not to.
+_MAX_FAST_BYTES = 20_000_000
+_LONG_TEXT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def evaluated_once(value: Column) -> Column:
     """``value`` as a one-row generator, which the optimizer won't copy into later filters."""
@@ -29,7 +37,10 @@ def with_record(rows: DataFrame, text: Column) -> DataFrame:
     object out would cost as much as parsing it, so the functions below read it in place.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    array = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    sealed = F.when(F.octet_length(text) <= _MAX_FAST_BYTES, F.try_parse_json(array)).otherwise(
+        F.from_json(array, "array<variant>", _LONG_TEXT_OPTIONS).cast("variant")
+    )
     is_whole = F.try_variant_get("record", "$[1]", "string") == seal
     parsed = rows.withColumn("record", evaluated_once(F.when(text.rlike(_OPENS_OBJECT), sealed)))
     return parsed.withColumn("record", evaluated_once(F.when(is_whole, F.col("record"))))
@@ -41,13 +52,21 @@ def whole_record(data_type: str = "variant") -> Column:
 
 
 def record_field(path: str, data_type: str = "string") -> Column:
-    """The field of ``record`` at a dotted path. Numbers and booleans must be written as such."""
-    value = F.try_variant_get("record", f"$[0].{path}", data_type)
+    """The field of ``record`` at a dotted path.
+
+    Numbers and booleans must be written as such, and a ``bigint`` must be a whole number.
+    """
+
+    def field_as(wanted: str) -> Column:
+        return F.try_variant_get("record", f"$[0].{path}", wanted)
+
     if data_type == "string":
-        return value
-    kind = F.schema_of_variant(F.try_variant_get("record", f"$[0].{path}", "variant"))
+        return field_as("string")
+    kind = F.schema_of_variant(field_as("variant"))
     fits = kind == "BOOLEAN" if data_type == "boolean" else ~kind.isin("STRING", "BOOLEAN")
-    return F.when(fits, value)
+    if data_type == "bigint":
+        fits &= field_as("double") % 1 == 0
+    return F.when(fits, field_as(data_type))
 
 
 def record_fields(schema: str) -> list[Column]:

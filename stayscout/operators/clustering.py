@@ -101,7 +101,9 @@ def fit_area_zones(
     zone_counts = sorted(set(zone_counts))
     if not zone_counts or zone_counts[0] < 1:
         raise ValueError("Give at least one zone count, and only positive ones")
-    with cached(points.select("area", "latitude", "longitude")) as points:
+    # Sorted, a batch of points holds a few areas instead of a few points of every area.
+    by_area = points.select("area", "latitude", "longitude").sortWithinPartitions("area")
+    with cached(by_area) as points:
         grids = _choose_grids(points, max(_MIN_CELLS, _CELLS_PER_ZONE * zone_counts[-1]))
         grids = checkpoint(grids if areas is None else grids.join(areas, "area", "semi"))
         wave_count = max(1, math.ceil(grids.count() * sum(zone_counts) / MAX_CENTRES_PER_WAVE))
@@ -188,10 +190,12 @@ def _choose_grids(points: DataFrame, max_cells: int) -> DataFrame:
 def _fit_wave(points: DataFrame, grids: DataFrame, zone_counts: list[int], seed: int) -> DataFrame:
     """Fit the areas of ``grids``, whose number the caller has bounded."""
     moving, settled = _start_models(points, grids, zone_counts, seed), []
+    area_count = len(moving) // len(zone_counts)
     for _ in range(_MAX_PASSES):
         if not moving:
             break
-        measured = _measure(points, moving)
+        areas = {model.area for model in moving}
+        measured = _measure(points if len(areas) == area_count else _within(points, areas), moving)
         settled += [model for model in measured if model.has_settled]
         moving = [model.moved() for model in measured if not model.has_settled]
     if moving:
@@ -204,6 +208,12 @@ def _fit_wave(points: DataFrame, grids: DataFrame, zone_counts: list[int], seed:
     return small_table(points.sparkSession, rows, _ZONES_SCHEMA)
 
 
+def _within(points: DataFrame, areas: set[str]) -> DataFrame:
+    """The points of some areas of a wave."""
+    wanted = small_table(points.sparkSession, [(area,) for area in areas], "area string")
+    return points.join(F.broadcast(wanted), "area", "semi")
+
+
 def _start_models(
     points: DataFrame, grids: DataFrame, zone_counts: list[int], seed: int
 ) -> list[_Model]:
@@ -235,6 +245,8 @@ def _measure(points: DataFrame, models: list[_Model]) -> list[_Model]:
     by_area: dict[str, dict[int, np.ndarray]] = {}
     for number, model in enumerate(models):
         by_area.setdefault(model.area, {})[number] = model.centres
+    # The zones of all models are numbered in one sequence.
+    first_zones = np.cumsum([0, *(len(model.centres) for model in models)])
     shared = points.sparkSession.sparkContext.broadcast(by_area)
 
     def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,21 +256,20 @@ def _measure(points: DataFrame, models: list[_Model]) -> list[_Model]:
                 for number, centres in shared.value.get(area, {}).items():
                     sums[number] = sums.get(number, 0) + zone_totals(positions, centres)
         if sums:
-            numbers = np.repeat(list(sums), [len(totals) for totals in sums.values()])
-            zones = np.concatenate([np.arange(len(totals)) for totals in sums.values()])
-            columns = [numbers, zones, *np.concatenate(list(sums.values())).T]
-            yield pa.record_batch(columns, names=["model", "zone", *TOTALS])
+            zones = [np.arange(first_zones[number], first_zones[number + 1]) for number in sums]
+            columns = [np.concatenate(zones), *np.concatenate(list(sums.values())).T]
+            yield pa.record_batch(columns, names=["zone", *TOTALS])
 
-    schema = ", ".join(["model long", "zone long", *(f"{name} double" for name in TOTALS)])
+    schema = ", ".join(["zone long", *(f"{name} double" for name in TOTALS)])
     try:
         partial = points.mapInArrow(partition_totals, schema)
-        summed = partial.groupBy("model", "zone").sum(*TOTALS).collect()
+        zones, *summed = partial.groupBy("zone").sum(*TOTALS).toArrow().columns
     finally:
         shared.destroy()
-    totals = [np.zeros((len(model.centres), len(TOTALS))) for model in models]
-    for number, zone, *values in summed:
-        totals[number][zone] = values
-    return [replace(model, totals=own) for model, own in zip(models, totals, strict=True)]
+    totals = np.zeros((first_zones[-1], len(TOTALS)))
+    totals[zones.to_numpy()] = np.column_stack(summed)
+    per_model = zip(models, np.split(totals, first_zones[1:-1]), strict=True)
+    return [replace(model, totals=own) for model, own in per_model]
 
 
 def _positions(points: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -1,15 +1,17 @@
 """Computations along one global order, without gathering the rows in one task.
 
 The rows are range-partitioned into consecutive blocks. What a block needs to know about earlier
-blocks comes from a summary with one row per block, so its size is the number of partitions.
+blocks comes from a summary with one number per block, so its size is the number of partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscout.scratch import checkpoint
+from stayscout.sources.tables import small_table
 
 # monotonically_increasing_id() keeps a row's place within its partition in the low 33 bits.
 PLACE_BITS = 33
@@ -22,25 +24,21 @@ def place_in_partition() -> Column:
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """The rows in the given order, with a column ``name`` that counts them from 1 without gaps."""
-    blocks = _sorted_blocks(rows, order)
-    sizes = blocks.groupBy("_block").count()
-    earlier = sizes.select("_block", F.sum("count").over(_earlier_blocks()).alias("_earlier"))
+    blocks = _with_earlier(_sorted_blocks(rows, order), F.count("*"), add)
     number = F.coalesce("_earlier", F.lit(0)) + F.col("_place") + 1
-    return blocks.join(F.broadcast(earlier), "_block").select(number.alias(name), *rows.columns)
+    return blocks.select(number.alias(name), *rows.columns)
 
 
 def with_earlier_max(
     rows: DataFrame, order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
-    """Add a column ``name`` with the greatest ``value`` among all earlier rows, null if none."""
-    blocks = _sorted_blocks(rows, order)
-    tops = blocks.groupBy("_block").agg(F.max(value).alias("top"))
-    earlier = tops.select("_block", F.max("top").over(_earlier_blocks()).alias("_earlier"))
+    """Add ``name``: the greatest whole number ``value`` among all earlier rows, null if none."""
+    blocks = _with_earlier(_sorted_blocks(rows, order), F.max(value), max)
     earlier_in_block = (
         Window.partitionBy("_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     )
     greatest = F.greatest("_earlier", F.max(value).over(earlier_in_block))
-    return blocks.join(F.broadcast(earlier), "_block").select(*rows.columns, greatest.alias(name))
+    return blocks.select(*rows.columns, greatest.alias(name))
 
 
 def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -54,5 +52,14 @@ def _sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpoint(ordered.drop("_source").withColumns(marks))
 
 
-def _earlier_blocks():
-    return Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+def _with_earlier(
+    blocks: DataFrame, summary: Column, combine: Callable[[int, int], int]
+) -> DataFrame:
+    """Add ``_earlier``: the non-null ``summary`` of all blocks before a row's own, combined."""
+    carried, so_far = [], None
+    for block, own in sorted(blocks.groupBy("_block").agg(summary).collect()):
+        carried.append((block, so_far))
+        if own is not None:
+            so_far = own if so_far is None else combine(so_far, own)
+    earlier = small_table(blocks.sparkSession, carried, "_block int, _earlier bigint")
+    return blocks.join(F.broadcast(earlier), "_block")

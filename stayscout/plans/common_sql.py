@@ -27,8 +27,10 @@ def json_object(text: str) -> str:
 
 def json_number(field: str, sql_type: str = "DOUBLE") -> str:
     """The field of the JSON column ``doc`` if it holds a number, under its own name."""
+    is_whole = f"try_cast(doc ->> '$.{field}' AS DOUBLE) % 1 = 0"
     return f"""
     CASE WHEN json_type(doc, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+          AND {is_whole if sql_type == "BIGINT" else "true"}
          THEN try_cast(doc ->> '$.{field}' AS {sql_type}) END AS {field}"""
 
 
