@@ -12,7 +12,7 @@ from stayscout.operators.cities import business_homes
 from stayscout.operators.zones import ZoneMap, zone_by_key
 from stayscout.sources.downloads import read_downloads
 from stayscout.sources.tables import read_as
-from stayscout.streaming import archives, live, pulse, replay
+from stayscout.streaming import archives, live, places, pulse, replay
 from stayscout.streaming.running import UNTIL_DRAINED, StreamTarget, follow
 from stayscout.streaming.topics import FolderTopic, KafkaTopic
 
@@ -137,7 +137,7 @@ def _market_pulse(spark: SparkSession, args: Namespace) -> None:
     lexicon = read_lexicon(spark, args)
     homes = business_homes(read_as(spark, args.businesses, "businesses"))
     months = market_months(*read_lodging(spark, args), lexicon)
-    follow(pulse.start_market_pulse(_messages(spark, args), lexicon, homes, months, _target(args)))
+    follow(places.start_market_pulse(_messages(spark, args), lexicon, homes, months, _target(args)))
 
 
 def _zone_pulse(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +145,7 @@ def _zone_pulse(spark: SparkSession, args: Namespace) -> None:
     sites = ZoneMap.of(read_as(spark, args.sites, "zone_sites"))
     zones = zone_by_key(read_as(spark, args.businesses, "businesses"), "business_id", sites)
     messages, lexicon = _messages(spark, args), read_lexicon(spark, args)
-    follow(pulse.start_zone_pulse(messages, lexicon, zones, _target(args)))
+    follow(places.start_zone_pulse(messages, lexicon, zones, _target(args)))
 
 
 def _decode(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayscout.functions.tokens import Lexicon
 from stayscout.operators import pulse

@@ -101,7 +101,7 @@ def merge_reviews(lines: DataFrame, table: str) -> DataFrame:
     spark = lines.sparkSession
     latest = release.last_lines(release.parse_reviews(lines), "review_id")
     schema = latest.withColumn("origin", F.lit("")).schema
-    keyed = KeyedTable(table, key="review_id", partition="year", keys_move=True)
+    keyed = KeyedTable(table, key=["review_id"], partition="year", keys_move=True)
     keyed.recover(spark)
     known = partitioned.read_table(spark, table, schema).select("review_id", "origin")
     origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")

@@ -89,14 +89,20 @@ def as_side(totals: DataFrame, side: str) -> DataFrame:
     return totals.withColumns(figures).drop("points", "reviews")
 
 
-def label_windows(windows: DataFrame, monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The pulse: each window's venue totals against the lodging month in which it starts."""
-    month = year_month(utc_day(F.col("window_start")))
+def window_month() -> Column:
+    """The month that a window counts for: the one in which it starts."""
+    return year_month(utc_day(F.col("window_start")))
+
+
+def label_windows(
+    windows: DataFrame, monthly: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each window's venue totals against its lodging month, followed by the columns in ``keep``."""
     return (
         as_side(windows, "venue")
-        .withColumn("year_month", month)
+        .withColumn("year_month", window_month())
         .join(monthly, [*by, "year_month"], "left")
-        .select(*by, "window_start", "year_month", *_comparison())
+        .select(*by, "window_start", "year_month", *_comparison(), *keep)
     )
 
 

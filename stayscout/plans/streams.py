@@ -17,7 +17,7 @@ from stayscout.sources.filesystem import FileStore
 from stayscout.sources.partitioned import read_table
 from stayscout.sources.reports import read_report
 from stayscout.sources.tables import Tables, small_table
-from stayscout.streaming import archives, pulse, replay
+from stayscout.streaming import archives, places, pulse, replay
 from stayscout.streaming.live import replay_through_pulse
 from stayscout.streaming.messages import lateness_profile
 from stayscout.streaming.running import UNTIL_DRAINED, StreamTarget, follow
@@ -108,8 +108,8 @@ def stream_zone_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live venue sentiment per zone over sliding 30-day windows."""
     tables, target = Tables(spark, data_dir), _target(spark)
     zones = zone_by_key(tables["businesses"], "business_id", ZoneMap.of(tables["zone_sites"]))
-    query = pulse.start_zone_pulse(_messages(tables), _lexicon(tables), zones, target)
-    return _final_table(spark, query, target, pulse.ZONE_PULSE_SCHEMA)
+    query = places.start_zone_pulse(_messages(tables), _lexicon(tables), zones, target)
+    return _final_table(spark, query, target, places.ZONE_PULSE_SCHEMA)
 
 
 def stream_market_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +117,8 @@ def stream_market_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, target = Tables(spark, data_dir), _target(spark)
     lexicon, homes = _lexicon(tables), business_homes(tables["businesses"])
     months = market_months(tables["lodging_reviews"], tables["listings"], lexicon)
-    query = pulse.start_market_pulse(_messages(tables), lexicon, homes, months, target)
-    return _final_table(spark, query, target, pulse.MARKET_PULSE_SCHEMA)
+    query = places.start_market_pulse(_messages(tables), lexicon, homes, months, target)
+    return _final_table(spark, query, target, places.MARKET_PULSE_SCHEMA)
 
 
 def _messages(tables: Tables) -> DataFrame:

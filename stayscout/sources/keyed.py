@@ -1,6 +1,7 @@
 """Upserts into a partitioned Parquet table that has one row per key."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from stayscout.sources.partitioned import (
     by_folder,
     many_folders,
     partition_folders,
+    read_table,
     replace_groups,
     write_empty,
 )
@@ -22,7 +24,7 @@ _READY, _RESTORED = "_READY", "_RESTORED"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table in ``folder``, partitioned by the text column ``partition``.
+    """The table in ``folder``, keyed by the columns ``key`` and partitioned by a text column.
 
     ``keys_move`` says whether a key's stored row may lie in another partition than its new one.
     Spark swaps partition folders one by one, so an upsert first saves their new content in the
@@ -31,7 +33,7 @@ class KeyedTable:
     """
 
     folder: str
-    key: str
+    key: Sequence[str]
     partition: str
     keys_move: bool = False
 
@@ -44,6 +46,13 @@ class KeyedTable:
         with many_folders(changes.sparkSession):
             self._merge(changes)
 
+    def stored_versions(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key and the partition of one of ``rows``."""
+        spark = rows.sparkSession
+        self.recover(spark)
+        stored = self._within(read_table(spark, self.folder, rows.schema), self._values_in(rows))
+        return stored.join(rows, list(self.key), "semi")
+
     def recover(self, spark: SparkSession) -> None:
         """Finish any upsert that stopped after it had saved its rows."""
         store = FileStore(spark, self.folder)
@@ -60,30 +69,32 @@ class KeyedTable:
         return f"{self.folder}/_staged"
 
     def _merge(self, changes: DataFrame) -> None:
-        spark, partitions = changes.sparkSession, [self.partition]
+        spark, key, partitions = changes.sparkSession, list(self.key), [self.partition]
         existing = partition_folders(spark, self.folder, self.partition)
         if not existing:
             replace_groups(by_folder(changes, partitions), self.folder, partitions)
             return
-        gaining, losing = self._partitions_of(changes), set()
+        gaining, losing = self._values_in(changes), set()
         if not gaining:
             return
-        stored = spark.read.schema(changes.schema).parquet(self.folder)
+        stored = read_table(spark, self.folder, changes.schema)
         if self.keys_move:
-            losing = self._partitions_of(stored.join(changes, self.key, "semi")) - gaining
-        touched = [value or "" for value in gaining | losing]
-        affected = stored.where(F.coalesce(self.partition, F.lit("")).isin(touched))
-        merged = affected.join(changes, self.key, "anti").unionByName(changes)
+            losing = self._values_in(stored.join(changes, key, "semi")) - gaining
+        kept = self._within(stored, gaining | losing).join(changes, key, "anti")
         store = FileStore(spark, self.folder)
         with store.own_folder(self._staging, keep_on_error=True) as staged:
-            by_folder(merged, partitions).write.parquet(f"{staged}/rows")
+            by_folder(kept.unionByName(changes), partitions).write.parquet(f"{staged}/rows")
             store.touch(f"{staged}/{_READY}")
-            saved = spark.read.schema(merged.schema).parquet(f"{staged}/rows")
+            saved = read_table(spark, f"{staged}/rows", changes.schema)
             replace_groups(saved, self.folder, partitions)
             if losing:
-                emptied = losing - self._partitions_of(saved)
+                emptied = losing - self._values_in(saved)
                 write_empty(saved, [existing[value] for value in emptied], partitions)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str | None]:
+    def _values_in(self, rows: DataFrame) -> set[str | None]:
         """One value per partition folder; null and empty share theirs."""
         return {value or None for [value] in rows.select(self.partition).distinct().collect()}
+
+    def _within(self, rows: DataFrame, values: set[str | None]) -> DataFrame:
+        wanted = [value or "" for value in values]
+        return rows.where(F.coalesce(self.partition, F.lit("")).isin(wanted))

@@ -14,10 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayscout.functions.dates import storage_year
 from stayscout.functions.tokens import Lexicon
-from stayscout.operators.sentiment import mean_of_totals, score, score_totals
+from stayscout.operators.sentiment import mean_of_totals, score_totals
 from stayscout.scratch import cached
 from stayscout.sources.keyed import KeyedTable
-from stayscout.streaming.messages import PAYLOAD_SCHEMA, dated_reviews, parse_messages
+from stayscout.streaming.messages import (
+    PAYLOAD_SCHEMA,
+    dated_reviews,
+    parse_messages,
+    scored_reviews,
+)
 from stayscout.streaming.running import GROWING_STATE, StreamTarget
 
 PARSED_SCHEMA = f"message_id bigint, is_parsed boolean, {PAYLOAD_SCHEMA}, event_time timestamp"
@@ -45,7 +50,7 @@ def start_scored_archive(
     messages: DataFrame, lexicon: Lexicon, target: StreamTarget
 ) -> StreamingQuery:
     """Append every dated message with its sentiment, partitioned by the year of its event."""
-    scored = score(dated_reviews(messages), lexicon).select(
+    scored = scored_reviews(messages, lexicon).select(
         "message_id",
         "business_id",
         "user_id",
@@ -81,14 +86,15 @@ def start_business_totals(
     Each batch hands over the new totals of the businesses that it changed, so merging it twice
     does no harm. The table is partitioned by hash into ``buckets``, which must stay the same.
     """
-    table = KeyedTable(target.output, key="business_id", partition="bucket")
+    table = KeyedTable(target.output, key=["business_id"], partition="bucket")
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
             table.upsert(changed)
 
     totals = (
-        score(dated_reviews(messages).where(F.col("business_id").isNotNull()), lexicon)
+        scored_reviews(messages, lexicon)
+        .where(F.col("business_id").isNotNull())
         .groupBy("business_id")
         .agg(
             *score_totals(),

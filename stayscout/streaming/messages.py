@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscout.functions.dates import SECONDS_PER_DAY, valid_time
+from stayscout.functions.dates import SECONDS_PER_DAY, utc_day, valid_time
 from stayscout.functions.json_fields import nan_as_null, record_fields, with_record
+from stayscout.functions.tokens import Lexicon
 from stayscout.operators.ordering import with_earlier_max
+from stayscout.operators.sentiment import score
 from stayscout.scratch import cached
 
 PAYLOAD_SCHEMA = (
@@ -41,6 +43,11 @@ def dated_reviews(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).observe(MESSAGE_COUNTS, *counts).where(~is_undated)
 
 
+def scored_reviews(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """:func:`dated_reviews` with their ``sentiment`` and the ``day`` of their event."""
+    return score(dated_reviews(messages), lexicon).withColumn("day", utc_day(F.col("event_time")))
+
+
 def lateness_profile(message_log: DataFrame) -> DataFrame:
     """Stored messages by how far they lag behind the newest event time that arrived before them."""
     times = parse_messages(message_log).select(

@@ -1,32 +1,23 @@
-"""The tourism pulse as a stream, with three answers to late messages, and by zone or market.
+"""The tourism pulse as a stream, with three answers to late messages.
 
 ``monthly`` is the table of :func:`stayscout.jobs.lodging_months.build_months`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayscout.functions.dates import utc_day
 from stayscout.functions.tokens import Lexicon
 from stayscout.operators import pulse
-from stayscout.operators.cities import MARKET
-from stayscout.operators.sentiment import merged_totals, score, score_totals
-from stayscout.scratch import cached, written
+from stayscout.operators.sentiment import merged_totals, score_totals
+from stayscout.scratch import cached
 from stayscout.sources.keyed import KeyedTable
 from stayscout.sources.reports import write_report
-from stayscout.streaming.messages import dated_reviews
+from stayscout.streaming.messages import scored_reviews
 from stayscout.streaming.running import CALENDAR_STATE, StreamTarget
 
 LATENESS_LIMIT = "2 hours"
 
-MARKET_PULSE_SCHEMA = f"city string, state string, {pulse.PULSE_SCHEMA}"
-ZONE_PULSE_SCHEMA = (
-    "zone_id bigint, window_start timestamp, venue_review_count bigint, venue_avg_sentiment double"
-)
-
 
 def start_dashboard_feed(
     messages: DataFrame, lexicon: Lexicon, monthly: DataFrame, target: StreamTarget
@@ -40,7 +31,7 @@ def start_dashboard_feed(
         windows = pulse.sliding_windows(daily, merged_totals())
         write_report(pulse.label_windows(windows, monthly), target.output, "window_start")
 
-    daily = _scored(messages, lexicon).groupBy("day").agg(*score_totals())
+    daily = scored_reviews(messages, lexicon).groupBy("day").agg(*score_totals())
     writer = daily.writeStream.outputMode("complete").foreachBatch(publish)
     return target.start(messages.sparkSession, writer, CALENDAR_STATE)
 
@@ -66,7 +57,7 @@ def start_window_upserts(
     lateness: str = LATENESS_LIMIT,
 ) -> StreamingQuery:
     """After every batch, insert or replace the changed windows in a Parquet table by year."""
-    table = KeyedTable(target.output, key="window_start", partition="year")
+    table = KeyedTable(target.output, key=["window_start"], partition="year")
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
         rows = pulse.label_windows(changed, monthly)
@@ -78,82 +69,13 @@ def start_window_upserts(
     return target.start(messages.sparkSession, writer, CALENDAR_STATE)
 
 
-def start_zone_pulse(
-    messages: DataFrame, lexicon: Lexicon, business_zones: DataFrame, target: StreamTarget
-) -> StreamingQuery:
-    """After every batch, replace a Parquet table by each zone's sliding venue sentiment.
-
-    ``business_zones`` has one ``zone_id`` per ``business_id``.
-    """
-
-    def finish(windows: DataFrame) -> DataFrame:
-        return pulse.as_side(windows, "venue")
-
-    return _start_by_place(_scored(messages, lexicon), business_zones, finish, target)
-
-
-def start_market_pulse(
-    messages: DataFrame,
-    lexicon: Lexicon,
-    homes: DataFrame,
-    market_months: DataFrame,
-    target: StreamTarget,
-) -> StreamingQuery:
-    """After every batch, replace a Parquet table by the pulse of every market.
-
-    ``homes`` has one market per ``business_id``. ``market_months`` is the lodging sentiment per
-    market and month, and is computed once, before the stream starts.
-    """
-    months = written(market_months)
-
-    def finish(windows: DataFrame) -> DataFrame:
-        return pulse.label_windows(windows, months, MARKET)
-
-    return _start_by_place(_scored(messages, lexicon), homes, finish, target)
-
-
-def _start_by_place(
-    scored: DataFrame,
-    business_places: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
-    target: StreamTarget,
-) -> StreamingQuery:
-    """After every batch, write what ``finish`` makes of the totals per place and window.
-
-    The places of all businesses may be too many to broadcast. A streaming join would then send all
-    messages of a popular business to one task, so each batch is summed up per business and day
-    first. The running totals per place and day alternate between two folders of the checkpoint: a
-    repeated batch finds its predecessor's totals untouched.
-    """
-    places = written(business_places)
-    place = places.drop("business_id").columns
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = pulse.totals_by_place(batch, places, "business_id", day=F.col("day"))
-        saved = batch.sparkSession.read.schema(totals.schema)
-        earlier, current = (f"{target.checkpoint}/totals-{n % 2}" for n in (batch_id - 1, batch_id))
-        if batch_id > 0:
-            both = totals.unionByName(saved.parquet(earlier))
-            totals = both.groupBy(*place, "day").agg(*merged_totals())
-        totals.write.parquet(current, mode="overwrite")
-        windows = pulse.sliding_windows(saved.parquet(current), merged_totals(), place)
-        finish(windows).write.parquet(target.output, mode="overwrite")
-
-    writer = scored.select("business_id", "day", "sentiment").writeStream.foreachBatch(publish)
-    return target.start(scored.sparkSession, writer)
-
-
-def _scored(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return score(dated_reviews(messages), lexicon).withColumn("day", utc_day(F.col("event_time")))
-
-
 def _open_windows(messages: DataFrame, lexicon: Lexicon, lateness: str) -> DataFrame:
     """Totals per window, until the newest event time is ``lateness`` past the window's end.
 
     Daily totals won't do here: a message whose day has closed still counts in its open windows.
     """
     return (
-        _scored(messages, lexicon)
+        scored_reviews(messages, lexicon)
         .select("event_time", "sentiment")
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", f"{pulse.WINDOW_DAYS} days", "1 day"))

@@ -85,7 +85,7 @@ def test_the_earlier_maximum_carries_across_tasks(spark):
     "write",
     [
         lambda rows, folder: replace_table(rows, folder, ["city"]),
-        lambda rows, folder: KeyedTable(folder, key="text", partition="city").upsert(rows),
+        lambda rows, folder: KeyedTable(folder, key=["text"], partition="city").upsert(rows),
     ],
     ids=["replace", "upsert"],
 )

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stayscout.jobs.lodging_months import build_months, market_months
@@ -14,9 +15,10 @@ from stayscout.operators.pulse import MONTHLY_SCHEMA, PULSE_SCHEMA
 from stayscout.operators.sentiment import load_lexicon
 from stayscout.operators.zones import ZoneMap, zone_by_key
 from stayscout.plans import lodging, pulse_sql, streams, streams_sql
+from stayscout.sources.partitioned import write_empty
 from stayscout.sources.reports import read_report
 from stayscout.sources.tables import Tables, conform, small_table
-from stayscout.streaming import archives, pulse, replay
+from stayscout.streaming import archives, places, pulse, replay
 from stayscout.streaming.live import replay_through_pulse
 from stayscout.streaming.running import UNTIL_DRAINED, StreamTarget, follow
 from stayscout.streaming.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic
@@ -84,15 +86,15 @@ def market_inputs(tables: Tables) -> tuple:
     [
         (pulse.start_dashboard_feed, pulse_inputs, PULSE_SCHEMA, streams_sql.STREAM_TOURISM_PULSE),
         (
-            pulse.start_zone_pulse,
+            places.start_zone_pulse,
             zone_inputs,
-            pulse.ZONE_PULSE_SCHEMA,
+            places.ZONE_PULSE_SCHEMA,
             streams_sql.STREAM_ZONE_PULSE,
         ),
         (
-            pulse.start_market_pulse,
+            places.start_market_pulse,
             market_inputs,
-            pulse.MARKET_PULSE_SCHEMA,
+            places.MARKET_PULSE_SCHEMA,
             streams_sql.STREAM_MARKET_PULSE,
         ),
         (
@@ -134,6 +136,32 @@ def test_a_restart_that_repeats_a_batch_loses_and_recounts_nothing(
     assert_same_rows(found, run_sql(sql, awkward_dir))
 
 
+def test_a_batch_rewrites_only_its_months_and_survives_a_stop_while_doing_so(
+    spark, topic, target, monkeypatch
+):
+    zones = small_table(spark, [("b", 1)], "business_id string, zone_id bigint")
+
+    def run(name: str, *dates: str) -> None:
+        values = [json.dumps({"business_id": "b", "date": date}).encode() for date in dates]
+        send(topic, name, [(0, value) for value in values])
+        follow(places.start_zone_pulse(topic.read(spark), {}, zones, target))
+
+    def lose_a_month_and_stop(rows, folder, partitions):
+        write_empty(rows, [f"{folder}/year_month=2023-06"], partitions)
+        raise InterruptedError
+
+    run("a", "unknown")
+    run("b", "2020-01-30", "2023-06-30")
+    untouched = list(Path(target.output).glob("year_month=2020-01/*"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("stayscout.sources.keyed.replace_groups", lose_a_month_and_stop)
+        run("c", "2023-06-30")
+    run("d", "2023-06-30")
+    found = spark.read.parquet(target.output).groupBy("year_month", "venue_review_count").count()
+    assert_same_rows(found, [("2020-01", 1, 30), ("2023-06", 3, 30)])
+    assert untouched and all(file.exists() for file in untouched)
+
+
 def test_undated_messages_are_counted(spark, awkward_dir, topic, target):
     send(topic, "a", table_rows(awkward_dir, "review_messages"))
     counts = follow(archives.start_scored_archive(topic.read(spark), {}, target))
