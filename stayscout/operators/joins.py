@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscout.scratch import checkpoint
+from stayscout.session import SHUFFLE_PARTITIONS
 
 BROADCAST_SETTING = "stayscout.join.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -43,7 +44,7 @@ def _salted_join(
     returns at most as many keys as there are salts. The salt is the input partition: unlike a
     hash of the row it splits identical rows, and unlike a random number it is the same on a retry.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salts = min(4 * partitions, _MAX_SALTS)
     key_hash = F.xxhash64(key)
     frequent = probe.select(key_hash.alias("hash")).freqItems(["hash"], 1 / salts).first()[0]

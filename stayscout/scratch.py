@@ -11,6 +11,7 @@ from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscout.session import is_local
 from stayscout.sources.filesystem import FileStore
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or _new_folder(spark, Path(gettempdir()).as_uri()))
     return (configured or context.getCheckpointDir()).rstrip("/")

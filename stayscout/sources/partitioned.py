@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayscout.session import session_settings
+from stayscout.session import full_width, session_settings
 from stayscout.sources.filesystem import FileStore
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,9 +25,7 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(full_width(spark)),
     }
     return session_settings(spark, settings)
 

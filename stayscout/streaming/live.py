@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stayscout.functions.tokens import Lexicon
 from stayscout.jobs.lodging_months import build_months, downloaded_tables, months_or_none
 from stayscout.operators.pulse import PULSE_SCHEMA
+from stayscout.session import full_width
 from stayscout.sources.reports import read_report
 from stayscout.streaming.pulse import start_dashboard_feed
 from stayscout.streaming.replay import Replay, replay_reviews
@@ -32,7 +33,7 @@ def replay_through_pulse(
     """
     spark = reviews.sparkSession
     useful_files = math.ceil(batch_size / _MIN_MESSAGES_PER_FILE)
-    file_count = min(useful_files, spark.sparkContext.defaultParallelism)
+    file_count = min(useful_files, full_width(spark))
     topic = FolderTopic(f"{work_dir}/topic", file_count)
     replay_reviews(reviews, topic, Replay(messages_per_file=batch_size // file_count))
     monthly = months_or_none(spark, lambda: build_months(*downloaded_tables(downloads), lexicon))

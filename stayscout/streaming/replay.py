@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscout.operators.ordering import number_rows
+from stayscout.session import full_width
 from stayscout.streaming.running import StreamTarget
 from stayscout.streaming.topics import FolderTopic, KafkaTopic
 
@@ -71,7 +72,8 @@ def replay_reviews(reviews: DataFrame, topic: FolderTopic, replay: Replay = Repl
 def replay_log(message_log: DataFrame, folder: str, batch_count: int) -> FolderTopic:
     """A topic that delivers stored messages in their order of arrival, in so many batches."""
     spark = message_log.sparkSession
-    topic = FolderTopic(folder, files_per_batch=spark.sparkContext.defaultParallelism)
+    # A batch gets a task for each one that reads the whole log, as far as there are cores for them.
+    topic = FolderTopic(folder, min(message_log.rdd.getNumPartitions() or 1, full_width(spark)))
     if not topic.is_staged(spark, "log"):
         file_count = batch_count * topic.files_per_batch
         in_order = message_log.repartitionByRange(file_count, "arrived_at", "message_id")

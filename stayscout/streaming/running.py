@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stayscout.session import session_settings
+from stayscout.session import SHUFFLE_PARTITIONS, session_settings
 from stayscout.streaming.messages import MESSAGE_COUNTS
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,7 @@ UNTIL_DRAINED = "available-now"
 
 # For state with one entry per calendar day. Tasks sum up their rows before the shuffle, so more
 # partitions would only mean more state files to write in every batch.
-CALENDAR_STATE = {"spark.sql.shuffle.partitions": "2"}
+CALENDAR_STATE = {SHUFFLE_PARTITIONS: "2"}
 
 # For state that grows with the data: keep it on disk, and save only each batch's changes.
 GROWING_STATE = {

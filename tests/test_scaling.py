@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -153,6 +154,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_a_cluster_gets_no_folder_on_one_machine():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_jobs_settings_do_not_outlive_it(spark):
     with pytest.raises(InterruptedError), session_settings(spark, {BROADCAST_SETTING: "1"}):
         raise InterruptedError

@@ -280,6 +280,34 @@ def test_the_live_system_takes_batches_and_can_be_started_again(spark, awkward_d
         assert len(list(tmp_path.glob("work/checkpoint/commits/[0-9]*"))) == 3
 
 
+def test_forwarding_sends_one_file_per_batch_in_order(spark, awkward_dir, topic, target):
+    batches = []
+
+    def record(batch, _batch_id):
+        batches.append([message.message_id for message in batch.collect()])
+
+    class RecordingTopic(KafkaTopic):
+        def writer(self, messages):
+            return messages.writeStream.foreachBatch(record)
+
+    reviews = Tables(spark, awkward_dir)["reviews"]
+    replay.replay_reviews(reviews, topic, replay.Replay(messages_per_file=100))
+    kafka = RecordingTopic("broker.example:9092", "reviews")
+    follow(replay.forward_to_kafka(spark, topic.folder, kafka, target.checkpoint, UNTIL_DRAINED))
+    assert batches == [list(range(1, 101)), list(range(101, 161))]
+
+
+def test_a_stored_log_is_delivered_in_order_of_arrival(spark, sample_dir, tmp_path):
+    topic = replay.replay_log(Tables(spark, sample_dir)["review_messages"], str(tmp_path), 3)
+    stored = table_rows(sample_dir, "review_messages")
+    arrival = {row["message_id"]: (row["arrived_at"], row["message_id"]) for row in stored}
+    files = sorted(tmp_path.glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    parts = [pq.read_table(file)["message_id"].to_pylist() for file in files]
+    assert len(parts) == 3 * topic.files_per_batch
+    delivered = [one for part in parts for one in sorted(part, key=arrival.get)]
+    assert delivered == sorted(arrival, key=arrival.get)
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     rows = [(0, 5, b"a"), (1, 5, b"b"), (1, 6, None)]
     kafka_records = small_table(spark, rows, "partition int, offset bigint, value binary")
