@@ -4,6 +4,7 @@ import csv
 import logging
 import shutil
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from stayscout.jobs import zone_study
 from stayscout.operators import investment as models
 from stayscout.operators import ridge
 from stayscout.plans import investment, investment_sql, lodging, release_sql, zones_sql
+from stayscout.session import side_by_side
 from stayscout.sources.tables import SCHEMAS, Tables, small_table
 from tests.support import (
     assert_same_rows,
@@ -175,7 +177,8 @@ def test_no_feature_matters_for_constant_revenue(spark):
 
 
 def test_importance_is_repeatable(spark, awkward_dir):
-    first, second = (investment.boosted_feature_importance(spark, awkward_dir) for _ in range(2))
+    fit = partial(investment.boosted_feature_importance, spark)
+    first, second = side_by_side(spark, fit, [awkward_dir] * 2)
     assert len(tuples(first)) == 4 and tuples(first) == tuples(second)
 
 
@@ -203,7 +206,8 @@ def test_a_folds_own_revenue_never_reaches_its_predictions(spark):
         table = feature_table(spark, features, np.array([its_revenue, 20, 50]))
         return tuples(models.held_out_predictions(table).where("fold = 0").drop(models.REVENUE))
 
-    assert first_zones_predictions(10) == first_zones_predictions(9999) != []
+    if_poor, if_rich = side_by_side(spark, first_zones_predictions, [10, 9999])
+    assert if_poor == if_rich != []
     assert models.held_out_predictions(feature_table(spark, features[:1], np.ones(1))).isEmpty()
 
 

@@ -1,13 +1,13 @@
 """Every query that has a SQL statement gives that statement's columns, types and rows."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from stayscout.operators.joins import BROADCAST_SETTING
 from stayscout.plans import find_queries
-from stayscout.session import session_settings
 from tests.support import assert_same_rows, run_sql
 
 # Joins as on a cluster, where no lookup can be broadcast, in a session that isn't set up for us.
@@ -23,31 +23,52 @@ def checked_queries():
     for name, query in find_queries().items():
         statements = importlib.import_module(f"{query.__module__}_sql")
         if hasattr(statements, name.upper()):
-            yield pytest.param(query, getattr(statements, name.upper()), id=name)
+            yield pytest.param((query, getattr(statements, name.upper())), id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(checked_queries()))
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, awkward_dir, empty_dir) -> dict[str, tuple]:
+    """The three sets of tables, each with a session of its own so that they can run together."""
+    hard = spark.newSession()
+    for name, value in HARD_CONDITIONS.items():
+        hard.conf.set(name, value)
+    return {
+        "generated": (spark, sample_dir),
+        "awkward": (hard, awkward_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
+
+
+@pytest.fixture(scope="module", params=list(checked_queries()))
+def runs(request, cases) -> dict[str, Future]:
+    """For each case, what one query gives and what its statement gives."""
+    query, sql = request.param
+
+    def both(session, data_dir: str) -> tuple[pa.Table, pa.Table]:
+        return query(session, data_dir).toArrow(), run_sql(sql, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(both, *case) for name, case in cases.items()}
 
 
 def columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
-def assert_matches(spark, query, sql, data_dir) -> pa.Table:
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(sql, data_dir)
+def assert_matches(run: Future) -> pa.Table:
+    actual, expected = run.result()
     assert columns(actual) == columns(expected)
     assert_same_rows(actual, expected)
     return actual
 
 
-def test_on_generated_tables(spark, sample_dir, query, sql):
-    assert len(assert_matches(spark, query, sql, sample_dir)) > 0
+def test_on_generated_tables(runs):
+    assert len(assert_matches(runs["generated"])) > 0
 
 
-def test_on_awkward_tables_under_hard_conditions(spark, awkward_dir, query, sql):
-    with session_settings(spark, HARD_CONDITIONS):
-        assert len(assert_matches(spark, query, sql, awkward_dir)) > 0
+def test_on_awkward_tables_under_hard_conditions(runs):
+    assert len(assert_matches(runs["awkward"])) > 0
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches(spark, query, sql, empty_dir)
+def test_on_empty_tables(runs):
+    assert_matches(runs["empty"])
