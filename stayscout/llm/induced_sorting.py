@@ -229,9 +229,7 @@ def _by_role(samples: Iterable[np.ndarray], store: BlockStore) -> list[Tape]:
     since_turn = _LARGE
     for rows in samples:
         suffixes, turns = join_records([rows["suffix"]]), np.flatnonzero(rows["role"] == _TURN)
-        values = np.concatenate([[since_turn], suffixes["lcp"], [_LARGE]])
-        minima = np.minimum.reduceat(values, np.append(0, turns + 2))
-        suffixes["lcp"][turns], since_turn = minima[:-1], minima[-1]
+        suffixes["lcp"][turns], since_turn = _minima_up_to(suffixes["lcp"], turns, since_turn)
         for role, tape in enumerate(tapes):
             tape.append(suffixes.compress(rows["role"] == role))
     return tapes
@@ -249,30 +247,74 @@ def _induce(
     queue = PriorityQueue(store, _SUFFIX, seeds, front_rows=max(1, store.block_rows // 8))
     refills, history = Cursor(cuts, _SUFFIX), _PrefixHistory(alphabet)
     while len(rows := queue.peek()):
-        before = rows["before"][:, 0].copy()
-        spent = np.flatnonzero(before >> 1 == 0)
-        before[spent] = refills.peek(len(spent))["before"][:, 0]
-        induces = (before & 1 == 0) & (np.abs(before >> 1) > END)
-        least_pushed = np.minimum.accumulate(np.where(induces, before, _LARGE))
-        rows = queue.pop(np.count_nonzero(rows["key"] >> 32 <= least_pushed))
-
-        spent = spent[spent < len(rows)]
-        rows["before"][spent] = refills.take(len(spent))["before"]
+        typed = rows["key"] >> 32
+        if history.last_typed == typed[0] != typed[-1] and typed[0] % 2 == 0:
+            rows = queue.pop(np.searchsorted(typed, typed[0], "right"))
+            rows = _through_runs(rows, refills, history.least_since_push(typed[0] >> 1))
+            before = rows["before"][:, 0]
+            induces = _is_l_symbol(before) & (before != typed[0])
+        else:
+            before = rows["before"][:, 0].copy()
+            spent = np.flatnonzero(before >> 1 == 0)
+            before[spent] = refills.peek(len(spent))["before"][:, 0]
+            induces = _is_l_symbol(before)
+            least_pushed = np.minimum.accumulate(np.where(induces, before, _LARGE))
+            rows = _refilled(queue.pop(np.count_nonzero(typed <= least_pushed)), refills)
+
         sources = np.flatnonzero(induces[: len(rows)])
         sources = sources[np.argsort(before[sources], kind="stable")]
         targets = before[sources].astype(np.int64)
         times, shared = history.advance(rows, sources, targets >> 1)
 
-        pushed = rows.take(sources)
-        pushed["run"] = np.where(pushed["key"] >> 33 == targets >> 1, pushed["run"] + 1, 1)
+        pushed = _stepped_back(rows.take(sources), shared)
+        pushed["run"][pushed["key"] >> 33 != targets >> 1] = 1
         pushed["key"] = targets << 32 | times
-        pushed["position"] -= 1
-        pushed["lcp"] = shared + 1
-        pushed["before"][:, :-1] = pushed["before"][:, 1:]
         queue.push(pushed)
         yield rows
 
 
+def _through_runs(rows: np.ndarray, refills: Cursor, least: int) -> np.ndarray:
+    """The last queued suffixes of a symbol, followed by all that they induce under that symbol.
+
+    These would come out of the queue at once and in this order, in a tiny bulk for each repeat.
+    """
+    typed, generations = rows["key"][0] >> 32, []
+    while len(rows):
+        generations.append(_refilled(rows, refills))
+        [repeats] = (rows["before"][:, 0] == typed).nonzero()
+        shared, least = _minima_up_to(rows["lcp"], repeats, least)
+        rows = _stepped_back(rows.take(repeats), shared)
+    return join_records(generations)
+
+
+def _is_l_symbol(typed: np.ndarray) -> np.ndarray:
+    return (typed & 1 == 0) & (np.abs(typed >> 1) > END)
+
+
+def _refilled(rows: np.ndarray, refills: Cursor) -> np.ndarray:
+    [spent] = (rows["before"][:, 0] >> 1 == 0).nonzero()
+    if len(spent):
+        rows["before"][spent] = refills.take(len(spent))["before"]
+    return rows
+
+
+def _stepped_back(suffixes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Move tuples to the suffixes one symbol longer, as if that symbol continued their run."""
+    suffixes["position"] -= 1
+    suffixes["run"] += 1
+    suffixes["lcp"] = shared + 1
+    suffixes["before"][:, :-1] = suffixes["before"][:, 1:]
+    return suffixes
+
+
+def _minima_up_to(values: np.ndarray, stops: np.ndarray, least: int) -> tuple[np.ndarray, int]:
+    """The least value after each stop up to the next, and after the last; ``least`` comes first."""
+    framed = np.empty(len(values) + 2, values.dtype)
+    framed[0], framed[1:-1], framed[-1] = least, values, _LARGE
+    minima = np.minimum.reduceat(framed, np.concatenate([[0], stops + 2]))
+    return minima[:-1], minima[-1]
+
+
 class _PrefixHistory:
     """Knows how long a prefix a popped suffix shares with any that was popped before.
 
@@ -282,7 +324,7 @@ class _PrefixHistory:
     def __init__(self, alphabet: int):
         self._last_push = np.full(alphabet, -1, np.int32)
         self._times, self._minima = np.empty(0, np.int64), np.empty(0, np.int32)
-        self._clock = self._last_typed = self._last_run = 0
+        self._clock = self.last_typed = self._last_run = 0
 
     def advance(
         self, popped: np.ndarray, sources: np.ndarray, symbols: np.ndarray
@@ -308,13 +350,17 @@ class _PrefixHistory:
         self._clock += len(popped)
         return now, shared
 
+    def least_since_push(self, symbol: int) -> int:
+        """The least ``lcp`` that was popped after the last suffix that pushed ``symbol``."""
+        return self._minima[self._times > self._last_push[symbol]].min(initial=_LARGE)
+
     def _settle(self, popped: np.ndarray) -> None:
         """A carried ``lcp`` holds within a type; an L and an S suffix share only a run."""
         typed, runs = popped["key"] >> 32, popped["run"]
-        change = typed ^ _shifted(typed, self._last_typed)
+        change = typed ^ _shifted(typed, self.last_typed)
         common_run = np.minimum(runs, _shifted(runs, self._last_run))
         popped["lcp"] = np.where(change == 0, popped["lcp"], common_run * (change == 1))
-        self._last_typed, self._last_run = typed[-1], runs[-1]
+        self.last_typed, self._last_run = typed[-1], runs[-1]
 
 
 def _turned_around(suffixes: Tape) -> Iterator[np.ndarray]:
