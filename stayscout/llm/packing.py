@@ -1,8 +1,8 @@
 """Packing documents into training sequences of a fixed length, keeping similar ones apart.
 
-This is best-fit decreasing with conflicts. Open bins are ordered by their free room and carry
-bitmaps of the duplicate clusters they hold and the sources they have had enough of. A piece goes
-to the first bin, from the tightest one that fits onward, whose bitmaps admit it.
+This is best fit with conflicts, hardest pieces first. Open bins are ordered by their free room and
+carry bitmaps of the duplicate clusters they hold and the sources they have had enough of. A piece
+goes to the first bin, from the tightest one that fits onward, whose bitmaps admit it.
 
 Pieces are dealt by hash into shards of a few thousand, which are packed independently. Every shard
 is thus a fair sample of the corpus, and a dominant source or cluster is spread over all of them.
@@ -65,7 +65,7 @@ def pack(
     placed = pieces.drop("lot").withColumns({"bin_id": nothing, "bin_offset": nothing})
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), ("lot", "ascending")])
+        shard = shard.take(_hardest_first(shard, capacity, per_source))
         first_bin = shard["shard"][0].as_py() * _BINS_PER_SHARD
         sizes = [size for size in shard["n_tokens"].to_pylist() if size]
         wishes = zip(sizes, _bits(shard["source"]), _bits(shard["cluster"]), strict=False)
@@ -126,7 +126,25 @@ def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _hardest_first(shard: pa.Table, capacity: int, per_source: int) -> np.ndarray:
+    """Order pieces by their share of a bin plus the share of all bins that their conflicts close.
+
+    By size alone, the small pieces of a dominant source would come when no bin admits them any
+    more. Pieces without tokens go last.
+    """
+    sizes = shard["n_tokens"].to_numpy() / capacity
+    closed_bins = np.zeros(len(shard))
+    for name, limit in (("source", per_source), ("cluster", 1)):
+        codes = _codes(shard[name])
+        closed_bins += np.bincount(codes)[codes] * (codes > 0) / limit
+    difficulty = sizes + closed_bins / max(sizes.sum(), 1)
+    return np.lexsort((shard["lot"].to_numpy(), -difficulty, sizes == 0))
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 for each distinct value of a shard, and 0 for null."""
+    return pd.factorize(pd.Series(values.to_pylist(), dtype=object))[0] + 1
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each distinct value of a shard, and none for null."""
-    codes, _ = pd.factorize(pd.Series(values.to_pylist(), dtype=object))
-    return [1 << code if code >= 0 else 0 for code in codes.tolist()]
+    return [1 << code if code else 0 for code in _codes(values).tolist()]
