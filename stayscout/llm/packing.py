@@ -133,12 +133,12 @@ def _hardest_first(shard: pa.Table, capacity: int, per_source: int) -> np.ndarra
     By size alone, the small pieces of a dominant source would come when no bin admits them any
     more. Pieces without tokens go last.
     """
-    sizes = shard["n_tokens"].to_numpy() / capacity
+    sizes = shard["n_tokens"].to_numpy()
     closed_bins = np.zeros(len(shard))
     for name, limit in (("source", per_source), ("cluster", 1)):
         codes = _codes(shard[name])
         closed_bins += np.bincount(codes)[codes] * (codes > 0) / limit
-    difficulty = sizes + closed_bins / max(sizes.sum(), 1)
+    difficulty = sizes / capacity + closed_bins / max(sizes.sum() / capacity, 1)
     return np.lexsort((shard["lot"].to_numpy(), -difficulty, sizes == 0))
 
 
