@@ -19,9 +19,12 @@ def occurrences(text: Column, mark: str) -> Column:
 def without_markup(text: Column) -> Column:
     """``text`` with a space for every tag and then for every link.
 
-    Most texts hold neither, and looking for a substring costs far less than a pattern does.
+    Most texts hold neither, and looking for a substring costs far less than a pattern does. No tag
+    ends after the last ``>``, where the pattern would search on from every ``<`` in vain.
     """
-    untagged = F.when(text.contains(">"), F.regexp_replace(text, _TAG, " ")).otherwise(text)
+    tail = F.substring_index(text, ">", -1)
+    head = F.regexp_replace(F.left(text, F.length(text) - F.length(tail)), _TAG, " ")
+    untagged = F.when(text.contains(">"), F.concat(head, tail)).otherwise(text)
     may_link = text.contains("http") | text.contains("www.")
     return F.when(may_link, F.regexp_replace(untagged, _LINK, " ")).otherwise(untagged)
 

@@ -39,7 +39,7 @@ def token_counts(text: Column) -> Column:
     @F.arrow_udf("array<struct<token string, occurrences bigint>>")
     def count_tokens(texts: pa.Array) -> pa.Array:
         spellings, spelling, row = _split(texts)
-        lowered = pc.utf8_lower(spellings).dictionary_encode()
+        lowered = _lower(spellings).dictionary_encode()
         width = max(len(lowered.dictionary), 1)
         codes = row * width + lowered.indices.to_numpy()[spelling]
         pairs, occurrences = np.unique(codes, return_counts=True)
@@ -54,6 +54,7 @@ def lexicon_matches(
     lexicon: Lexicon,
     emphasis: bool = False,
     symbols: Mapping[str, str] | None = None,
+    join_phrases: bool = False,
 ) -> Column:
     """A struct of the text's ``token_count`` and its sentiment ``words`` in order.
 
@@ -62,8 +63,8 @@ def lexicon_matches(
     ``negations``. With ``emphasis``, it also tells what is written in capitals and, as
     ``contrast_no``, where the first "but" stands (0 if nowhere).
 
-    A listed phrase counts as one token. ``symbols`` maps patterns for pieces that are mostly
-    punctuation, such as emoticons, to the tokens that they stand for.
+    With ``join_phrases``, a listed phrase counts as one token. ``symbols`` maps patterns for pieces
+    that are mostly punctuation, such as emoticons, to the tokens that they stand for.
     """
     parts = [CONTRAST_TOKEN, *(part for listed in lexicon for part in listed.split(" "))]
     entries = {**dict.fromkeys(parts, _NO_KIND), **lexicon}
@@ -71,7 +72,7 @@ def lexicon_matches(
     phrases = {
         number[listed]: [number[part] for part in listed.split(" ")]
         for listed in lexicon
-        if " " in listed
+        if join_phrases and " " in listed
     }
     known, contrast = pa.array(list(entries), pa.string()), number[CONTRAST_TOKEN]
     # The last entry, number -1, stands for every unlisted token.
@@ -83,7 +84,7 @@ def lexicon_matches(
     @F.arrow_udf(_EMPHATIC if emphasis else _PLAIN)
     def match_lexicon(texts: pa.Array) -> pa.Array:
         spellings, spelling, row = _split(texts, symbols)
-        entry = pc.index_in(pc.utf8_lower(spellings), known).fill_null(-1).to_numpy()[spelling]
+        entry = pc.index_in(_lower(spellings), known).fill_null(-1).to_numpy()[spelling]
         if phrases:
             stays = _join_phrases(entry, row, phrases)
             entry, spelling, row = entry[stays], spelling[stays], row[stays]
@@ -136,6 +137,14 @@ def _split(
     return spellings, spelling[is_token], pc.list_parent_indices(pieces).to_numpy()[is_token]
 
 
+def _lower(spellings: pa.Array) -> pa.Array:
+    """Unicode lower case. Arrow maps letter by letter, which is wrong for just two capitals."""
+    is_special = pc.match_substring_regex(spellings, "[Σİ]")
+    special = [spelling.lower() for spelling in spellings.filter(is_special).to_pylist()]
+    lowered = pc.utf8_lower(spellings)
+    return pc.replace_with_mask(lowered, is_special, pa.array(special, lowered.type))
+
+
 def _join_phrases(entry: np.ndarray, row: np.ndarray, phrases: dict[int, list[int]]) -> np.ndarray:
     """Give each phrase's first token the phrase's entry, and return a mask without the others."""
     stays = np.ones(len(entry), bool)

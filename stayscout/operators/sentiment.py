@@ -11,6 +11,7 @@ from stayscout.functions import informal
 from stayscout.functions.labels import HIGH_SENTIMENT, LOW_SENTIMENT
 from stayscout.functions.text import occurrences, without_markup
 from stayscout.functions.tokens import Lexicon, lexicon_matches, token_counts
+from stayscout.operators.joins import join_lookup
 from stayscout.sources.tables import fetch_small
 
 MAX_LEXICON_ENTRIES = 1_000_000
@@ -51,6 +52,17 @@ def score(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     return summed.withColumns(scores).drop("_matches", "_total")
 
 
+def score_both_sides(reviews: DataFrame, lodging_reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """:func:`score` for venue and lodging reviews in one table, each with its ``side`` and id."""
+    venues = reviews.select(F.lit("venue").alias("side"), "review_id", "text")
+    stays = lodging_reviews.select(
+        F.lit("lodging").alias("side"),
+        F.col("id").alias("lodging_review_id"),
+        F.col("comments").alias("text"),
+    )
+    return score(venues.unionByName(stays, allowMissingColumns=True), lexicon).drop("text")
+
+
 def score_with_emphasis(rows: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add a ``sentiment`` that also heeds capitals, a contrasting "but" and exclamation marks."""
     matches, cleaned = F.col("_matches"), F.col("_text")
@@ -96,6 +108,7 @@ def score_with_all_rules(rows: DataFrame, lexicon: Lexicon, text: str = "text")
         {**informal.ENTRIES, **lexicon},
         emphasis=True,
         symbols=informal.EMOTICONS,
+        join_phrases=True,
     )
     return (
         rows.withColumn("_text", without_markup(F.col(text)))
@@ -109,7 +122,7 @@ def score_with_all_rules(rows: DataFrame, lexicon: Lexicon, text: str = "text")
 
 def explain_scores(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per review and sentiment word, with the valence that :func:`score` adds up."""
-    distinct = reviews.select("review_id", "text").distinct()
+    distinct = _without_copies(reviews.select("review_id", "text"))
     word = F.col("word")
     # For a plain explode, Spark would match every text twice: first to filter out the wordless.
     return (
@@ -161,8 +174,7 @@ def top_complaints(
 def unlisted_tokens(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The tokens that the lexicon lacks, with their frequency and the ratings they go with."""
     counted = (
-        reviews.select("review_id", "stars", "text")
-        .distinct()
+        _without_copies(reviews.select("review_id", "stars", "text"))
         .select("stars", F.inline_outer(token_counts(without_markup(F.col("text")))))
         .groupBy("token")
         .agg(
@@ -222,6 +234,14 @@ def compare_with_stars(scored: DataFrame) -> DataFrame:
     )
 
 
+def _without_copies(reviews: DataFrame) -> DataFrame:
+    """The distinct rows. Only those whose ``review_id`` repeats, or is null, are compared."""
+    repeated = reviews.groupBy("review_id").count().where(F.col("count") > 1)
+    counted = join_lookup(reviews, repeated, "review_id", "left")
+    is_single = F.col("count").isNull() & F.col("review_id").isNotNull()
+    return counted.where(is_single).union(counted.where(~is_single).distinct()).drop("count")
+
+
 def _matched(rows: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
     return rows.withColumn("_matches", lexicon_matches(without_markup(F.col(text)), lexicon))
 

@@ -8,6 +8,7 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stayscout.functions.labels import tourism_status
@@ -15,6 +16,7 @@ from stayscout.functions.text import clean_text
 from stayscout.operators import sentiment
 from stayscout.plans.sentiment import review_sentiment_full_rules
 from stayscout.sources.tables import SCHEMAS, small_table
+from stayscout.sources.word_lists import read_word_list
 from tests import awkward
 from tests.support import records, table_rows, tuples
 
@@ -117,10 +119,31 @@ def test_a_listed_phrase_is_one_token_and_never_spans_two_texts(spark):
     lexicon = {**LEXICON, "very very": ("boost", 1.0), "very very bad": ("word", -4.0)}
     texts = ["very very good", "Very, very BAD", "ends very", "very good", "very", None]
     rows = small_table(spark, [(text,) for text in texts], "text string").coalesce(1)
-    found = tuples(sentiment.score(rows, lexicon).select("sentiment"))
+    found = tuples(sentiment.score_with_all_rules(rows, lexicon).select("sentiment"))
     assert found == [(normalised(total),) for total in (1.9 + 1.0, -4.0, 0, 1.9 + 0.293, 0, 0)]
 
 
+def test_plain_scoring_knows_no_phrases_and_lowers_by_the_unicode_rules(spark):
+    words = dict.fromkeys(["kind", "καλός", "İyi".lower()], ("word", 1.0))
+    lexicon = {**LEXICON, **words, "kind of": ("damp", -1.0)}
+    rows = small_table(spark, [("kind of good",), ("ΚΑΛΌΣ! İYI",)], "text string").coalesce(1)
+    found = tuples(sentiment.score(rows, lexicon).drop("text"))
+    assert found == [(3, 2, normalised(1.0 + 1.9)), (2, 2, normalised(2.0))]
+
+
+def test_a_word_list_is_read_from_plain_text(spark, tmp_path):
+    lines = ['\ufeff"fine|1.5', "", "#1|2e-1|0.6|[1, 2]", "don't|-0.74|negate\r", "a\\|-3\r", " "]
+    (tmp_path / "words.txt").write_text("\n".join(lines), encoding="utf-8")
+    assert sentiment.load_lexicon(read_word_list(spark, f"{tmp_path}/words.txt", "|")) == {
+        '"fine': ("word", 1.5),
+        "#1": ("word", 0.2),
+        "don't": ("negate", -0.74),
+        "a\\": ("word", -3.0),
+    }
+    with pytest.raises(PySparkException, match="has no weight"):
+        read_word_list(spark, f"{tmp_path}/words.txt").collect()
+
+
 def test_all_rules_agree_with_the_stars_that_people_gave(spark, sample_dir):
     reviews = table_rows(sample_dir, "reviews")
     stars = {review["review_id"]: review["stars"] for review in reviews}
