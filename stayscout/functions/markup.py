@@ -1,4 +1,4 @@
-"""Headings, tables and links of HTML pages in which tables are closed and never nested."""
+"""Headings, tables and links of HTML pages."""
 
 import html
 import re
@@ -12,45 +12,65 @@ from pyspark.sql.types import StringType
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
-_NOT_CONTENT = r"(?is)<(?:!--.*?-->|(script|style)(?=[\s>]).*?</\1\s*>)"
-_HEADING = rf"(?is)<h3(?=[\s>]){_REST_OF_TAG}(.*?)</h3\s*>"
-_TABLE_START = r"(?is)<table[\s>](.*)"
-_TABLE_END = r"(?i)</table\s*>"
+_NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 _OTHER_ATTRIBUTE = rf"(?!href\s*=)[^\s=>]++(?:\s*=\s*+{_VALUE})?\s*+"
-_HREF = rf"(?i)<a\s++(?:{_OTHER_ATTRIBUTE})*+href\s*=\s*+({_VALUE})"
-_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
+_UP_TO_HREF = rf"a\s++(?:{_OTHER_ATTRIBUTE})*+href\s*=\s*+"
+_HEADING = rf"h3(?=[\s>]){_REST_OF_TAG}(?:[^<]++|<(?!/?h3[\s>]))*+(?=</)"
 
+# What follows the "<" of a heading, a link, or the start or end of a table. Only the "<" is
+# consumed, so that a link inside a heading is found as well.
+_LANDMARK = rf"(?is)<(?=({_HEADING}|{_UP_TO_HREF}{_VALUE}|/?table(?=[\s>])))"
+_ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+[;=]?)")
 
-def table_sections(page: Column) -> Column:
-    """The page cut after every table: each section's headings belong to its one table."""
-    return F.split(F.regexp_replace(page, _NOT_CONTENT, ""), _TABLE_END)
 
+def headed_tables(page: Column) -> Column:
+    """Each table that is the first after some ``h3``, with those ``headings`` and its ``links``.
 
-def headings(section: Column) -> Column:
-    """The content of the section's ``h3`` elements, without tags and still escaped."""
-    return F.transform(
-        F.regexp_extract_all(section, F.lit(_HEADING)),
-        lambda content: F.regexp_replace(content, rf"</?[A-Za-z]{_REST_OF_TAG}", ""),
-    )
+    A table's links include those of the tables inside it, and an unclosed table runs to the end of
+    the page. Spark picks out the few tags that matter; Python only follows how they nest.
+    """
 
+    @F.arrow_udf("array<struct<headings array<string>, links array<string>>>")
+    def pair_up(pages: pa.Array) -> pa.Array:
+        texts = pa.list_(pa.string())
+        tables = pa.list_(pa.struct({"headings": texts, "links": texts}))
+        return pa.array([_headed_tables(marks or []) for marks in pages.to_pylist()], tables)
 
-def table_hrefs(section: Column) -> Column:
-    """The ``href`` values of the anchors in the section's table, still quoted and escaped."""
-    return F.regexp_extract_all(F.regexp_extract(section, _TABLE_START, 1), F.lit(_HREF))
+    return pair_up(F.regexp_extract_all(F.regexp_replace(page, _NOT_CONTENT, ""), F.lit(_LANDMARK)))
 
 
-def element_text(escaped: Column) -> Column:
-    """Decode character entities and trim outer white space."""
-    return F.regexp_replace(_decoded(escaped, html.unescape), r"(?U)\A\s+|\s+\z", "")
+def heading_text(heading: Column) -> Column:
+    """A heading of :func:`headed_tables` without tags, entities and outer white space."""
+    escaped = F.regexp_replace(heading, rf"(?:\A|</?)[A-Za-z]{_REST_OF_TAG}", "")
+    return F.regexp_replace(_decoded(escaped, html.unescape), r"(?U)\A\s+|(?<!\s)\s+\z", "")
 
 
-def attribute_text(value: Column) -> Column:
-    """Remove an attribute value's quotes and decode its character entities."""
+def link_target(link: Column) -> Column:
+    """The ``href`` of a link of :func:`headed_tables`, without its quotes and entities."""
+    value = F.regexp_replace(link, rf"(?i)\A{_UP_TO_HREF}", "")
     is_quoted = value.startswith('"') | value.startswith("'")
     bare = F.when(is_quoted, value.substr(F.lit(2), F.length(value) - 2)).otherwise(value)
     return _decoded(bare, _unescape_attribute)
 
 
+def _headed_tables(landmarks: list[str]) -> list[tuple[list[str], list[str]]]:
+    headings, links, tables, open_tables = [], [], [], []
+    for mark in landmarks:
+        match mark[0].lower():
+            case "h":
+                headings.append(mark)
+            case "a":
+                links.append(mark)
+            case "t":
+                open_tables.append({"headings": headings, "start": len(links), "stop": None})
+                tables.append(open_tables[-1])
+                headings = []
+            case "/" if open_tables:
+                open_tables.pop()["stop"] = len(links)
+    headed = (table for table in tables if table["headings"])
+    return [(table["headings"], links[table["start"] : table["stop"]]) for table in headed]
+
+
 def _unescape_attribute(value: str) -> str:
     """As browsers do, leave query parameters such as ``&copy=1`` or ``&region=2`` alone."""
     return _ENTITY.sub(

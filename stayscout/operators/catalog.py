@@ -21,20 +21,18 @@ def offered_files(
     ``folder`` and ``file_name`` say where to store the file, and ``position`` orders the links as
     they stand on the pages. Each page is taken apart where it lies, without a shuffle.
     """
-    section, heading, href = F.col("section"), F.col("heading"), F.col("href")
-    sections = pages.select(
-        "page_id", F.posexplode(markup.table_sections(F.col("html"))).alias("table_no", "section")
-    ).select("*", markup.table_hrefs(section).alias("hrefs"))
+    heading, href = F.col("heading"), F.col("href")
+    tables = F.posexplode_outer(markup.headed_tables(F.col("html")))
     places = (
-        sections.select("*", F.posexplode(markup.headings(section)).alias("heading_no", "heading"))
-        .drop("section")
-        .withColumn("heading", markup.element_text(heading))
+        pages.select("page_id", tables.alias("table_no", "table"))
+        .select("*", F.posexplode("table.headings").alias("heading_no", "heading"))
+        .withColumn("heading", markup.heading_text(heading))
         .where(reduce(or_, (heading.contains(country) for country in countries)))
     )
     links = (
-        places.select("*", F.posexplode("hrefs").alias("link_no", "href"))
-        .drop("hrefs")
-        .withColumn("href", markup.attribute_text(href))
+        places.select("*", F.posexplode("table.links").alias("link_no", "href"))
+        .drop("table")
+        .withColumn("href", markup.link_target(href))
         .where(reduce(or_, (href.endswith(suffix) for suffix in suffixes)))
     )
     return links.select(

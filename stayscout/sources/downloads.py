@@ -6,7 +6,8 @@ cut-off archive. So Spark distributes the files as ``path`` and ``content``, a t
 through Python's ``csv`` module, and Spark types the cells. Neither gzip nor CSV with multi-line
 cells can be split, so a file is one task's work either way.
 
-The task that meets an unreadable or incomplete file logs a warning and goes on.
+The task that meets an unreadable or incomplete file logs a warning and goes on. A listing file must
+be UTF-8; in a review file, which gzip vouches for, other bytes are read as U+FFFD with a warning.
 :func:`audit_files` gives the same findings as a table.
 """
 
@@ -154,21 +155,24 @@ def _columns_of(path: str) -> list[str]:
     return _COLUMNS[path.rpartition("/")[2]]
 
 
-def _open(path: str, content: bytes) -> io.TextIOWrapper:
+def _open(path: str, content: bytes, errors: str = "replace") -> io.TextIOWrapper:
     raw = io.BytesIO(content)
     unpacked = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-    return io.TextIOWrapper(unpacked, encoding="utf-8-sig", newline="")
+    return io.TextIOWrapper(unpacked, encoding="utf-8-sig", errors=errors, newline="")
 
 
-def _damage(path: str, content: bytes) -> str | None:
+def _damage(path: str, content: bytes, errors: str = "strict") -> str | None:
     """Why the file can't be read to its end, if so. A damaged file must give no rows at all."""
     if not content:
         return "the file is empty"
     try:
-        with _open(path, content) as text:
+        with _open(path, content, errors) as text:
             while text.read(_CHUNK_CHARACTERS):
                 pass
     except (OSError, EOFError, zlib.error, UnicodeDecodeError) as error:
+        if isinstance(error, UnicodeDecodeError) and path.endswith(REVIEWS_FILE):
+            log.warning("%s: bytes that aren't UTF-8 are replaced (%s)", path, error)
+            return _damage(path, content, errors="replace")
         return f"{type(error).__name__}: {error}"
     return None
 

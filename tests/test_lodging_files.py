@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayscout.jobs.lodging_months import build_months, months_or_none
+from stayscout.operators.catalog import offered_files
 from stayscout.plans import lodging
 from stayscout.session import session_settings
 from stayscout.sources import downloads
@@ -82,6 +83,28 @@ def test_links_of_awkward_pages(spark, awkward_dir):
     assert_same_rows(found, [*expected, (3, TOWN, "a/listings.csv")])
 
 
+def test_a_heading_gets_all_of_the_next_table_however_tables_nest(spark):
+    nested = "<h3>A, Canada</h3><table><a href=1.csv><table><a href=2.csv></table><a href=3.csv>"
+    layout = "<table><a href=4.csv><h3>B, Canada</h3><a href=5.csv></table><TABLE><a href=6.csv>"
+    inner = "<h3>C, Canada</h3><table><h3><a href=7.csv>D</a>, Canada</h3><table><a href=8.csv>"
+    pages = enumerate(f"{page}</table><a href=9.csv>" for page in (nested, layout, inner))
+    found = offered_files(small_table(spark, list(pages), "page_id bigint, html string"))
+    expected = {"A": "123", "B": "6", "C": "789", "D": "8"}
+    assert_same_rows(
+        found.select("heading", "href"),
+        [(f"{name}, Canada", f"{n}.csv") for name, numbers in expected.items() for n in numbers],
+    )
+
+
+def test_a_byte_that_is_not_utf8_loses_no_review(spark):
+    # The Latin-1 byte and the cut-off copy are made up for the test.
+    packed = gzip.compress(b"id,comments\n1,caf\xe9\n2,fine\n")
+    rows = [("A/b1/reviews.csv.gz", packed), ("A/b2/reviews.csv.gz", packed[:-4])]
+    files = small_table(spark, rows, "path string, content binary")
+    reviews = downloads.parse_lodging_reviews(files)
+    assert_same_rows(reviews.select("id", "comments"), [(1, "caf\ufffd"), (2, "fine")])
+
+
 def test_plan_takes_the_first_link_and_knows_what_is_stored(spark, sample_dir):
     paths = [file["path"].split("/") for file in table_rows(sample_dir, "lodging_files")]
     stored, links = {(path[0], path[-1]) for path in paths}, {}
