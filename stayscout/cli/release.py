@@ -22,8 +22,9 @@ def register(commands: Commands) -> None:
     commands.add("quarantine", _quarantine, release=_RELEASE, output="where rejected lines go")
     _add_city_choice(commands.add("split", _split, release=_RELEASE, output="where cities go"))
 
-    convert = commands.add("convert", _convert, cities="a split's output", output="where tables go")
-    convert.add_argument("--declared-reviews", action="store_true", help="don't infer their schema")
+    cities = "a split's output, or plain folders with business.json, review.json and so on"
+    convert = commands.add("convert", _convert, cities=cities, output="where tables go")
+    convert.add_argument("--declared-reviews", action="store_true", help="keep only known fields")
     _add_states(convert)
 
     new_table, stored_table = "the table to replace", "the stored table to update"

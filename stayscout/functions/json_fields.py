@@ -1,82 +1,117 @@
-"""Strict JSON: one parse per text, then typed fields that never fail the row."""
+"""Strict JSON: the declared fields of an object, typed, from one streaming pass over its text.
 
-from pyspark.sql import Column, DataFrame
+No line is too long, and of a repeated key the last value counts.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+
+from stayscout.session import session_settings
 
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 # Everything up to the next NaN that stands outside a string.
-_UP_TO_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+_UP_TO_BARE_NAN = rf'(?s)\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN'
+
+# Any string, with its content as a group if it is a key.
+_STRING_OR_KEY = rf'"(?:({_STRING_BODY})(?="\s*:)|{_STRING_BODY})"'
+_LONG_LINE_BYTES = 1 << 20
+
+# How a value of each other kind looks when Spark hands it over as text.
+_OTHER_KINDS = {
+    T.DoubleType(): r'-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?\z|"-?Infinity"\z',
+    T.BooleanType(): r"(?:true|false)\z",
+    T.ArrayType(T.StringType()): r"\[",
+    T.MapType(T.StringType(), T.StringType()): r"\{",
+}
 
-# The fast parser refuses longer strings, such as a million check-ins. The other can be told not to.
-_MAX_FAST_BYTES = 20_000_000
-_LONG_TEXT_OPTIONS = {
+_SEAL = "__seal"
+_STRICT_AND_UNLIMITED = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, which the optimizer won't copy into later filters."""
-    return F.explode(F.array(value))
-
-
 def nan_as_null(text: Column) -> Column:
     """JSON text with ``null`` for the bare ``NaN`` that some senders write for a missing number."""
     repaired = F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
     return F.when(text.contains("NaN"), repaired).otherwise(text)
 
 
-def with_record(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``record``, which is null unless ``text`` is exactly one JSON object.
+def with_record(rows: DataFrame, text: Column, schema: str = "") -> DataFrame:
+    """Add ``record``, the fields of a DDL schema; it is null unless ``text`` is one JSON object.
 
-    Spark's parsers ignore whatever follows the first value. So the text is parsed as the array
-    ``[text, its hash]``: the hash comes second only if the text was one complete value. Taking the
-    object out would cost as much as parsing it, so the functions below read it in place.
+    A field that is missing or holds another kind of value is null, and a ``bigint`` must be a whole
+    number. Spark's parser ignores whatever follows the first value. So the text is parsed as the
+    first of two array elements, and the second, its hash, arrives only if the first was complete.
     """
-    seal = F.xxhash64(text).cast("string")
-    array = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    sealed = F.when(F.octet_length(text) <= _MAX_FAST_BYTES, F.try_parse_json(array)).otherwise(
-        F.from_json(array, "array<variant>", _LONG_TEXT_OPTIONS).cast("variant")
-    )
-    is_whole = F.try_variant_get("record", "$[1]", "string") == seal
-    parsed = rows.withColumn("record", evaluated_once(F.when(text.rlike(_OPENS_OBJECT), sealed)))
-    return parsed.withColumn("record", evaluated_once(F.when(is_whole, F.col("record"))))
+    fields = T.StructType.fromDDL(schema) if schema else T.StructType()
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    pair = parse_as(sealed, T.ArrayType(T.StructType([*fields]).add(_SEAL, T.LongType())))
+    is_whole = F.get("record", 1)[_SEAL] == seal
+    checked = _checked(F.get("record", 0), fields, text, path=())
+    parsed = rows.withColumn("record", _evaluated_once(F.when(text.rlike(_OPENS_OBJECT), pair)))
+    return parsed.withColumn("record", _evaluated_once(F.when(is_whole, checked)))
 
 
-def whole_record(data_type: str = "variant") -> Column:
-    """The object of ``record`` as one value."""
-    return F.try_variant_get("record", "$[0]", data_type)
+def parse_as(text: Column, data_type: T.DataType) -> Column:
+    """JSON of any length as a value of this type. Where a string is asked for, any value fits."""
+    return F.from_json(text, data_type, _STRICT_AND_UNLIMITED)
 
 
-def record_field(path: str, data_type: str = "string") -> Column:
-    """The field of ``record`` at a dotted path.
+@contextmanager
+def outline_of(spark: SparkSession, text: Column) -> Iterator[Column]:
+    """A variant with the keys and the kinds of valid JSON, to be evaluated inside the block.
 
-    Numbers and booleans must be written as such, and a ``bigint`` must be a whole number.
+    A variant holds 128 MB at most, so the strings of a long text are emptied first. Should even its
+    keys and numbers be more, Spark raises ``VARIANT_SIZE_LIMIT``.
     """
-
-    def field_as(wanted: str) -> Column:
-        return F.try_variant_get("record", f"$[0].{path}", wanted)
-
-    if data_type == "string":
-        return field_as("string")
-    kind = F.schema_of_variant(field_as("variant"))
-    fits = kind == "BOOLEAN" if data_type == "boolean" else ~kind.isin("STRING", "BOOLEAN")
-    if data_type == "bigint":
-        fits &= field_as("double") % 1 == 0
-    return F.when(fits, field_as(data_type))
-
-
-def record_fields(schema: str) -> list[Column]:
-    """The top-level fields of ``record`` that a DDL schema declares, under their own names."""
-    return [
-        record_field(field.name, field.dataType.simpleString()).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
+    is_long = F.octet_length(text) > _LONG_LINE_BYTES
+    outline = F.when(is_long, F.regexp_replace(text, _STRING_OR_KEY, '"$1"')).otherwise(text)
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        yield F.parse_json(outline)
 
 
 def likely_field(text: Column, name: str) -> Column:
     """A guess at a text field that costs no parsing. It is for planning work, not for results."""
     return F.nullif(F.regexp_extract(text, rf'"{name}"\s*:\s*"([^"]*)', 1), F.lit(""))
+
+
+def _checked(value: Column, data_type: T.DataType, text: Column, path: tuple[str, ...]) -> Column:
+    """Correct the parser where it is too lax or too strict. Only a doubtful value costs a pass."""
+
+    def read_again(kind: T.DataType) -> Column:
+        schema = reduce(lambda inner, name: T.StructType().add(name, inner), reversed(path), kind)
+        return reduce(lambda outer, name: outer[name], path, parse_as(text, schema))
+
+    match data_type:
+        case T.StructType():
+            fields = ((field.name, field.dataType) for field in data_type)
+            return F.struct(
+                *(_checked(value[n], kind, text, (*path, n)).alias(n) for n, kind in fields)
+            )
+        case T.StringType():
+            verdict = F.when(~value.rlike(rf"\A(?:{'|'.join(_OTHER_KINDS.values())})"), value)
+            for kind, looks in _OTHER_KINDS.items():
+                is_text = read_again(kind).isNull()
+                verdict = verdict.when(value.rlike(rf"\A(?:{looks})") & is_text, value)
+            return verdict
+        case T.LongType():
+            number = read_again(T.DoubleType())
+            is_whole = (number % 1 == 0) & (F.abs(number) < 2.0**63)
+            return F.coalesce(value, F.when(is_whole, number.cast("long")))
+        case _:
+            return value
+
+
+def _evaluated_once(value: Column) -> Column:
+    """``value`` as a one-row generator, which the optimizer won't copy into later filters."""
+    return F.explode(F.array(value))

@@ -1,63 +1,85 @@
-"""Converting the city folders of a split to Parquet.
+"""Converting city folders of JSON lines to Parquet.
 
-``<entity>/home_city=<name>`` is one city's table, and ``<entity>`` reads as the table of all
-cities. One job converts an entity for all cities at once. The input is already grouped by city,
-so no line is shuffled.
+``<entity>/home_city=<name>`` is one city's table, typed by that city's lines alone. Cities whose
+types agree are written by one job, and where all do, ``<entity>`` reads as one table. The columns
+of the reviews table always do. The input is already grouped by city, so no line is shuffled.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayscout.functions.dates import storage_year
-from stayscout.functions.json_fields import record_fields, with_record
 from stayscout.functions.places import first_state
-from stayscout.jobs.city_split import CITY_FOLDER
-from stayscout.operators.inference import inferred_fields
-from stayscout.operators.release import ENTITIES
+from stayscout.operators import inference
+from stayscout.operators.release import ENTITIES, good_records
 from stayscout.session import side_by_side
-from stayscout.sources.partitioned import many_folders, partition_folders, replace_groups
-from stayscout.sources.tables import SCHEMAS, small_table
+from stayscout.sources.city_folders import CITY_FOLDER, CityFolders
+from stayscout.sources.partitioned import (
+    MAX_PARTITIONS,
+    many_folders,
+    partition_folders,
+    read_table,
+    replace_groups,
+)
+from stayscout.sources.tables import SCHEMAS, fetch_small, small_table
 
 log = logging.getLogger(__name__)
 
 # How a city's table is partitioned further. The other entities' tables aren't.
 PARTITIONED_BY = {"business": "state", "review": "year", "photo": "label"}
 
-_WRITTEN_SCHEMA = "city string, entity string, partition_value string, id string"
-_ATTEMPTS_SCHEMA = "city string, entity string, status string"
+_WRITE_ERRORS = (PySparkException, Py4JJavaError, OSError)
+_KEYS_SCHEMA = f"{CITY_FOLDER} string, entity string, partition_value string, id string"
+_FIELDS_SCHEMA = (
+    f"{CITY_FOLDER} string, entity string, field_name string, field_type string, "
+    "row_count bigint, filled_count bigint"
+)
 
 
 @dataclass(frozen=True)
 class Conversion:
-    """What was attempted for each city and entity, and the keys of the rows found written."""
+    """The status of each city and entity, and the written ``tables`` by entity, as read back."""
 
     attempts: DataFrame
-    written: DataFrame
+    tables: Sequence[tuple[str, DataFrame]]
 
     def partitions(self) -> DataFrame:
         """Rows and distinct businesses (users, for that entity) of every partition written."""
-        return self.written.groupBy("city", "entity", "partition_value").agg(
+        keys = self._gathered([_keys(*table) for table in self.tables], _KEYS_SCHEMA)
+        counted = keys.groupBy(CITY_FOLDER, "entity", "partition_value").agg(
             F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count")
         )
+        return self._by_city(counted)
 
     def outcomes(self) -> DataFrame:
         """For each city and entity, whether it was ``converted``, ``skipped`` or ``failed``."""
-        tables = (
-            self.partitions()
-            .groupBy("city", "entity")
-            .agg(
-                F.sum("row_count").alias("row_count"),
-                F.count_if(F.col("entity").isin(*PARTITIONED_BY)).alias("partition_count"),
-            )
+        keys = self._gathered([_keys(*table) for table in self.tables], _KEYS_SCHEMA)
+        partition = F.when(F.col("entity").isin(*PARTITIONED_BY), F.struct("partition_value"))
+        counted = keys.groupBy(CITY_FOLDER, "entity").agg(
+            F.count("*").alias("row_count"), F.count_distinct(partition).alias("partition_count")
         )
-        return self.attempts.join(tables, ["city", "entity"], "left").fillna(0)
+        joined = self.attempts.join(counted, [CITY_FOLDER, "entity"], "left").fillna(0)
+        return joined.select("city", "entity", "status", "row_count", "partition_count")
+
+    def fields(self) -> DataFrame:
+        """The top-level fields that each table has values of, with their stored types."""
+        fields = self._gathered([_fields(*table) for table in self.tables], _FIELDS_SCHEMA)
+        return self._by_city(fields.where(F.col("filled_count") > 0))
+
+    def _gathered(self, parts: Sequence[DataFrame], schema: str) -> DataFrame:
+        return reduce(DataFrame.union, parts, small_table(self.attempts.sparkSession, [], schema))
+
+    def _by_city(self, rows: DataFrame) -> DataFrame:
+        named = rows.join(self.attempts, [CITY_FOLDER, "entity"])
+        return named.select("city", *rows.drop(CITY_FOLDER).columns)
 
 
 def convert_cities(
@@ -69,113 +91,155 @@ def convert_cities(
 ) -> Conversion:
     """Convert, whole, each city whose first business lies in one of ``states``, or every city.
 
-    Every field is kept, with an inferred type. With ``declared_reviews``, reviews get the columns
-    of the reviews table instead, which saves a pass over the largest entity. A rerun replaces the
-    tables that it converts and leaves all others alone.
+    ``cities_dir`` holds the folders of a split, or plain ones with ``business.json`` and so on.
+    Every field is kept, with an inferred type; the columns of the reviews table have their declared
+    ones. With ``declared_reviews``, reviews get those columns only, which saves a pass over the
+    largest entity. A rerun replaces the tables that it converts and leaves other cities alone.
     """
-    if not partition_folders(spark, cities_dir, CITY_FOLDER):
-        log.warning("There are no city folders in %s", cities_dir)
-        nothing = small_table(spark, [], _WRITTEN_SCHEMA)
-        return Conversion(small_table(spark, [], _ATTEMPTS_SCHEMA), nothing)
-
     with many_folders(spark):
-        layout = f"line string, {CITY_FOLDER} string, entity string"
-        lines = spark.read.schema(layout).text(cities_dir)
+        folders = CityFolders(spark, cities_dir)
+        lines = folders.lines()
         cities = _choose_cities(lines, states)
-        chosen = _of_cities(lines, cities)
-
-        def convert(entity: str) -> tuple[list[tuple], DataFrame]:
-            table = f"{output_dir}/{entity}"
-            declared = declared_reviews and entity == "review"
-            statuses = _convert_what_works(chosen, entity, cities, table, declared)
-            done = [city for city, status in statuses.items() if status == "converted"]
-            log.info("Converted %s for %d of %d cities", entity, len(done), len(cities))
-            attempts = [(city, entity, status) for city, status in statuses.items()]
-            return attempts, _written_keys(spark, entity, done, table)
-
-        attempts, written = zip(*side_by_side(spark, convert, ENTITIES), strict=True)
-    return Conversion(
-        small_table(spark, [row for rows in attempts for row in rows], _ATTEMPTS_SCHEMA),
-        reduce(DataFrame.unionByName, written),
-    )
+        if not cities:
+            log.warning("There are no city folders to convert in %s", cities_dir)
+        inferred = [entity for entity in ENTITIES if entity != "review" or not declared_reviews]
+        to_infer = _of_cities(lines, cities).where(F.col("entity").isin(inferred))
+        shapes = inference.infer_shapes(to_infer, ["entity", CITY_FOLDER])
+        if declared_reviews:
+            shapes |= {("review", city): StructType() for city in cities}
+
+        def convert(entity: str) -> _EntityConversion:
+            job = _EntityConversion(lines.where(F.col("entity") == entity), entity, output_dir)
+            job.run({city: shapes.get((entity, city)) for city in cities})
+            return job
+
+        jobs = side_by_side(spark, convert, ENTITIES)
+    names = folders.full_names()
+    attempts = [
+        (city, names.get(city, city), job.entity, job.statuses.get(city, "skipped"))
+        for job in jobs
+        for city in cities
+    ]
+    schema = f"{CITY_FOLDER} string, city string, entity string, status string"
+    tables = [(job.entity, table) for job in jobs for table in job.written]
+    return Conversion(small_table(spark, attempts, schema), tables)
+
+
+class _EntityConversion:
+    """Writes one entity's tables, and keeps each city's status and the tables as read back."""
+
+    def __init__(self, lines: DataFrame, entity: str, output_dir: str):
+        self.entity = entity
+        self.statuses: dict[str, str] = {}
+        self.written: list[DataFrame] = []
+        self._lines, self._table = lines, f"{output_dir}/{entity}"
+        self._partitions = [CITY_FOLDER, *filter(None, [PARTITIONED_BY.get(entity)])]
+
+    def run(self, shapes: Mapping[str, StructType | None]) -> None:
+        """Convert the cities that have a shape. One without has no lines, and keeps no rows."""
+        spark = self._lines.sparkSession
+        absent = [city for city, shape in shapes.items() if shape is None]
+        present = {city: shape for city, shape in shapes.items() if shape is not None}
+        groups = inference.share_shapes(present)
+        schemas = [self._convert_what_works(shape, cities) for shape, cities in groups]
+        if partition_folders(spark, self._table, CITY_FOLDER).keys() & absent:
+            self._write(self._no_rows(), absent)
+        for schema, (_, cities) in zip(schemas, groups, strict=True):
+            if done := [city for city in cities if self.statuses.get(city) == "converted"]:
+                self.written.append(_of_cities(read_table(spark, self._table, schema), done))
+                log.info("Converted %s for %d cities", self.entity, len(done))
+
+    def _convert_what_works(self, shape: StructType, cities: list[str]) -> StructType:
+        """After a failure the cities are halved until those at fault stand alone.
+
+        If not even an empty write works, the fault is the table's and nothing is tried again.
+        """
+        rows = _typed_rows(_of_cities(self._lines, cities), self.entity, shape)
+        try:
+            self.statuses |= dict.fromkeys(self._write(rows, cities), "converted")
+        except _WRITE_ERRORS as error:
+            if len(cities) > 1 and self._is_writable():
+                self._convert_what_works(shape, cities[: len(cities) // 2])
+                self._convert_what_works(shape, cities[len(cities) // 2 :])
+            else:
+                names = ", ".join(map(repr, cities))
+                log.error("Could not convert the %s lines of %s: %s", self.entity, names, error)
+                self.statuses |= dict.fromkeys(cities, "failed")
+        return rows.schema
+
+    def _is_writable(self) -> bool:
+        try:
+            self._write(self._no_rows(), [])
+        except _WRITE_ERRORS:
+            return False
+        return True
+
+    def _no_rows(self) -> DataFrame:
+        return _typed_rows(self._lines.limit(0), self.entity, StructType())
+
+    def _write(self, rows: DataFrame, cities: Sequence[str]) -> set[str]:
+        return replace_groups(rows, self._table, self._partitions, also=cities)
 
 
 def _choose_cities(lines: DataFrame, states: Sequence[str]) -> list[str]:
-    """The names to convert: one per folder, and Spark's file index already lists the folders."""
-    cities = (
-        _good_records(lines.where(F.col("entity") == "business"))
-        .select(CITY_FOLDER, *record_fields("business_id string, state string"))
-        .where(F.col("business_id").isNotNull())
-        .groupBy(CITY_FOLDER)
-        .agg(first_state(F.col("business_id"), F.col("state")).alias("state"))
-    )
-    return sorted(city for city, state in cities.collect() if not states or state in states)
+    cities = lines.select(CITY_FOLDER).distinct()
+    if states:
+        fields = "business_id string, state string"
+        is_chosen = first_state(F.col("record.business_id"), F.col("record.state")).isin(*states)
+        cities = (
+            good_records(lines.where(F.col("entity") == "business"), fields)
+            .where(F.col("record.business_id").isNotNull())
+            .groupBy(CITY_FOLDER)
+            .agg(is_chosen.alias("is_chosen"))
+            .where("is_chosen")
+        )
+    return sorted(row[0] for row in fetch_small(cities, MAX_PARTITIONS, "The list of cities"))
 
 
-def _convert_what_works(
-    lines: DataFrame, entity: str, cities: list[str], table: str, declared: bool
-) -> dict[str, str]:
-    """Convert the ``lines`` of these cities together, and return the status of each city.
+def _typed_rows(lines: DataFrame, entity: str, shape: StructType) -> DataFrame:
+    """The good lines as the rows of a table, with the columns that partition it."""
+    records = good_records(lines, SCHEMAS["reviews"] if entity == "review" else "")
+    known = records.schema["record"].dataType.names
+    others = inference.inferred_fields(shape, skip=known, taken=[*_added_columns(entity), *known])
+    rows = records.withColumn("others", others).select(CITY_FOLDER, "record.*", "others.*")
+    partition = PARTITIONED_BY.get(entity)
+    if partition:
+        value = storage_year(F.col("date")) if entity == "review" else _text(rows, partition)
+        rows = rows.withColumn(partition, value)
+    if set(rows.columns) - {CITY_FOLDER, partition}:
+        return rows
+    return rows.withColumn(inference.PLACEHOLDER, F.lit(None).cast("string"))
 
-    After a failure the cities are halved until those at fault stand alone.
-    """
-    if not cities:
-        return {}
-    records = _good_records(lines.where(F.col("entity") == entity))
-    try:
-        written = _convert(records, entity, table, declared)
-    except (PySparkException, Py4JJavaError) as error:
-        if len(cities) == 1:
-            log.error("Could not convert the %s lines of %r: %s", entity, cities[0], error)
-            return {cities[0]: "failed"}
-        statuses = {}
-        for half in (cities[: len(cities) // 2], cities[len(cities) // 2 :]):
-            statuses |= _convert_what_works(_of_cities(lines, half), entity, half, table, declared)
-        return statuses
-    return {city: "converted" if city in written else "skipped" for city in cities}
-
-
-def _convert(records: DataFrame, entity: str, table: str, declared: bool) -> set[str]:
-    """Replace the tables of the cities that have records, and return those cities."""
-    if declared:
-        rows = records.select(CITY_FOLDER, *record_fields(SCHEMAS["reviews"]))
-    else:
-        added = [CITY_FOLDER, "year"] if entity == "review" else [CITY_FOLDER]
-        fields = inferred_fields(records, taken=added).alias("fields")
-        rows = records.select(CITY_FOLDER, fields).select(CITY_FOLDER, "fields.*")
-    if rows.columns == [CITY_FOLDER]:
-        return set()
-    partitions = [CITY_FOLDER]
-    if partition := PARTITIONED_BY.get(entity):
-        source = "date" if partition == "year" else partition
-        value = (F.col(source) if source in rows.columns else F.lit(None)).cast("string")
-        rows = rows.withColumn(partition, storage_year(value) if partition == "year" else value)
-        partitions.append(partition)
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(CITY_FOLDER).alias("cities"))
-    replace_groups(observed, table, partitions)
-    return set(written.get["cities"])
-
-
-def _written_keys(spark: SparkSession, entity: str, converted: list[str], table: str) -> DataFrame:
-    """Read back the tables of the converted cities; others may be from an earlier run."""
-    if not converted:
-        return small_table(spark, [], _WRITTEN_SCHEMA)
+
+def _added_columns(entity: str) -> list[str]:
+    return [CITY_FOLDER, "year"] if entity == "review" else [CITY_FOLDER]
+
+
+def _keys(entity: str, table: DataFrame) -> DataFrame:
     key = "user_id" if entity == "user" else "business_id"
-    partition = PARTITIONED_BY.get(entity)
-    schema = ", ".join(f"{name} string" for name in (key, CITY_FOLDER, partition) if name)
-    stored = _of_cities(spark.read.schema(schema).parquet(table), converted)
-    return stored.select(
-        F.col(CITY_FOLDER).alias("city"),
-        F.lit(entity).alias("entity"),
-        (F.col(partition) if partition else F.lit(None).cast("string")).alias("partition_value"),
-        F.col(key).alias("id"),
+    partition = _text(table, PARTITIONED_BY.get(entity))
+    return table.select(CITY_FOLDER, F.lit(entity), partition, _text(table, key))
+
+
+def _fields(entity: str, table: DataFrame) -> DataFrame:
+    rows = table.select(CITY_FOLDER, F.struct("*").alias("row"))
+    described = (
+        F.struct(
+            F.lit(field.metadata.get(inference.KEY, field.name)).alias("name"),
+            F.lit(field.dataType.simpleString().partition("<")[0]).alias("type"),
+            F.count("*").alias("rows"),
+            F.count(F.col("row")[field.name]).alias("filled"),
+        )
+        for field in table.drop(*_added_columns(entity)).schema
     )
+    counted = rows.groupBy(CITY_FOLDER).agg(F.array(*described).alias("fields"))
+    return counted.select(CITY_FOLDER, F.lit(entity), F.inline("fields"))
 
 
-def _of_cities(rows: DataFrame, cities: list[str]) -> DataFrame:
-    return rows.where(F.col(CITY_FOLDER).isin(cities))
+def _text(rows: DataFrame, name: str | None) -> Column:
+    """The column as text, or null if there is none of that name."""
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast("string")
 
 
-def _good_records(lines: DataFrame) -> DataFrame:
-    return with_record(lines, F.col("line")).where(F.col("record").isNotNull())
+def _of_cities(rows: DataFrame, cities: Sequence[str]) -> DataFrame:
+    return rows.where(F.col(CITY_FOLDER).isin(list(cities)))

@@ -4,35 +4,44 @@ The output is ``home_city=<name>/entity=<entity>/part-*.txt``. Cities go by thei
 alone, so same-named cities of two states share a folder and different spellings don't.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscout.functions.json_fields import likely_field, record_field, record_fields
-from stayscout.functions.places import CANADIAN_PROVINCES, US_STATES, city_name
+from stayscout.functions.json_fields import likely_field
+from stayscout.functions.places import CANADIAN_PROVINCES, US_STATES, city_name, first_state
 from stayscout.operators.cities import LARGE_CITY_BUSINESSES
 from stayscout.operators.joins import join_lookup
-from stayscout.operators.release import ENTITIES, entity_lines, entity_records, good_records
-from stayscout.scratch import checkpoint, temporary_folder
+from stayscout.operators.release import ENTITIES, entity_lines, good_records, keyed_lines
+from stayscout.scratch import checkpoint
+from stayscout.sources.city_folders import CITY_FOLDER, CityFolders, folder_name
 from stayscout.sources.partitioned import by_folder, many_folders, replace_groups
 from stayscout.sources.release import read_release
 
 log = logging.getLogger(__name__)
 
-# Not "city": business lines have a field of that name, which can differ from their folder's.
-CITY_FOLDER = "home_city"
-
 
 @dataclass(frozen=True)
 class CityChoice:
-    """Which cities get a folder. No ``states`` or no ``names`` means no such restriction."""
+    """Which cities get a folder. An empty list means no such restriction.
+
+    ``states`` selects business lines. ``first_states`` selects whole cities, as a conversion does:
+    those whose first business lies in one of these states.
+    """
 
     states: Sequence[str] = ()
     names: Sequence[str] = ()
     min_businesses: int = 1
+    first_states: Sequence[str] = ()
+
+    def signature(self) -> str:
+        """The same text for the same choice, by which a rerun knows its own folders."""
+        lists = (sorted(set(values)) for values in (self.states, self.names, self.first_states))
+        return json.dumps([*lists, self.min_businesses])
 
 
 ALL_CITIES = CityChoice()
@@ -51,37 +60,39 @@ def split_lines(lines: DataFrame, output_dir: str, choice: CityChoice = ALL_CITI
     """Write each line under its city, and return the lines and bytes per entity and city.
 
     A line follows its business; a user's line goes to every city in which they reviewed. Lines
-    that go nowhere, bad ones included, are reported under a null city. A rerun replaces the
-    folders of the cities that it writes, so several splits can share ``output_dir``.
+    that go nowhere, bad ones included, are reported under a null city. Several splits can share
+    ``output_dir``: each replaces the folders that it fills, and empties those that the same choice
+    filled before but no longer does.
+
+    One pass counts the lines by their keys, which gives the routes and the report. A second takes
+    each line along its route, so the text is shuffled and written once.
     """
     spark = lines.sparkSession
-    with temporary_folder(spark) as work:
-        routed = _route(lines, business_cities(lines, choice), f"{work}/routed")
-        report = checkpoint(
-            routed.groupBy("entity", F.col(CITY_FOLDER).alias("city")).agg(
-                F.count("*").alias("line_count"), F.sum("bytes").alias("byte_count")
-            )
-        )
-        cities_of = dict(report.groupBy("entity").agg(F.count("city")).collect())
-        for entity in ENTITIES:
-            if entity not in cities_of:
-                log.warning("The release has no %s lines; skipping that entity", entity)
-        if not cities_of.get("business"):
-            log.warning("No city qualifies; nothing was written")
-            return report
-        folders = [CITY_FOLDER, "entity"]
-        placed = routed.where(F.col(CITY_FOLDER).isNotNull()).select("line", *folders)
-        with many_folders(spark):
-            replace_groups(by_folder(placed, folders), output_dir, folders, "text")
+    routes, report = plan_routes(lines, choice)
+    cities_of = dict(report.groupBy("entity").agg(F.count("city")).collect())
+    for entity in ENTITIES:
+        if entity not in cities_of:
+            log.warning("The release has no %s lines; skipping that entity", entity)
+    if not cities_of.get("business"):
+        log.warning("No city qualifies; nothing was written")
+        return report
+    cities = report.where(F.col("entity") == "business").dropna(subset="city")
+    filled_before = CityFolders(spark, output_dir).claim(choice.signature(), cities)
+    folders = [CITY_FOLDER, "entity"]
+    in_folders = routes.select("route", folder_name(F.col("city")).alias(CITY_FOLDER))
+    placed = route_lines(lines, in_folders)
+    with many_folders(spark):
+        replace_groups(by_folder(placed, folders), output_dir, folders, "text", filled_before)
     log.info("Wrote %d cities to %s", cities_of["business"], output_dir)
     return report
 
 
 def business_cities(lines: DataFrame, choice: CityChoice) -> DataFrame:
     """The one ``home_city`` of each chosen business: the smallest of its chosen cities."""
+    fields = "business_id string, city string, state string"
     listed = (
-        good_records(lines, ["business"])
-        .select(*record_fields("business_id string, city string, state string"))
+        good_records(entity_lines(lines, ["business"]), fields)
+        .select("record.*")
         .withColumn("city", city_name(F.col("city")))
         .where(F.col("business_id").isNotNull())
     )
@@ -90,34 +101,56 @@ def business_cities(lines: DataFrame, choice: CityChoice) -> DataFrame:
     if choice.names:
         listed = listed.where(F.col("city").isin(*choice.names))
     if choice.min_businesses > 1:
-        listed = checkpoint(listed.select("business_id", "city").distinct())
-        large = listed.groupBy("city").count().where(F.col("count") >= choice.min_businesses)
-        listed = join_lookup(listed, large, "city")
-    return listed.groupBy("business_id").agg(F.min("city").alias(CITY_FOLDER))
+        listed = checkpoint(listed)
+        sizes = listed.groupBy("city").agg(F.count_distinct("business_id").alias("size"))
+        listed = join_lookup(listed, sizes.where(F.col("size") >= choice.min_businesses), "city")
+    homes = listed.groupBy("business_id").agg(
+        F.min("city").alias(CITY_FOLDER), F.min("state").alias("state")
+    )
+    if choice.first_states:
+        homes = checkpoint(homes)
+        is_chosen = first_state(F.col("business_id"), F.col("state")).isin(*choice.first_states)
+        chosen = homes.groupBy(CITY_FOLDER).agg(is_chosen.alias("is_chosen")).where("is_chosen")
+        homes = join_lookup(homes, chosen, CITY_FOLDER)
+    return homes.select("business_id", CITY_FOLDER)
+
+
+def plan_routes(lines: DataFrame, choice: CityChoice) -> tuple[DataFrame, DataFrame]:
+    """Each ``route``, a business or a user, with every ``city`` it leads to; and the report."""
+    author = F.when(F.col("entity") == "review", _user_route(F.col("user_id"))).alias("author")
+    counts = checkpoint(
+        keyed_lines(lines)
+        .groupBy("entity", _route(F.col("key")), author)
+        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count"))
+    )
+    homes = business_cities(lines, choice)
+    homes = checkpoint(
+        homes.select(_business_route(F.col("business_id")), CITY_FOLDER).toDF("route", "city")
+    )
+    visits = join_lookup(counts.dropna(subset="author"), homes, "route").select("author", "city")
+    routes = checkpoint(homes.union(visits.distinct()))
+    totals = [F.sum(name).alias(name) for name in ("line_count", "byte_count")]
+    routed = counts.groupBy("entity", "route").agg(*totals).join(routes, "route", "left")
+    return routes, checkpoint(routed.groupBy("entity", "city").agg(*totals))
 
 
-def _route(lines: DataFrame, homes: DataFrame, table: str) -> DataFrame:
-    """Every entity line with its destination, as a written table.
+def route_lines(lines: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each ``line`` and its ``entity`` once for every row of its route, with that row's columns."""
+    user, business = (likely_field(F.col("line"), name) for name in ("user_id", "business_id"))
+    guess = F.when(F.col("entity") == "user", user).otherwise(business)
+    keyed = keyed_lines(lines).select("line", "entity", _route(F.col("key")))
+    probe = entity_lines(lines).select(_route(guess))
+    return join_lookup(keyed, routes, "route", probe=probe).drop("route")
 
-    Users' cities and the report then come from its narrow columns, without parsing again. Of a
-    line that goes nowhere only the size is kept.
-    """
-    is_placed = F.col(CITY_FOLDER).isNotNull()
-    columns = [
-        "entity",
-        CITY_FOLDER,
-        F.when(is_placed & (F.col("entity") == "review"), F.col("user_id")).alias("user_id"),
-        F.octet_length("line").alias("bytes"),
-        F.when(is_placed, F.col("line")).alias("line"),
-    ]
-
-    def append(entities: Sequence[str], cities: DataFrame, key: str) -> DataFrame:
-        ids = [record_field(name).alias(name) for name in ("business_id", "user_id")]
-        keyed = entity_records(lines, entities).select("entity", "line", *ids)
-        probe = entity_lines(lines, entities).select(likely_field(F.col("line"), key).alias(key))
-        rows = join_lookup(keyed, cities, key, "left", probe).select(columns)
-        rows.write.parquet(table, mode="append")
-        return lines.sparkSession.read.schema(rows.schema).parquet(table)
-
-    so_far = append([entity for entity in ENTITIES if entity != "user"], homes, "business_id")
-    return append(["user"], so_far.select("user_id", CITY_FOLDER).dropna().distinct(), "user_id")
+
+def _route(key: Column) -> Column:
+    is_user = F.col("entity") == "user"
+    return F.when(is_user, _user_route(key)).otherwise(_business_route(key)).alias("route")
+
+
+def _user_route(user_id: Column) -> Column:
+    return F.concat(F.lit("u"), user_id)
+
+
+def _business_route(business_id: Column) -> Column:
+    return F.concat(F.lit("b"), business_id)

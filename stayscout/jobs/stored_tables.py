@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayscout.functions.dates import storage_year
-from stayscout.functions.json_fields import record_field, record_fields
 from stayscout.functions.places import city_name
-from stayscout.jobs.city_split import CITY_FOLDER, CityChoice, business_cities
+from stayscout.jobs.city_split import CityChoice, business_cities
 from stayscout.operators import release
 from stayscout.operators.cities import place_reviews
-from stayscout.operators.inference import inferred_fields
+from stayscout.operators.inference import infer_shapes, inferred_fields
 from stayscout.operators.joins import join_lookup
 from stayscout.scratch import temporary_folder
 from stayscout.sources import downloads, partitioned
+from stayscout.sources.city_folders import CITY_FOLDER
 from stayscout.sources.keyed import KeyedTable
 from stayscout.sources.tables import SCHEMAS, conform
 
@@ -30,16 +30,18 @@ def store_business_lines(lines: DataFrame, table: str) -> DataFrame:
     an inferred one, ``attributes`` and ``hours`` as structs. Two nested fields that reports need
     are also columns: ``monday_hours`` and ``parking_lot``.
     """
-    records = release.good_records(lines, ["business"])
-    declared = records.select(
+    nested = "hours struct<Monday string>, attributes struct<Parking struct<lot boolean>>"
+    own_lines = release.entity_lines(lines, ["business"])
+    known = StructType.fromDDL(SCHEMAS["businesses"]).names
+    declared = release.good_records(own_lines, f"{SCHEMAS['businesses']}, {nested}").select(
         "line_id",
-        *record_fields(SCHEMAS["businesses"]),
-        record_field("hours.Monday").alias("monday_hours"),
-        record_field("attributes.Parking.lot", "boolean").alias("parking_lot"),
+        *(F.col("record")[name].alias(name) for name in known),
+        F.col("record.hours.Monday").alias("monday_hours"),
+        F.col("record.attributes.Parking.lot").alias("parking_lot"),
         "line",
     )
     columns = declared.drop("line").columns
-    others = inferred_fields(records, StructType.fromDDL(SCHEMAS["businesses"]).names, columns)
+    others = inferred_fields(infer_shapes(own_lines)[()], skip=known, taken=columns)
     rows = declared.withColumn("others", others).select(*columns, "others.*")
     return partitioned.replace_table(rows, table, ["state"])
 

@@ -1,52 +1,136 @@
-"""Typed columns for JSON lines whose fields aren't known in advance."""
+"""Typed columns for JSON lines whose fields aren't known in advance.
+
+A *shape* is the type of the values that some lines hold: a struct, an array, a long, a double, a
+boolean, null where there is no value yet, and a string for text and for any mixture.
+"""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayscout.functions.json_fields import whole_record
+from stayscout.functions.json_fields import outline_of, parse_as
+from stayscout.operators.release import good_records
+from stayscout.sources.tables import fetch_small
+
+MAX_GROUPS = 1_000_000
+MAX_SHAPE_CHARACTERS = 1_000_000
+
+# Parquet can't store a struct without fields, so one of mere empty objects gets this null field.
+PLACEHOLDER = "_empty"
+
+# The entry of a field's metadata that holds its JSON key, which its name can't always be.
+KEY = "json_key"
+
+
+def infer_shapes(lines: DataFrame, by: Sequence[str] = ()) -> dict[tuple, T.StructType]:
+    """The shape of the good lines of each group, from one aggregation over all of them.
+
+    Keys that are data, such as ids, would give a shape that grows with the lines. That is an error.
+    """
+    too_wide = F.raise_error("The lines have too many different keys to be the columns of a table")
+    bounded = F.when(F.length("shape") > MAX_SHAPE_CHARACTERS, too_wide).otherwise(F.col("shape"))
+    with outline_of(lines.sparkSession, F.col("line")) as outline:
+        shape = F.schema_of_variant_agg(outline).alias("shape")
+        found = good_records(lines).groupBy(*by).agg(shape).select(*by, bounded)
+        described = fetch_small(found, MAX_GROUPS, "A table of shapes")
+    parse = cache(_parse_shape)
+    return {tuple(group): parse(description) for *group, description in described}
+
+
+def share_shapes[Key](shapes: Mapping[Key, T.StructType]) -> list[tuple[T.StructType, list[Key]]]:
+    """Gather the keys whose shapes don't contradict each other, under a shape that holds them all.
+
+    No field's name or type changes by that; a member only gains fields that are null for it.
+    """
+    alike = {}
+    for key, shape in shapes.items():
+        alike.setdefault(shape, []).append(key)
+    groups = []
+    for shape, keys in alike.items():
+        for index, (shared, members) in enumerate(groups):
+            if (wider := _merged(shared, shape)) is not None:
+                groups[index] = wider, members + keys
+                break
+        else:
+            groups.append((shape, keys))
+    return groups
 
 
 def inferred_fields(
-    records: DataFrame, skip: Collection[str] = (), taken: Sequence[str] = ()
+    shape: T.StructType, skip: Collection[str] = (), taken: Sequence[str] = ()
 ) -> Column:
-    """A struct of every field that occurs in ``records``, nested ones too, to select from them.
+    """A struct of every field of a good ``line`` of this shape, nested ones too.
 
-    ``records`` holds good lines as ``line`` and ``record``; one aggregation over all of them finds
-    the types. As with Spark's JSON reader, a field of mixed or unknown type becomes text. Top-level
-    fields in ``skip`` are left out. A name that clashes with a sibling's in case alone, or with one
-    in ``taken``, gets a number (``name_2``), because a table can't hold both.
+    As with Spark's JSON reader, a field of mixed or unknown type becomes text. Top-level fields in
+    ``skip`` are left out. A name that clashes with a sibling's in case alone, or with one in
+    ``taken``, gets a number (``name_2``), because a table can't hold both.
     """
-    described = records.select(F.schema_of_variant_agg(whole_record())).first()[0]
-    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda hit: hit[1] or "STRUCT<", described)
-    found = T.DataType.fromDDL(ddl)
-    fields = found.fields if isinstance(found, T.StructType) else []
-    schema = T.StructType(
-        [T.StructField(f.name, _storable(f.dataType)) for f in fields if f.name not in skip]
-    )
-    if not schema.fields:
+    wanted = T.StructType([field for field in shape if field.name not in skip])
+    if not wanted.fields:
         return F.struct()
-    return F.from_json("line", schema).cast(_with_distinct_names(schema, taken))
+    schema = _storable(wanted)
+    return parse_as(F.col("line"), schema).cast(_with_distinct_names(schema, taken))
+
+
+def _parse_shape(description: str) -> T.StructType:
+    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda hit: hit[1] or "STRUCT<", description)
+    shape = _as_shape(T.DataType.fromDDL(ddl))
+    return shape if isinstance(shape, T.StructType) else T.StructType()
 
 
-def _storable(found: T.DataType) -> T.DataType:
+def _as_shape(found: T.DataType) -> T.DataType:
     match found:
-        case T.StructType(fields=[_, *_]):
-            return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in found])
+        case T.StructType():
+            return T.StructType([T.StructField(f.name, _as_shape(f.dataType)) for f in found])
         case T.ArrayType():
-            return T.ArrayType(_storable(found.elementType))
-        case T.DecimalType() | T.DoubleType():
+            return T.ArrayType(_as_shape(found.elementType))
+        case T.DecimalType():
             return T.DoubleType()
-        case T.LongType() | T.BooleanType():
+        case T.LongType() | T.DoubleType() | T.BooleanType() | T.NullType():
             return found
         case _:
             return T.StringType()
 
 
+def _merged(one: T.DataType, other: T.DataType) -> T.DataType | None:
+    """The shape that holds the values of both unchanged, if there is one."""
+    match one, other:
+        case (T.NullType(), known) | (known, T.NullType()):
+            return known
+        case T.ArrayType(), T.ArrayType():
+            element = _merged(one.elementType, other.elementType)
+            return None if element is None else T.ArrayType(element)
+        case T.StructType(), T.StructType():
+            fields = {field.name: field.dataType for field in one}
+            for field in other:
+                fields[field.name] = _merged(fields.get(field.name, T.NullType()), field.dataType)
+            is_renamed = len(set(map(str.lower, fields))) < len(fields) and one.names != other.names
+            if is_renamed or None in fields.values():
+                return None
+            return T.StructType([T.StructField(name, fields[name]) for name in sorted(fields)])
+        case _:
+            return one if one == other else None
+
+
+def _storable(shape: T.DataType) -> T.DataType:
+    match shape:
+        case T.StructType(fields=[]):
+            return T.StructType().add(PLACEHOLDER, T.StringType())
+        case T.StructType():
+            return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in shape])
+        case T.ArrayType():
+            return T.ArrayType(_storable(shape.elementType))
+        case T.NullType():
+            return T.StringType()
+        case _:
+            return shape
+
+
 def _with_distinct_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_distinct_names(data_type.elementType))
@@ -59,5 +143,8 @@ def _with_distinct_names(data_type: T.DataType, taken: Sequence[str] = ()) -> T.
         names[name] = next(free for free in candidates if free and free.lower() not in used)
         used.add(names[name].lower())
     return T.StructType(
-        [T.StructField(names[f.name], _with_distinct_names(f.dataType)) for f in data_type]
+        [
+            T.StructField(names[f.name], _with_distinct_names(f.dataType), metadata={KEY: f.name})
+            for f in data_type
+        ]
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscout.functions.dates import storage_year
-from stayscout.functions.json_fields import record_field, record_fields, whole_record, with_record
+from stayscout.functions.json_fields import outline_of, with_record
 from stayscout.operators.joins import join_lookup
 from stayscout.scratch import checkpoint
 from stayscout.sources.tables import SCHEMAS
@@ -32,19 +32,26 @@ def entity_lines(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFr
     return wanted.withColumn("entity", entity_of(path))
 
 
-def entity_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """:func:`entity_lines` with their parsed ``record``, which is null for a bad line."""
-    return with_record(entity_lines(lines, entities), F.col("line"))
-
-
-def good_records(lines: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """:func:`entity_records` without the bad lines."""
-    return entity_records(lines, entities).where(F.col("record").isNotNull())
+def good_records(lines: DataFrame, schema: str = "") -> DataFrame:
+    """The good lines, with the fields of a DDL schema as the struct ``record``."""
+    return with_record(lines, F.col("line"), schema).where(F.col("record").isNotNull())
 
 
 def typed_records(lines: DataFrame, entity: str, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """An entity's good lines in the columns of a typed table, after the columns in ``keep``."""
-    return good_records(lines, [entity]).select(*keep, *record_fields(SCHEMAS[table]))
+    return good_records(entity_lines(lines, [entity]), SCHEMAS[table]).select(*keep, "record.*")
+
+
+def keyed_lines(lines: DataFrame) -> DataFrame:
+    """:func:`entity_lines` with ``is_bad``, their ``user_id`` and the ``key`` that places them.
+
+    That is a user's own id, and for every other line its business's.
+    """
+    records = with_record(entity_lines(lines), F.col("line"), "business_id string, user_id string")
+    user_id, business_id = F.col("record.user_id"), F.col("record.business_id")
+    key = F.when(F.col("entity") == "user", user_id).otherwise(business_id)
+    keys = {"is_bad": F.col("record").isNull(), "user_id": user_id, "key": key}
+    return records.withColumns(keys).drop("record")
 
 
 def list_files(lines: DataFrame) -> DataFrame:
@@ -111,12 +118,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     Lines are judged by their keys alone, and only the rejected ones get their text back.
     """
     is_user = F.col("entity") == "user"
-    key = F.when(is_user, record_field("user_id")).otherwise(record_field("business_id"))
-    keys = checkpoint(
-        entity_records(lines).select(
-            "line_id", "entity", F.col("record").isNull().alias("is_bad"), key.alias("key")
-        )
-    )
+    keys = checkpoint(keyed_lines(lines).select("line_id", "entity", "is_bad", "key"))
     known = keys.where(F.col("entity") == "business").select("key", F.lit(True).alias("is_known"))
     reason = (
         F.when(F.col("is_bad"), "malformed")
@@ -135,16 +137,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Every entity's top-level fields, with their type over all lines and how many fill them."""
-    members = F.map_entries(whole_record("map<string, variant>"))
-    # One more, nameless member per line counts the lines in the same pass.
-    member = F.explode(F.concat(members, F.array(F.lit(None))))
     kind = F.substring_index(F.substring_index(F.schema_of_variant("member.value"), "<", 1), "(", 1)
-    by_kind = (
-        good_records(lines)
-        .select("entity", member.alias("member"))
-        .groupBy("entity", F.col("member.key").alias("field_name"), kind.alias("kind"))
-        .count()
-    )
+    with outline_of(lines.sparkSession, F.col("line")) as outline:
+        members = F.map_entries(outline.cast("map<string, variant>"))
+        # One more, nameless member per line counts the lines in the same pass.
+        member = F.explode(F.concat(members, F.array(F.lit(None))))
+        by_kind = checkpoint(
+            good_records(entity_lines(lines))
+            .select("entity", member.alias("member"))
+            .groupBy("entity", F.col("member.key").alias("field_name"), kind.alias("kind"))
+            .count()
+        )
     is_filled = F.col("kind") != "VOID"
     fields = by_kind.groupBy("entity", "field_name").agg(
         F.collect_set(F.when(is_filled, F.col("kind"))).alias("kinds"),

@@ -35,5 +35,8 @@ def json_number(field: str, sql_type: str = "DOUBLE") -> str:
 
 
 def json_texts(*fields: str) -> str:
-    """Text fields of the JSON column ``doc``, under their own names."""
-    return ", ".join(f"""doc ->> '$.{field}' AS "{field}" """ for field in fields)
+    """The fields of the JSON column ``doc`` if they hold text, under their own names."""
+    return ", ".join(
+        f"""if(json_type(doc, '$.{field}') = 'VARCHAR', doc ->> '$.{field}', NULL) AS "{field}" """
+        for field in fields
+    )

@@ -1,14 +1,17 @@
 """Queries over a raw release: inspect it, split it by city, convert it and merge it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscout.functions.places import CANADIAN_PROVINCES, US_STATES
 from stayscout.jobs import stored_tables
-from stayscout.jobs.city_conversion import convert_cities
-from stayscout.jobs.city_split import CANADIAN_CITIES, CITY_FOLDER, LARGE_US_CITIES, split_lines
+from stayscout.jobs.city_conversion import Conversion, convert_cities
+from stayscout.jobs.city_split import CANADIAN_CITIES, LARGE_US_CITIES, CityChoice, split_lines
 from stayscout.operators import release
 from stayscout.scratch import scratch_folder, temporary_folder
+from stayscout.sources.city_folders import CITY_FOLDER
 from stayscout.sources.tables import Tables
 
 
@@ -61,20 +64,13 @@ def split_dump_us(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_city_folders_canada(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the whole release, convert the Canadian cities to Parquet and report each table."""
-    with temporary_folder(spark) as work:
-        split_lines(_lines(spark, data_dir), f"{work}/cities")
-        output = scratch_folder(spark)
-        return convert_cities(spark, f"{work}/cities", output, CANADIAN_PROVINCES).outcomes()
+    """Split off the Canadian cities, convert them to Parquet and report each table."""
+    return _converted(spark, data_dir, CANADIAN_PROVINCES, declared_reviews=False).outcomes()
 
 
 def convert_city_folders_us(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the whole release, convert the US cities to Parquet and list the partitions written."""
-    with temporary_folder(spark) as work:
-        split_lines(_lines(spark, data_dir), f"{work}/cities")
-        output = scratch_folder(spark)
-        done = convert_cities(spark, f"{work}/cities", output, US_STATES, declared_reviews=True)
-        return done.partitions()
+    """Split off the US cities, convert them to Parquet and list the partitions written."""
+    return _converted(spark, data_dir, US_STATES, declared_reviews=True).partitions()
 
 
 def business_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +95,13 @@ def merge_review_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_tables.merge_reviews(_lines(spark, data_dir), table).drop("year")
 
 
+def _converted(
+    spark: SparkSession, data_dir: str, states: Sequence[str], declared_reviews: bool
+) -> Conversion:
+    with temporary_folder(spark) as cities:
+        split_lines(_lines(spark, data_dir), cities, CityChoice(first_states=states))
+        return convert_cities(spark, cities, scratch_folder(spark), states, declared_reviews)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["dump_lines"]

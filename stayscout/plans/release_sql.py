@@ -18,7 +18,7 @@ FROM (SELECT *, {json_object("line")} AS doc,
 """
 
 
-def _routed(state_filter: str, min_businesses: int = 1) -> str:
+def routed(state_filter: str, min_businesses: int = 1) -> str:
     """Every entity line with the city it goes to, null for nowhere."""
     return f"""
     WITH lines AS (SELECT * FROM ({_LINES}) WHERE entity IS NOT NULL),
@@ -42,17 +42,17 @@ def _routed(state_filter: str, min_businesses: int = 1) -> str:
     """
 
 
-def _split_report(routed: str) -> str:
+def _split_report(lines: str) -> str:
     return f"""
     SELECT entity, city, count(*) AS line_count, sum(strlen(line))::BIGINT AS byte_count
-    FROM ({routed}) GROUP BY entity, city
+    FROM ({lines}) GROUP BY entity, city
     """
 
 
 def _converted(state_filter: str) -> str:
     """The lines of the cities whose first business passes the filter, with their partitions."""
     return f"""
-    WITH routed AS ({_routed("true")}),
+    WITH routed AS ({routed("true")}),
     firsts AS (
         SELECT city, state
         FROM (SELECT city, business_id, {json_texts("state")} FROM routed WHERE entity = 'business')
@@ -65,33 +65,39 @@ def _converted(state_filter: str) -> str:
     """
 
 
+def field_profile(lines: str, group: str) -> str:
+    """The type and the counts of every top-level field, per ``group`` of the good ``lines``."""
+    return f"""
+    WITH good AS (SELECT {group}, doc FROM ({lines}) WHERE doc IS NOT NULL),
+    sizes AS (SELECT {group}, count(*) AS line_count FROM good GROUP BY {group}),
+    members AS (
+        SELECT {group}, unnest(json_keys(doc)) AS field_name, unnest(doc -> '$.*') AS value
+        FROM good),
+    kinds AS (
+        SELECT {group}, field_name,
+               CASE WHEN json_type(value) <> 'UBIGINT' THEN nullif(json_type(value), 'NULL')
+                    WHEN try_cast(value::VARCHAR AS BIGINT) IS NOT NULL THEN 'BIGINT'
+                    WHEN value IS NOT NULL THEN 'DOUBLE' END AS kind
+        FROM members)
+    SELECT {group}, field_name,
+           CASE WHEN bool_and(kind = 'BIGINT') THEN 'bigint'
+                WHEN bool_and(kind IN ('BIGINT', 'DOUBLE')) THEN 'double'
+                WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
+                WHEN bool_and(kind = 'OBJECT') THEN 'struct'
+                WHEN bool_and(kind = 'ARRAY') THEN 'array'
+                ELSE 'string' END AS field_type,
+           count(kind) AS filled_count, line_count - count(kind) AS missing_count
+    FROM kinds JOIN sizes USING ({group}) GROUP BY {group}, field_name, line_count
+    """
+
+
 DUMP_FILE_INVENTORY = f"""
 SELECT path, entity, count(*) AS line_count, count(*) - count(doc) AS bad_count,
        sum(strlen(line))::BIGINT AS byte_count
 FROM ({_LINES}) GROUP BY path, entity
 """
 
-INFER_DUMP_SCHEMA = f"""
-WITH good AS (SELECT entity, doc FROM ({_LINES}) WHERE entity IS NOT NULL AND doc IS NOT NULL),
-sizes AS (SELECT entity, count(*) AS line_count FROM good GROUP BY entity),
-members AS (
-    SELECT entity, unnest(json_keys(doc)) AS field_name, unnest(doc -> '$.*') AS value FROM good),
-kinds AS (
-    SELECT entity, field_name,
-           CASE WHEN json_type(value) <> 'UBIGINT' THEN nullif(json_type(value), 'NULL')
-                WHEN try_cast(value::VARCHAR AS BIGINT) IS NOT NULL THEN 'BIGINT'
-                WHEN value IS NOT NULL THEN 'DOUBLE' END AS kind
-    FROM members)
-SELECT entity, field_name,
-       CASE WHEN bool_and(kind = 'BIGINT') THEN 'bigint'
-            WHEN bool_and(kind IN ('BIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
-            WHEN bool_and(kind = 'OBJECT') THEN 'struct'
-            WHEN bool_and(kind = 'ARRAY') THEN 'array'
-            ELSE 'string' END AS field_type,
-       count(kind) AS filled_count, line_count - count(kind) AS missing_count
-FROM kinds JOIN sizes USING (entity) GROUP BY entity, field_name, line_count
-"""
+INFER_DUMP_SCHEMA = field_profile(f"FROM ({_LINES}) WHERE entity IS NOT NULL", "entity")
 
 QUARANTINE_DUMP_LINES = f"""
 WITH lines AS (SELECT * FROM ({_LINES}) WHERE entity IS NOT NULL),
@@ -121,9 +127,9 @@ SELECT line_id, business_id, {json_texts("name", "city")}, nullif(doc ->> '$.sta
 FROM ({_LINES}) WHERE entity = 'business' AND doc IS NOT NULL
 """
 
-SPLIT_DUMP_CANADA = _split_report(_routed(IN_CANADA))
+SPLIT_DUMP_CANADA = _split_report(routed(IN_CANADA))
 
-SPLIT_DUMP_US = _split_report(_routed(IN_US, min_businesses=100))
+SPLIT_DUMP_US = _split_report(routed(IN_US, min_businesses=100))
 
 CONVERT_CITY_FOLDERS_CANADA = f"""
 WITH converted AS ({_converted(IN_CANADA)}),
@@ -147,7 +153,7 @@ FROM ({_converted(IN_US)}) GROUP BY city, entity, partition_value
 
 REFRESH_CITY_TABLES = f"""
 WITH incoming AS (
-    SELECT city, 'release' AS origin, business_id FROM ({_routed(IN_CANADA)})
+    SELECT city, 'release' AS origin, business_id FROM ({routed(IN_CANADA)})
     WHERE entity = 'business' AND city IS NOT NULL),
 stored AS (SELECT {CITY_NAME} AS city, 'stored' AS origin, business_id FROM businesses)
 SELECT city, origin, count(*) AS row_count, count(DISTINCT business_id) AS business_count

@@ -1,16 +1,21 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class FileStore:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,12 +42,40 @@ class FileStore:
         """Make an empty file, unless the file exists."""
         self._system.createNewFile(self._path(path))
 
-    def move(self, source: str, target: str, modified_ms: int) -> None:
-        """Move a file, which appears under its new name with the given modification time."""
-        self._system.setTimes(self._path(source), modified_ms, -1)
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless it exists."""
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"Could not make the folder {path}")
+
+    def modified_ms(self, path: str) -> int:
+        """When a file was last changed."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
+    def move(self, source: str, target: str, modified_ms: int | None = None) -> None:
+        """Move a file or folder to a new path. Object stores ignore the time that is asked for."""
+        if modified_ms is not None:
+            self._system.setTimes(self._path(source), modified_ms, -1)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, moves: Iterable[tuple]) -> None:
+        """Carry out many calls of :meth:`move` at once, as each mostly waits for the store."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda arguments: self.move(*arguments), moves))
+
+    def overwrite(self, source: str, target: str) -> None:
+        """Make the finished file ``source`` the new content of ``target``, in one rename."""
+        paths = [self._system.makeQualified(self._path(path)) for path in (source, target)]
+        if self._system.getUri().getScheme() == "file":
+            os.replace(*(path.toUri().getPath() for path in paths))
+            return
+        # Hadoop overwrites only on request, which takes its newer interface.
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        files.rename(*paths, options)
+
     def folder_until_exit(self, parent: str) -> str:
         """Make a uniquely named folder inside ``parent``, and have it removed when Spark exits."""
         folder = self._make_new_folder(parent)

@@ -1,25 +1,21 @@
 """Upserts into a partitioned Parquet table that has one row per key."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscout.sources.filesystem import FileStore
 from stayscout.sources.partitioned import (
+    MAX_PARTITIONS,
     by_folder,
+    finish_replacing,
     many_folders,
     partition_folders,
     read_table,
     replace_groups,
-    write_empty,
 )
-
-log = logging.getLogger(__name__)
-
-_READY, _RESTORED = "_READY", "_RESTORED"
+from stayscout.sources.tables import fetch_small
 
 
 @dataclass(frozen=True)
@@ -27,9 +23,7 @@ class KeyedTable:
     """The table in ``folder``, keyed by the columns ``key`` and partitioned by a text column.
 
     ``keys_move`` says whether a key's stored row may lie in another partition than its new one.
-    Spark swaps partition folders one by one, so an upsert first saves their new content in the
-    table's ``_staged`` folder. If the job stops during the swap, the next one finishes it from
-    there. A table must have one writer at a time.
+    An upsert that stops halfway is finished by the next. A table must have one writer at a time.
     """
 
     folder: str
@@ -55,23 +49,11 @@ class KeyedTable:
 
     def recover(self, spark: SparkSession) -> None:
         """Finish any upsert that stopped after it had saved its rows."""
-        store = FileStore(spark, self.folder)
-        for name in store.names(self._staging):
-            staged = f"{self._staging}/{name}"
-            if store.exists(f"{staged}/{_READY}") and not store.exists(f"{staged}/{_RESTORED}"):
-                with many_folders(spark):
-                    self._merge(spark.read.parquet(f"{staged}/rows"))
-                store.touch(f"{staged}/{_RESTORED}")
-                log.warning("Finished an interrupted upsert; %s is no longer needed", staged)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.folder}/_staged"
+        finish_replacing(spark, self.folder, self.partition)
 
     def _merge(self, changes: DataFrame) -> None:
         spark, key, partitions = changes.sparkSession, list(self.key), [self.partition]
-        existing = partition_folders(spark, self.folder, self.partition)
-        if not existing:
+        if not partition_folders(spark, self.folder, self.partition):
             replace_groups(by_folder(changes, partitions), self.folder, partitions)
             return
         gaining, losing = self._values_in(changes), set()
@@ -79,21 +61,15 @@ class KeyedTable:
             return
         stored = read_table(spark, self.folder, changes.schema)
         if self.keys_move:
-            losing = self._values_in(stored.join(changes, key, "semi")) - gaining
+            losing = self._values_in(stored.join(changes, key, "semi"))
         kept = self._within(stored, gaining | losing).join(changes, key, "anti")
-        store = FileStore(spark, self.folder)
-        with store.own_folder(self._staging, keep_on_error=True) as staged:
-            by_folder(kept.unionByName(changes), partitions).write.parquet(f"{staged}/rows")
-            store.touch(f"{staged}/{_READY}")
-            saved = read_table(spark, f"{staged}/rows", changes.schema)
-            replace_groups(saved, self.folder, partitions)
-            if losing:
-                emptied = losing - self._values_in(saved)
-                write_empty(saved, [existing[value] for value in emptied], partitions)
+        merged = by_folder(kept.unionByName(changes), partitions)
+        replace_groups(merged, self.folder, partitions, also=losing)
 
     def _values_in(self, rows: DataFrame) -> set[str | None]:
         """One value per partition folder; null and empty share theirs."""
-        return {value or None for [value] in rows.select(self.partition).distinct().collect()}
+        values = fetch_small(rows.select(self.partition).distinct(), MAX_PARTITIONS, "Partitions")
+        return {value or None for [value] in values}
 
     def _within(self, rows: DataFrame, values: set[str | None]) -> DataFrame:
         wanted = [value or "" for value in values]

@@ -4,8 +4,11 @@ Spark escapes partition values, so different names never share a folder, and the
 they were when the table is read with a declared schema. Null and empty values both come back null.
 """
 
-from collections.abc import Iterable, Sequence
+import logging
+from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
+from datetime import UTC, datetime
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +16,15 @@ from pyspark.sql.types import StructType
 
 from stayscout.session import full_width, session_settings
 from stayscout.sources.filesystem import FileStore
+from stayscout.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+MAX_PARTITIONS = 1_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STAGED = "_staged"
+_READY, _OVERWRITTEN, _FINISHED = "_READY", "_OVERWRITTEN", "_FINISHED"
 
 
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
@@ -42,7 +52,8 @@ def replace_table(rows: DataFrame, folder: str, partitions: Sequence[str]) -> Da
     """Replace the Parquet table in ``folder`` by ``rows``, and return it as stored."""
     spark = rows.sparkSession
     with many_folders(spark):
-        _write(by_folder(rows, partitions), folder, partitions, "static")
+        writer = by_folder(rows, partitions).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=list(partitions))
         return read_table(spark, folder, rows.schema)
 
 
@@ -52,30 +63,45 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 
 def replace_groups(
-    rows: DataFrame, folder: str, partitions: Sequence[str], file_format: str = "parquet"
-) -> None:
-    """Replace, whole, each top-level partition that ``rows`` has; leave the others as they are."""
-    spark = rows.sparkSession
-    if not FileStore(spark, folder).exists(folder):
-        # A plain write is committed at once, whereas an overwrite swaps its folders one by one.
-        rows.write.partitionBy(*partitions).save(folder, file_format)
-        return
-    earlier = _data_files(spark, folder) if len(partitions) > 1 else set()
-    _write(rows, folder, partitions, "dynamic", file_format)
-    if not earlier:
-        return
-    # Spark has replaced the innermost folders that got rows. Their siblings are out of date.
-    depth = len(partitions)
-    current = {path for path in _data_files(spark, folder) if _lies_in(path, partitions)}
-    rewritten = {path.rsplit("/", depth)[0] for path in current - earlier}
-    outdated = {path for path in current & earlier if path.rsplit("/", depth)[0] in rewritten}
-    write_empty(rows, {unquote(path.rsplit("/", 1)[0]) for path in outdated}, partitions)
-
-
-def write_empty(like: DataFrame, folders: Iterable[str], partitions: Sequence[str]) -> None:
-    """Overwrite partitions of the table being written that no longer have any rows."""
-    for folder in sorted(folders):
-        _write(like.limit(0), folder, partitions, "static")
+    rows: DataFrame,
+    folder: str,
+    partitions: Sequence[str],
+    file_format: str = "parquet",
+    also: Collection[str | None] = (),
+) -> set[str | None]:
+    """Replace, whole, each top-level partition that ``rows`` has, and return their values.
+
+    The partitions in ``also`` are replaced even if they get no rows; no other is touched or listed.
+    The rows are written once, to the table's ``_staged`` folder, so they may be computed from the
+    table itself, and a write that fails changes nothing. If the job stops while they are moved in,
+    :func:`finish_replacing` completes that. A table must have one writer at a time.
+    """
+    spark, column = rows.sparkSession, partitions[0]
+    store, writer = FileStore(spark, folder), rows.write.partitionBy(*partitions)
+    finish_replacing(spark, folder, column)
+    existing = partition_folders(spark, folder, column)
+    if not existing:
+        writer.save(folder, file_format, mode="append")
+        return set(partition_folders(spark, folder, column))
+    with store.own_folder(f"{folder}/{_STAGED}", keep_on_error=True) as staged:
+        writer.save(f"{staged}/rows", file_format)
+        filled = set(partition_folders(spark, f"{staged}/rows", column))
+        for value in existing.keys() & also:
+            store.make_folder(f"{staged}/rows/{basename(existing[value])}")
+        store.touch(f"{staged}/{_READY}")
+        _move_in(spark, staged, folder, column)
+    return filled
+
+
+def finish_replacing(spark: SparkSession, folder: str, column: str) -> None:
+    """Complete any :func:`replace_groups` that stopped after it had written its rows."""
+    store = FileStore(spark, folder)
+    for name in store.names(f"{folder}/{_STAGED}"):
+        staged = f"{folder}/{_STAGED}/{name}"
+        if store.exists(f"{staged}/{_READY}") and not store.exists(f"{staged}/{_FINISHED}"):
+            _move_in(spark, staged, folder, column)
+            store.touch(f"{staged}/{_FINISHED}")
+            log.warning("Finished an interrupted write; %s is no longer needed", staged)
 
 
 def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str | None, str]:
@@ -88,18 +114,31 @@ def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str
     return found
 
 
-def _write(
-    rows: DataFrame, folder: str, partitions: Sequence[str], mode: str, file_format: str = "parquet"
+def _move_in(spark: SparkSession, staged: str, folder: str, column: str) -> None:
+    store = FileStore(spark, folder)
+    incoming = partition_folders(spark, f"{staged}/rows", column)
+    outdated = incoming.keys() & partition_folders(spark, folder, column)
+    if outdated and not store.exists(f"{staged}/{_OVERWRITTEN}"):
+        _overwrite_with_notes(spark, folder, column, outdated)
+    store.touch(f"{staged}/{_OVERWRITTEN}")
+    moves = []
+    for value, source in incoming.items():
+        target = f"{folder}/{basename(source)}"
+        if value in outdated:
+            moves += [(f"{source}/{name}", f"{target}/{name}") for name in store.names(source)]
+        else:
+            moves.append((source, target))
+    store.move_all(moves)
+
+
+def _overwrite_with_notes(
+    spark: SparkSession, folder: str, column: str, values: Collection[str | None]
 ) -> None:
-    writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", mode)
-    writer.save(folder, file_format, mode="overwrite")
+    """Overwrite these partitions in one job, each with a hidden note of when that happened.
 
-
-def _data_files(spark: SparkSession, folder: str) -> set[str]:
-    return set(spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles())
-
-
-def _lies_in(path: str, partitions: Sequence[str]) -> bool:
-    """Whether the file's folders are named after these partition columns."""
-    folders = path.split("/")[-len(partitions) - 1 : -1]
-    return [name.partition("=")[0] for name in folders] == list(partitions)
+    An overwrite with the rows themselves would reach only the innermost folders that get rows.
+    """
+    now = datetime.now(UTC).isoformat()
+    notes = small_table(spark, [(now, value) for value in values], f"note string, {column} string")
+    options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_replaced"}
+    notes.write.partitionBy(column).options(**options).mode("overwrite").text(folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscout.functions.dates import SECONDS_PER_DAY, utc_day, valid_time
-from stayscout.functions.json_fields import nan_as_null, record_fields, with_record
+from stayscout.functions.json_fields import nan_as_null, with_record
 from stayscout.functions.tokens import Lexicon
 from stayscout.operators.ordering import with_earlier_max
 from stayscout.operators.sentiment import score
@@ -29,8 +29,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     texts = messages.withColumn("value", nan_as_null(F.col("value").cast("string")))
     return (
-        with_record(texts, F.col("value"))
-        .select("*", F.col("record").isNotNull().alias("is_parsed"), *record_fields(PAYLOAD_SCHEMA))
+        with_record(texts, F.col("value"), PAYLOAD_SCHEMA)
+        .select("*", F.col("record").isNotNull().alias("is_parsed"), "record.*")
         .withColumn("event_time", valid_time(F.col("date")))
         .drop("value", "record")
     )

@@ -1,12 +1,15 @@
 """Reading JSON, dates and numbers from text, case by case."""
 
+import re
+import time
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayscout.functions import dates, json_fields, numbers
-from stayscout.functions.text import occurrences
+from stayscout.functions.text import clean_text, occurrences
 from stayscout.session import session_settings
 from stayscout.sources.tables import small_table
 from tests.awkward import BAD_JSON
@@ -30,7 +33,7 @@ def assert_gives(spark, function, cases: dict) -> None:
 
 
 def test_only_one_complete_object_is_a_record(spark):
-    good = ["{}", ' \t{"a": [1, {"b": null}]}\r\n']
+    good = ["{}", ' \t{"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": {"b": 1, "b": 2}}']
     bad = [*BAD_JSON, None, '{"a":NaN}', '{"a":01}', '{"a":1,}', "{a:1}", '{"a":"\t"}']
     parsed = json_fields.with_record(texts(spark, good + bad), F.col(TEXT))
     assert tuples(parsed.where("record IS NOT NULL").select(TEXT)) == [(text,) for text in good]
@@ -43,23 +46,39 @@ def test_only_one_complete_object_is_a_record(spark):
         ("bigint", {str(2**63 - 1): 2**63 - 1, str(2**63): None}),
         ("double", {"5": 5.0, "-1e-2": -0.01, '"5"': None, "true": None, "null": None}),
         ("boolean", {"true": True, '"true"': None, "1": None}),
+        ("string", dict.fromkeys(["5", "-1e999", "false", '["good"]', '{"a":1,"a":[2]}', "null"])),
+        ("string", {f'"{text}"': text for text in ("5", "false", "[1]", "{}", "null", "")}),
+        ("string", {'"first", "inner": "last"': "last", '"first", "inner": null': None}),
     ],
 )
 def test_a_field_of_the_wrong_kind_is_null(spark, data_type, cases):
     line = F.format_string('{"outer": {"inner": %s}}', TEXT)
-    field = json_fields.record_field("outer.inner", data_type)
-    parsed = json_fields.with_record(texts(spark, cases), line)
-    assert dict(tuples(parsed.select(TEXT, field))) == cases
+    parsed = json_fields.with_record(texts(spark, cases), line, f"outer struct<inner {data_type}>")
+    assert dict(tuples(parsed.select(TEXT, "record.outer.inner"))) == cases
+    assert parsed.where("record IS NULL").isEmpty()
 
 
 def test_a_line_of_a_million_checkins_is_judged_like_a_short_one(spark):
     visits = F.repeat(F.lit("2023-01-01 10:00:00, "), F.length(TEXT) * 0 + 1_000_000)
     line = F.concat(F.lit('{"date": "'), visits, TEXT)
-    parsed = json_fields.with_record(texts(spark, ['"}', '"', '"}]', "\", 'a': 1}"]), line)
-    lengths = tuples(parsed.select(F.length(json_fields.record_field("date"))))
+    endings = texts(spark, ['"}', '"', '"}]', "\", 'a': 1}"])
+    parsed = json_fields.with_record(endings, line, "date string")
+    lengths = tuples(parsed.select(F.length("record.date")))
     assert lengths == [(21_000_000,), (None,), (None,), (None,)]
 
 
+def test_tags_are_removed_from_left_to_right(spark):
+    marked_up = ["".join(marks) for marks in product("<>é", repeat=6)]
+    cases = {text: " ".join(re.sub("<[^>]+>", " ", text).split()) for text in marked_up}
+    assert_gives(spark, clean_text, cases)
+
+
+def test_a_megabyte_of_unclosed_tags_is_cleaned_quickly_and_whole(spark):
+    hearts, started = " ".join(["<3"] * 333_333), time.monotonic()
+    assert_gives(spark, clean_text, {f"<b>so> {hearts}": f"so> {hearts}"})
+    assert time.monotonic() - started < 20
+
+
 def test_only_a_bare_nan_becomes_null(spark):
     cases = {'[NaN, "NaN", "\\"NaN", NaN]': '[null, "NaN", "\\"NaN", null]', None: None}
     assert_gives(spark, json_fields.nan_as_null, cases)

@@ -8,9 +8,9 @@ import pytest
 
 from stayscout.jobs import city_conversion, stored_tables
 from stayscout.jobs.city_split import CANADIAN_CITIES, CityChoice, split_release
+from stayscout.operators.release import list_files, profile_fields
 from stayscout.session import session_settings
-from stayscout.sources import keyed
-from stayscout.sources.partitioned import write_empty
+from stayscout.sources.filesystem import FileStore
 from stayscout.sources.release import read_numbered_release, read_release
 from stayscout.sources.tables import SCHEMAS, conform, small_table
 from tests.support import assert_same_rows, records, tuples
@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, records, tuples
 NORTH = '{"business_id": "n",  "city": "A/B", "state": "ON", "hours": {"Monday": "9-5"}}'
 SOUTH = '{"state":"TX","city":"A_B","business_id":"s","name":"Caf\\u00e9 ñ"}'
 USER = '{"user_id":"u","badges":["early"]}'
+EMPTY = {"_empty": None}
 
 
 def review(review_id: str, business_id: str, date: str | None, text: str = "") -> str:
@@ -77,6 +78,53 @@ def test_split_writes_lines_unchanged_and_a_rerun_replaces_its_cities(
     }
 
 
+def test_a_rerun_empties_its_own_stale_city_and_no_other_splits(spark, tmp_path, first_release):
+    output = tmp_path / "cities"
+    split_release(spark, first_release, str(output), CANADIAN_CITIES)
+    split_release(spark, first_release, str(output), CityChoice(["TX"]))
+    south = {key: lines for key, lines in split_on_disk(output).items() if key[0] == "A_B"}
+    moved = NORTH.replace("A/B", "New")
+    later = write_release(tmp_path / "later", business=[moved])
+    split_release(spark, later, str(output), CANADIAN_CITIES)
+    assert south and split_on_disk(output) == south | {("New", "business"): [moved]}
+
+
+def test_names_that_no_folder_can_bear_stay_apart_and_come_back(spark, tmp_path):
+    # The names are made up for the test.
+    cities = ["x" * 300, "x" * 301, "/" * 90, "é" * 125, "late._COPYING_"]
+    lines = [json.dumps({"business_id": city, "city": city}) for city in cities]
+    release = write_release(tmp_path / "release", business=lines)
+    report = split_release(spark, release, f"{tmp_path}/cities")
+    assert_same_rows(report.select("city", "line_count"), [(city, 1) for city in cities])
+    done = city_conversion.convert_cities(spark, f"{tmp_path}/cities", f"{tmp_path}/tables")
+    assert_same_rows(done.partitions().select("city", "row_count"), [(city, 1) for city in cities])
+
+
+def test_a_line_with_repeated_keys_or_of_135_megabytes_is_good_all_the_way(spark, tmp_path):
+    business = '{"business_id":"b","city":"A","city":"X","attributes":{"WiFi":"no","WiFi":"free"}}'
+    visits = "2023-01-01 10:00:00, " * 6_500_000
+    checkin = json.dumps({"date": visits, "business_id": "b"})
+    release = write_release(tmp_path / "release", business=[business], checkin=[checkin])
+    plain = spark.newSession()
+    lines = read_release(plain, release)
+    assert tuples(list_files(lines).select("bad_count")) == [(0,), (0,)]
+    assert profile_fields(lines).where("filled_count = 1").count() == 5
+    split_release(plain, release, f"{tmp_path}/cities")
+    done = city_conversion.convert_cities(plain, f"{tmp_path}/cities", f"{tmp_path}/tables")
+    tables = dict(done.tables)
+    assert tuples(tables["business"].select("home_city", "attributes.WiFi")) == [("X", "free")]
+    assert tuples(tables["checkin"].selectExpr("length(date)")) == [(len(visits),)]
+
+
+def test_a_split_by_first_states_routes_whole_cities_and_no_others(spark, tmp_path):
+    places = [("1", "Twin", "ON"), ("2", "Twin", "TX"), ("3", "Other", "TX"), ("4", "Other", "ON")]
+    fields = ("business_id", "city", "state")
+    lines = [json.dumps(dict(zip(fields, place, strict=True))) for place in places]
+    release = write_release(tmp_path / "release", business=lines)
+    split_release(spark, release, f"{tmp_path}/cities", CityChoice(first_states=["ON"]))
+    assert split_on_disk(tmp_path / "cities") == {("Twin", "business"): lines[:2]}
+
+
 def test_split_by_name_writes_that_city_or_nothing(spark, tmp_path, first_release):
     output = tmp_path / "cities"
     report = split_release(spark, first_release, str(output), CityChoice(names=["a_b"]))
@@ -102,6 +150,49 @@ def test_conversion_keeps_nested_fields_and_a_rerun_replaces_whole_cities(
     assert tuples(one_city.select("city", "state", "hours.Monday")) == [("A/B", "ON", "9-5")] * 2
 
 
+def write_plain_folders(folder: Path, files: dict[str, list[dict]]) -> str:
+    for name, objects in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{json.dumps(one)}\n" for one in objects))
+    return str(folder)
+
+
+def test_plain_folders_are_typed_city_by_city_and_their_reviews_read_as_one(spark, tmp_path):
+    files = {
+        "Añ a+%41=/business.json": [{"business_id": "a", "state": "ON", "hours": {"Mon": "9"}}],
+        "Añ a+%41=/review.json": [{"business_id": "a", "stars": 5, "extra": 1}],
+        "B/business.json": [{"business_id": "b", "state": "ON", "hours": "None"}],
+        "B/old/tip.json": [{"business_id": "b"}],
+        "C/business.json": [{"business_id": "c", "state": "TX", "hours": {}}],
+        "C/review.json": [{"business_id": "c", "stars": 4.5}, {"stars": "many"}],
+    }
+    cities, tables = write_plain_folders(tmp_path / "the cities", files), f"{tmp_path}/tables"
+    north = city_conversion.convert_cities(spark, cities, tables, ["ON"])
+    south = city_conversion.convert_cities(spark, cities, tables, ["TX"], declared_reviews=True)
+    found = north.fields().union(south.fields()).where("field_name NOT IN ('business_id', 'state')")
+    expected = [
+        ("Añ a+%41=", "business", "hours", "struct", 1, 1),
+        ("Añ a+%41=", "review", "stars", "double", 1, 1),
+        ("Añ a+%41=", "review", "extra", "bigint", 1, 1),
+        ("B", "business", "hours", "string", 1, 1),
+        ("C", "business", "hours", "struct", 1, 1),
+        ("C", "review", "stars", "double", 2, 1),
+    ]
+    assert_same_rows(found, expected)
+    assert north.outcomes().where("status = 'converted'").count() == 3
+    stars = spark.read.parquet(f"{tables}/review").select("stars")
+    assert_same_rows(stars, [(5.0,), (4.5,), (None,)])
+
+
+def test_a_table_that_cannot_be_written_is_not_tried_city_by_city(spark, tmp_path, caplog):
+    files = {f"city{n}/tip.json": [{"business_id": str(n)}] for n in range(8)}
+    (tmp_path / "tip").write_text("a file where the table should be")
+    cities = write_plain_folders(tmp_path / "cities", files)
+    done = city_conversion.convert_cities(spark, cities, str(tmp_path))
+    assert done.outcomes().where("status = 'failed'").count() == 8
+    assert caplog.text.count("Could not convert") == 1
+
+
 def test_a_failed_conversion_is_reported_and_the_rest_goes_on(spark, tmp_path, caplog):
     # No file system accepts a folder named after this made-up label.
     labels = {"n": "x" * 999, "s": "x"}
@@ -129,7 +220,7 @@ def test_stored_businesses_keep_every_field(spark, tmp_path):
     first, second = records(spark.read.parquet(f"{tmp_path}/table").drop("state").sort("line_id"))
     assert first["attributes"] == {"Parking": {"lot": True}} and first["Name_2"] == "x"
     assert [(row["a b"], row["mixed"]) for row in (first, second)] == [(1.0, "[1]"), (1.5, "2")]
-    assert (second["line_id_2"], second["OBJECT<`."], second["empty"]) == ("own", None, "{}")
+    assert (second["line_id_2"], second["OBJECT<`."], second["empty"]) == ("own", None, EMPTY)
 
 
 def test_line_ids_follow_paths_and_lines_however_files_are_split(spark, tmp_path):
@@ -179,13 +270,13 @@ def test_a_review_leaves_its_old_year_even_as_the_last_one(spark, review_table,
 def test_a_merge_that_stops_while_swapping_folders_is_finished_by_the_next(
     spark, review_table, second_release, monkeypatch
 ):
-    def lose_a_year_and_stop(rows, folder, partitions):
-        write_empty(rows, [f"{folder}/year=2024"], partitions)
+    def stop_with_the_years_emptied(_store, _moves):
+        assert not list(review_table.glob("year=2024/*.parquet"))
         raise InterruptedError
 
     lines = read_numbered_release(spark, second_release)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed, "replace_groups", lose_a_year_and_stop)
+        patch.setattr(FileStore, "move_all", stop_with_the_years_emptied)
         stored_tables.merge_reviews(lines, str(review_table))
     merged = stored_tables.merge_reviews(lines, str(review_table))
     assert_same_rows(merged.select("review_id", "year", "text"), MERGED)

@@ -141,7 +141,7 @@ def test_work_on_single_rows_needs_no_join_or_shuffle(spark, sample_dir, capsys,
 
 def test_a_line_is_parsed_once_and_only_if_its_file_matters(spark, sample_dir, capsys):
     plan = plan_of(release.parse_review_lines(spark, sample_dir), capsys)
-    assert plan.count("parseJson") == 1 and "StringEndsWith(path,review.json)" in plan
+    assert plan.count("from_json(ArrayType") == 1 and "StringEndsWith(path,review.json)" in plan
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
