@@ -5,11 +5,12 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscout.cli.commands import Command, Commands, parquet_tables, positive
-from stayscout.jobs import zone_study
+from stayscout.jobs import saved_study, zone_study
 from stayscout.operators import clustering, dashboard
 from stayscout.operators.investment import REPORT_SCHEMA
 from stayscout.operators.pulse import PULSE_SCHEMA
 from stayscout.sources.reports import read_report
+from stayscout.sources.tables import read_as
 
 _MODELS = {"linear": zone_study.linear_model, "boosted": zone_study.boosted_model}
 _DASHBOARD_VIEWS = {
@@ -25,6 +26,9 @@ def register(commands: Commands) -> None:
     study = _add_study(commands, "study", _study)
     study.add_argument("--model", choices=_MODELS, default="linear", help="the revenue model")
     _add_study(commands, "study-markets", _study_markets)
+    sites = "the zone centres, as Parquet; a saved result of 'study' will do"
+    _add_market_command(commands, "save-study", _save_study, sites=sites, study="where it is kept")
+    _add_market_command(commands, "rescore", _rescore, study="a saved study")
 
     elbow = commands.add("elbow", _elbow, **parquet_tables("businesses", "listings"))
     sweep = clustering.ELBOW_ZONE_COUNTS
@@ -37,16 +41,23 @@ def register(commands: Commands) -> None:
 
 
 def _add_study(commands: Commands, name: str, run: Command) -> ArgumentParser:
-    study = commands.add(
+    study = _add_market_command(commands, name, run, output="the report to replace")
+    study.add_argument("--zones", type=positive, default=clustering.ZONE_COUNT, help="per market")
+    return study
+
+
+def _add_market_command(
+    commands: Commands, name: str, run: Command, **locations: str
+) -> ArgumentParser:
+    command = commands.add(
         name,
         run,
         **parquet_tables("businesses", "checkins"),
         listings="the listings table, or as CSV one download or a folder of them",
-        output="the report to replace",
+        **locations,
     )
-    study.add_argument("--listings-format", choices=("parquet", "csv"), default="parquet")
-    study.add_argument("--zones", type=positive, default=clustering.ZONE_COUNT, help="per market")
-    return study
+    command.add_argument("--listings-format", choices=("parquet", "csv"), default="parquet")
+    return command
 
 
 def _market_data(spark: SparkSession, args: Namespace) -> zone_study.MarketData:
@@ -66,6 +77,17 @@ def _study_markets(spark: SparkSession, args: Namespace) -> DataFrame:
     return zone_study.study_markets(_market_data(spark, args), args.output, args.zones)
 
 
+def _save_study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit the linear model on given zones, and save it with their verdicts."""
+    sites = read_as(spark, args.sites, "zone_sites")
+    return saved_study.save_study(_market_data(spark, args), sites, args.study)
+
+
+def _rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Judge newer data by a saved study, and tell which verdicts changed."""
+    return saved_study.rescore(spark, args.study, _market_data(spark, args))
+
+
 def _elbow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the clustering cost for a range of zone counts."""
     counts = range(args.first, args.end, args.step)

@@ -22,7 +22,7 @@ from stayscout.operators.zones import (
 )
 from stayscout.scratch import checkpoint, written
 from stayscout.sources import downloads
-from stayscout.sources.reports import write_report
+from stayscout.sources.reports import write_report, write_reports
 from stayscout.sources.tables import SCHEMAS, conform, read_as
 
 log = logging.getLogger(__name__)
@@ -108,8 +108,8 @@ def study_markets(
 ) -> DataFrame:
     """The linear study of every ``(city, state)`` that has businesses and listings, all at once.
 
-    Each market has its own zones and its own model, and if any of its zones is scored, its own
-    file under ``city=<city>/state=<state>``. No market is gathered in one task.
+    Each market has its own zones, its own model and its own file in ``city=<city>/state=<state>``,
+    which holds only the header if no zone is scored. No market is gathered in one task.
     """
     businesses, listings = _with_area(data.businesses), _with_area(data.listings)
     market = ["area", *MARKET]
@@ -159,5 +159,8 @@ def _report(
     sites: DataFrame, predicted: DataFrame, report_dir: str, per: Sequence[str] = ()
 ) -> DataFrame:
     verdicts = checkpoint(investment.for_readers(investment.judge_zones(predicted, per)))
-    write_report(verdicts, report_dir, "zone_id", per)
+    if per:
+        write_reports(verdicts, sites.select(*per), report_dir, "zone_id")
+    else:
+        write_report(verdicts, report_dir, "zone_id")
     return sites.join(verdicts.drop("center_lat", "center_lon"), [*per, "zone_id"], "left")

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscout.jobs import zone_study
+from stayscout.jobs import saved_study, zone_study
 from stayscout.operators import dashboard, investment, ridge
 from stayscout.operators.markets import priced_listings
 from stayscout.operators.zones import ZoneMap
@@ -53,6 +53,14 @@ def zone_market_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return investment.judge_zones(predicted)
 
 
+def rescore_zones_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the study of the given zones, and judge the newer release and downloads by it."""
+    tables, study_dir = Tables(spark, data_dir), f"{scratch_folder(spark)}/study"
+    saved_study.save_study(_market_data(spark, data_dir), tables["zone_sites"], study_dir)
+    newer = zone_study.MarketData.from_raw(tables["dump_lines"], tables["lodging_files"])
+    return saved_study.rescore(spark, study_dir, newer)
+
+
 def zone_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored zones as labelled map points, read back from their written report."""
     folder = _report_dir(spark)

@@ -1,9 +1,9 @@
 """CSV reports for people and dashboards."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayscout.sources.filesystem import FileStore
@@ -11,26 +11,57 @@ from stayscout.sources.tables import conform, small_table
 
 log = logging.getLogger(__name__)
 
+REPORT_FILE = "report.csv"
+
 _CSV_OPTIONS = {"header": "true", "escape": '"', "timeZone": "UTC"}
+_VERBATIM = {"sep": "\x1f", "quote": "", "partitionOverwriteMode": "static"}
 
 
-def write_report(rows: DataFrame, folder: str, order: str, per: Sequence[str] = ()) -> None:
-    """Replace the report in ``folder`` by one CSV file with a header, or by one per group.
+def write_report(rows: DataFrame, folder: str, order: str) -> None:
+    """Replace the report in ``folder`` by one CSV file with a header.
 
-    A report has one row per zone or per day. Only its last step runs as one task: unlike
-    ``coalesce``, the shuffle leaves the work before it parallel.
+    The new file is written beside the old one and renamed over it, so a reader always finds a whole
+    report, also after a failure. A report has one row per zone or per day. Only its last step runs
+    as one task: unlike ``coalesce``, the shuffle leaves the work before it parallel.
     """
-    gathered = rows.repartition(*per) if per else rows.repartition(1)
-    writer = gathered.sortWithinPartitions(*per, order).write.partitionBy(*per)
-    writer.options(partitionOverwriteMode="static", **_CSV_OPTIONS).csv(folder, mode="overwrite")
+    store = FileStore(rows.sparkSession, folder)
+
+    def write_through(place: str) -> None:
+        writer = rows.repartition(1).sortWithinPartitions(order).write
+        writer.options(**_CSV_OPTIONS).csv(place, mode="overwrite")
+        [name] = _csv_files(store, place)
+        store.overwrite(f"{place}/{name}", f"{folder}/{REPORT_FILE}")
+
+    if _csv_files(store, folder) == [REPORT_FILE]:
+        with store.own_folder(f"{folder}/_staged") as staged:
+            write_through(staged)
+    else:
+        write_through(folder)
+
+
+def write_reports(rows: DataFrame, groups: DataFrame, folder: str, order: str) -> None:
+    """Replace ``folder`` by a CSV file for each of ``groups``; one without rows gets its header.
+
+    Spark writes no file for a partition without rows, so the headers are written as rows.
+    """
+    per, columns = groups.columns, rows.drop(*groups.columns).columns
+    headers = groups.distinct().withColumn("line", F.lit(",".join(columns)))
+    body = rows.select(*per, order, F.to_csv(F.struct(*columns), _CSV_OPTIONS).alias("line"))
+    lines = headers.unionByName(body, allowMissingColumns=True).repartition(*per)
+    writer = lines.sortWithinPartitions(*per, F.asc_nulls_first(order)).drop(order).write
+    writer.partitionBy(*per).options(**_VERBATIM).csv(folder, mode="overwrite")
 
 
 def read_report(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All CSV files in ``folder``. A missing report has no rows, and a missing column is null."""
-    if not any(name.endswith(".csv") for name in FileStore(spark, folder).names(folder)):
+    if not _csv_files(FileStore(spark, folder), folder):
         log.warning("There is no report in %s yet", folder)
         return small_table(spark, [], schema)
     cells = spark.read.options(pathGlobFilter="*.csv", **_CSV_OPTIONS).csv(folder)
     if missing := [name for name in StructType.fromDDL(schema).names if name not in cells.columns]:
         log.warning("The report in %s lacks the columns %s", folder, ", ".join(missing))
     return conform(cells, schema)
+
+
+def _csv_files(store: FileStore, folder: str) -> list[str]:
+    return [name for name in store.names(folder) if name.endswith(".csv")]

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from stayscout.functions.labels import market_status
-from stayscout.jobs import zone_study
+from stayscout.jobs import saved_study, zone_study
 from stayscout.operators import investment as models
 from stayscout.operators import ridge
 from stayscout.plans import investment, investment_sql, lodging, release_sql, zones_sql
@@ -159,6 +159,57 @@ def test_each_market_is_studied_as_if_alone(spark, request, tmp_path_factory, ta
         assert_report_follows_from_centres(zones, alone)
 
 
+def test_every_market_gets_a_report_even_without_a_scored_zone(spark, sample_dir, tmp_path):
+    tables = Tables(spark, sample_dir)
+    data = zone_study.MarketData(tables["businesses"], tables["checkins"], tables["listings"])
+    zones = zone_study.study_markets(data, str(tmp_path))
+    scored = [n for *_, n in tuples(zones.groupBy("city", "state").agg(F.count("market_status")))]
+    files = [file.read_text().splitlines() for file in tmp_path.glob("city=*/state=*/*.csv")]
+    assert sorted(len(lines) - 1 for lines in files) == sorted(scored) and 0 in scored
+    assert {lines[0] for lines in files} == {",".join(zones.columns[2:])}
+    stored = spark.read.schema(models.REPORT_SCHEMA).csv(str(tmp_path), header=True)
+    assert_same_rows(stored.select(zones.columns), zones.dropna(subset="market_status"))
+
+
+def test_a_saved_study_judges_newer_data_without_fitting_again(spark, tmp_path):
+    def market(name: str, prices: dict[int, int], venues: list[int]) -> zone_study.MarketData:
+        stay = {"longitude": 0.0, "reviews_per_month": 1.0}
+        folder = write_tables(
+            tmp_path / name,
+            businesses=[{"business_id": "b", "latitude": at, "longitude": 0.0} for at in venues],
+            listings=[stay | {"id": n, "latitude": n, "price": f"${prices[n]}"} for n in prices],
+        )
+        tables = Tables(spark, folder)
+        return zone_study.MarketData(tables["businesses"], tables["checkins"], tables["listings"])
+
+    sites = small_table(spark, [(n, float(n), 0.0) for n in (1, 2, 3, 4)], SCHEMAS["zone_sites"])
+    study = tmp_path / "study"
+    saved_study.save_study(market("older", {1: 1000, 2: 3000}, [1, 2, 2, 2]), sites, str(study))
+    saved = {file: file.read_bytes() for file in study.iterdir()}
+    newer = market("newer", {1: 1000, 2: 3000, 3: 1500, 4: 1}, [1, 1, 2, 2, 2, 3])
+    slope = 1000 / (1 + 0.1 / 1000)
+    gem, balanced, saturated = "Hidden Gem (Invest)", "Balanced Market", "Saturated (Avoid)"
+    expected = [
+        (1, 1000.0, 2000.0, 1000.0, gem, 1000 - slope, balanced, True),
+        (2, 3000.0, 2000 + slope, slope - 1000, balanced, slope - 1000, balanced, False),
+        (3, 1500.0, 2000 - slope, 500 - slope, saturated, None, None, True),
+    ]
+    assert_same_rows(saved_study.rescore(spark, str(study), newer), expected)
+    assert saved == {file: file.read_bytes() for file in study.iterdir()}
+
+    saved_study.save_study(market("none", {}, []), sites, str(study))
+    assert saved_study.rescore(spark, str(study), newer).isEmpty()
+
+
+def test_rescoring_the_release_reports_the_saved_verdicts(spark, sample_dir):
+    verdicts = records(run_sql(investment_sql.ZONE_MARKET_STATUS, sample_dir))
+    saved = {zone["zone_id"]: (zone[models.SCORE], zone["market_status"]) for zone in verdicts}
+    rescored = investment.rescore_zones_saved_model(spark, sample_dir)
+    found = tuples(rescored.select("zone_id", "previous_score", "previous_status"))
+    assert found
+    assert_same_rows(found, [(row[0], *saved.get(row[0], (None, None))) for row in found])
+
+
 def test_importance_goes_to_the_feature_that_drives_revenue(spark):
     features = np.random.default_rng(6).uniform(0, 1, (40, 4)) * (1, 0, 1, 1)
     model = models.fit_trees(feature_table(spark, features, 500 * features[:, 2] ** 2))

@@ -1,9 +1,12 @@
 """CSV reports as dashboards find them."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 from stayscout.operators import dashboard
 from stayscout.operators.investment import REPORT_SCHEMA
 from stayscout.operators.pulse import PULSE_SCHEMA
-from stayscout.sources.reports import read_report
+from stayscout.sources.reports import read_report, write_report
 from tests.support import assert_same_rows
 
 
@@ -22,3 +25,13 @@ def test_every_csv_file_is_read_and_missing_centres_are_named(spark, tmp_path, c
     found = markers.select("zone_id", "latitude", "market_status")
     assert_same_rows(found, [(1, None, "a, b"), (2, None, None)])
     assert "lacks the columns center_lat, center_lon" in caplog.text
+
+
+def test_a_report_stays_readable_when_its_successor_fails(spark, tmp_path):
+    for size in (2, 3):
+        write_report(spark.range(size), str(tmp_path), "id")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stop')) AS id")
+    with pytest.raises(PySparkException):
+        write_report(failing, str(tmp_path), "id")
+    assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["id\n0\n1\n2\n"]
+    assert read_report(spark, str(tmp_path), "id long").count() == 3
