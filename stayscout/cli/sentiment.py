@@ -10,8 +10,10 @@ from stayscout.functions.tokens import Lexicon
 from stayscout.jobs import lodging_months
 from stayscout.operators import estimates, pulse, sentiment
 from stayscout.sources.downloads import read_downloads
+from stayscout.sources.filesystem import FileStore
 from stayscout.sources.reports import write_report
 from stayscout.sources.tables import read_as
+from stayscout.sources.word_lists import read_word_list
 
 _RULES = {
     "plain": sentiment.score,
@@ -22,11 +24,21 @@ _RULES = {
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    score = commands.add("score", _score, texts="any Parquet table", **parquet_tables("lexicon"))
+    score = commands.add("score", _score, texts="any Parquet table")
+    add_lexicon_input(score)
     score.add_argument("--column", default="text", help="the column to score")
     score.add_argument("--rules", choices=_RULES, default="plain", help="which rules to apply")
-    tables = parquet_tables("reviews", "lexicon")
-    add_lodging_input(commands.add("backfill", _backfill, **tables, output="the report to replace"))
+    reviews = parquet_tables("reviews")
+    backfill = commands.add("backfill", _backfill, **reviews, output="the report to replace")
+    add_lexicon_input(backfill)
+    add_lodging_input(backfill)
+
+
+def add_lexicon_input(command: ArgumentParser) -> None:
+    """Add the options that :func:`read_lexicon` reads."""
+    meaning = "the lexicon table as Parquet, or a text file of words and weights"
+    command.add_argument("--lexicon", required=True, metavar="PATH", help=meaning)
+    command.add_argument("--delimiter", default="\t", help="of that text file; by default a tab")
 
 
 def add_lodging_input(command: ArgumentParser) -> None:
@@ -49,7 +61,10 @@ def read_lodging(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataF
 
 
 def read_lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
-    """The lexicon that a command was given."""
+    """The lexicon that a command was given. A single file is text unless it is named Parquet."""
+    is_file = FileStore(spark, args.lexicon).is_file(args.lexicon)
+    if is_file and not args.lexicon.endswith(".parquet"):
+        return sentiment.load_lexicon(read_word_list(spark, args.lexicon, args.delimiter))
     return sentiment.load_lexicon(read_as(spark, args.lexicon, "lexicon"))
 
 

@@ -1,21 +1,25 @@
 """Commands that feed a topic with reviews, and the streams that read one."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscout.cli.commands import Command, Commands, parquet_tables, positive
 from stayscout.cli.lodging import DOWNLOADS
-from stayscout.cli.sentiment import add_lodging_input, read_lexicon, read_lodging
+from stayscout.cli.sentiment import add_lexicon_input, add_lodging_input, read_lexicon, read_lodging
 from stayscout.jobs.lodging_months import build_months, market_months, months_or_none
 from stayscout.operators.cities import business_homes
 from stayscout.operators.zones import ZoneMap, zone_by_key
+from stayscout.session import full_width
 from stayscout.sources.downloads import read_downloads
 from stayscout.sources.tables import read_as
 from stayscout.streaming import archives, live, places, pulse, replay
 from stayscout.streaming.running import UNTIL_DRAINED, StreamTarget, follow
 from stayscout.streaming.topics import FolderTopic, KafkaTopic
 
+log = logging.getLogger(__name__)
+
 _PULSE_MODES = {
     "complete": pulse.start_dashboard_feed,
     "closed": pulse.start_closed_windows,
@@ -40,43 +44,44 @@ def register(commands: Commands) -> None:
     _add_stream(commands, "decode", _decode)
     _add_stream(commands, "archive", _archive, "lexicon")
     _add_stream(commands, "drop-resent", _drop_resent)
-    _add_stream(commands, "business-totals", _business_totals, "lexicon").add_argument(
-        "--buckets",
-        type=positive,
-        default=archives.BUSINESS_BUCKETS,
-        help="the table's partitions; must stay the same for its lifetime",
-    )
+    _add_stream(commands, "business-totals", _business_totals, "lexicon")
+    commands.add("show-totals", _show_totals, table="the output of business-totals")
 
 
 def _register_senders(commands: Commands) -> None:
     send = commands.add("replay", _replay, **parquet_tables("reviews"), folder="the topic folder")
     send.add_argument("--name", default=replay.Replay.name, help="a topic takes each name once")
     send.add_argument("--messages-per-file", type=positive, default=replay.Replay.messages_per_file)
-    send.add_argument("--pause", type=float, default=0, help="seconds between files")
-    send.add_argument(
-        "--max-bytes", type=positive, default=replay.KAFKA_MESSAGE_BYTES, help="of one message"
-    )
+    send.add_argument("--pause", type=float, default=0, help="seconds between batches")
+    send.add_argument("--max-bytes", type=positive, help="set larger messages aside")
 
     forward = commands.add("forward", _forward, folder="the topic folder", checkpoint=_CHECKPOINT)
     forward.add_argument("--kafka", required=True, metavar="SERVERS", help="bootstrap servers")
     forward.add_argument("--topic", required=True, help="the Kafka topic")
+    forward.add_argument(
+        "--max-bytes", type=positive, default=replay.KAFKA_MESSAGE_BYTES, help="the broker's limit"
+    )
     _add_trigger(forward)
+    for sender in (send, forward):
+        sender.add_argument("--batch-size", type=positive, help="in files; by default one per core")
 
     whole = commands.add(
         "live",
         _live,
-        **parquet_tables("reviews", "lexicon"),
+        **parquet_tables("reviews"),
         downloads=DOWNLOADS,
         output="the report to keep current",
         work="where the topic and the progress are kept; give the same one to resume",
     )
+    add_lexicon_input(whole)
     whole.add_argument("--batch-size", type=positive, default=1_000_000, help="in messages")
 
 
 def _add_stream(commands: Commands, name: str, run: Command, *tables: str) -> ArgumentParser:
-    stream = commands.add(
-        name, run, **parquet_tables(*tables), output="where results go", checkpoint=_CHECKPOINT
-    )
+    inputs = parquet_tables(*(table for table in tables if table != "lexicon"))
+    stream = commands.add(name, run, **inputs, output="where results go", checkpoint=_CHECKPOINT)
+    if "lexicon" in tables:
+        add_lexicon_input(stream)
     stream.add_argument("--topic", required=True, help="a folder, or with --kafka a name")
     stream.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     stream.add_argument("--from-start", action="store_true", help="read Kafka's backlog as well")
@@ -101,16 +106,23 @@ def _target(args: Namespace) -> StreamTarget:
     return StreamTarget(args.output, args.checkpoint, args.trigger)
 
 
+def _paced_topic(spark: SparkSession, args: Namespace) -> FolderTopic:
+    return FolderTopic(args.folder, args.batch_size or full_width(spark))
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish stored reviews to a topic folder, in date order."""
     how = replay.Replay(args.name, args.messages_per_file, args.pause, args.max_bytes)
-    replay.replay_reviews(read_as(spark, args.reviews, "reviews"), FolderTopic(args.folder), how)
+    replay.replay_reviews(read_as(spark, args.reviews, "reviews"), _paced_topic(spark, args), how)
 
 
 def _forward(spark: SparkSession, args: Namespace) -> None:
-    """Send a topic folder on to Kafka, one file per trigger."""
-    kafka = KafkaTopic(args.kafka, args.topic)
-    follow(replay.forward_to_kafka(spark, args.folder, kafka, args.checkpoint, args.trigger))
+    """Send a topic folder on to Kafka, one batch of files per trigger."""
+    topics = _paced_topic(spark, args), KafkaTopic(args.kafka, args.topic)
+    target = StreamTarget(args.topic, args.checkpoint, args.trigger)
+    counts = follow(replay.forward_to_kafka(spark, *topics, target, args.max_bytes))
+    if counts["too_large"]:
+        log.error("Skipped %d messages that are too large for the broker", counts["too_large"])
 
 
 def _live(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,4 +179,9 @@ def _drop_resent(spark: SparkSession, args: Namespace) -> None:
 def _business_totals(spark: SparkSession, args: Namespace) -> None:
     """Keep running review totals per business."""
     messages, lexicon = _messages(spark, args), read_lexicon(spark, args)
-    follow(archives.start_business_totals(messages, lexicon, _target(args), args.buckets))
+    follow(archives.start_business_totals(messages, lexicon, _target(args)))
+
+
+def _show_totals(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the current review totals of every business."""
+    return archives.business_totals(args.table).read(spark)

@@ -75,8 +75,8 @@ def stream_business_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running review totals per business, merged into a stored table batch by batch."""
     tables, target = Tables(spark, data_dir), _target(spark)
     with temporary_folder(spark) as work:
-        query = archives.start_business_totals(_as_arrived(tables, work), _lexicon(tables), target)
-        return _final_table(spark, query, target, archives.BUSINESS_TOTALS_SCHEMA)
+        follow(archives.start_business_totals(_as_arrived(tables, work), _lexicon(tables), target))
+    return archives.business_totals(target.output).read(spark)
 
 
 def stream_tourism_pulse(spark: SparkSession, data_dir: str) -> DataFrame:

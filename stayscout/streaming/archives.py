@@ -15,8 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stayscout.functions.dates import storage_year
 from stayscout.functions.tokens import Lexicon
 from stayscout.operators.sentiment import mean_of_totals, score_totals
-from stayscout.scratch import cached
-from stayscout.sources.keyed import KeyedTable
+from stayscout.sources.changes import ChangeTable
 from stayscout.streaming.messages import (
     PAYLOAD_SCHEMA,
     dated_reviews,
@@ -38,8 +37,6 @@ BUSINESS_TOTALS_SCHEMA = (
     "last_event_time timestamp"
 )
 
-BUSINESS_BUCKETS = 16
-
 
 def start_parsed_log(messages: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append every message in decoded form, bad ones too."""
@@ -78,20 +75,19 @@ def start_distinct_reviews(messages: DataFrame, target: StreamTarget) -> Streami
     return target.start(messages.sparkSession, _appender(distinct, target), GROWING_STATE)
 
 
+def business_totals(folder: str) -> ChangeTable:
+    """The table that :func:`start_business_totals` keeps in ``folder``."""
+    return ChangeTable(folder, ["business_id"], BUSINESS_TOTALS_SCHEMA)
+
+
 def start_business_totals(
-    messages: DataFrame, lexicon: Lexicon, target: StreamTarget, buckets: int = BUSINESS_BUCKETS
+    messages: DataFrame, lexicon: Lexicon, target: StreamTarget
 ) -> StreamingQuery:
-    """Keep each business's review count, mean sentiment and time span in a table.
+    """Keep each business's review count, mean sentiment and time span in :func:`business_totals`.
 
-    Each batch hands over the new totals of the businesses that it changed, so merging it twice
-    does no harm. The table is partitioned by hash into ``buckets``, which must stay the same.
+    Each batch hands over the new totals of the businesses that it changed, so its cost follows its
+    own size, and merging it twice does no harm.
     """
-    table = KeyedTable(target.output, key=["business_id"], partition="bucket")
-
-    def merge(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed)
-
     totals = (
         scored_reviews(messages, lexicon)
         .where(F.col("business_id").isNotNull())
@@ -107,10 +103,10 @@ def start_business_totals(
             mean_of_totals().alias("avg_sentiment"),
             "first_event_time",
             "last_event_time",
-            F.pmod(F.xxhash64("business_id"), F.lit(buckets)).cast("string").alias("bucket"),
         )
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    table = business_totals(target.output)
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.merge)
     return target.start(messages.sparkSession, writer, GROWING_STATE)
 
 

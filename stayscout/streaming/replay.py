@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayscout.operators.ordering import number_rows
 from stayscout.session import full_width
+from stayscout.streaming.messages import MESSAGE_COUNTS
 from stayscout.streaming.running import StreamTarget
 from stayscout.streaming.topics import FolderTopic, KafkaTopic
 
@@ -83,11 +84,20 @@ def replay_log(message_log: DataFrame, folder: str, batch_count: int) -> FolderT
 
 
 def forward_to_kafka(
-    spark: SparkSession, folder: str, kafka: KafkaTopic, checkpoint: str, trigger: str
+    spark: SparkSession,
+    topic: FolderTopic,
+    kafka: KafkaTopic,
+    target: StreamTarget,
+    max_message_bytes: int = KAFKA_MESSAGE_BYTES,
 ) -> StreamingQuery:
-    """Send a topic folder on to Kafka. One file per trigger keeps the order and sets the pace."""
-    messages = FolderTopic(folder, files_per_batch=1).read(spark).coalesce(1)
-    return StreamTarget(kafka.name, checkpoint, trigger).start(spark, kafka.writer(messages))
+    """Send a topic folder on to Kafka: a batch's files on many tasks, and the batches in order.
+
+    A message that the broker would refuse stays in the folder and is counted as ``too_large``.
+    """
+    is_too_large = F.coalesce(F.octet_length("value") > max_message_bytes, F.lit(False))
+    counts = (F.count("*").alias("messages"), F.count_if(is_too_large).alias("too_large"))
+    messages = topic.read(spark).observe(MESSAGE_COUNTS, *counts).where(~is_too_large)
+    return target.start(spark, kafka.writer(messages))
 
 
 def _counted(rows: DataFrame, observation: Observation) -> DataFrame:

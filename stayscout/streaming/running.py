@@ -58,7 +58,7 @@ class StreamTarget:
 
 
 def follow(query: StreamingQuery) -> Counter:
-    """Wait until the stream ends. Report and return its ``messages`` and the ``undated`` ones."""
+    """Wait until the stream ends. Report and return its counts of ``messages``, by kind."""
     totals, batch, has_ended = Counter(), -1, False
     try:
         while not has_ended:
@@ -68,7 +68,7 @@ def follow(query: StreamingQuery) -> Counter:
                 if counts and counts.messages and progress.batchId > batch:
                     batch = progress.batchId
                     totals.update(counts.asDict())
-                    log.info("Batch %d: %d messages, %d without an event time", batch, *counts)
+                    log.info("Batch %d: %s", batch, counts.asDict())
     finally:
         query.stop()
     return totals

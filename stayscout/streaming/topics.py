@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from itertools import batched
 from time import sleep, time_ns
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ MESSAGE_SCHEMA = "message_id bigint, value binary"
 
 _OFFSET_BITS = 48
 _STAGED = "_STAGED"
+_OBJECT_STORE_TICK_SECONDS = 1
 _PART_FILE = re.compile(r"part-(\d+)-.*[.-]c(\d+)(\.\w+)?\.parquet")
 
 
@@ -81,14 +83,29 @@ class FolderTopic:
         FileStore(messages.sparkSession, self.folder).touch(f"{self._staging(name)}/{_STAGED}")
 
     def release(self, spark: SparkSession, name: str, pause_seconds: float = 0) -> None:
-        """Move the files that are still staged into the topic, in the order of their messages."""
-        store = FileStore(spark, self.folder)
-        matches = filter(None, map(_PART_FILE.fullmatch, store.names(self._staging(name))))
-        for task, part, file_name in sorted((int(m[1]), int(m[2]), m[0]) for m in matches):
-            target = f"{self.folder}/{name}-{task:06d}-{part:06d}.parquet"
-            store.move(f"{self._staging(name)}/{file_name}", target, time_ns() // 1_000_000)
-            # Streams order files by their modification time, which counts in milliseconds.
-            sleep(max(pause_seconds, 0.001))
+        """Move the files that are still staged into the topic, a batch's files at once.
+
+        Streams order files by their modification time, so each gets a millisecond of its own. An
+        object store stamps them itself, and the next batch then waits for its clock to move on.
+        """
+        store, staging = FileStore(spark, self.folder), self._staging(name)
+        matches = filter(None, map(_PART_FILE.fullmatch, store.names(staging)))
+        moves = sorted(
+            (f"{self.folder}/{name}-{int(m[1]):07d}-{int(m[2]):07d}.parquet", f"{staging}/{m[0]}")
+            for m in matches
+        )
+        for batch in batched(moves, self.files_per_batch):
+            stamped = [(old, new, stamp) for stamp, (new, old) in enumerate(batch, _now_ms())]
+            store.move_all(stamped)
+            _, last_file, last_stamp = stamped[-1]
+            if store.modified_ms(last_file) == last_stamp:
+                sleep(max(pause_seconds, (last_stamp + 1 - _now_ms()) / 1000))
+            else:
+                sleep(max(pause_seconds, _OBJECT_STORE_TICK_SECONDS))
 
     def _staging(self, name: str) -> str:
         return f"{self.folder}/_staged/{name}"
+
+
+def _now_ms() -> int:
+    return time_ns() // 1_000_000

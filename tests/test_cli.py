@@ -9,7 +9,7 @@ from stayscout.cli import main
 from stayscout.operators.pulse import PULSE_SCHEMA
 from stayscout.plans import cities_sql, lodging, release_sql, sentiment_sql, streams_sql
 from stayscout.sources.reports import read_report
-from tests.support import assert_same_rows, run_sql, table_rows
+from tests.support import assert_same_rows, run_sql, table_rows, write_tables
 
 LEXICON = "--lexicon {data}/lexicon.parquet"
 BUSINESSES = "--businesses {data}/businesses.parquet"
@@ -85,6 +85,27 @@ def test_any_table_can_be_scored(spark, run, awkward_dir, tmp_path):
     assert_same_rows(scored, run_sql(sentiment_sql.REVIEW_SENTIMENT_EMPHASIS, awkward_dir))
 
 
+def test_a_text_file_of_words_serves_as_the_lexicon(spark, run, tmp_path):
+    write_tables(tmp_path / "own", reviews=[{"text": "so splendid"}])
+    (tmp_path / "words.csv").write_text("splendid;1\n")
+    lexicon = "--lexicon {tmp}/words.csv --delimiter ;"
+    assert "|0.25" in run("score --texts {tmp}/own/reviews.parquet " + lexicon).replace(" ", "")
+
+
+def test_a_saved_study_gives_its_own_data_the_same_verdicts(spark, run, tmp_path):
+    data = BUSINESSES + " --checkins {data}/checkins.parquet --listings {data}/listings.parquet"
+    run(f"save-study {data} {SITES} --study {{tmp}}/study")
+    run(f"--save {{tmp}}/again rescore {data} --study {{tmp}}/study")
+    again = spark.read.parquet(f"{tmp_path}/again")
+    assert not again.isEmpty() and again.where("status_changed").isEmpty()
+
+
+def test_the_replay_sends_a_review_of_any_size(spark, run, tmp_path):
+    write_tables(tmp_path / "own", reviews=[{"text": "short"}, {"text": "long " * 220_000}])
+    run("replay --reviews {tmp}/own/reviews.parquet --folder {tmp}/topic")
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == 2
+
+
 def test_a_backfill_is_the_same_from_downloads_and_from_their_tables(spark, run, tmp_path):
     run("store-listings --downloads {tmp}/downloads --table {tmp}/listings")
     run("store-lodging-reviews --downloads {tmp}/downloads --table {tmp}/stays")
@@ -102,7 +123,7 @@ def test_a_backfill_is_the_same_from_downloads_and_from_their_tables(spark, run,
         ("decode", streams_sql.STREAM_PARSE_MESSAGES),
         ("drop-resent", streams_sql.STREAM_DROP_RESENT),
         (f"archive {LEXICON}", streams_sql.STREAM_SCORED_ARCHIVE),
-        (f"business-totals {LEXICON} --buckets 2", streams_sql.STREAM_BUSINESS_TOTALS),
+        (f"business-totals {LEXICON}", streams_sql.STREAM_BUSINESS_TOTALS),
         (f"zone-pulse {LEXICON} {BUSINESSES} {SITES}", streams_sql.STREAM_ZONE_PULSE),
         (f"market-pulse {LEXICON} {BUSINESSES} {LODGING}", streams_sql.STREAM_MARKET_PULSE),
     ],

@@ -1,6 +1,7 @@
 """Replays, late messages, and streams that are stopped and started again."""
 
 import json
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,7 +16,8 @@ from stayscout.operators.pulse import MONTHLY_SCHEMA, PULSE_SCHEMA
 from stayscout.operators.sentiment import load_lexicon
 from stayscout.operators.zones import ZoneMap, zone_by_key
 from stayscout.plans import lodging, pulse_sql, streams, streams_sql
-from stayscout.sources.partitioned import write_empty
+from stayscout.sources.changes import ChangeTable
+from stayscout.sources.filesystem import FileStore
 from stayscout.sources.reports import read_report
 from stayscout.sources.tables import Tables, conform, small_table
 from stayscout.streaming import archives, places, pulse, replay
@@ -131,6 +133,8 @@ def test_a_restart_that_repeats_a_batch_loses_and_recounts_nothing(
     if start is pulse.start_dashboard_feed:
         assert len(list(Path(target.output).glob("*.csv"))) == 1
         found = read_report(spark, target.output, schema)
+    elif start is archives.start_business_totals:
+        found = archives.business_totals(target.output).read(spark)
     else:
         found = conform(spark.read.parquet(target.output), schema)
     assert_same_rows(found, run_sql(sql, awkward_dir))
@@ -146,15 +150,15 @@ def test_a_batch_rewrites_only_its_months_and_survives_a_stop_while_doing_so(
         send(topic, name, [(0, value) for value in values])
         follow(places.start_zone_pulse(topic.read(spark), {}, zones, target))
 
-    def lose_a_month_and_stop(rows, folder, partitions):
-        write_empty(rows, [f"{folder}/year_month=2023-06"], partitions)
+    def stop_with_the_month_emptied(_store, _moves):
+        assert not list(Path(target.output).glob("year_month=2023-06/*.parquet"))
         raise InterruptedError
 
     run("a", "unknown")
     run("b", "2020-01-30", "2023-06-30")
     untouched = list(Path(target.output).glob("year_month=2020-01/*"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr("stayscout.sources.keyed.replace_groups", lose_a_month_and_stop)
+        patch.setattr(FileStore, "move_all", stop_with_the_month_emptied)
         run("c", "2023-06-30")
     run("d", "2023-06-30")
     found = spark.read.parquet(target.output).groupBy("year_month", "venue_review_count").count()
@@ -162,6 +166,29 @@ def test_a_batch_rewrites_only_its_months_and_survives_a_stop_while_doing_so(
     assert untouched and all(file.exists() for file in untouched)
 
 
+def test_a_small_batch_of_totals_writes_only_its_own_rows(spark, topic, target):
+    def run(name: str, count: int) -> set[Path]:
+        values = (json.dumps({"business_id": str(n), "date": "2023-01-01"}) for n in range(count))
+        send(topic, name, [(0, value.encode()) for value in values])
+        follow(archives.start_business_totals(topic.read(spark), {}, target))
+        return set(Path(target.output).rglob("*.parquet"))
+
+    before, after = run("a", 3000), run("b", 100)
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 100
+    totals = archives.business_totals(target.output).read(spark)
+    assert_same_rows(totals.groupBy("review_count").count(), [(1, 2900), (2, 100)])
+
+
+def test_changes_are_carried_to_higher_levels_before_their_slots_are_used_again(spark, tmp_path):
+    table, latest = ChangeTable(str(tmp_path), ["key"], "key bigint, value bigint"), {}
+    for batch_id in [*range(16), 15, 16, 17]:
+        changes = {key: batch_id for key in (batch_id + 10, batch_id % 3)}
+        table.merge(small_table(spark, list(changes.items()), table.schema), batch_id)
+        latest |= changes
+    assert dict(tuples(table.read(spark))) == latest
+    assert len(list(tmp_path.glob("level=*/slot=*"))) == 7
+
+
 def test_undated_messages_are_counted(spark, awkward_dir, topic, target):
     send(topic, "a", table_rows(awkward_dir, "review_messages"))
     counts = follow(archives.start_scored_archive(topic.read(spark), {}, target))
@@ -280,21 +307,42 @@ def test_the_live_system_takes_batches_and_can_be_started_again(spark, awkward_d
         assert len(list(tmp_path.glob("work/checkpoint/commits/[0-9]*"))) == 3
 
 
-def test_forwarding_sends_one_file_per_batch_in_order(spark, awkward_dir, topic, target):
+def test_files_are_released_by_batch_and_in_order(spark, awkward_dir, tmp_path, monkeypatch):
+    topic, seen = FolderTopic(str(tmp_path), files_per_batch=6), []
+
+    def look_and_sleep(seconds: float) -> None:
+        seen.append(len(published(topic)))
+        time.sleep(seconds)
+
+    monkeypatch.setattr("stayscout.streaming.topics.sleep", look_and_sleep)
+    reviews = Tables(spark, awkward_dir)["reviews"]
+    replay.replay_reviews(reviews, topic, replay.Replay(messages_per_file=10))
+    assert seen == [60, 120, 160]
+    assert [message["message_id"] for message in published(topic)] == list(range(1, 161))
+
+
+def test_forwarding_sends_batches_in_order_and_each_on_several_tasks(
+    spark, awkward_dir, tmp_path, target
+):
     batches = []
 
     def record(batch, _batch_id):
-        batches.append([message.message_id for message in batch.collect()])
+        batches.append(dict(batch.select("message_id", F.spark_partition_id()).collect()))
 
     class RecordingTopic(KafkaTopic):
         def writer(self, messages):
             return messages.writeStream.foreachBatch(record)
 
+    topic = FolderTopic(f"{tmp_path}/topic", files_per_batch=4)
     reviews = Tables(spark, awkward_dir)["reviews"]
-    replay.replay_reviews(reviews, topic, replay.Replay(messages_per_file=100))
+    replay.replay_reviews(reviews, topic, replay.Replay(messages_per_file=25))
+    too_large = {one["message_id"] for one in published(topic) if len(one["value"]) > 999}
     kafka = RecordingTopic("broker.example:9092", "reviews")
-    follow(replay.forward_to_kafka(spark, topic.folder, kafka, target.checkpoint, UNTIL_DRAINED))
-    assert batches == [list(range(1, 101)), list(range(101, 161))]
+    counts = follow(replay.forward_to_kafka(spark, topic, kafka, target, max_message_bytes=999))
+    expected = [set(range(1, 101)) - too_large, set(range(101, 161)) - too_large]
+    assert [set(batch) for batch in batches] == expected
+    assert all(len(set(batch.values())) > 1 for batch in batches)
+    assert counts == {"messages": 160, "too_large": len(too_large)} and too_large
 
 
 def test_a_stored_log_is_delivered_in_order_of_arrival(spark, sample_dir, tmp_path):
