@@ -103,12 +103,17 @@ def place_reviews(
 
 
 def count_reviews(placed_reviews: DataFrame) -> DataFrame:
-    """Reviews, distinct authors and distinct reviewed businesses per market."""
-    return placed_reviews.groupBy(*MARKET).agg(
-        F.count("*").alias("review_count"),
-        F.count_distinct("user_id").alias("reviewer_count"),
-        _business_count(),
-    )
+    """Reviews, distinct authors and distinct reviewed businesses per market.
+
+    Two distinct counts in one aggregation would make Spark copy every review three times.
+    """
+
+    def distinct(key: str, name: str) -> DataFrame:
+        totals = placed_reviews.groupBy(*MARKET, key).count().groupBy(*MARKET)
+        return totals.agg(F.sum("count").alias("review_count"), F.count(key).alias(name))
+
+    venues = distinct("business_id", "business_count").drop("review_count")
+    return distinct("user_id", "reviewer_count").join(venues, list(MARKET))
 
 
 def place_users(placed_reviews: DataFrame, users: DataFrame) -> DataFrame:

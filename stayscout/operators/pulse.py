@@ -108,13 +108,13 @@ def label_windows(
 
 def overall_pulse(scored: DataFrame, monthly: DataFrame) -> DataFrame:
     """The pulse of all scored venue reviews together."""
-    daily = scored.groupBy("day").agg(*score_totals())
+    daily = _dated(scored).groupBy("day").agg(*score_totals())
     return label_windows(sliding_windows(daily, merged_totals()), monthly)
 
 
 def market_pulse(scored: DataFrame, homes: DataFrame, monthly: DataFrame) -> DataFrame:
     """The pulse of each market, against that market's own lodging months."""
-    daily = totals_by_place(scored, homes, "business_id", day=F.col("day"))
+    daily = totals_by_place(_dated(scored), homes, "business_id", day=F.col("day"))
     return label_windows(sliding_windows(daily, merged_totals(), MARKET), monthly, MARKET)
 
 
@@ -139,9 +139,9 @@ def status_spells(pulse: DataFrame, by: Sequence[str] = MARKET) -> DataFrame:
 
 def seasons(scored: DataFrame, markets: DataFrame, key: str, side: str) -> DataFrame:
     """Volume and sentiment of one side per market and month of the year, all years together."""
-    totals = totals_by_place(scored, markets, key, month_of_year=F.month("day"))
+    totals = totals_by_place(_dated(scored), markets, key, month_of_year=F.month("day"))
     all_year = F.sum("reviews").over(Window.partitionBy(*MARKET))
-    return totals.where(F.col("month_of_year").isNotNull()).select(
+    return totals.select(
         *MARKET,
         F.lit(side).alias("side"),
         "month_of_year",
@@ -151,6 +151,33 @@ def seasons(scored: DataFrame, markets: DataFrame, key: str, side: str) -> DataF
     )
 
 
+def visitor_origins(scored: DataFrame) -> DataFrame:
+    """Each market's reviewers by their origin, the market in which they review most.
+
+    ``scored`` holds reviews with a ``user_id`` and a market. Ties go to the smallest market. Both
+    windows see totals only, and at most one row per market in a partition.
+    """
+    favourite_first = Window.partitionBy("user_id").orderBy(F.desc("reviews"), *MARKET)
+    origin = {f"origin_{name}": F.first(name).over(favourite_first) for name in MARKET}
+    flows = (
+        scored.groupBy("user_id", *MARKET)
+        .agg(*score_totals())
+        .withColumns(origin)
+        .groupBy(*MARKET, *origin)
+        .agg(F.count("*").alias("reviewer_count"), *merged_totals())
+    )
+    in_market = F.sum("reviews").over(Window.partitionBy(*MARKET))
+    return flows.select(
+        *MARKET,
+        *origin,
+        (F.array(*MARKET) == F.array(*origin)).alias("is_local"),
+        "reviewer_count",
+        F.col("reviews").alias("review_count"),
+        (F.col("reviews") / in_market).alias("review_share"),
+        mean_of_totals().alias("avg_sentiment"),
+    )
+
+
 def compare_sides(venue_totals: DataFrame, lodging_totals: DataFrame, key: str) -> DataFrame:
     """Venue against lodging sentiment for every ``key`` that has reviews on either side."""
     return (
@@ -161,6 +188,11 @@ def compare_sides(venue_totals: DataFrame, lodging_totals: DataFrame, key: str)
     )
 
 
+def _dated(scored: DataFrame) -> DataFrame:
+    """The reviews with a valid date. Spark applies this before it scores them."""
+    return scored.where(F.col("day").isNotNull())
+
+
 def _comparison() -> list[Column]:
     """Both sides, their gap (negative where lodging lags behind the venues) and their label."""
     venue, lodging = F.col("venue_avg_sentiment"), F.col("lodging_avg_sentiment")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscout.jobs.lodging_months import build_months
 from stayscout.operators import cities, dashboard, estimates, pulse
-from stayscout.operators.sentiment import load_lexicon, top_complaints
+from stayscout.operators.sentiment import load_lexicon, score, top_complaints
 from stayscout.operators.zones import ZoneMap, zone_by_key
 from stayscout.scratch import scratch_folder
 from stayscout.sources.reports import read_report, write_report
@@ -79,6 +79,13 @@ def seasonal_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def market_visitor_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tourists and locals: where each market's reviewers come from, and how each group feels."""
+    tables = Tables(spark, data_dir)
+    scored = score(tables["reviews"].dropna(subset="user_id"), load_lexicon(tables["lexicon"]))
+    return pulse.visitor_origins(cities.place_reviews(scored, tables["businesses"]))
+
+
 def zone_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venue against lodging sentiment per zone: where visitors love the one but not the other."""
     tables = Tables(spark, data_dir)

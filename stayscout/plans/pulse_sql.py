@@ -137,3 +137,19 @@ FROM (SELECT *, {WINDOW_STARTS} AS window_start
       FROM (SELECT user_id, business_id, {VALID_TIME} AS event_time FROM reviews))
 GROUP BY window_start
 """
+
+MARKET_VISITOR_ORIGINS = f"""
+WITH taken AS MATERIALIZED (
+    FROM ({_VENUE_REVIEWS}) JOIN ({BUSINESS_HOME_CITY}) USING (business_id)
+    WHERE user_id IS NOT NULL),
+origins AS (
+    SELECT user_id, city AS origin_city, state AS origin_state FROM taken
+    GROUP BY user_id, city, state
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, city, state) = 1)
+SELECT city, state, origin_city, origin_state,
+       city = origin_city AND state = origin_state AS is_local,
+       count(DISTINCT user_id) AS reviewer_count, count(*) AS review_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY city, state) AS review_share,
+       avg(sentiment) AS avg_sentiment
+FROM taken JOIN origins USING (user_id) GROUP BY city, state, origin_city, origin_state
+"""
