@@ -60,8 +60,10 @@ def pack(
         cluster.alias("cluster"),
         F.greatest(length.cast("long"), F.lit(0)).alias("length"),
     )
-    pieces = _pieces(save_result(sized.groupBy(*sized.columns).count()), capacity)
-    shards = pieces.count() // shard_pieces + 1
+    counted = save_result(sized.groupBy(*sized.columns).count())
+    n_pieces = F.col("count") * F.greatest(F.ceil(F.col("length") / capacity), F.lit(1))
+    shards = (counted.agg(F.sum(n_pieces)).first()[0] or 0) // shard_pieces + 1
+    pieces = _pieces(counted, capacity)
     nothing = F.lit(None).cast("long")
     placed = pieces.drop("lot").withColumns({"bin_id": nothing, "bin_offset": nothing})
 
@@ -114,6 +116,7 @@ def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     return (
         counted.withColumn("first_copy", F.explode(first_copies))
+        .repartition(*counted.columns, "first_copy")
         .withColumn("copy", F.explode(copies))
         .withColumn("start", F.explode(starts))
         .select(

@@ -11,6 +11,7 @@ from stayscout.llm import byte_network
 from stayscout.llm.batches import apply_to_rows
 from stayscout.llm.byte_network import Network
 from stayscout.llm.documents import KEY, key_columns, keyed_texts, text_bytes
+from stayscout.llm.workspace import workspace
 from stayscout.sources.tables import small_table
 
 
@@ -31,10 +32,15 @@ def train_classifier(
     known = labels.filter(F.col("quality").isin(0, 1))
     targets = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sizes = documents.select("doc_id", *key_columns(), F.octet_length(text_bytes()).alias("size"))
-    drawn = sizes.distinct().join(targets, "doc_id").orderBy(F.xxhash64(*KEY), *KEY)
+    with workspace(documents.sparkSession) as work:
+        labelled = work.save(sizes.distinct().join(targets, "doc_id"))
+        # Thinned out first, as otherwise every task would hand in a full sample of its own.
+        lot = F.pmod(F.xxhash64(*KEY), F.lit(labelled.count() + 1))
+        likely = labelled.filter(lot < 2 * sample_documents)
+        drawn = likely.orderBy(lot, *KEY).take(sample_documents)
 
     chosen, room = [], sample_bytes
-    for row in drawn.take(sample_documents):
+    for row in drawn:
         if row.size <= room:
             chosen.append((row.id, row.version, row.label))
             room -= row.size

@@ -16,7 +16,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscout.llm.workspace import Workspace, union
@@ -50,12 +50,11 @@ class CovarianceSearch:
         ``lot`` is a hash of the row that decides which rows give the start. A group is done once
         a step lowers its determinant by less than a thousandth.
         """
-        by_lot = Window.partitionBy("group").orderBy("lot")
-        subsets = rows.withColumn("place", F.row_number().over(by_lot))
-        subsets = subsets.filter(F.col("place") <= max(_START_ROWS, min_rows))
+        sizes = rows.groupBy("group").count().filter(F.col("count") >= min_rows)
+        subsets = join_lookup(rows, sizes, "group").filter(F.pmod("lot", "count") < _START_ROWS)
 
         def start(subset: pd.DataFrame) -> pd.DataFrame:
-            return self._best_start(subset) if len(subset) >= min_rows else pd.DataFrame()
+            return self._best_start(subset)
 
         def concentrate(rings: pd.DataFrame) -> pd.DataFrame:
             return self._refit_to_inner_rings(rings)
@@ -103,7 +102,7 @@ class CovarianceSearch:
         return _estimate(rings["group"].iloc[0], center, scatter, rings["log_det"].iloc[0])
 
     def _best_start(self, subset: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(subset.sort_values("place")["features"].tolist())
+        points = np.stack(subset.sort_values("lot")["features"].tolist())
         quota, factor = math.ceil(self.support * len(points)), self._consistency()
 
         def concentrated(chosen: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
