@@ -31,7 +31,8 @@ def assert_sorted_with_prefixes(strings, wanted, store):
     found = [pair for block in blocks for pair in block[["position", "lcp"]].tolist()]
     positions = [position for position, _ in found]
     assert positions == sorted(set(positions), key=lambda at: (suffixes[at], at), reverse=True)
-    assert set(positions) >= {at for at, rest in enumerate(suffixes) if rest and offsets[at] < wanted}
+    required = {at for at, suffix in enumerate(suffixes) if suffix and offsets[at] < wanted}
+    assert required <= set(positions)
     for previous, (position, lcp) in zip(positions, found[1:], strict=False):
         assert lcp == len(commonprefix([suffixes[previous], suffixes[position]]))
 
