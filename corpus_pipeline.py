@@ -18,7 +18,7 @@ from stayscout.llm.sequences import pack_texts
 from stayscout.llm.simhash import drop_near_duplicates
 from stayscout.llm.suffix_dedup import remove_repeated_strings
 from stayscout.llm.tables import read_table, training_labels
-from stayscout.llm.workspace import save_result
+from stayscout.llm.workspace import save_result, workspace
 from stayscout.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -66,9 +66,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_result(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    with workspace(spark) as work:
+        for _, stage in earlier:
+            docs = work.save(stage(spark, docs, sf_dir))
+        return save_result(last_stage(spark, docs, sf_dir))
 
 
 def _with_kept_text(cleaned: DataFrame) -> DataFrame:
