@@ -40,7 +40,7 @@ def apply_quality_rules(
     documents: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    support: float = 0.75,
+    support: float = 0.6,
     tail: float = 1e-4,
     min_group: int = 50,
 ) -> DataFrame:
@@ -49,7 +49,8 @@ def apply_quality_rules(
     ``base_failed`` marks texts with under ``min_words`` words, so also null and empty ones, or with
     over ``max_repeat_percent`` repeated words. They have no distance and don't shape the estimates.
     Any other text is kept unless only the share ``tail`` of a normal distribution lies farther out.
-    The estimates rest on the tightest share ``support`` of each group.
+    The estimates rest on the tightest share ``support`` of each group, so by default a third of a
+    group may be junk without setting its standard.
 
     A null ``lang`` or ``source`` is a value like any other. A source with fewer than ``min_group``
     texts in a language is measured against that whole language; if that has too few as well, its

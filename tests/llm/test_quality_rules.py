@@ -51,7 +51,7 @@ def test_each_source_sets_its_own_standard_and_a_small_one_follows_its_language(
 
     kinds = [
         (150, "blog", str, True),
-        (15, "blog", as_table, False),
+        (60, "blog", as_table, False),
         (15, "blog", str.upper, False),
         (30, None, as_table, True),
         (3, None, str, False),
