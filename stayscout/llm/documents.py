@@ -68,7 +68,8 @@ def join_results(
     """Add the columns that ``results`` makes of each row's finding, a struct that may be null.
 
     ``findings`` has at most one row per key. ``key`` maps its key columns to the same values in
-    ``rows``; by default it is the key of documents.
+    ``rows``; by default it is the key of documents. Findings grow with the corpus and compress too
+    well for Spark to judge their size, so they are never broadcast.
     """
     key = key or dict(zip(KEY, key_columns(), strict=True))
     names = {column: _unused_name(rows, column) for column in key}
@@ -79,7 +80,7 @@ def join_results(
     )
     return (
         rows.withColumns({name: key[column] for column, name in names.items()})
-        .join(packed, list(names.values()), "left")
+        .join(packed.hint("merge"), list(names.values()), "left")
         .drop(*names.values())
         .withColumns(dict(results(F.col(finding))))
         .drop(finding)

@@ -74,7 +74,7 @@ def _later_copies(documents: DataFrame, chunks: Column, min_lines: int) -> DataF
     )
     with workspace(documents.sparkSession) as work:
         repeated = work.save(candidates.groupBy("hash").count().filter("count > 1").select("hash"))
-        suspects = work.save(candidates.join(repeated, "hash", "left_semi"))
+        suspects = work.save(candidates.join(repeated.hint("merge"), "hash", "left_semi"))
         originals = work.save(suspects.groupBy("hash", "chunk").agg(F.min(place).alias("first")))
         copies = suspects.join(originals, ["hash", "chunk"]).filter(place != F.col("first"))
         return save_result(
