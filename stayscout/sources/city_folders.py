@@ -4,6 +4,7 @@ A split writes ``home_city=<name>/entity=<entity>/part-*.txt`` and notes in the
 which folders it fills. Other tools write plain ``<name>/<entity>.json``.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -27,6 +28,8 @@ _ESCAPED = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
 _RESERVED = r"\x00|(?:\._COPYING_|__HIVE_DEFAULT_PARTITION__|~[0-9a-f]{64})\z"
 _KEPT_CHARACTERS = 40
 
+_GLOB_MARK = re.compile(r"[][{}*?\\]")
+
 
 def folder_name(city: Column) -> Column:
     """The name itself, or if no folder can bear it, its beginning and a digest of all of it."""
@@ -50,8 +53,11 @@ class CityFolders:
         store = FileStore(self.spark, self.folder)
         if not store.exists(self.folder):
             return small_table(self.spark, [], _LINES_SCHEMA)
+        # Spark passes over folders with such names unless it is given them one by one.
+        hidden = [name for name in store.names(self.folder) if name.startswith(("_", "."))]
+        roots = [_GLOB_MARK.sub(r"\\\g<0>", f"{self.folder}/{name}") for name in ["", *hidden]]
         names = f"{{{','.join(ENTITIES)}}}.json"
-        files = self.spark.read.text(self.folder, recursiveFileLookup=True, pathGlobFilter=names)
+        files = self.spark.read.text(roots, recursiveFileLookup=True, pathGlobFilter=names)
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         steps = F.split(F.substr(path, F.lit(len(store.qualified(self.folder)) + 2)), "/")
         return files.where(F.size(steps) == 2).select(

@@ -161,8 +161,8 @@ def test_plain_folders_are_typed_city_by_city_and_their_reviews_read_as_one(spar
     files = {
         "Añ a+%41=/business.json": [{"business_id": "a", "state": "ON", "hours": {"Mon": "9"}}],
         "Añ a+%41=/review.json": [{"business_id": "a", "stars": 5, "extra": 1}],
-        "B/business.json": [{"business_id": "b", "state": "ON", "hours": "None"}],
-        "B/old/tip.json": [{"business_id": "b"}],
+        "_B[1]/business.json": [{"business_id": "b", "state": "ON", "hours": "None"}],
+        "_B[1]/old/tip.json": [{"business_id": "b"}],
         "C/business.json": [{"business_id": "c", "state": "TX", "hours": {}}],
         "C/review.json": [{"business_id": "c", "stars": 4.5}, {"stars": "many"}],
     }
@@ -174,7 +174,7 @@ def test_plain_folders_are_typed_city_by_city_and_their_reviews_read_as_one(spar
         ("Añ a+%41=", "business", "hours", "struct", 1, 1),
         ("Añ a+%41=", "review", "stars", "double", 1, 1),
         ("Añ a+%41=", "review", "extra", "bigint", 1, 1),
-        ("B", "business", "hours", "string", 1, 1),
+        ("_B[1]", "business", "hours", "string", 1, 1),
         ("C", "business", "hours", "struct", 1, 1),
         ("C", "review", "stars", "double", 2, 1),
     ]
