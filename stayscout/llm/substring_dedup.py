@@ -4,8 +4,8 @@ Every window of k words is an edge from its first k - 1 words to its last. Edges
 are dropped, most of them early by their anchors (see :mod:`stayscout.llm.anchors`). A join finds
 the repeated edges that follow each other without a branch, and these are compacted into paths. As
 no text enters or leaves a path halfway, each place of its first edge is a place of the whole path.
-The words at every such place are then verified against those at the path's source, its earliest
-place, before they are removed.
+Paths that follow each other both in a text and at their source, their earliest place, form one long
+span, whose words are verified against those at the source before they are removed.
 """
 
 from functools import partial
@@ -34,7 +34,6 @@ _EDGE = ["anchor", "kmer"]
 _PIECE = ["anchor", "digest"]
 _STEP_FIELDS = ("piece", "offset", "length", "kmer", "before", "after")
 _REMOVAL = "n_words long, spans array<struct<start long, stop long>>, text string"
-_PROOF_BYTES = 16
 
 
 def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> DataFrame:
@@ -51,8 +50,9 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
         raise ValueError("window_words must be positive")
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession) as work:
-        places = path_places(texts, window_words, work)
-        findings = save_result(gathered(_verified_copies(places, texts, work), "spans"))
+        with workspace(documents.sparkSession) as graph:
+            spans = work.save(_long_spans(path_places(texts, window_words, graph), window_words))
+        findings = save_result(gathered(_verified(spans, texts, work), "spans"))
 
     def results(found: Column) -> dict[str, Column]:
         spans = found["spans"]
@@ -69,17 +69,16 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
 def path_places(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
     """Every place ``start:stop`` of a compacted repeated path, with the path's ``source``."""
     cutter = Cutter(_word_hashes, window, max(1, 2 * window // 5), margin=1)
-    with workspace(texts.sparkSession) as graph:
-        pieces = shared_pieces(texts, cutter, graph)
-        steps = graph.save(_steps(distinct_pieces(pieces, KEY), texts, window))
-        paths = graph.save(_compact(graph.save(_repeated_edges(steps))))
-        entries = graph.save(steps.select(*_PIECE, "kmer", "offset").join(paths, _EDGE))
-        last_start = F.col("start") + (F.col("repeats") - 1) * F.col("windows")
-        starts = F.explode(F.sequence("start", last_start, "windows")).alias("start")
-        start = F.col("start") + F.col("offset")
-        stop = start + F.col("length") + window - 1
-        places = pieces.select(*_PIECE, *KEY, starts).join(entries, _PIECE)
-        return work.save(places.select(*KEY, start.alias("start"), stop.alias("stop"), "source"))
+    pieces = shared_pieces(texts, cutter, work)
+    steps = work.save(_steps(distinct_pieces(pieces, KEY), texts, window))
+    paths = work.save(_compact(work.save(_repeated_edges(steps))))
+    entries = work.save(steps.select(*_PIECE, "kmer", "offset").join(paths, _EDGE))
+    last_start = F.col("start") + (F.col("repeats") - 1) * F.col("windows")
+    starts = F.explode(F.sequence("start", last_start, "windows")).alias("start")
+    start = F.col("start") + F.col("offset")
+    stop = start + F.col("length") + window - 1
+    places = work.save(pieces.select(*_PIECE, *KEY, starts).distinct()).join(entries, _PIECE)
+    return places.select(*KEY, start.alias("start"), stop.alias("stop"), "source")
 
 
 def _steps(variants: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -159,22 +158,48 @@ def _compact(edges: DataFrame) -> DataFrame:
     )
 
 
-def _verified_copies(places: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """The places after a source whose words have the same SHA-256 as the words at the source."""
-    spans = F.col("spans")
+def _long_spans(places: DataFrame, window: int) -> DataFrame:
+    """The longest runs of places that copy one stretch, which lies ``shift`` on in its source.
+
+    Along such a run, a place's stop minus all the edges so far is constant.
+    """
+    copies = places.filter(F.struct(*KEY, "start") != F.col("source")).select(
+        *KEY,
+        *(F.col(f"source.{name}").alias(f"source_{name}") for name in KEY),
+        (F.col("source.start") - F.col("start")).alias("shift"),
+        "start",
+        "stop",
+    )
+    alignment = copies.drop("start", "stop").columns
+    edges = F.sum(F.col("stop") - F.col("start") - window + 1)
+    run = F.col("stop") - edges.over(Window.partitionBy(*alignment).orderBy("start"))
+    runs = copies.withColumn("run", run).groupBy(*alignment, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
+
+
+def _verified(spans: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """The spans whose words have the same SHA-256 as the words at their source coordinates."""
+    own = F.struct(*KEY, "start", "stop")
+    source = F.struct(
+        *(F.col(f"source_{name}").alias(name) for name in KEY),
+        *((F.col(name) + F.col("shift")).alias(name) for name in ("start", "stop")),
+    )
+    asked = F.col("asked")
     proofs = apply_to_rows(
-        _proofs, "array<binary>", F.col("content"), spans["start"], spans["stop"]
+        _proofs, "array<binary>", F.col("content"), asked["start"], asked["stop"]
     )
     proven = work.save(
-        with_content(gathered(places, "spans"), texts)
-        .select(*KEY, "spans", proofs.alias("proof"))
-        .select(*KEY, F.inline(F.arrays_zip("spans", "proof")))
-        .select(*KEY, "spans.*", "proof")
+        with_content(gathered(spans.select(F.inline(F.array(own, source))), "asked"), texts)
+        .select(*KEY, "asked", proofs.alias("proof"))
+        .select(*KEY, F.inline(F.arrays_zip("asked", "proof")))
+        .select(*KEY, "asked.*", "proof")
+    )
+    claims = spans.select(own.alias("span"), source.alias("source"))
+    return (
+        claims.join(proven.select(own.alias("source"), "proof"), "source")
+        .join(proven.select(own.alias("span"), "proof"), ["span", "proof"], "left_semi")
+        .select("span.*")
     )
-    is_source = F.struct(*KEY, "start") == F.col("source")
-    originals = proven.filter(is_source).select("source", "proof")
-    copies = proven.filter(~is_source).join(originals, ["proof", "source"], "left_semi")
-    return copies.select(*KEY, "start", "stop")
 
 
 def _word_hashes(content: bytes) -> np.ndarray:
@@ -183,7 +208,7 @@ def _word_hashes(content: bytes) -> np.ndarray:
 
 def _proofs(content: bytes, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:
     passages = map(content.split().__getitem__, map(slice, starts.tolist(), stops.tolist()))
-    return [sha256(b" ".join(words)).digest()[:_PROOF_BYTES] for words in passages]
+    return [sha256(b" ".join(words)).digest() for words in passages]
 
 
 def _cut_out(content: bytes, starts: np.ndarray | None, stops: np.ndarray | None) -> tuple:
