@@ -68,11 +68,10 @@ def pack(
     placed = pieces.drop("lot").withColumns({"bin_id": nothing, "bin_offset": nothing})
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.take(_hardest_first(shard, capacity, per_source))
         first_bin = shard["shard"][0].as_py() * _BINS_PER_SHARD
-        sizes = [size for size in shard["n_tokens"].to_pylist() if size]
-        wishes = zip(sizes, _bits(shard["source"]), _bits(shard["cluster"]), strict=False)
-        places = list(best_fit(wishes, capacity, per_source))
+        orders = (shard.take(order) for order in _orders(shard, capacity, per_source))
+        trials = ((rows, list(best_fit(_wishes(rows), capacity, per_source))) for rows in orders)
+        shard, places = min(trials, key=lambda trial: len({index for index, _ in trial[1]}))
         unplaced = [None] * (len(shard) - len(places))
         bins = pa.array([first_bin + index for index, _ in places] + unplaced, pa.int64())
         offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())
@@ -130,11 +129,11 @@ def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _hardest_first(shard: pa.Table, capacity: int, per_source: int) -> np.ndarray:
-    """Order pieces by their share of a bin plus the share of all bins that their conflicts close.
+def _orders(shard: pa.Table, capacity: int, per_source: int) -> list[np.ndarray]:
+    """Two orders to try: by size, and by size plus the share of all bins that conflicts close.
 
-    By size alone, the small pieces of a dominant source would come when no bin admits them any
-    more. Pieces without tokens go last.
+    By size alone, the small pieces of a dominant source come when no bin admits them any more; the
+    other order lines up pieces of like size source by source. Pieces without tokens go last.
     """
     sizes = shard["n_tokens"].to_numpy()
     closed_bins = np.zeros(len(shard))
@@ -142,7 +141,12 @@ def _hardest_first(shard: pa.Table, capacity: int, per_source: int) -> np.ndarra
         codes = _codes(shard[name])
         closed_bins += np.bincount(codes)[codes] * (codes > 0) / limit
     difficulty = sizes / capacity + closed_bins / max(sizes.sum() / capacity, 1)
-    return np.lexsort((shard["lot"].to_numpy(), -difficulty, sizes == 0))
+    return [np.lexsort((shard["lot"].to_numpy(), -key, sizes == 0)) for key in (sizes, difficulty)]
+
+
+def _wishes(shard: pa.Table) -> Iterator[tuple[int, int, int]]:
+    sizes = filter(None, shard["n_tokens"].to_pylist())
+    return zip(sizes, _bits(shard["source"]), _bits(shard["cluster"]), strict=False)
 
 
 def _codes(values: pa.ChunkedArray) -> np.ndarray:
