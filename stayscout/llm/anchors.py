@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stayscout.llm.batches import apply_to_rows, run_starts, unzip
-from stayscout.llm.workspace import Workspace, workspace
+from stayscout.llm.workspace import Workspace, join_summary, workspace
 
 _PIECE_FIELDS = ("start", "windows", "repeats", "anchor", "digest")
 _WINDOWS_AT_ONCE = 1 << 17
@@ -84,11 +84,10 @@ def shared_pieces(texts: DataFrame, cutter: Cutter, work: Workspace) -> DataFram
     cut = texts.select(*key, apply_to_rows(cutter, fields, F.col("content")).alias("pieces"))
     with workspace(texts.sparkSession) as brief:
         pieces = brief.save(cut.select(*key, unzip(F.col("pieces"), *_PIECE_FIELDS)))
-        counts = pieces.groupBy("anchor").agg(F.sum("repeats").alias("count"))
-        repeated = brief.save(counts.filter("count > 1").select("anchor"))
-        shared = brief.save(pieces.join(repeated, "anchor", "left_semi"))
-        contested = (F.min("digest") != F.max("digest")).alias("contested")
-        return work.save(shared.join(brief.save(shared.groupBy("anchor").agg(contested)), "anchor"))
+        anchors = pieces.groupBy("anchor").agg(
+            F.sum("repeats").alias("count"), (F.min("digest") != F.max("digest")).alias("contested")
+        )
+        return work.save(join_summary(pieces, anchors.filter("count > 1").drop("count"), "anchor"))
 
 
 def distinct_pieces(pieces: DataFrame, key: tuple[str, ...]) -> DataFrame:

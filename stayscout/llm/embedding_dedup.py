@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayscout.llm.components import stars, with_components
 from stayscout.llm.documents import join_results
 from stayscout.llm.projection_forest import Forest, unit_vectors
-from stayscout.llm.workspace import Workspace, save_result, workspace
+from stayscout.llm.workspace import join_summary, save_result, workspace
 
 DEFAULT_FOREST = Forest()
 
@@ -42,7 +42,7 @@ def group_similar_vectors(
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     with workspace(embeddings.sparkSession) as work:
         points = work.save(_points(embeddings, digest))
-        tiles = _tile_pairs(points, forest.leaves(points, min_cosine, work), tile_size, work)
+        tiles = _tile_pairs(points, forest.leaves(points, min_cosine, work), tile_size)
         linked = work.save(
             tiles.groupBy("space", "cell", "low", "high").applyInArrow(
                 lambda pair: _compare(pair, min_cosine), "node long, parent long, partners long"
@@ -50,11 +50,11 @@ def group_similar_vectors(
         )
         links = linked.filter("node != parent").select("node", "parent")
         members = with_components(points.drop("vector"), links, work)
-        firsts = work.save(members.groupBy("component").agg(F.min("least_id").alias("first")))
+        firsts = members.groupBy("component").agg(F.min("least_id").alias("first"))
         degrees = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
         n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
         findings = save_result(
-            members.join(firsts, "component")
+            join_summary(members, firsts, "component")
             .join(degrees, "node", "left")
             .select("digest", n_links.alias("n_links"), "first")
         )
@@ -89,11 +89,10 @@ def _points(embeddings: DataFrame, digest: Column) -> DataFrame:
     return numbered.withColumn("lot", F.xxhash64("digest"))
 
 
-def _tile_pairs(points: DataFrame, leaves: DataFrame, size: int, work: Workspace) -> DataFrame:
+def _tile_pairs(points: DataFrame, leaves: DataFrame, size: int) -> DataFrame:
     """Each point for every pair of tiles that it is part of, with its ``earlier`` leaves."""
     n_tiles = F.ceil(F.count("*") / size).alias("tiles")
-    large = work.save(leaves.groupBy("cell").agg(n_tiles).filter("tiles > 1"))
-    tiled = leaves.join(large, "cell", "left").fillna({"tiles": 1})
+    tiled = join_summary(leaves, leaves.groupBy("cell").agg(n_tiles), "cell")
     homes = tiled.groupBy("node").agg(F.collect_list(F.struct("cell", "tiles")).alias("homes"))
     return (
         points.join(homes, "node")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscout.llm.documents import KEY, join_results, key_columns
-from stayscout.llm.workspace import save_result, workspace
+from stayscout.llm.workspace import join_summary, save_result, workspace
 
 
 def remove_repeated_chunks(
@@ -72,11 +72,11 @@ def _later_copies(documents: DataFrame, chunks: Column, min_lines: int) -> DataF
         .filter((lines >= min_lines) & F.col("chunk").rlike(r"\S"))
         .withColumn("hash", F.xxhash64("chunk"))
     )
+    repeated = candidates.groupBy("hash").count().filter("count > 1").select("hash")
     with workspace(documents.sparkSession) as work:
-        repeated = work.save(candidates.groupBy("hash").count().filter("count > 1").select("hash"))
-        suspects = work.save(candidates.join(repeated.hint("merge"), "hash", "left_semi"))
-        originals = work.save(suspects.groupBy("hash", "chunk").agg(F.min(place).alias("first")))
-        copies = suspects.join(originals, ["hash", "chunk"]).filter(place != F.col("first"))
+        suspects = work.save(join_summary(candidates, repeated, "hash"))
+        originals = suspects.groupBy("chunk").agg(F.min(place).alias("first"))
+        copies = join_summary(suspects, originals, "chunk").filter(place != F.col("first"))
         return save_result(
             copies.select(*KEY, "index", lines.alias("lines"))
             .distinct()

@@ -20,7 +20,7 @@ from stayscout.llm.batches import apply_to_rows, whole_groups
 from stayscout.llm.bit_slices import bits_of, close_pairs
 from stayscout.llm.components import LINKS, stars, with_components
 from stayscout.llm.documents import KEY, join_results, key_columns, text_bytes
-from stayscout.llm.workspace import Workspace, save_result, union, workspace
+from stayscout.llm.workspace import Workspace, join_summary, save_result, union, workspace
 
 _SEED = 42
 
@@ -101,7 +101,7 @@ def _groups(documents: DataFrame, shingle_words: int, radius: int, bucket_size:
             F.min("doc_id").alias("component_id"), F.min(F.struct(*KEY)).alias("first")
         )
         return save_result(
-            members.join(work.save(firsts), "component").select(
+            join_summary(members, firsts, "component").select(
                 *KEY,
                 F.col("node").alias("fingerprint"),
                 "component_id",
@@ -118,8 +118,8 @@ def _bucket_entries(nodes: DataFrame, radius: int, limit: int, work: Workspace)
     bucket, settled = ["mask", "bits"], []
     while True:
         entries = entries.withColumn("bits", F.col("node").bitwiseAND(F.col("mask")))
-        sizes = work.save(entries.groupBy(bucket).count().filter("count > 1"))
-        entries = work.save(entries.join(sizes, bucket))
+        sizes = entries.groupBy(bucket).count().filter("count > 1")
+        entries = work.save(join_summary(entries, sizes, bucket))
         small = entries.filter(F.col("count") <= limit)
         settled.append(small.select(F.xxhash64(*bucket).alias("bucket"), "node"))
         crowded = entries.filter(F.col("count") > limit)

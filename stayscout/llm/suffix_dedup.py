@@ -28,7 +28,7 @@ from stayscout.llm.documents import (
 )
 from stayscout.llm.external_memory import BlockStore, PriorityQueue, Tape, records
 from stayscout.llm.induced_sorting import END, TEXT, sort_suffixes
-from stayscout.llm.workspace import Workspace, save_result, union, workspace
+from stayscout.llm.workspace import Workspace, join_summary, save_result, union, workspace
 from stayscout.session import full_width
 from stayscout.sources.filesystem import FileStore
 
@@ -99,19 +99,20 @@ def _candidates(
         copied.append(copies.select(*KEY, start.alias("start"), stop.alias("stop")))
 
         rivals = variants.filter("contested").select(*_EXCERPT_KEY, "start", "windows", "anchor")
+        crowds = rivals.groupBy("anchor").agg((F.count("*") > anchor_pieces).alias("is_crowded"))
+        wanted = gathered(join_summary(rivals, crowds, "anchor"), "pieces", _EXCERPT_KEY)
         fetched = work.save(
-            with_content(gathered(rivals, "pieces", _EXCERPT_KEY), excerpts, _EXCERPT_KEY)
+            with_content(wanted, excerpts, _EXCERPT_KEY)
             .select(*_EXCERPT_KEY, "content", F.inline("pieces"))
-            .select("anchor", *KEY, start.alias("start"), "windows", content.alias("content"))
+            .withColumns({"start": start, "content": content})
+            .drop("base")
         )
-        sizes = rivals.groupBy("anchor").count()
-        crowded = work.save(sizes.filter(F.col("count") > anchor_pieces))
+        crowded = fetched.filter("is_crowded")
         if not slack or crowded.isEmpty():
             return union(copied), union([*contested, fetched])
-        contested.append(work.save(fetched.join(crowded, "anchor", "left_anti")))
-        in_crowds = fetched.join(crowded, "anchor", "left_semi")
-        excerpts = work.save(in_crowds.select(*KEY, F.col("start").alias("base"), "content"))
-        slack //= 8
+        contested.append(fetched.filter("NOT is_crowded"))
+        excerpts = crowded.select(*KEY, F.col("start").alias("base"), "content")
+        slack //= 16
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscout.scratch import scratch_folder, temporary_folder
 from stayscout.session import session_settings
 
-# A step that ends in a table needs its shuffle files no longer. Spark splits the frequent keys of
-# a join only if both sides come straight from a shuffle, so aggregates are saved before a join.
+# A step that ends in a table needs its shuffle files no longer.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -48,6 +48,17 @@ def save_result(rows: DataFrame) -> DataFrame:
     return Workspace(scratch_folder(rows.sparkSession)).save(rows)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same key, in such a way that Spark splits frequent keys.
+
+    It does so only if both sides come straight from a shuffle. Passing the aggregate through a
+    generator hides how it is partitioned, so it gets one.
+    """
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))).hint("merge"), key, how)
+
+
 def union(parts: list[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
