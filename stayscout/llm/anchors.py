@@ -54,16 +54,17 @@ class Cutter:
         windows = _gaps(starts, len(least))
         anchors = hashes[least[starts] & _LOW_HALF].view(np.int64)
         starts += first
-        places = zip(starts.tolist(), windows.tolist(), strict=True)
-        digests = np.array([self._digest(symbols, *place) for place in places], np.uint64)
+        digests = self._digests(symbols, starts, windows)
         fresh = run_starts(digests)
         repeats = _gaps(fresh, len(digests))
         return starts[fresh], windows[fresh], repeats, anchors[fresh], digests[fresh].view(np.int64)
 
-    def _digest(self, symbols: np.ndarray, start: int, windows: int) -> int:
-        before = min(start, self.margin)
-        stop = start + windows + self.window - 1 + self.margin
-        return xxh3_64_intdigest(symbols[start - before : stop], before << 32 | windows)
+    def _digests(self, symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        before = np.minimum(starts, self.margin)
+        stops = starts + windows + (self.window - 1 + self.margin)
+        ranges = map(slice, (starts - before).tolist(), stops.tolist())
+        contents, seeds = map(symbols.data.__getitem__, ranges), (before << 32 | windows).tolist()
+        return np.fromiter(map(xxh3_64_intdigest, contents, seeds), np.uint64)
 
 
 def stretch_hashes(symbols: np.ndarray, length: int) -> np.ndarray:

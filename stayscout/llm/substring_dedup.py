@@ -51,7 +51,9 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession) as work:
         with workspace(documents.sparkSession) as graph:
-            spans = work.save(_long_spans(path_places(texts, window_words, graph), window_words))
+            pieces = word_pieces(texts, window_words, graph)
+            copied = _long_spans(path_places(pieces, texts, window_words, graph), window_words)
+            spans = work.save(copied.unionByName(_cycles(pieces, window_words)))
         findings = save_result(gathered(_verified(spans, texts, work), "spans"))
 
     def results(found: Column) -> dict[str, Column]:
@@ -66,18 +68,25 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     return join_results(documents, findings, results)
 
 
-def path_places(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
-    """Every place ``start:stop`` of a compacted repeated path, with the path's ``source``."""
+def word_pieces(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """The pieces that may hold a repeated edge, told apart by the words around them as well."""
     cutter = Cutter(_word_hashes, window, max(1, 2 * window // 5), margin=1)
-    pieces = shared_pieces(texts, cutter, work)
+    return shared_pieces(texts, cutter, work)
+
+
+def path_places(pieces: DataFrame, texts: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """The places ``start:stop`` of the compacted repeated paths, each with its path's ``source``.
+
+    Where a text goes around a cycle many times, only the first and the last lap are given.
+    """
     steps = work.save(_steps(distinct_pieces(pieces, KEY), texts, window))
-    paths = work.save(_compact(work.save(_repeated_edges(steps))))
+    paths = work.save(_compact(work.save(_repeated_edges(steps)).repartition(*KEY)))
     entries = work.save(steps.select(*_PIECE, "kmer", "offset").join(paths, _EDGE))
     last_start = F.col("start") + (F.col("repeats") - 1) * F.col("windows")
-    starts = F.explode(F.sequence("start", last_start, "windows")).alias("start")
+    starts = F.explode(F.array(F.col("start"), last_start)).alias("start")
     start = F.col("start") + F.col("offset")
     stop = start + F.col("length") + window - 1
-    places = work.save(pieces.select(*_PIECE, *KEY, starts).distinct()).join(entries, _PIECE)
+    places = pieces.select(*_PIECE, *KEY, starts).distinct().join(entries, _PIECE)
     return places.select(*KEY, start.alias("start"), stop.alias("stop"), "source")
 
 
@@ -177,6 +186,18 @@ def _long_spans(places: DataFrame, window: int) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
 
 
+def _cycles(pieces: DataFrame, window: int) -> DataFrame:
+    """All laps of a cycle but the first, as one span whose source lies a lap earlier."""
+    start, lap = F.col("start"), F.col("windows")
+    return pieces.filter("repeats > 1").select(
+        *KEY,
+        *(F.col(name).alias(f"source_{name}") for name in KEY),
+        (-lap).alias("shift"),
+        (start + lap).alias("start"),
+        (start + lap * F.col("repeats") + window - 1).alias("stop"),
+    )
+
+
 def _verified(spans: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """The spans whose words have the same SHA-256 as the words at their source coordinates."""
     own = F.struct(*KEY, "start", "stop")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayscout.llm import substring_dedup
 from stayscout.llm.documents import keyed_texts
-from stayscout.llm.substring_dedup import path_places, remove_repeated_passages
+from stayscout.llm.substring_dedup import path_places, remove_repeated_passages, word_pieces
 from stayscout.llm.workspace import workspace
 from tests.llm.corpus import ODD_ROWS, as_documents, content, edited, prose, results, runs_of
 from tests.support import assert_same_rows
@@ -48,9 +48,9 @@ def test_a_graph_full_of_branches_and_cycles(spark, window):
 def test_a_shared_passage_is_one_path_up_to_where_a_text_leaves_it(spark):
     words = prose("passage", 300).split()
     texts = [["first", *words], ["a", "b", *words, "c"], [*words[:100], "away"]]
-    documents = as_documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    keyed = keyed_texts(as_documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]))
     with workspace(spark) as work:
-        places = path_places(keyed_texts(documents), 20, work)
+        places = path_places(word_pieces(keyed, 20, work), keyed, 20, work)
         assert_same_rows(
             places.select("id", "start", "stop", F.col("source.start").alias("source")),
             [(0, 1, 101, 1), (1, 2, 102, 1), (2, 0, 100, 1), (0, 82, 301, 82), (1, 83, 302, 82)],
