@@ -20,7 +20,7 @@ from stayscout.functions.dates import storage_year
 from stayscout.functions.places import first_state
 from stayscout.operators import inference
 from stayscout.operators.release import ENTITIES, good_records
-from stayscout.session import side_by_side
+from stayscout.session import side_by_side, together
 from stayscout.sources.city_folders import CITY_FOLDER, CityFolders
 from stayscout.sources.partitioned import (
     MAX_PARTITIONS,
@@ -99,7 +99,7 @@ def convert_cities(
     with many_folders(spark):
         folders = CityFolders(spark, cities_dir)
         lines = folders.lines()
-        cities = _choose_cities(lines, states)
+        cities, names = together(spark, lambda: _choose_cities(lines, states), folders.full_names)
         if not cities:
             log.warning("There are no city folders to convert in %s", cities_dir)
         inferred = [entity for entity in ENTITIES if entity != "review" or not declared_reviews]
@@ -114,7 +114,6 @@ def convert_cities(
             return job
 
         jobs = side_by_side(spark, convert, ENTITIES)
-    names = folders.full_names()
     attempts = [
         (city, names.get(city, city), job.entity, job.statuses.get(city, "skipped"))
         for job in jobs

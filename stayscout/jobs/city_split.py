@@ -18,6 +18,7 @@ from stayscout.operators.cities import LARGE_CITY_BUSINESSES
 from stayscout.operators.joins import join_lookup
 from stayscout.operators.release import ENTITIES, entity_lines, good_records, keyed_lines
 from stayscout.scratch import checkpoint
+from stayscout.session import together
 from stayscout.sources.city_folders import CITY_FOLDER, CityFolders, folder_name
 from stayscout.sources.partitioned import by_folder, many_folders, replace_groups
 from stayscout.sources.release import read_release
@@ -68,22 +69,14 @@ def split_lines(lines: DataFrame, output_dir: str, choice: CityChoice = ALL_CITI
     each line along its route, so the text is shuffled and written once.
     """
     spark = lines.sparkSession
-    routes, report = plan_routes(lines, choice)
-    cities_of = dict(report.groupBy("entity").agg(F.count("city")).collect())
-    for entity in ENTITIES:
-        if entity not in cities_of:
-            log.warning("The release has no %s lines; skipping that entity", entity)
-    if not cities_of.get("business"):
+    routes, totals = plan_routes(lines, choice)
+    cities, report = together(
+        spark, lambda: _write(lines, routes, output_dir, choice), lambda: _reported(totals)
+    )
+    if cities:
+        log.info("Wrote %d cities to %s", len(cities), output_dir)
+    else:
         log.warning("No city qualifies; nothing was written")
-        return report
-    cities = report.where(F.col("entity") == "business").dropna(subset="city")
-    filled_before = CityFolders(spark, output_dir).claim(choice.signature(), cities)
-    folders = [CITY_FOLDER, "entity"]
-    in_folders = routes.select("route", folder_name(F.col("city")).alias(CITY_FOLDER))
-    placed = route_lines(lines, in_folders)
-    with many_folders(spark):
-        replace_groups(by_folder(placed, folders), output_dir, folders, "text", filled_before)
-    log.info("Wrote %d cities to %s", cities_of["business"], output_dir)
     return report
 
 
@@ -118,20 +111,22 @@ def business_cities(lines: DataFrame, choice: CityChoice) -> DataFrame:
 def plan_routes(lines: DataFrame, choice: CityChoice) -> tuple[DataFrame, DataFrame]:
     """Each ``route``, a business or a user, with every ``city`` it leads to; and the report."""
     author = F.when(F.col("entity") == "review", _user_route(F.col("user_id"))).alias("author")
-    counts = checkpoint(
-        keyed_lines(lines)
-        .groupBy("entity", _route(F.col("key")), author)
-        .agg(F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count"))
-    )
-    homes = business_cities(lines, choice)
-    homes = checkpoint(
-        homes.select(_business_route(F.col("business_id")), CITY_FOLDER).toDF("route", "city")
-    )
+
+    def count_lines() -> DataFrame:
+        sizes = F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("byte_count")
+        by_keys = keyed_lines(lines).groupBy("entity", _route(F.col("key")), author)
+        return checkpoint(by_keys.agg(*sizes))
+
+    def find_homes() -> DataFrame:
+        route, cities = _business_route(F.col("business_id")), business_cities(lines, choice)
+        return checkpoint(cities.select(route, CITY_FOLDER).toDF("route", "city"))
+
+    counts, homes = together(lines.sparkSession, count_lines, find_homes)
     visits = join_lookup(counts.dropna(subset="author"), homes, "route").select("author", "city")
     routes = checkpoint(homes.union(visits.distinct()))
     totals = [F.sum(name).alias(name) for name in ("line_count", "byte_count")]
     routed = counts.groupBy("entity", "route").agg(*totals).join(routes, "route", "left")
-    return routes, checkpoint(routed.groupBy("entity", "city").agg(*totals))
+    return routes, routed.groupBy("entity", "city").agg(*totals)
 
 
 def route_lines(lines: DataFrame, routes: DataFrame) -> DataFrame:
@@ -143,6 +138,30 @@ def route_lines(lines: DataFrame, routes: DataFrame) -> DataFrame:
     return join_lookup(keyed, routes, "route", probe=probe).drop("route")
 
 
+def _write(lines: DataFrame, routes: DataFrame, output_dir: str, choice: CityChoice) -> set[str]:
+    """Fill the folders of the cities that the routes lead to, and return their names."""
+    if routes.isEmpty():
+        return set()
+    spark, folders = lines.sparkSession, [CITY_FOLDER, "entity"]
+    output, cities = CityFolders(spark, output_dir), routes.select("city").distinct()
+    in_folders = routes.select("route", folder_name(F.col("city")).alias(CITY_FOLDER))
+    own_before, placed = together(
+        spark,
+        lambda: output.claim(choice.signature(), cities),
+        lambda: route_lines(lines, in_folders),
+    )
+    with many_folders(spark):
+        return replace_groups(by_folder(placed, folders), output_dir, folders, "text", own_before)
+
+
+def _reported(totals: DataFrame) -> DataFrame:
+    """Compute the report, and warn of each entity that it lacks."""
+    report = checkpoint(totals)
+    for entity in sorted(set(ENTITIES) - set(report.agg(F.collect_set("entity")).first()[0])):
+        log.warning("The release has no %s lines; skipping that entity", entity)
+    return report
+
+
 def _route(key: Column) -> Column:
     is_user = F.col("entity") == "user"
     return F.when(is_user, _user_route(key)).otherwise(_business_route(key)).alias("route")

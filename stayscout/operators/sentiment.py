@@ -122,12 +122,12 @@ def score_with_all_rules(rows: DataFrame, lexicon: Lexicon, text: str = "text")
 
 def explain_scores(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per review and sentiment word, with the valence that :func:`score` adds up."""
-    distinct = _without_copies(reviews.select("review_id", "text"))
+    words = lexicon_matches(without_markup(F.col("text")), lexicon)["words"]
     word = F.col("word")
     # For a plain explode, Spark would match every text twice: first to filter out the wordless.
     return (
-        _matched(distinct, lexicon, "text")
-        .select("review_id", F.explode_outer("_matches.words").alias("word"))
+        _without_copies(reviews.select("review_id", "text"))
+        .select("review_id", F.explode_outer(words).alias("word"))
         .where(word.isNotNull())
         .select(
             "review_id",

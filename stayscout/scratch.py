@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from tempfile import gettempdir
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,18 @@ from stayscout.sources.filesystem import FileStore
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIRST_USE = Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, also made known to ``DataFrame.checkpoint``."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or _new_folder(spark, Path(gettempdir()).as_uri()))
+    with _FIRST_USE:
+        if context.getCheckpointDir() is None:
+            if not configured and not is_local(spark):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or _new_folder(spark, Path(gettempdir()).as_uri()))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

@@ -69,3 +69,8 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of different, independent steps, run :func:`side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps)
