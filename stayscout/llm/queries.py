@@ -25,6 +25,7 @@ from stayscout.llm.simhash import group_near_duplicates
 from stayscout.llm.substring_dedup import remove_repeated_passages
 from stayscout.llm.suffix_dedup import remove_repeated_strings
 from stayscout.llm.tables import is_held_out, read_table, training_labels
+from stayscout.llm.workspace import save_result
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -42,12 +43,13 @@ def bpe_round_trip(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.load_vocabulary(os.path.join(folder, VOCABULARY_FILE))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    digests = bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         apply_to_rows(_digest_of_ids, "string", F.col("token_ids")).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+    return save_result(digests)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
