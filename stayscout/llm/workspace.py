@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stayscout.scratch import scratch_folder, temporary_folder
 from stayscout.session import session_settings
 
-# A step that ends in a table needs its shuffle files no longer.
+# A step that ends in a table frees its shuffle files. Its joins split frequent keys and accept rows
+# that are already partitioned by part of their key, and Python gets a few megabytes at a time.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
