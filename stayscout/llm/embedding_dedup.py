@@ -2,9 +2,12 @@
 
 Identical vectors are merged into one point first. Points that share a leaf are compared exactly. A
 pair that shares several leaves counts only in the first of them, so a leaf gives one row per linked
-point, never one per pair. A leaf too dense to split is compared in tiles, on many tasks.
+point, never one per pair. A leaf too dense to split is compared in tiles, on many tasks. Leaves are
+taken in waves, so that the shuffle files hold only a few copies of the vectors at any time.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,9 +17,12 @@ from pyspark.sql import functions as F
 from stayscout.llm.components import stars, with_components
 from stayscout.llm.documents import join_results
 from stayscout.llm.projection_forest import Forest, unit_vectors
-from stayscout.llm.workspace import join_summary, save_result, workspace
+from stayscout.llm.workspace import Workspace, join_summary, save_result, union, workspace
+from stayscout.operators.joins import join_lookup
 
 DEFAULT_FOREST = Forest()
+_COPIES_PER_WAVE = 4
+_LINKED = "node long, parent long, partners long"
 
 
 def group_similar_vectors(
@@ -42,12 +48,7 @@ def group_similar_vectors(
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     with workspace(embeddings.sparkSession) as work:
         points = work.save(_points(embeddings, digest))
-        tiles = _tile_pairs(points, forest.leaves(points, min_cosine, work), tile_size)
-        linked = work.save(
-            tiles.groupBy("space", "cell", "low", "high").applyInArrow(
-                lambda pair: _compare(pair, min_cosine), "node long, parent long, partners long"
-            )
-        )
+        linked = _link_in_leaves(points, min_cosine, forest, tile_size, work)
         links = linked.filter("node != parent").select("node", "parent")
         members = with_components(points.drop("vector"), links, work)
         firsts = members.groupBy("component").agg(F.min("least_id").alias("first"))
@@ -89,14 +90,36 @@ def _points(embeddings: DataFrame, digest: Column) -> DataFrame:
     return numbered.withColumn("lot", F.xxhash64("digest"))
 
 
-def _tile_pairs(points: DataFrame, leaves: DataFrame, size: int) -> DataFrame:
+def _link_in_leaves(
+    points: DataFrame, min_cosine: float, forest: Forest, tile_size: int, work: Workspace
+) -> DataFrame:
+    """The rows of :func:`_compare` for all leaves of the forest."""
+    spark = points.sparkSession
+    with workspace(spark) as comparing:
+        with workspace(spark) as growing:
+            homes = _homes(forest.leaves(points, min_cosine, growing), tile_size)
+            housed = comparing.save(points.drop("digest", "least_id").join(homes, "node"))
+        waves = math.ceil((housed.agg(F.avg(F.size("homes"))).first()[0] or 1) / _COPIES_PER_WAVE)
+
+        def compare(wave: int) -> DataFrame:
+            pairs = _tile_pairs(housed).filter(F.pmod("cell", F.lit(waves)) == wave)
+            grouped = pairs.groupBy("space", "cell", "low", "high")
+            return work.save(grouped.applyInArrow(lambda pair: _compare(pair, min_cosine), _LINKED))
+
+        return union([compare(wave) for wave in range(waves)])
+
+
+def _homes(leaves: DataFrame, size: int) -> DataFrame:
+    """Each node's leaves, with the number of ``tiles`` that they are cut into."""
+    tilings = leaves.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("tiles"))
+    tiled = join_lookup(leaves, tilings.filter("tiles > 1"), "cell", "left").fillna(1, ["tiles"])
+    return tiled.groupBy("node").agg(F.collect_list(F.struct("cell", "tiles")).alias("homes"))
+
+
+def _tile_pairs(housed: DataFrame) -> DataFrame:
     """Each point for every pair of tiles that it is part of, with its ``earlier`` leaves."""
-    n_tiles = F.ceil(F.count("*") / size).alias("tiles")
-    tiled = join_summary(leaves, leaves.groupBy("cell").agg(n_tiles), "cell")
-    homes = tiled.groupBy("node").agg(F.collect_list(F.struct("cell", "tiles")).alias("homes"))
     return (
-        points.join(homes, "node")
-        .select("*", F.inline("homes"))
+        housed.select("*", F.inline("homes"))
         .withColumn("tile", F.pmod("lot", "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(

@@ -1,10 +1,15 @@
 """A forest of random-projection trees with spill, grown on Spark.
 
 A cell is split at the median of its vectors along a random direction. Vectors within a margin of
-the median go to both sides, so that close pairs are seldom parted. A pass grows every open cell by
-several levels: its medians come from a bounded sample of the cell, and all its vectors descend.
+the median go to both sides, so that close pairs are seldom parted. The cells of one level of a tree
+share their direction, so each vector is projected once and only these few ``heights`` travel on.
+
+A pass grows every open cell by several levels: its medians come from a bounded sample of the cell,
+and all its points descend. On the way each point works out the ``chance`` that a barely similar
+partner would have stayed with it, which tells how many trees its space needs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscout.llm.batches import run_starts
@@ -22,6 +27,9 @@ from stayscout.operators.joins import join_lookup
 _LEVELS_PER_PASS = 6
 _FORKS = 2**_LEVELS_PER_PASS - 1
 _MAX_SIDE_SHARE = 2 / 3
+_LEAST_GAP = 1e-4
+_CARRIED = ("space", "node", "lot")
+_PROJECTED = "space long, node long, lot long, tree long, heights array<float>"
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,9 @@ class Forest:
     random direction. A cell's medians come from about ``sample_size`` of its vectors at most. A
     cell becomes a leaf at about ``leaf_size`` vectors, or if it is so dense that one side of a
     split would keep over two thirds of it.
+
+    Deep trees and crowded vectors part more pairs. So after the first ``trees``, a space gets as
+    many more as it takes for a barely similar pair to share a leaf with the probability ``recall``.
     """
 
     trees: int = 8
@@ -39,96 +50,153 @@ class Forest:
     spill: float = 0.27
     sample_size: int = 4096
     seed: int = 0
+    recall: float = 0.99
+
+    def __post_init__(self):
+        if min(self.trees, self.leaf_size, self.sample_size) < 1:
+            raise ValueError("trees, leaf_size and sample_size must be positive")
+        if self.spill < 0 or not 0 <= self.recall < 1:
+            raise ValueError("spill and recall must not be negative, and recall must be below 1")
 
     def leaves(self, points: DataFrame, min_cosine: float, work: Workspace) -> DataFrame:
         """(node, cell) for the leaves of each point's ``vector``; each ``space`` has own trees."""
-        grower = _Grower(self.leaf_size, self.spill * np.sqrt(2 - 2 * min_cosine))
-        vectors = points.select("node", "vector")
-        roots = (F.xxhash64("space", F.lit(self.seed), F.lit(n)) for n in range(self.trees))
-        members = points.select("node", "lot", F.explode(F.array(*roots)).alias("cell"))
-        is_drawn = F.pmod(F.xxhash64("lot", "cell"), F.col("count")) < self.sample_size
-        leaves = []
-        while True:
-            sized = join_lookup(members, members.groupBy("cell").count(), "cell")
-            samples = sized.filter(is_drawn).join(vectors, "node").groupBy("cell")
-            splits = samples.applyInArrow(
-                lambda sample: grower.fit(sample), "cell long, medians array<float>"
-            )
-            placed = work.save(
-                join_lookup(members.join(vectors, "node"), splits, "cell", probe=members)
-                .mapInArrow(grower.descend, "node long, lot long, cell long, branch long")
-                .withColumn("cell", F.xxhash64("cell", "branch"))
-            )
-            leaves.append(placed.filter(F.col("branch") < _FORKS).select("node", "cell"))
-            members = placed.filter(F.col("branch") >= _FORKS).drop("branch")
-            if members.isEmpty():
-                return union(leaves)
+        grower = _Grower(self, max(math.sqrt(2 - 2 * min_cosine), _LEAST_GAP))
+        spaces = points.groupBy("space").agg(F.count("*").alias("size"))
+        trees = F.when(F.col("size") > self.leaf_size, self.trees).otherwise(1)
+        plan = work.save(spaces.withColumns({"first_tree": F.lit(0), "trees": trees}))
+        leaves = grower.grow(points, plan, work)
+
+        chances = leaves.groupBy("space").agg(F.sum("chance").alias("chance"))
+        miss_per_tree = 1 - F.col("chance") / F.col("size") / F.col("trees")
+        needed = F.ceil(math.log1p(-self.recall) / F.log(miss_per_tree))
+        further = plan.join(chances, "space").select(
+            "space", "size", F.col("trees").alias("first_tree"), needed.alias("trees")
+        )
+        further = work.save(further.filter("trees > first_tree"))
+        if not further.isEmpty():
+            leaves = leaves.unionByName(grower.grow(points, further, work))
+        return leaves.select("node", "cell")
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, finite, non-zero vectors as the rows of a matrix of doubles, at length one."""
-    matrix = pc.list_flatten(column).to_numpy().reshape(len(column), -1).astype(np.float64)
+    matrix = _matrix(column).astype(np.float64)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     matrix = np.ldexp(matrix, -exponents)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def by_space(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each batch into parts that hold one ``space`` each."""
+    for batch in batches:
+        batch = batch.sort_by("space")
+        for start, stop in pairwise([*run_starts(batch["space"].to_numpy()), len(batch)]):
+            yield batch[start:stop]
+
+
 @dataclass(frozen=True)
 class _Grower:
-    """The levels that a pass adds under a cell. Branch ``b`` forks into ``2b + 1`` and ``2b + 2``.
+    """Grows trees for pairs that lie ``gap`` apart.
 
-    A median that is not a number marks a leaf.
+    Within a pass, branch ``b`` forks into ``2b + 1`` and ``2b + 2``; a null median marks a leaf.
     """
 
-    leaf_size: int
-    margin: float
+    forest: Forest
+    gap: float
 
-    def fit(self, sample: pa.Table) -> pa.Table:
-        cell, size = sample["cell"][0].as_py(), sample["count"][0].as_py()
-        heights = _heights(unit_vectors(sample["vector"]), cell)
-        medians = np.full(_FORKS, np.nan, np.float32)
-        pending = [(0, np.arange(len(sample)))]
-        while pending:
-            branch, rows = pending.pop()
-            if branch < _FORKS and len(rows) * size > self.leaf_size * len(sample):
-                median = np.float32(np.median(heights[rows, branch]))
-                sides = self._fork(heights, branch, rows, median)
-                if max(len(side) for _, side in sides) <= len(rows) * _MAX_SIDE_SHARE:
-                    medians[branch] = median
-                    pending += sides
-        return pa.table({"cell": [cell], "medians": [medians]})
-
-    def descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("cell")
-            cells = batch["cell"].to_numpy()
-            chosen, branches = [], []
-            for start, stop in pairwise([*run_starts(cells), len(cells)]):
-                heights = _heights(unit_vectors(batch["vector"][start:stop]), int(cells[start]))
-                medians = batch["medians"][start].values.to_numpy()
-                for branch, rows in self._ends(heights, medians):
-                    chosen.append(start + rows)
-                    branches.append(np.full(len(rows), branch))
-            placed = batch.select(["node", "lot", "cell"]).take(np.concatenate(chosen))
-            yield placed.append_column("branch", pa.array(np.concatenate(branches)))
-
-    def _ends(self, heights: np.ndarray, medians: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        pending = [(0, np.arange(len(heights)))]
+    @property
+    def margin(self) -> float:
+        return self.forest.spill * self.gap
+
+    def grow(self, points: DataFrame, plan: DataFrame, work: Workspace) -> DataFrame:
+        """The leaves of the trees from ``first_tree`` up to ``trees`` of each planned space."""
+        projected = join_lookup(points, plan, "space").mapInArrow(self._project, _PROJECTED)
+        root = F.xxhash64("space", "tree").alias("cell")
+        members = projected.select(*_CARRIED, root, "heights", F.lit(1.0).alias("chance"))
+        members, leaves = work.save(members), []
+        while True:
+            ready = join_lookup(members, self._splits(members), "cell", "left")
+            placed = work.save(self._descend(ready))
+            leaves.append(placed.filter("heights IS NULL"))
+            members = placed.filter("heights IS NOT NULL")
+            if members.isEmpty():
+                return union(leaves)
+
+    def _project(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Heights along Gaussian directions, on which a pair's gap is typically its distance."""
+        for rows in by_space(batches):
+            plan = rows.select(["space", "size", "first_tree", "trees"])[:1].to_pylist()[0]
+            halvings = math.log(plan["size"] / self.forest.leaf_size, 1 / _MAX_SIDE_SHARE)
+            levels = max(math.ceil(halvings), 1)
+            offsets = np.arange(len(rows) + 1, dtype=np.int32) * levels
+            units = unit_vectors(rows["vector"])
+            for tree in range(plan["first_tree"], plan["trees"]):
+                random = np.random.default_rng([plan["space"] % 2**64, self.forest.seed, tree])
+                heights = units @ random.standard_normal((units.shape[1], levels))
+                lists = pa.ListArray.from_arrays(offsets, heights.astype(np.float32).ravel())
+                carried = [rows[name] for name in _CARRIED]
+                yield pa.record_batch(
+                    [*carried, np.full(len(rows), tree), lists], [*_CARRIED, "tree", "heights"]
+                )
+
+    def _splits(self, members: DataFrame) -> DataFrame:
+        """The ``medians`` of the next levels under each cell that is too large for a leaf."""
+        large = members.groupBy("cell").count().filter(F.col("count") > self.forest.leaf_size)
+        is_drawn = F.pmod(F.xxhash64("lot", "cell"), F.col("count")) < self.forest.sample_size
+        return (
+            join_lookup(members, large, "cell")
+            .filter(is_drawn)
+            .select("cell", "count", F.slice("heights", 1, _LEVELS_PER_PASS).alias("heights"))
+            .groupBy("cell")
+            .applyInArrow(lambda sample: self._fit(sample), "cell long, medians array<float>")
+        )
+
+    def _fit(self, sample: pa.Table) -> pa.Table:
+        size, heights = sample["count"][0].as_py(), _matrix(sample["heights"])
+        medians = [None] * _FORKS
+        pending = [(0, 0, np.arange(len(sample)))]
         while pending:
-            branch, rows = pending.pop()
-            if branch >= _FORKS or np.isnan(medians[branch]):
-                yield branch, rows
-            elif len(rows):
-                pending += self._fork(heights, branch, rows, medians[branch])
-
-    def _fork(
-        self, heights: np.ndarray, branch: int, rows: np.ndarray, median: float
-    ) -> list[tuple[int, np.ndarray]]:
-        offsets = heights[rows, branch] - median
-        low, high = rows[offsets <= self.margin], rows[offsets > -self.margin]
-        return [(2 * branch + 1, low), (2 * branch + 2, high)]
-
-
-def _heights(units: np.ndarray, cell: int) -> np.ndarray:
-    """Projections on the cell's Gaussian directions, on which a gap is typically the distance."""
-    return units @ np.random.default_rng(cell % 2**64).standard_normal((units.shape[1], _FORKS))
+            level, branch, rows = pending.pop()
+            if level < heights.shape[1] and len(rows) * size > self.forest.leaf_size * len(sample):
+                median = np.median(heights[rows, level])
+                offsets = heights[rows, level] - median
+                low, high = rows[offsets <= self.margin], rows[offsets >= -self.margin]
+                if max(len(low), len(high)) <= len(rows) * _MAX_SIDE_SHARE:
+                    medians[branch] = float(median)
+                    pending += [(level + 1, 2 * branch + 1, low), (level + 1, 2 * branch + 2, high)]
+        column = pa.array([medians], pa.list_(pa.float32()))
+        return pa.table({"cell": sample["cell"][:1], "medians": column})
+
+    def _descend(self, members: DataFrame) -> DataFrame:
+        """Move points down by their cells' ``medians``. In a leaf their heights become null."""
+        branch, offset = F.col("branch"), F.col("offset")
+        low, high = 2 * branch + 1, 2 * branch + 2
+        has_ended, spills = offset.isNull(), F.abs(offset) <= self.margin
+        own_side = F.array(F.when(offset < 0, low).otherwise(high))
+        sides = F.when(has_ended, F.array(branch)).when(spills, F.array(low, high))
+        follows = _normal_share((F.abs(offset) + self.margin) / self.gap)
+        share = F.when(has_ended, 1.0).when(spills, 0.5).otherwise(follows)
+
+        members = members.withColumn("branch", F.lit(0))
+        for level in range(_LEVELS_PER_PASS):
+            members = (
+                members.withColumn("offset", F.get("heights", level) - F.get("medians", branch))
+                .withColumn("chance", F.col("chance") * share)
+                .withColumn("branch", F.explode(sides.otherwise(own_side)))
+            )
+        rest = F.slice("heights", _LEVELS_PER_PASS + 1, F.size("heights"))
+        return members.select(
+            *_CARRIED,
+            F.xxhash64("cell", "branch").alias("cell"),
+            F.when((branch >= _FORKS) & (F.size(rest) > 0), rest).alias("heights"),
+            "chance",
+        )
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+
+
+def _normal_share(bound: Column) -> Column:
+    """The standard normal distribution function, to within 0.0002."""
+    return (1 + F.tanh(math.sqrt(2 / math.pi) * (bound + 0.044715 * F.pow(bound, 3)))) / 2

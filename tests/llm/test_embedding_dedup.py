@@ -58,6 +58,20 @@ def test_deep_trees_find_nearly_all_pairs_that_are_barely_similar(spark):
     assert is_link.sum() == 2000 and n_links.sum() >= 0.99 * is_link.sum()
 
 
+def test_vectors_in_a_narrow_cone_get_as_many_trees_as_their_recall_needs(spark):
+    random = np.random.default_rng(3)
+    frames = np.linalg.qr(random.normal(size=(1500, 64, 2))).Q
+    axis_share = 0.7
+    turn = (0.9301 - axis_share) / (1 - axis_share)
+    twins = turn * frames[:, :, 0] + math.sqrt(1 - turn**2) * frames[:, :, 1]
+    around = np.vstack([frames[:, :, 0], twins]) * math.sqrt(1 - axis_share)
+    vectors = np.column_stack([np.full(len(around), math.sqrt(axis_share)), around])
+    found, is_link = group(spark, vectors, forest=Forest(trees=2, leaf_size=64))
+    n_links = np.array([row["n_links"] for row in found])
+    assert (n_links <= is_link.sum(axis=1)).all()
+    assert is_link.sum() == 3000 and n_links.sum() >= 0.98 * is_link.sum()
+
+
 def test_a_dense_third_is_compared_in_tiles_and_each_link_counts_once(spark):
     random = np.random.default_rng(2)
     centre = random.normal(size=24)
