@@ -30,6 +30,7 @@ _MAX_SIDE_SHARE = 2 / 3
 _LEAST_GAP = 1e-4
 _CARRIED = ("space", "node", "lot")
 _PROJECTED = "space long, node long, lot long, tree long, heights array<float>"
+_SPLITS = "cell long, medians array<float>, unfinished array<byte>"
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ class _Grower:
                 )
 
     def _splits(self, members: DataFrame) -> DataFrame:
-        """The ``medians`` of the next levels under each cell that is too large for a leaf."""
+        """Per large cell: the next levels' ``medians``, and the branches left ``unfinished``."""
         large = members.groupBy("cell").count().filter(F.col("count") > self.forest.leaf_size)
         is_drawn = F.pmod(F.xxhash64("lot", "cell"), F.col("count")) < self.forest.sample_size
         return (
@@ -148,24 +149,32 @@ class _Grower:
             .filter(is_drawn)
             .select("cell", "count", F.slice("heights", 1, _LEVELS_PER_PASS).alias("heights"))
             .groupBy("cell")
-            .applyInArrow(lambda sample: self._fit(sample), "cell long, medians array<float>")
+            .applyInArrow(lambda sample: self._fit(sample), _SPLITS)
         )
 
     def _fit(self, sample: pa.Table) -> pa.Table:
         size, heights = sample["count"][0].as_py(), _matrix(sample["heights"])
-        medians = [None] * _FORKS
+        medians, unfinished = [None] * _FORKS, []
         pending = [(0, 0, np.arange(len(sample)))]
         while pending:
             level, branch, rows = pending.pop()
-            if level < heights.shape[1] and len(rows) * size > self.forest.leaf_size * len(sample):
+            is_large = len(rows) * size > self.forest.leaf_size * len(sample)
+            if is_large and level == heights.shape[1]:
+                unfinished.append(branch)
+            elif is_large:
                 median = np.median(heights[rows, level])
                 offsets = heights[rows, level] - median
                 low, high = rows[offsets <= self.margin], rows[offsets >= -self.margin]
                 if max(len(low), len(high)) <= len(rows) * _MAX_SIDE_SHARE:
                     medians[branch] = float(median)
                     pending += [(level + 1, 2 * branch + 1, low), (level + 1, 2 * branch + 2, high)]
-        column = pa.array([medians], pa.list_(pa.float32()))
-        return pa.table({"cell": sample["cell"][:1], "medians": column})
+        return pa.table(
+            {
+                "cell": sample["cell"][:1],
+                "medians": pa.array([medians], pa.list_(pa.float32())),
+                "unfinished": pa.array([unfinished], pa.list_(pa.int8())),
+            }
+        )
 
     def _descend(self, members: DataFrame) -> DataFrame:
         """Move points down by their cells' ``medians``. In a leaf their heights become null."""
@@ -185,10 +194,11 @@ class _Grower:
                 .withColumn("branch", F.explode(sides.otherwise(own_side)))
             )
         rest = F.slice("heights", _LEVELS_PER_PASS + 1, F.size("heights"))
+        goes_on = F.array_contains("unfinished", branch.cast("byte")) & (F.size(rest) > 0)
         return members.select(
             *_CARRIED,
             F.xxhash64("cell", "branch").alias("cell"),
-            F.when((branch >= _FORKS) & (F.size(rest) > 0), rest).alias("heights"),
+            F.when(goes_on, rest).alias("heights"),
             "chance",
         )
 
