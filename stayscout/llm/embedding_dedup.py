@@ -1,6 +1,7 @@
 """Grouping embeddings whose cosine is high, with a forest of random-projection trees.
 
-Identical vectors are merged into one point first. Points that share a leaf are compared exactly. A
+Identical vectors are merged into one point first, and the links within a large clique of nearly
+identical ones are counted from its size. Other points that share a leaf are compared exactly. A
 pair that shares several leaves counts only in the first of them, so a leaf gives one row per linked
 point, never one per pair. A leaf too dense to split is compared in tiles, on many tasks. Leaves are
 taken in waves, so that the shuffle files hold only a few copies of the vectors at any time.
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayscout.llm.cliques import clique_links, with_cliques, with_guides
 from stayscout.llm.components import stars, with_components
 from stayscout.llm.documents import join_results
 from stayscout.llm.projection_forest import Forest, unit_vectors
@@ -47,8 +49,9 @@ def group_similar_vectors(
         raise ValueError("min_cosine must be between -1 and 1")
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     with workspace(embeddings.sparkSession) as work:
-        points = work.save(_points(embeddings, digest))
+        points = with_cliques(work.save(_points(embeddings, digest)), min_cosine, tile_size, work)
         linked = _link_in_leaves(points, min_cosine, forest, tile_size, work)
+        linked = linked.unionByName(clique_links(points))
         links = linked.filter("node != parent").select("node", "parent")
         members = with_components(points.drop("vector"), links, work)
         firsts = members.groupBy("component").agg(F.min("least_id").alias("first"))
@@ -97,7 +100,9 @@ def _link_in_leaves(
     spark = points.sparkSession
     with workspace(spark) as comparing:
         with workspace(spark) as growing:
-            homes = _homes(forest.leaves(points, min_cosine, growing), tile_size)
+            leaves = forest.leaves(with_guides(points, forest.leaf_size // 2), min_cosine, growing)
+            cliques = points.filter("clique IS NOT NULL").select("node", "clique")
+            homes = _homes(join_lookup(leaves, cliques, "node", "left"), tile_size)
             housed = comparing.save(points.drop("digest", "least_id").join(homes, "node"))
         waves = math.ceil((housed.agg(F.avg(F.size("homes"))).first()[0] or 1) / _COPIES_PER_WAVE)
 
@@ -110,18 +115,40 @@ def _link_in_leaves(
 
 
 def _homes(leaves: DataFrame, size: int) -> DataFrame:
-    """Each node's leaves, with the number of ``tiles`` that they are cut into."""
-    tilings = leaves.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("tiles"))
-    tiled = join_lookup(leaves, tilings.filter("tiles > 1"), "cell", "left").fillna(1, ["tiles"])
-    return tiled.groupBy("node").agg(F.collect_list(F.struct("cell", "tiles")).alias("homes"))
+    """Each node's leaves, and how they are cut into tiles of about ``size`` points.
+
+    In a large leaf the largest clique, its ``core``, has tiles of its own after the ``open`` ones.
+    """
+    groups = leaves.groupBy("cell", "clique").count()
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    totals = groups.groupBy("cell").agg(F.sum("count").alias("total"), largest.alias("largest"))
+    in_core = F.coalesce("largest.count", F.lit(0))
+    tilings = totals.filter(F.col("total") > size).select(
+        "cell",
+        F.col("largest.clique").alias("core"),
+        F.ceil(in_core / size).alias("core_tiles"),
+        F.ceil((F.col("total") - in_core) / size).alias("open_tiles"),
+    )
+    tiled = join_lookup(leaves, tilings, "cell", "left").fillna({"core_tiles": 0, "open_tiles": 1})
+    homes = F.collect_list(F.struct(*tilings.columns)).alias("homes")
+    return tiled.filter("open_tiles > 0").groupBy("node").agg(homes)
 
 
 def _tile_pairs(housed: DataFrame) -> DataFrame:
-    """Each point for every pair of tiles that it is part of, with its ``earlier`` leaves."""
+    """Each point for every pair of tiles that it is part of; core tiles don't meet each other.
+
+    ``earlier`` lists where the point's links have been counted before: its clique and other leaves.
+    """
+    is_core, n_open = F.col("clique") == F.col("core"), F.col("open_tiles")
+    tile = F.when(is_core, n_open + F.pmod("lot", "core_tiles")).otherwise(F.pmod("lot", n_open))
+    n_others = F.when(is_core, n_open).otherwise(n_open + F.col("core_tiles"))
+    before = F.filter("homes.cell", lambda cell: cell < F.col("cell"))
+    with_clique = F.array_append(before, F.col("clique"))
+    earlier = F.when(F.col("clique").isNull(), before).otherwise(with_clique)
     return (
         housed.select("*", F.inline("homes"))
-        .withColumn("tile", F.pmod("lot", "tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .select(
             "space",
             "cell",
@@ -131,7 +158,7 @@ def _tile_pairs(housed: DataFrame) -> DataFrame:
             "node",
             "copies",
             "vector",
-            F.filter("homes.cell", lambda cell: cell < F.col("cell")).alias("earlier"),
+            earlier.alias("earlier"),
         )
     )
 

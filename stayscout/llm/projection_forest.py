@@ -28,8 +28,8 @@ _LEVELS_PER_PASS = 6
 _FORKS = 2**_LEVELS_PER_PASS - 1
 _MAX_SIDE_SHARE = 2 / 3
 _LEAST_GAP = 1e-4
-_CARRIED = ("space", "node", "lot")
-_PROJECTED = "space long, node long, lot long, tree long, heights array<float>"
+_CARRIED = ("space", "node", "lot", "is_guide")
+_PROJECTED = "space long, node long, lot long, is_guide boolean, tree long, heights array<float>"
 _SPLITS = "cell long, medians array<float>, unfinished array<byte>"
 
 
@@ -60,14 +60,18 @@ class Forest:
             raise ValueError("spill and recall must not be negative, and recall must be below 1")
 
     def leaves(self, points: DataFrame, min_cosine: float, work: Workspace) -> DataFrame:
-        """(node, cell) for the leaves of each point's ``vector``; each ``space`` has own trees."""
+        """(node, cell) for the leaves of each point's ``vector``; each ``space`` has own trees.
+
+        All points descend, but only those marked ``is_guide`` count toward sizes and medians.
+        """
         grower = _Grower(self, max(math.sqrt(2 - 2 * min_cosine), _LEAST_GAP))
-        spaces = points.groupBy("space").agg(F.count("*").alias("size"))
+        size = F.greatest(F.count_if("is_guide"), F.lit(1))
+        spaces = points.groupBy("space").agg(size.alias("size"))
         trees = F.when(F.col("size") > self.leaf_size, self.trees).otherwise(1)
         plan = work.save(spaces.withColumns({"first_tree": F.lit(0), "trees": trees}))
         leaves = grower.grow(points, plan, work)
 
-        chances = leaves.groupBy("space").agg(F.sum("chance").alias("chance"))
+        chances = leaves.filter("is_guide").groupBy("space").agg(F.sum("chance").alias("chance"))
         miss_per_tree = 1 - F.col("chance") / F.col("size") / F.col("trees")
         needed = F.ceil(math.log1p(-self.recall) / F.log(miss_per_tree))
         further = plan.join(chances, "space").select(
@@ -142,10 +146,11 @@ class _Grower:
 
     def _splits(self, members: DataFrame) -> DataFrame:
         """Per large cell: the next levels' ``medians``, and the branches left ``unfinished``."""
-        large = members.groupBy("cell").count().filter(F.col("count") > self.forest.leaf_size)
+        guides = members.filter("is_guide")
+        large = guides.groupBy("cell").count().filter(F.col("count") > self.forest.leaf_size)
         is_drawn = F.pmod(F.xxhash64("lot", "cell"), F.col("count")) < self.forest.sample_size
         return (
-            join_lookup(members, large, "cell")
+            join_lookup(guides, large, "cell")
             .filter(is_drawn)
             .select("cell", "count", F.slice("heights", 1, _LEVELS_PER_PASS).alias("heights"))
             .groupBy("cell")

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from stayscout.llm import embedding_dedup
 from stayscout.llm.embedding_dedup import group_similar_vectors
 from stayscout.llm.projection_forest import Forest
 from stayscout.sources.tables import small_table
@@ -81,3 +82,36 @@ def test_a_dense_third_is_compared_in_tiles_and_each_link_counts_once(spark):
     firsts = least_reachable(range(600), np.argwhere(is_link).tolist())
     assert [row["n_links"] for row in found] == is_link.sum(axis=1).tolist()
     assert {row["vec_id"]: row["component_id"] for row in found} == firsts
+
+
+def test_cliques_that_touch_each_other_and_their_fringe_keep_every_link(spark):
+    random = np.random.default_rng(4)
+    angles = np.repeat([0, 0.39, 2.0, 0.2], [300, 200, 150, 50])
+    spreads = np.repeat([0.02, 0.02, 0.001, 0.06], [300, 200, 150, 50])[:, None]
+    centres = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 22)))
+    vectors = centres + spreads * random.normal(size=centres.shape)
+    vectors = np.vstack([vectors, vectors[::50]])
+    found, is_link = group(spark, vectors, forest=Forest(leaf_size=1000), tile_size=60)
+    firsts = least_reachable(range(len(vectors)), np.argwhere(is_link).tolist())
+    assert 0 < is_link[:300, 300:500].mean() < 1
+    assert [row["n_links"] for row in found] == is_link.sum(axis=1).tolist()
+    assert {row["vec_id"]: row["component_id"] for row in found} == firsts
+
+
+def test_near_copies_that_make_up_a_third_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare
+
+    def counting(pair, min_cosine):
+        compared.add(len(pair))
+        return compare(pair, min_cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting)
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(12_000, 32))
+    vectors[:4000] = vectors[0] + 0.01 * vectors[:4000]
+    rows = small_table(spark, [(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    found = group_similar_vectors(rows, forest=Forest(leaf_size=64), tile_size=100)
+    sizes = found.groupBy("n_links", "kept").count()
+    assert_same_rows(sizes, [(3999, True, 1), (3999, False, 3999), (0, True, 8000)])
+    # Pair by pair, each of 8 trees would send the 4,000 copies to 40 pairs of tiles.
+    assert 0 < compared.value < 8 * 4000 * 40 / 4
