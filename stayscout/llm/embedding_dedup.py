@@ -37,7 +37,7 @@ def group_similar_vectors(
 
     Two rows are linked if they have the same label, vectors of the same length and a cosine, in
     double precision, of at least ``min_cosine``. No other pair is ever linked. The forest may miss
-    a pair near the threshold; more ``trees`` make that rarer. ``n_links`` counts a row's links,
+    a pair near the threshold, as rarely as its ``recall`` asks. ``n_links`` counts a row's links,
     ``component_id`` is the least id that links reach, and ``kept`` marks the rows with that id.
 
     A row whose label is null, or whose vector is null, empty, zero or holds a null or non-finite
@@ -49,7 +49,8 @@ def group_similar_vectors(
         raise ValueError("min_cosine must be between -1 and 1")
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
     with workspace(embeddings.sparkSession) as work:
-        points = with_cliques(work.save(_points(embeddings, digest)), min_cosine, tile_size, work)
+        points = work.save(_points(embeddings, digest))
+        points = with_cliques(points, min_cosine, min(forest.leaf_size, tile_size), work)
         linked = _link_in_leaves(points, min_cosine, forest, tile_size, work)
         linked = linked.unionByName(clique_links(points))
         links = linked.filter("node != parent").select("node", "parent")
@@ -101,8 +102,7 @@ def _link_in_leaves(
     with workspace(spark) as comparing:
         with workspace(spark) as growing:
             leaves = forest.leaves(with_guides(points, forest.leaf_size // 2), min_cosine, growing)
-            cliques = points.filter("clique IS NOT NULL").select("node", "clique")
-            homes = _homes(join_lookup(leaves, cliques, "node", "left"), tile_size)
+            homes = _homes(leaves, tile_size)
             housed = comparing.save(points.drop("digest", "least_id").join(homes, "node"))
         waves = math.ceil((housed.agg(F.avg(F.size("homes"))).first()[0] or 1) / _COPIES_PER_WAVE)
 
@@ -117,21 +117,20 @@ def _link_in_leaves(
 def _homes(leaves: DataFrame, size: int) -> DataFrame:
     """Each node's leaves, and how they are cut into tiles of about ``size`` points.
 
-    In a large leaf the largest clique, its ``core``, has tiles of its own after the ``open`` ones.
+    A leaf's largest clique, its ``core``, has tiles of its own after the ``open`` ones.
     """
     groups = leaves.groupBy("cell", "clique").count()
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
     totals = groups.groupBy("cell").agg(F.sum("count").alias("total"), largest.alias("largest"))
     in_core = F.coalesce("largest.count", F.lit(0))
-    tilings = totals.filter(F.col("total") > size).select(
+    tilings = totals.select(
         "cell",
         F.col("largest.clique").alias("core"),
         F.ceil(in_core / size).alias("core_tiles"),
         F.ceil((F.col("total") - in_core) / size).alias("open_tiles"),
     )
-    tiled = join_lookup(leaves, tilings, "cell", "left").fillna({"core_tiles": 0, "open_tiles": 1})
-    homes = F.collect_list(F.struct(*tilings.columns)).alias("homes")
-    return tiled.filter("open_tiles > 0").groupBy("node").agg(homes)
+    tiled = join_summary(leaves, tilings.filter("open_tiles > 0"), "cell")
+    return tiled.groupBy("node").agg(F.collect_list(F.struct(*tilings.columns)).alias("homes"))
 
 
 def _tile_pairs(housed: DataFrame) -> DataFrame:

@@ -28,8 +28,11 @@ _LEVELS_PER_PASS = 6
 _FORKS = 2**_LEVELS_PER_PASS - 1
 _MAX_SIDE_SHARE = 2 / 3
 _LEAST_GAP = 1e-4
-_CARRIED = ("space", "node", "lot", "is_guide")
-_PROJECTED = "space long, node long, lot long, is_guide boolean, tree long, heights array<float>"
+_CARRIED = ("space", "node", "lot", "clique", "is_guide")
+_PROJECTED = (
+    "space long, node long, lot long, clique long, is_guide boolean, "
+    "tree long, heights array<float>"
+)
 _SPLITS = "cell long, medians array<float>, unfinished array<byte>"
 
 
@@ -60,7 +63,7 @@ class Forest:
             raise ValueError("spill and recall must not be negative, and recall must be below 1")
 
     def leaves(self, points: DataFrame, min_cosine: float, work: Workspace) -> DataFrame:
-        """(node, cell) for the leaves of each point's ``vector``; each ``space`` has own trees.
+        """(node, clique, cell) for the leaves of each ``vector``; each ``space`` has own trees.
 
         All points descend, but only those marked ``is_guide`` count toward sizes and medians.
         """
@@ -80,7 +83,7 @@ class Forest:
         further = work.save(further.filter("trees > first_tree"))
         if not further.isEmpty():
             leaves = leaves.unionByName(grower.grow(points, further, work))
-        return leaves.select("node", "cell")
+        return leaves.select("node", "clique", "cell")
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -131,8 +134,8 @@ class _Grower:
         """Heights along Gaussian directions, on which a pair's gap is typically its distance."""
         for rows in by_space(batches):
             plan = rows.select(["space", "size", "first_tree", "trees"])[:1].to_pylist()[0]
-            halvings = math.log(plan["size"] / self.forest.leaf_size, 1 / _MAX_SIDE_SHARE)
-            levels = max(math.ceil(halvings), 1)
+            most_splits = math.log(plan["size"] / self.forest.leaf_size, 1 / _MAX_SIDE_SHARE)
+            levels = max(math.ceil(most_splits), 1)
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * levels
             units = unit_vectors(rows["vector"])
             for tree in range(plan["first_tree"], plan["trees"]):
