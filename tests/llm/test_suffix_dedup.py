@@ -1,14 +1,41 @@
 """Exactly the bytes in repeated strings are removed, whatever the shards look like."""
 
 import random
+import re
 from collections import Counter
 from itertools import compress
 from operator import not_
 
 import pytest
 
+from stayscout.llm.queries import repeated_byte_removal
 from stayscout.llm.suffix_dedup import remove_repeated_strings
+from stayscout.llm.workspace import Workspace
+from stayscout.session import session_settings
 from tests.llm.corpus import ODD_ROWS, as_documents, content, edited, prose, results, runs_of
+from tests.support import assert_same_rows, write_parquet
+
+WIDE_SHUFFLES = {
+    "spark.sql.shuffle.partitions": "24",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "1m",
+}
+
+
+@pytest.fixture
+def saved_steps(spark, monkeypatch):
+    """The rows of each step that is saved under ``WIDE_SHUFFLES``, with its number of files."""
+    steps, save = [], Workspace.save
+
+    def recording_save(work, rows):
+        table = save(work, rows)
+        steps.append((rows, len(table.inputFiles())))
+        return table
+
+    monkeypatch.setattr(Workspace, "save", recording_save)
+    with session_settings(spark, WIDE_SHUFFLES):
+        yield steps
 
 
 def assert_like_brute_force(spark, rows: list[tuple], window: int, **settings) -> list[dict]:
@@ -61,3 +88,28 @@ def test_a_character_that_is_cut_in_two_leaves_the_text(spark):
     rows = [(1, "a passage é!"), (2, "b passage è?")]
     first, _ = assert_like_brute_force(spark, rows, 8)
     assert (first["kept_bytes"], first["kept_text"]) == (b"a\xa9!", "a!")
+
+
+@pytest.mark.parametrize(("parts", "files"), [(1, 1), (8, 2)])
+def test_files_follow_the_input_and_not_the_shuffle(spark, tmp_path, saved_steps, parts, files):
+    passages = [prose(n // 2, 100) for n in range(80)]
+    rows = [(n, f"{n % 2}{passage}{n % 2}") for n, passage in enumerate(passages)]
+    for part in range(parts):
+        path = tmp_path / f"documents.parquet/{part}.parquet"
+        write_parquet(path, rows[part::parts], "doc_id long, text string")
+    found = repeated_byte_removal(spark, str(tmp_path))
+    expected = [(n, len(passage.encode())) for n, passage in enumerate(passages)]
+    assert_same_rows(found.select("doc_id", "n_removed"), expected)
+    assert {written for _, written in saved_steps} == {files}
+    assert found.rdd.getNumPartitions() == files
+
+
+def test_texts_are_shuffled_once_to_fetch_their_pieces(spark, tmp_path, saved_steps, capsys):
+    rows = [(n, f"{n}{prose('common', 20)}{n}") for n in range(4)]
+    write_parquet(tmp_path / "documents.parquet", rows, "doc_id long, text string")
+    found = remove_repeated_strings(spark.read.parquet(str(tmp_path)), 48)
+    assert_same_rows(found.select("doc_id", "kept_text"), [(n, f"{n}{n}") for n in range(4)])
+    [fetch] = [step for step, _ in saved_steps if "content" in step.columns]
+    fetch.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert len([columns for columns in shuffled if re.search(r"(content|first)#", columns)]) == 1
